@@ -1,0 +1,114 @@
+"""Writing micro-batches to stored tables exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from lotgauge.sources.store import StoredTable
+
+# A table that folds its parts is compacted when it has this many.
+MAX_PARTS = 16
+
+
+class BatchTable:
+    """A stored table with one part per micro-batch.
+
+    After a stop, Spark repeats the unfinished batch under the same id. Its part then replaces any that the first
+    try left, so no row is lost or doubled.
+
+    Without ``fold``, the table is the parts' rows together. With it, a part holds only what its batch changed, and
+    ``fold`` reduces any parts to one row per key, in the same columns. A batch then costs as much as it changes
+    rather than as much as the table holds.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        name: str,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        max_parts: int = MAX_PARTS,
+    ):
+        self._table = StoredTable(spark, output_dir, name)
+        self._fold = fold
+        self._max_parts = max_parts
+        self.checkpoint = f"{output_dir}/checkpoints/{name}"
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch. With ``fold``, it must have one row per key."""
+        earlier = self._names_before(batch_id)
+        # Only finished batches are compacted, so the current one can always be written again.
+        if self._fold and len(earlier) >= self._max_parts:
+            self._table.commit(self._table.stage(self._fold(self._table.read(earlier)), earlier[-1]), drop=earlier)
+        self._table.put(rows, _part_name(batch_id))
+
+    def read(self) -> DataFrame:
+        """The table as of the last stored batch."""
+        names = self._table.names()
+        rows = self._table.read(names)
+        return self._fold(rows) if self._fold and len(names) > 1 else rows
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._table.read([_part_name(batch_id)])
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches, of which there must be at least one."""
+        return self._table.read(self._names_before(batch_id))
+
+    def _names_before(self, batch_id: int) -> list[str]:
+        names = sorted(self._table.names())
+        if names and names[-1] > _part_name(batch_id):
+            raise RuntimeError(f"The table is ahead of its checkpoint {self.checkpoint}; use a new output location.")
+        return [name for name in names if name < _part_name(batch_id)]
+
+
+class RunningTotals:
+    """A streaming aggregation whose changed rows are upserted into a stored table after each batch."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, keys: Sequence[str]):
+        self._keys = keys
+        self._table = BatchTable(spark, output_dir, name, self._newest)
+
+    def writer(self, totals: DataFrame) -> DataStreamWriter:
+        """The unstarted stream that keeps the table equal to ``totals``, which has one row per key."""
+        return each_batch(totals, self._upsert, self._table).outputMode("update")
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch_id")
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        self._table.write(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in self._keys))
+        newest = rows.groupBy(*self._keys).agg(F.max_by(values, "batch_id").alias("newest"))
+        return newest.select(*self._keys, "newest.*")
+
+
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], table: BatchTable) -> DataStreamWriter:
+    """The unstarted stream that hands each batch to ``handle``, and keeps its progress beside ``table``."""
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", table.checkpoint)
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Process all input that is there now, and stop. To keep running, start the writer with another trigger."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A batch's least and greatest value as constants, with which Parquet can skip the history outside them."""
+    kind = rows.schema[column].dataType
+    least, greatest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.lit(least).cast(kind), F.lit(greatest).cast(kind)
+
+
+def _part_name(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
