@@ -3,7 +3,9 @@
 An answer holds its point, low and high amounts in ``$.quote_results.result``. An amount counts if the whole
 text is valid JSON and the member is a number, or a string holding a plain decimal, that fits ``decimal(38,9)``.
 
-A *reading* is a struct of the three members, or null where the text could not be read that way.
+This is the costliest step of nearly every query, so there are two ways to the result object. ``parsed_result``
+takes any text. ``matched_result`` knows only the shallow layout that the model ordinarily writes, and takes
+about half the time. Where both give a result, they give the same amounts.
 """
 
 from __future__ import annotations
@@ -18,59 +20,71 @@ MEMBERS = {"estimate": "quote_amount", "low": "quote_amount_low", "high": "quote
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-# Amounts that Spark's own decimal reader must not see: it accepts strings such as "1,204", and spends minutes
-# on a number such as 1e99999999. A name spelled with escapes could hide either.
-_UNUSUAL_AMOUNT = r'quote_amount\w*+"\s*+:\s*+(?:"|[-0-9.]++[eE])'
-_ESCAPED_ASCII = "\\u00"
 
+def _ordinary_answer() -> str:
+    """A pattern that matches only valid JSON, and captures the result object.
 
-def _parse(text: Column, results_type: str) -> Column:
-    """Parse the text inside an envelope, since Spark's parser would ignore anything after the first value."""
-    envelope = F.concat(F.lit('{"answers":['), text, F.lit('],"closed":true}'))
-    schema = f"answers array<struct<quote_results: {results_type}>>, closed boolean, fault string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
+    Its loops are possessive, so it runs in linear time and constant stack on answers of any length.
+    """
+    space = r"[ \n]*"
+    name = rf'"\w*":{space}'
+    string = r'"(?>\w*"|(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?+"
+    scalar = f"{string}|{number}|true|false|null"
 
+    def listed(item: str) -> str:
+        return f"(?:{item}(?:,{space}{item})*+)?+"
 
-def _parse_members(text: Column, member_type: str) -> Column:
-    members = ", ".join(f"{member}: {member_type}" for member in MEMBERS.values())
-    return _parse(text, f"struct<result: struct<{members}>>")
+    flat_object = rf"\{{{listed(f'{name}(?>{scalar})')}\}}"
+    other = rf'(?!"quote_results"){name}(?>{scalar}|\[{listed(flat_object)}\]|{flat_object})'
+    members = listed(f'{name}(?>{number}|null|"{number}")')
+    results = rf'"quote_results":{space}\{{"result":{space}(\{{{space}{members}\}})\}}'
+    return rf"\A\{{(?:{other},{space})*+{results}(?:,{space}{other})*+\}}\z"
 
 
-def is_sound(parsed: Column) -> Column:
-    """Whether the text was exactly one JSON object and was read without a fault; never null."""
-    answers = parsed["answers"]
-    sound = parsed["closed"] & parsed["fault"].isNull() & (F.size(answers) == 1) & F.get(answers, 0).isNotNull()
-    return sound.eqNullSafe(True)
-
+def matched_result(text: Column) -> Column:
+    """The text of an ordinary answer's result object; empty for any other answer."""
+    return F.regexp_extract(text, _ordinary_answer(), 1)
 
-def quick_parse(text: Column) -> Column:
-    """Parse an ordinary answer straight into decimals. Any other answer does not come out sound."""
-    ordinary = ~text.rlike(_UNUSUAL_AMOUNT) & ~text.contains(_ESCAPED_ASCII)
-    return F.when(ordinary, _parse_members(text, AMOUNT_TYPE))
 
+def parse_answer(text: Column) -> Column:
+    """Parse the text for ``parsed_result``, unless it lacks the very name, which an escape could spell too."""
+    members = ", ".join(f"{member}: variant" for member in MEMBERS.values())
+    worth_parsing = text.contains("quote_results") | text.contains("\\u")
+    return F.when(worth_parsing, _parse(text, f"struct<result: struct<{members}>>"))
 
-def careful_parse(text: Column) -> Column:
-    """Parse any answer, keeping each member's JSON type. It takes half as long again as ``quick_parse``."""
-    return _parse_members(text, "variant")
 
+def parsed_result(parsed: Column) -> Column:
+    """From ``parse_answer``, a struct of the three members as variants; null unless the answer was valid."""
+    return F.when(_is_sound(parsed), F.get(parsed["answers"], 0)["quote_results"]["result"])
 
-def amounts(quick: Column, careful: Column) -> dict[str, Column]:
-    """The three amounts by output column, from whichever parse came out sound."""
-    quick_result, careful_result = (
-        F.when(is_sound(parsed), F.get(parsed["answers"], 0)["quote_results"]["result"]) for parsed in (quick, careful)
-    )
-    return {
-        column: F.coalesce(quick_result[member], _variant_amount(careful_result[member]))
-        for column, member in MEMBERS.items()
-    }
 
-
-def _variant_amount(member: Column) -> Column:
-    text = member.cast("string")
-    has_exponent = F.schema_of_variant(member) == "DOUBLE"
-    return F.when(text.rlike(PLAIN_DECIMAL) | has_exponent, text.try_cast(AMOUNT_TYPE))
+def amount(member: str, matched: str, parsed: str) -> Column:
+    """A member's amount, given the names of the columns that hold the two kinds of result."""
+    typed = f"{parsed}.{member}"
+    # A variant holds a number with an exponent as a double, and no other value.
+    text = rf"""CASE
+        WHEN {matched} <> '' THEN get(regexp_extract_all({matched}, r'"{member}":\s*"?([-.\d]+)'), 0)
+        WHEN {typed} IS NULL THEN NULL
+        WHEN string({typed}) RLIKE r'{PLAIN_DECIMAL}' OR schema_of_variant({typed}) = 'DOUBLE' THEN string({typed})
+    END"""
+    return F.expr(f"try_cast({text} AS {AMOUNT_TYPE})")
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one valid JSON object, whatever it holds."""
-    return is_sound(_parse(text, "string"))
+    return F.exists(F.array(_parse(text, "string")), _is_sound)
+
+
+def _parse(text: Column, results_type: str) -> Column:
+    """Parse the text inside an envelope, since Spark's parser would ignore anything after the first value."""
+    envelope = F.concat(F.lit('{"answers":['), text, F.lit('],"closed":true}'))
+    schema = f"answers array<struct<quote_results: {results_type}>>, closed boolean, fault string"
+    return F.from_json(envelope, schema, _STRICT_JSON)
+
+
+def _is_sound(parsed: Column) -> Column:
+    """Whether the envelope held exactly one object and was read to its end without a fault; never null."""
+    answers = parsed["answers"]
+    sound = parsed["closed"] & parsed["fault"].isNull() & (F.size(answers) == 1) & F.get(answers, 0).isNotNull()
+    return sound.eqNullSafe(True)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At 16 bytes a word, a broadcast bitmap of lots holds 64 MB of data at most.
+MAX_BITMAP_WORDS = 4_000_000
+
 _JOIN_KEY = "_join_key"
 
 
@@ -21,10 +24,16 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, *more_keys: str, how:
     return rows.withColumn(_JOIN_KEY, complement).join(right, [_JOIN_KEY, *more_keys], how).drop(_JOIN_KEY)
 
 
-def only_lots_of(per_lot: DataFrame, sales: DataFrame) -> DataFrame:
-    """Keep the per-lot aggregates of the lots in ``sales``.
+def narrowed_to(score_fact: DataFrame, sales: DataFrame, max_words: int = MAX_BITMAP_WORDS) -> DataFrame:
+    """Drop the scorings of lots that are not among the sales, if that can be done without shuffling their answers.
 
-    While those lots fit the session's broadcast threshold, Spark moves this filter down to the scan, and the
-    answers of all other lots are never parsed. Beyond it, the filter reuses the aggregate's partitioning.
+    A report on a few months needs a fraction of the answers, and parsing them is most of its work. The wanted lots
+    are broadcast as a bitmap, 64 lot numbers to a word. A quick pass first bounds the number of words; if there
+    could be too many, all scorings stay and the join after their aggregation drops the rest.
     """
-    return per_lot.join(sales.select("lot_nbr").distinct(), "lot_nbr", "left_semi")
+    words = sales.selectExpr("shiftright(lot_nbr, 6) AS word", "shiftleft(1L, int(lot_nbr & 63)) AS bit")
+    if words.agg(F.expr("least(count(*), max(word) - min(word) + 1)")).first()[0] > max_words:
+        return score_fact
+    bitmap = words.groupBy("word").agg(F.expr("bit_or(bit) AS bits"))
+    is_set = F.expr("shiftright(lot, 6) = word AND getbit(bits, int(lot & 63)) = 1")
+    return score_fact.join(F.broadcast(bitmap), is_set, "left_semi")

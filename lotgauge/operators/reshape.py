@@ -1,12 +1,22 @@
-"""Turning one row into several."""
+"""Making rows: several from one, or a few from constants."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few local rows as a DataFrame. Going through Arrow saves starting Python workers for them."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def one_row_each(rows: Iterable[Mapping[str, Any]]) -> Column:
@@ -20,11 +30,6 @@ def feature_levels(features: Iterable[str]) -> Column:
     return one_row_each({"feature": feature, "level": F.col(feature)} for feature in features)
 
 
-def with_computed_once(rows: DataFrame, name: str, expensive: Column) -> DataFrame:
-    """Add a column whose expression Spark will not copy into the filters and projections that use it."""
-    return rows.select("*", F.explode(F.array(expensive)).alias(name))
-
-
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 256) -> DataFrame:
     """Replace the column ``times``, which is at least 1, by that many copies of its row.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotgauge.functions import gates
 from lotgauge.functions.numbers import AMOUNT_TYPE
 from lotgauge.functions.periods import Span, month_start, period_rows
-from lotgauge.operators.joins import lookup, only_lots_of
+from lotgauge.operators.joins import lookup, narrowed_to
 from lotgauge.operators.reshape import one_row_each
 from lotgauge.operators.scores import latest_estimates, parse_scorings, scored_lots
 
@@ -89,8 +89,7 @@ def with_lot_scores(sales: DataFrame, per_lot: DataFrame, how: str) -> DataFrame
 
 
 def _with_estimate(sales: DataFrame, score_fact: DataFrame, within: Span | None, how: str) -> DataFrame:
-    estimates = latest_estimates(parse_scorings(score_fact))
     if within:
         sales = sales.filter(within.holds())
-        estimates = only_lots_of(estimates, sales)
-    return lookup(sales, estimates, "lot_nbr", how=how)
+        score_fact = narrowed_to(score_fact, sales)
+    return lookup(sales, latest_estimates(parse_scorings(score_fact)), "lot_nbr", how=how)

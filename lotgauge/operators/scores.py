@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions import answers
 from lotgauge.functions.errors import as_double
-from lotgauge.operators.reshape import with_computed_once
 
 # Of a lot's scorings that have an estimate, the latest is the greatest by these columns, null being smallest.
 RECENCY_ORDER = ("crt_dt", "estimate", "low", "high", "lids_version")
@@ -25,11 +24,20 @@ SCORING_COLUMNS = ("lot_nbr AS lot", "crt_dt", "lids_version", "estimate", "low"
 
 def parse_scorings(score_fact: DataFrame) -> DataFrame:
     """Rename ``lot`` to ``lot_nbr`` and add each answer's ``estimate``, ``low`` and ``high``. Works on streams."""
-    text, quick, careful = F.col("output_details_json"), F.col("quick"), F.col("careful")
-    parsed = with_computed_once(score_fact, "quick", answers.quick_parse(text))
-    parsed = with_computed_once(parsed, "careful", F.when(~answers.is_sound(quick), answers.careful_parse(text)))
-    scorings = parsed.withColumns(answers.amounts(quick, careful)).drop("quick", "careful")
-    return scorings.withColumnRenamed("lot", "lot_nbr")
+    text = F.col("output_details_json")
+    results = (
+        score_fact.withColumn("matched", answers.matched_result(text))
+        .withColumn("parsed", F.when(F.col("matched") == "", answers.parse_answer(text)))
+        .withColumn("parsed", answers.parsed_result(F.col("parsed")))
+    )
+    scorings = results.select(
+        F.col("lot").alias("lot_nbr"),
+        *(name for name in score_fact.columns if name != "lot"),
+        *(answers.amount(member, "matched", "parsed").alias(name) for name, member in answers.MEMBERS.items()),
+    )
+    # Spark would push a filter on the estimate into the scan as a second copy of all the parsing. It moves no
+    # filter through the generator that produces the filtered column.
+    return scorings.withColumn("estimate", F.explode(F.array("estimate")))
 
 
 def newest(*columns: str) -> Column:

@@ -1,4 +1,4 @@
-"""Whether the detail reports add up to the summary."""
+"""How far the published figures can be trusted: whether they add up, and what repeats and corrections do to them."""
 
 from __future__ import annotations
 
@@ -7,9 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotgauge.functions.periods import DEFAULT_RUN_DATE
-from lotgauge.plans.jobs.snapshots import all_reports
-from lotgauge.sources.tables import read_facts
+from lotgauge.functions.periods import DEFAULT_RUN_DATE, trailing_3_months
+from lotgauge.operators.metrics import PUBLISHED_METRICS, accuracy_metrics, rounded
+from lotgauge.operators.reshape import one_row_each
+from lotgauge.operators.sales import in_each_period
+from lotgauge.operators.updates import apply_updates, deciding_updates
+from lotgauge.plans.reports.combined import all_reports
+from lotgauge.plans.reports.details import weighted_sales
+from lotgauge.plans.reports.summary import reported_lot_scores, summarise
+from lotgauge.sources.scratch import materialize
+from lotgauge.sources.tables import read_facts, read_table
 
 
 def reconcile(summary: DataFrame, details: DataFrame) -> DataFrame:
@@ -36,6 +43,49 @@ def reconcile(summary: DataFrame, details: DataFrame) -> DataFrame:
     return gaps.withColumn("reconciled", F.expr("units_gap = 0 AND quote_gap = 0 AND ai_gap = 0"))
 
 
+def changed_figures(both: DataFrame) -> DataFrame:
+    """One row per segment, period and published ``metric`` that differs between two versions of a metric block.
+
+    ``both`` has ``is_after`` to tell the versions apart. A figure that one of them lacks is null there.
+    """
+    figures = one_row_each({"metric": name, "value": F.col(name).cast("double")} for name in PUBLISHED_METRICS)
+    compared = (
+        both.select("segment", "period", "is_after", figures)
+        .groupBy("segment", "period", "metric")
+        .agg(F.expr("max(if(is_after, NULL, value)) AS before"), F.expr("max(if(is_after, value, NULL)) AS after"))
+    )
+    return compared.filter("NOT before <=> after").withColumn("change", F.expr("round(after - before, 4)"))
+
+
+def restatement(lot_fact: DataFrame, score_fact: DataFrame, lot_updates: DataFrame, run_date: date) -> DataFrame:
+    """The summary's ``changed_figures``, before and after the correction log is applied."""
+    corrected = apply_updates(lot_fact, deciding_updates(lot_updates))
+    either_version = lot_fact.unionByName(lot_updates.select(*lot_fact.columns))
+    per_lot = materialize(reported_lot_scores(either_version, score_fact, run_date).drop("latest"))
+    before = summarise(lot_fact, per_lot, run_date).withColumn("is_after", F.lit(False))
+    after = summarise(corrected, per_lot, run_date).withColumn("is_after", F.lit(True))
+    return changed_figures(before.unionByName(after))
+
+
+def weighting_effect(lot_fact: DataFrame, score_fact: DataFrame, run_date: date) -> DataFrame:
+    """The ``changed_figures`` of the detail reports' totals, before and after repeated lots get their extra weight."""
+    per_lot = reported_lot_scores(lot_fact, score_fact, run_date)
+    sales = in_each_period(weighted_sales(lot_fact, per_lot, within=trailing_3_months(run_date)), run_date)
+    twice = sales.withColumn("is_after", F.explode(F.lit([False, True])))
+    reweighted = twice.withColumn("weight", F.expr("if(is_after, weight, 1)"))
+    return changed_figures(rounded(accuracy_metrics(reweighted, ["segment", "period", "is_after"])))
+
+
+def restatement_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The published summary figures that the pending corrections would change, to decide whether to rerun a date."""
+    return restatement(*read_facts(spark, data_dir), read_table(spark, data_dir, "lot_updates"), run_date)
+
+
+def repeat_weight_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How far the extra weight that the detail reports give to lots with several rows moves their figures."""
+    return weighting_effect(*read_facts(spark, data_dir), run_date)
+
+
 def summary_detail_reconciliation(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The detail reports' unit counts against the summary's, showing where repeated lots make them disagree."""
     return reconcile(*all_reports(*read_facts(spark, data_dir), run_date))

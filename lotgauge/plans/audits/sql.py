@@ -1,7 +1,7 @@
 """The audits in plain DuckDB SQL."""
 
-from lotgauge.plans.reports.sql import REPORTS
-from lotgauge.plans.sql import FACTS, IN_HORIZON, SALES, SCORINGS, ascii_lower, make_group
+from lotgauge.plans.reports.sql import REPORTS, metrics, on, periods, summaries
+from lotgauge.plans.sql import FACTS, IN_HORIZON, MERGED, SALES, SCORINGS, ascii_lower, labelled, make_group
 
 CLEANSING_FUNNEL = f"""WITH {FACTS},
 checked AS (
@@ -116,3 +116,25 @@ SELECT segment, period, dimension, any_value(s.units_sold) AS summary_units, sum
        (sum(d.ai_units) - coalesce(any_value(s.ai_units), 0))::BIGINT AS ai_gap,
        units_gap = 0 AND quote_gap = 0 AND ai_gap = 0 AS reconciled
 FROM details d JOIN summary s USING (segment, period) GROUP BY segment, period, dimension"""
+
+
+def _changed_figures(before: str, after: str) -> str:
+    def figures(block: str, name: str) -> str:
+        wide = f"SELECT segment, period, COLUMNS('units_sold|_(coverage|asp|avg|pct|mae|mape)$')::DOUBLE FROM ({block})"
+        return f'FROM ({wide}) UNPIVOT ("{name}" FOR metric IN (COLUMNS(* EXCLUDE (segment, period))))'
+
+    return f"""
+SELECT *, round("after" - "before", 4) AS change
+FROM ({figures(before, 'before')}) FULL JOIN ({figures(after, 'after')}) USING (segment, period, metric)
+WHERE "before" IS DISTINCT FROM "after"
+"""
+
+
+RESTATEMENT_IMPACT = f"""WITH {REPORTS}, {MERGED}, corrected AS ({labelled('merged')})
+{_changed_figures('FROM summary', summaries(on('2026-07-20'), sales='corrected'))}"""
+
+REPEAT_WEIGHT_IMPACT = f"""WITH {REPORTS},
+weighted AS (FROM base JOIN ({periods(on('2026-07-20'))}) ON inv_dt BETWEEN start_dt AND end_dt),
+each_once AS (SELECT segment, period, {metrics('0')} FROM (SELECT DISTINCT * FROM weighted) GROUP BY ALL),
+as_weighted AS (SELECT segment, period, {metrics('0')} FROM weighted GROUP BY ALL)
+{_changed_figures('FROM each_once', 'FROM as_weighted')}"""

@@ -29,8 +29,8 @@ def finished_batches(table: StoredTable) -> list[int]:
     return table.notes().get("finished_batches", [])
 
 
-def upsert_batch(table: StoredTable, score_batch: DataFrame, batch_nbr: int) -> None:
-    """Merge raw scorings into the table, and record the batch as finished in the same commit.
+def upsert_batch(table: StoredTable, score_batch: DataFrame, batch_nbr: int, complete: bool = True) -> None:
+    """Merge raw scorings into the table and, if the batch is ``complete``, record it as finished in the same commit.
 
     The later scoring wins however late it was loaded, and of equal ones the earlier batch. So batches may be
     applied in any order and any number of times.
@@ -41,19 +41,20 @@ def upsert_batch(table: StoredTable, score_batch: DataFrame, batch_nbr: int) ->
         candidates = candidates.unionByName(table.read())
     winner = F.max(F.struct(*RECENCY_ORDER, (-F.col("batch_nbr")).alias("earliness")))
     winners = candidates.groupBy("lot_nbr").agg(winner.alias("winner")).select("lot_nbr", "winner.*")
-    table.replace(
-        winners.selectExpr("lot_nbr", *RECENCY_ORDER, "-earliness AS batch_nbr"),
-        notes={"finished_batches": sorted({*finished_batches(table), batch_nbr})},
-    )
+    progress = {"finished_batches": sorted({*finished_batches(table), batch_nbr})} if complete else None
+    table.replace(winners.selectExpr("lot_nbr", *RECENCY_ORDER, "-earliness AS batch_nbr"), notes=progress)
 
 
 def latest_score_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS
 ) -> DataFrame:
-    """Apply the load batches that are not yet finished to the stored table of latest scorings, and return it."""
+    """Apply the load batches that are not yet finished to the stored table of latest scorings, and return it.
+
+    The last batch has no end and may still grow, so every run applies it.
+    """
     score_fact = read_table(spark, data_dir, "score_fact")
     table = StoredTable(spark, output_folder(spark, output_dir), "latest_scorings")
     for batch_nbr, in_batch in enumerate(load_batches(cutoffs), start=1):
         if batch_nbr not in finished_batches(table):
-            upsert_batch(table, score_fact.filter(in_batch), batch_nbr)
+            upsert_batch(table, score_fact.filter(in_batch), batch_nbr, complete=batch_nbr <= len(cutoffs))
     return table.read().selectExpr(*SCORING_COLUMNS, "batch_nbr")

@@ -10,6 +10,8 @@ FROM details
 UNION ALL BY NAME
 SELECT * EXCLUDE (quote_units, ai_units), 'Summary' AS dimension FROM summary"""
 
+REPORT_CSV_EXPORT = f"SELECT * EXCLUDE (run_date) FROM ({WEEKLY_REPORT_JOB})"
+
 ON_DEMAND_REPORT_JOB = f"""WITH {reports('2026-03-01')}
 SELECT 'adhoc_2026-03-01' AS snapshot, 'detail_' || lower(segment) || '_' || ending AS report,
        count(units_sold) AS row_count, coalesce(sum(units_sold), 0)::BIGINT AS units_total

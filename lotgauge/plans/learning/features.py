@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,59 +10,57 @@ from lotgauge.operators.joins import lookup
 from lotgauge.operators.sales import priced_sales
 from lotgauge.operators.scores import lot_scores, parse_scorings
 
-# Categories are hashed into this many slots, so no vocabulary is gathered and an unseen value needs no handling.
-HASH_SLOTS = 1024
-
-_CATEGORIES = ("seller_parent_company", "lot_type_cd", "loss_type_cd", "sales_title_grp_long_desc", "lids_version")
+CATEGORIES = (
+    "seller_parent_company",
+    "lot_type_cd",
+    "loss_type_cd",
+    "sales_title_grp_long_desc",
+    "make_group",
+    "lids_version",
+)
 
 # Each measure with the range that it is held to, which keeps placeholders and wild amounts from steering a fit.
 _MEASURES = {
-    "size": ("ln(estimate / 5000)", -4, 4),
-    "quote_gap": ("ln(quote / estimate)", -3, 3),
-    "old_quote_gap": ("ln(quote_amt / estimate)", -1, 1),
-    "mean_gap": ("ln(ai / estimate)", -1, 1),
-    "value_gap": ("ln(acv / estimate)", -1, 3),
-    "repair_share": ("try_divide(repair_cost, acv)", 0, 2),
-    "band_width": ("abs(ln(try_divide(high, low)))", 0, 2),
-    "grade": ("auto_grade_orig - 3", -3, 2),
+    "size": ("ln(estimate) - ln(5000)", -4, 4),
+    "quote_gap": ("ln(quote) - ln(estimate)", -3, 3),
+    "old_quote_gap": ("ln(quote_amt) - ln(estimate)", -1, 1),
+    "mean_gap": ("ln(ai) - ln(estimate)", -1, 1),
+    "value_gap": ("ln(acv) - ln(estimate)", -1, 3),
+    "repair_share": ("try_divide(double(repair_cost), acv)", 0, 2),
+    "band_width": ("abs(ln(high) - ln(low))", 0, 2),
+    "grade": ("double(auto_grade_orig) - 3", -3, 2),
 }
 
-# A quote that is far from the estimate says something else than a near one: one of the two has gone wrong.
-_BENDS = {
+_DERIVED = {
+    # A quote that is far from the estimate says something else than a near one: one of the two has gone wrong.
     "quote_distance": "least(abs(quote_gap), 1)",
     "quote_far_above": "greatest(quote_gap - 1, 0)",
     "quote_far_below": "least(quote_gap + 1, 0)",
+    # Auction prices rise and fall with the seasons, which a picture of the vehicle does not show.
+    "season_sine": "sin(2 * pi() * dayofyear(inv_dt) / 365.25)",
+    "season_cosine": "cos(2 * pi() * dayofyear(inv_dt) / 365.25)",
 }
 
+NUMBERS = (*_MEASURES, *(f"no_{name}" for name in _MEASURES), *_DERIVED)
+SALE_COLUMNS = ("lot_nbr", "inv_dt", "price", "estimate")
+
 
 def with_features(sales: DataFrame, score_fact: DataFrame) -> DataFrame:
-    """Labelled lots that have a positive latest estimate, as ``lot_nbr``, ``inv_dt``, ``price``, ``estimate``
-    and the features. A missing measure becomes 0, beside a flag that lets the model learn what missing means."""
-    per_lot = lot_scores(parse_scorings(score_fact)).select("lot_nbr", "ai", "latest.*").filter("estimate > 0")
-    rows = lookup(sales, per_lot, "lot_nbr").withColumn("exact_estimate", F.col("estimate"))
-    amounts = ("estimate", "low", "high", "quote", "quote_amt", "acv", "repair_cost", "auto_grade_orig")
-    measured = rows.withColumns({name: F.col(name).cast("double") for name in amounts}).withColumns(
+    """``SALE_COLUMNS``, ``CATEGORIES`` and ``NUMBERS`` of the labelled lots that have a positive latest estimate.
+
+    The lots need not have a price yet. A missing measure becomes 0, beside a flag that says it was missing.
+    """
+    scorings = parse_scorings(score_fact).dropna(subset="estimate")
+    per_lot = lot_scores(scorings).select("lot_nbr", "ai", "latest.*").filter("estimate > 0")
+    measured = lookup(sales, per_lot, "lot_nbr").withColumns(
         {"make_group": make_bucket(), **{name: F.expr(value) for name, (value, _, _) in _MEASURES.items()}}
     )
-    features = measured.selectExpr(
-        "lot_nbr",
-        "inv_dt",
-        "price",
-        "exact_estimate AS estimate",
-        "make_group",
-        *_CATEGORIES,
-        *(f"least(greatest(coalesce({name}, 0), {low}), {high}) AS {name}" for name, (_, low, high) in _MEASURES.items()),
-        *(f"double({name} IS NULL) AS no_{name}" for name in _MEASURES),
-    )
-    return features.selectExpr("*", *(f"{bend} AS {name}" for name, bend in _BENDS.items()))
+    held = (f"least(greatest(nvl({name}, 0), {low}), {high}) AS {name}" for name, (_, low, high) in _MEASURES.items())
+    flags = (f"double({name} IS NULL) AS no_{name}" for name in _MEASURES)
+    features = measured.selectExpr(*SALE_COLUMNS, *CATEGORIES, *held, *flags)
+    return features.selectExpr("*", *(f"{value} AS {name}" for name, value in _DERIVED.items()))
 
 
 def examples(lot_fact: DataFrame, score_fact: DataFrame) -> DataFrame:
     """The features of every sale with a positive price, in any business unit."""
     return with_features(priced_sales(lot_fact, any_unit=True), score_fact)
-
-
-def vectorizer() -> FeatureHasher:
-    """The first stage of every model: from the feature columns to the vector ``features``."""
-    columns = ["make_group", *_CATEGORIES, *_MEASURES, *(f"no_{name}" for name in _MEASURES), *_BENDS]
-    return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASH_SLOTS)

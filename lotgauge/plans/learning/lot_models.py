@@ -1,150 +1,128 @@
 """Models that say something about each lot: a corrected price, a band around it, and the risk of a large miss.
 
-All are linear in the features of ``features.with_features``. They train by aggregation alone, and draw no random
-numbers. Outputs are rounded, so the order in which sums were added does not show.
+Each has a function that fits it and one that applies it to rows from ``features.with_features``. Without training
+sales, a model leaves the estimate as it is and gives even odds.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotgauge.functions.errors import as_double
 from lotgauge.functions.periods import DEFAULT_CUTOFF
-from lotgauge.plans.learning.features import examples, vectorizer
+from lotgauge.plans.learning.features import SALE_COLUMNS, examples
+from lotgauge.plans.learning.linear import Formula, Model, ModelStore, TrainingSet
 from lotgauge.sources.scratch import materialize, output_folder
-from lotgauge.sources.store import Staged, StoredTable
 from lotgauge.sources.tables import read_facts
 
-BAND_QUANTILES = (0.1, 0.9)
+BAND_QUANTILES = {"band_low": 0.1, "band_high": 0.9}
 
-# Every coefficient is pulled towards 0 as if this many more sales had shown no effect.
-PRIOR_SALES = 20
+# No band is built on a predicted error, in log price, of less than this.
+_LEAST_SPREAD = 0.02
 
-_LOG_CORRECTION = "least(greatest(ln(double(price) / double(estimate)), -3), 3)"
-_SPREAD = "greatest(spread, 0.02)"
 
+def fit_price(train: TrainingSet) -> Model:
+    """Learn the logarithm of the factor that takes the estimate to the price."""
+    return {"correction": train.least_squares(_true_correction()) if train.size else Formula()}
 
-def missed() -> Column:
-    """Whether the estimate is more than a quarter of the price away from it, compared exactly."""
-    return F.expr("estimate NOT BETWEEN price * 0.75 AND price * 1.25")
 
+def predict_price(rows: DataFrame, model: Model) -> DataFrame:
+    """Add ``predicted``."""
+    return rows.withColumn("predicted", as_double("estimate") * F.exp(model["correction"].column()))
 
-def fit_price(train: DataFrame) -> PipelineModel:
-    """A model that adds ``predicted``: the estimate times a learned correction."""
-    sales = train.count()
-    if not sales:
-        return PipelineModel([_adding("double(estimate) AS predicted")])
-    correction = _ridge(vectorizer().transform(train), _LOG_CORRECTION, "correction", sales)
-    return PipelineModel([vectorizer(), correction, _adding(f"{_corrected('correction')} AS predicted")])
 
+def fit_band(train: TrainingSet) -> Model:
+    """Learn the corrected price, then how far off it tends to be, then the quantiles of its errors in those units."""
+    if not train.size:
+        return dict.fromkeys(["correction", "spread", *BAND_QUANTILES], Formula())
+    model = fit_price(train)
+    residual = _true_correction() - model["correction"].column()
+    model = {**model, "spread": train.least_squares(F.least(F.abs(residual), F.lit(1.0)))}
+    # Held to 4,001 possible values, so that the exact percentile needs next to no memory.
+    scaled = F.rint(_within(residual / _spread(model), 20) * 100) / 100
+    ends = train.rows.select(scaled.alias("z")).agg(F.percentile("z", list(BAND_QUANTILES.values()))).first()[0]
+    return {**model, **{name: Formula(end) for name, end in zip(BAND_QUANTILES, ends)}}
 
-def fit_band(train: DataFrame) -> PipelineModel:
-    """A model that adds ``band_low`` and ``band_high``.
 
-    One regression places the band and a second predicts how far off the first will be. The band's ends are the
-    quantiles of the training errors in units of that spread.
-    """
-    sales = train.count()
-    if not sales:
-        return PipelineModel([_adding("double(estimate) AS band_low, double(estimate) AS band_high")])
-    vectors = vectorizer().transform(train)
-    correction = _ridge(vectors, _LOG_CORRECTION, "correction", sales)
-    residuals = correction.transform(vectors).withColumn("residual", F.expr(f"{_LOG_CORRECTION} - correction"))
-    spread = _ridge(residuals, "least(abs(residual), 1)", "spread", sales)
-    # Held to 4,001 possible values, so that the exact percentile needs next to no memory.
-    scaled = F.expr(f"rint(least(greatest(residual / {_SPREAD}, -20), 20) * 100) / 100")
-    low, high = spread.transform(residuals).agg(F.percentile(scaled, list(BAND_QUANTILES))).first()[0]
-    ends = (f"{_corrected(f'correction + ({z!r}D) * {_SPREAD}')} AS {name}" for name, z in (("band_low", low), ("band_high", high)))
-    return PipelineModel([vectorizer(), correction, spread, _adding(", ".join(ends))])
+def predict_band(rows: DataFrame, model: Model) -> DataFrame:
+    """Add ``band_low`` and ``band_high``."""
+    ends = {end: F.col("predicted") * F.exp(model[end].column() * F.col("spread")) for end in BAND_QUANTILES}
+    return predict_price(rows, model).withColumn("spread", _spread(model)).withColumns(ends)
 
 
-def fit_risk(train: DataFrame) -> PipelineModel:
-    """A model whose output ``risk_of`` reads. Unless training has both hits and misses, it gives all lots one risk."""
-    labelled = train.withColumn("label", missed().cast("double"))
-    sales, misses = labelled.agg(F.count("*"), F.count_if(missed())).first()
-    if misses in (0, sales):
-        return PipelineModel([_adding(f"{(misses + 1) / (sales + 2)!r}D AS risk")])
-    regression = LogisticRegression(regParam=PRIOR_SALES / 4 / sales, standardization=False, maxIter=30)
-    return PipelineModel([vectorizer(), regression.fit(vectorizer().transform(labelled))])
+def missed() -> Column:
+    """Whether the estimate is more than a quarter of the price away from it, compared exactly."""
+    return F.expr("estimate NOT BETWEEN price * 0.75 AND price * 1.25")
 
 
-def risk_of(scored: DataFrame) -> Column:
-    """The probability of a large miss, in rows that a ``fit_risk`` model has transformed."""
-    return F.col("risk") if "risk" in scored.columns else F.round(vector_to_array(F.col("probability"))[1], 4)
+def fit_risk(train: TrainingSet) -> Model:
+    """Learn the log odds of a large miss. Unless training has both hits and misses, all lots get the same.
 
+    The best sign of a miss is a large correction in either direction, so the price model is fitted first.
+    """
+    misses = train.rows.filter(missed()).count()
+    if misses in (0, train.size):
+        return {"correction": Formula(), "log_odds": Formula(math.log((misses + 1) / (train.size - misses + 1)))}
+    model = fit_price(train)
+    return {**model, "log_odds": train.with_numbers(_expected_miss(model)).log_odds(missed())}
 
-def _ridge(vectors: DataFrame, target: str, output: str, sales: int) -> Transformer:
-    """Least squares by the normal equations, which take one pass over the data."""
-    regression = LinearRegression(
-        predictionCol=output, solver="normal", regParam=PRIOR_SALES / 4 / sales, standardization=False
-    )
-    return regression.fit(vectors.withColumn("label", F.expr(target)))
 
+def predict_risk(rows: DataFrame, model: Model) -> DataFrame:
+    """Add ``risk``."""
+    return rows.withColumns(_expected_miss(model)).withColumn("risk", 1 / (1 + F.exp(-model["log_odds"].column())))
 
-def _corrected(log_factor: str) -> str:
-    return f"greatest(round(double(estimate) * exp({log_factor}), 2), 0.01D)"
 
+def _expected_miss(model: Model) -> dict[str, Column]:
+    return {"expected_miss": F.least(F.abs(model["correction"].column()), F.lit(1.0))}
 
-def _adding(columns: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
+def _true_correction() -> Column:
+    return _within(F.expr("ln(price) - ln(estimate)"), 3)
 
-class ModelStore:
-    """The fitted models in ``<output_dir>/models``. Saving under a name replaces the earlier model atomically."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self._table = StoredTable(spark, output_dir, "models")
+def _spread(model: Model) -> Column:
+    return F.greatest(model["spread"].column(), F.lit(_LEAST_SPREAD))
 
-    def save(self, name: str, model: PipelineModel) -> None:
-        folder, path = self._table.new_folder(name)
-        model.save(path)
-        self._table.commit(Staged({name: folder}))
 
-    def load(self, name: str) -> PipelineModel:
-        return PipelineModel.load(self._table.location(name))
+def _within(value: Column, limit: float) -> Column:
+    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
 
 
-def backtest(
-    rows: DataFrame, fit: Callable[[DataFrame], PipelineModel], name: str, cutoff: date, output_dir: str | None
-) -> DataFrame:
-    """Fit on the ``examples`` before the cut-off, store the model, and score the rest with it as loaded back."""
+def hold_out(
+    rows: DataFrame, fit: Callable[[TrainingSet], Model], name: str, cutoff: date, output_dir: str | None
+) -> tuple[DataFrame, Model]:
+    """Fit to the ``examples`` before the cut-off and store the model. Returns the rest, and the model as loaded back."""
     models = ModelStore(rows.sparkSession, output_folder(rows.sparkSession, output_dir))
     rows = materialize(rows)
     trains = F.col("inv_dt") < cutoff
-    models.save(name, fit(rows.filter(trains)))
-    return models.load(name).transform(rows.filter(~trains))
-
-
-_SALE = ("lot_nbr", "inv_dt", "price", "estimate")
+    models.save(name, fit(TrainingSet.of(rows.filter(trains))))
+    return rows.filter(~trains), models.load(name)
 
 
 def learned_sale_price(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Learn a corrected price from the AI estimate, the quote and the lot, and predict it for the later sales."""
-    scored = backtest(examples(*read_facts(spark, data_dir)), fit_price, "sale_price", cutoff, output_dir)
-    return scored.select(*_SALE, "predicted")
+    later, model = hold_out(examples(*read_facts(spark, data_dir)), fit_price, "sale_price", cutoff, output_dir)
+    return predict_price(later, model).select(*SALE_COLUMNS, "predicted")
 
 
 def learned_price_band(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Learn an 80% price band to replace the model's low and high, and predict it for the later sales."""
-    scored = backtest(examples(*read_facts(spark, data_dir)), fit_band, "price_band", cutoff, output_dir)
-    return scored.select(*_SALE, "band_low", "band_high")
+    later, model = hold_out(examples(*read_facts(spark, data_dir)), fit_band, "price_band", cutoff, output_dir)
+    return predict_band(later, model).select(*SALE_COLUMNS, *BAND_QUANTILES)
 
 
 def learned_large_miss_risk(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Learn which estimates will miss by more than a quarter, so that they can be sent to an appraiser."""
-    scored = backtest(examples(*read_facts(spark, data_dir)), fit_risk, "large_miss_risk", cutoff, output_dir)
-    return scored.select(*_SALE, missed().alias("missed"), risk_of(scored).alias("risk"))
+    later, model = hold_out(examples(*read_facts(spark, data_dir)), fit_risk, "large_miss_risk", cutoff, output_dir)
+    return predict_risk(later, model).select(*SALE_COLUMNS, missed().alias("missed"), "risk")

@@ -13,7 +13,7 @@ from lotgauge.functions.cells import number_cell
 from lotgauge.functions.gates import by_segment
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, period_rank
 from lotgauge.operators.metrics import PUBLISHED_METRICS
-from lotgauge.operators.reshape import one_row_each
+from lotgauge.operators.reshape import small_table
 from lotgauge.plans.reports.details import all_details
 from lotgauge.plans.reports.summary import reported_lot_scores
 from lotgauge.sources.scratch import materialize, output_folder
@@ -27,13 +27,12 @@ def lay_out(details: DataFrame) -> DataFrame:
     A sheet stacks six tables with a blank row between. A table has a header row even without data, and then for
     each period that has data a period row followed by its data rows. ``kind`` tells the three apart.
     """
-    headers = details.sparkSession.range(1, numPartitions=1).select(
-        one_row_each(
-            {"segment": segment, "dimension": dimension.name, "dimension_rank": rank}
-            for segment, dimensions in SEGMENT_DIMENSIONS.items()
-            for rank, dimension in enumerate(dimensions, start=1)
-        )
-    )
+    tables = [
+        (segment, dimension.name, rank)
+        for segment, dimensions in SEGMENT_DIMENSIONS.items()
+        for rank, dimension in enumerate(dimensions, start=1)
+    ]
+    headers = small_table(details.sparkSession, tables, "segment string, dimension string, dimension_rank int")
     is_header, opens_period = F.isnull("period"), F.col("bucket_rank") == 1
     # A header brings the blank row above it, and a period's first data row brings the period row.
     height = F.when(is_header | opens_period, 2).otherwise(1)
@@ -76,6 +75,11 @@ def summary_sheet_rows(summary: DataFrame, file_id: int) -> DataFrame:
     return numbered.select(*sheet, (F.col("pos") + 1).alias("row_nbr"), F.col("col").alias("cells"))
 
 
+def workbook_rows(summary: DataFrame, details: DataFrame, file_id: int) -> DataFrame:
+    """A run's three sheets in the shape of ``sheet_rows``, which every reader of the archive understands."""
+    return summary_sheet_rows(summary, file_id).unionByName(detail_sheet_rows(lay_out(details), file_id))
+
+
 def dated_file_id(run_date: date) -> int:
     """The ``file_id`` of a run's own sheets, such as 20260720."""
     return int(f"{run_date:%Y%m%d}")
@@ -90,7 +94,7 @@ def _metric_labels() -> Column:
 
 
 def _metric_cells() -> Column:
-    return F.transform(F.array(*labels.METRIC_LABELS), lambda value: number_cell(value))
+    return F.transform(F.array(*labels.METRIC_LABELS), number_cell)
 
 
 def report_sheet_layout(

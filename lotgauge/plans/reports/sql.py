@@ -19,7 +19,8 @@ def on(run_date: str) -> str:
     return f"SELECT DATE '{run_date}' AS run_date"
 
 
-def _metrics(no_units: str) -> str:
+def metrics(no_units: str) -> str:
+    """The metric block, with ``no_units`` as the count of an estimator that has no sales."""
     units = {
         name: f"coalesce(nullif(count(DISTINCT lot_nbr) FILTER ({name}_flag), 0), {no_units})" for name in ("quote", "ai")
     }
@@ -42,7 +43,7 @@ def _metrics(no_units: str) -> str:
 def summaries(run_dates: str, sales: str = "sales", scoring_counts: str = "true") -> str:
     """The summary of each run date, from the scorings that meet a condition."""
     return f"""
-    SELECT run_date, segment, period, {_metrics('NULL')}
+    SELECT run_date, segment, period, {metrics('NULL')}
     FROM (
         SELECT *, quote_gate AS quote_flag, ai_gate AND ai IS NOT NULL AS ai_flag
         FROM {sales}
@@ -75,7 +76,9 @@ def reports(run_date: str) -> str:
     """The shared terms, and a run date's ``summary`` and ``details``."""
     return f"""{FACTS}, {SHEET_TABLES},
 summary AS ({summaries(on(run_date))}),
-taken AS (SELECT * FROM sales WHERE segment IS NOT NULL AND inv_dt >= DATE '2025-01-01'),
+taken AS (
+    SELECT *, row_number() OVER () AS sale_id FROM sales WHERE segment IS NOT NULL AND inv_dt >= DATE '2025-01-01'
+),
 base AS (
     SELECT taken.*, estimate AS ai, low AS ai_low, high AS ai_high,
            q.lot_nbr IS NOT NULL AS quote_flag, a.lot_nbr IS NOT NULL AS ai_flag
@@ -89,7 +92,7 @@ base AS (
 details AS (
     SELECT segment, dimension, dimension_rank, period, period_rank, bucket,
            row_number() OVER (PARTITION BY segment, dimension, period ORDER BY bucket NULLS FIRST)::INT AS bucket_rank,
-           {_metrics('0')}
+           {metrics('0')}
     FROM (
         SELECT *, CASE ending WHEN 'acv' THEN {ACV_BUCKET} WHEN 'price' THEN {PRICE_BUCKET}
                               WHEN 'title' THEN sales_title_grp_long_desc WHEN 'grade' THEN {GRADE_BUCKET}

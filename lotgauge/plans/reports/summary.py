@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions.gates import AI, ESTIMATORS, QUOTE, gate
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, period_rank, trailing_3_months
-from lotgauge.operators.joins import only_lots_of
+from lotgauge.operators.joins import narrowed_to
 from lotgauge.operators.metrics import accuracy_metrics, rounded
 from lotgauge.operators.sales import in_each_period, segment_sales, with_lot_scores
 from lotgauge.operators.scores import lot_scores, parse_scorings
@@ -28,9 +28,9 @@ def gated_sales(lot_fact: DataFrame) -> DataFrame:
 
 
 def reported_lot_scores(lot_fact: DataFrame, score_fact: DataFrame, run_date: date) -> DataFrame:
-    """``lot_scores`` for just the lots that the run date's reports show."""
+    """``lot_scores`` for at least the lots that the run date's reports show."""
     shown = segment_sales(lot_fact).filter(trailing_3_months(run_date).holds())
-    return only_lots_of(lot_scores(parse_scorings(score_fact)), shown)
+    return lot_scores(parse_scorings(narrowed_to(score_fact, shown)))
 
 
 def summary_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

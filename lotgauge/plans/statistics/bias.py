@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import row_count
-from lotgauge.operators.iteration import NotConverged, result_table
-from lotgauge.operators.reshape import one_row_each
+from lotgauge.operators.iteration import NotConverged
+from lotgauge.operators.reshape import one_row_each, small_table
 from lotgauge.operators.sales import scored_sales
 from lotgauge.sources.scratch import materialize
 from lotgauge.sources.tables import read_facts
@@ -68,7 +68,7 @@ def _solve_directly(cells: DataFrame, terms: DataFrame) -> DataFrame:
     overlap[known.index.get_indexer(shared["a"]), known.index.get_indexer(shared["b"])] = shared["sales"]
     effects = np.linalg.solve(overlap + overlap.T + np.diag(known["row_count"] + known["penalty"]), known["bias"])
     rows = zip(known.index, known["row_count"], effects)
-    return result_table(cells.sparkSession, rows, "term string, row_count bigint, effect double")
+    return small_table(cells.sparkSession, rows, "term string, row_count bigint, effect double")
 
 
 def _solve_by_conjugate_gradients(cells: DataFrame, terms: DataFrame) -> DataFrame:

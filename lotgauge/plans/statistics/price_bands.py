@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.functions.gates import SEGMENTS
-from lotgauge.operators.iteration import result_table, segment_parameters
+from lotgauge.operators.iteration import segment_parameters
+from lotgauge.operators.reshape import small_table
 from lotgauge.operators.sales import priced_sales
 from lotgauge.sources.scratch import materialize
 from lotgauge.sources.tables import read_table
@@ -38,7 +39,7 @@ def cluster_prices(sales: DataFrame, passes: int = PASSES) -> DataFrame:
         "segment string, band int, row_count bigint, min_price decimal(12,2), max_price decimal(12,2), "
         "centre_price double"
     )
-    return result_table(sales.sparkSession, [(*band[:-1], math.exp(band.centre)) for band in bands], schema)
+    return small_table(sales.sparkSession, [(*band[:-1], math.exp(band.centre)) for band in bands], schema)
 
 
 def _assign(prices: DataFrame, centres: dict[str, list[float]]) -> list[Row]:

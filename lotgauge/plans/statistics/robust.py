@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import row_count
 from lotgauge.functions.gates import SEGMENTS
-from lotgauge.operators.iteration import NotConverged, result_table, segment_parameters
+from lotgauge.operators.iteration import NotConverged, segment_parameters
+from lotgauge.operators.reshape import small_table
 from lotgauge.operators.sales import scored_sales
 from lotgauge.sources.scratch import cached
 from lotgauge.sources.tables import read_facts
@@ -26,6 +27,9 @@ MAX_CLIPS = 20
 HUBER_BEND = 0.2
 MAX_LINE_PASSES = 200
 
+# The steps that a pass tries, from 1 (reweighted least squares) towards 0 (Newton).
+_CAUTION = (1, 0.1, 0.01, 0.0001)
+
 
 def sigma_clipped(sales: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
     """Per segment, the mean and spread of x = ln(estimate / price) after dropping outliers again and again.
@@ -50,7 +54,7 @@ def sigma_clipped(sales: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
                 else:
                     intervals[kept.segment] = narrowed
     schema = "segment string, row_count bigint, kept_rows bigint, rounds int, mean_x double, sd_x double"
-    return result_table(sales.sparkSession, results, schema)
+    return small_table(sales.sparkSession, results, schema)
 
 
 def _moments_within(points: DataFrame, intervals: dict[str, tuple[float, float]]) -> list[Row]:
@@ -63,58 +67,60 @@ def _moments_within(points: DataFrame, intervals: dict[str, tuple[float, float]]
 def huber_lines(sales: DataFrame) -> DataFrame:
     """Per segment with two different estimates, the line from ln(estimate) to ln(price) with the least Huber loss.
 
-    Each pass scores several candidate lines and moves to the best. One is the reweighted least-squares step, which
-    never makes things worse; another is the Newton step, which finishes in a few passes once it is near.
+    Each pass scores a few candidate lines and moves to the best. They range from the reweighted least-squares step,
+    which never makes things worse, to nearly the Newton step, which finishes at once when it is close.
     """
-    points = sales.filter("estimate > 0").selectExpr("segment", "ln(double(estimate)) AS x", "ln(double(price)) AS y")
+    points = sales.filter("estimate > 0").selectExpr("segment", "ln(estimate) AS x", "ln(price) AS y")
     results = []
     with cached(points):
-        spreads = points.groupBy("segment").agg(F.avg("x").alias("centre"), F.expr("min(x) < max(x) AS varies"))
-        centres = {row.segment: row.centre for row in spreads.filter("varies").collect()}
-        # A line is its height at the centre of the estimates, and its slope. The first says price = estimate.
-        candidates = {segment: [np.array([centre, 1.0])] for segment, centre in centres.items()}
+        spreads = points.groupBy("segment").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
+        scales = {row.segment: (row.mean, row.sd) for row in spreads.filter("sd > 0").collect()}
+        # A line is its height at the mean of x and its rise per standard deviation. The first says price = estimate.
+        candidates = {segment: [np.array(scale)] for segment, scale in scales.items()}
+        losses = dict.fromkeys(scales, math.inf)
         for _ in range(MAX_LINE_PASSES):
             if not candidates:
                 break
-            scored, tried, candidates = _score_lines(points, centres, candidates), candidates, {}
+            scored, tried, candidates = _score_lines(points, scales, candidates), candidates, {}
             for segment, lines in tried.items():
                 best = min((row for row in scored if row.segment == segment), key=lambda row: (row.loss, row.line))
-                height, slope = line = lines[best.line]
-                if steps := _steps_from(best):
-                    candidates[segment] = [line + step for step in steps]
+                if best.loss < losses[segment] and (steps := _steps_from(best)):
+                    candidates[segment], losses[segment] = [lines[best.line] + step for step in steps], best.loss
                 else:
-                    results.append((segment, best.row_count, height - slope * centres[segment], slope, best.loss))
+                    (mean, sd), (height, rise) = scales[segment], lines[best.line]
+                    results.append((segment, best.row_count, height - rise / sd * mean, rise / sd, best.loss))
     if candidates:
         raise NotConverged(f"No calibration line for {sorted(candidates)} after {MAX_LINE_PASSES} passes")
     schema = "segment string, row_count bigint, intercept double, slope double, loss double"
-    return result_table(sales.sparkSession, results, schema)
+    return small_table(sales.sparkSession, results, schema)
 
 
-def _score_lines(points: DataFrame, centres: dict[str, float], candidates: dict[str, list[np.ndarray]]) -> list[Row]:
+def _score_lines(
+    points: DataFrame, scales: dict[str, tuple[float, float]], candidates: dict[str, list[np.ndarray]]
+) -> list[Row]:
     """Per segment and candidate line: its mean loss, the pull of the residuals, and two measures of curvature."""
-    numbers = {segment: [centres[segment], *np.ravel(lines)] for segment, lines in candidates.items()}
+    numbers = {segment: [*scales[segment], *np.ravel(lines)] for segment, lines in candidates.items()}
+    bend = f"{HUBER_BEND}D"
     residuals = (
         points.withColumn("p", segment_parameters(numbers))
-        .dropna(subset="p")
-        .selectExpr("segment", "x - p[0] AS x", "y", "p", "explode(sequence(0, int(size(p) / 2) - 1)) AS line")
-        .selectExpr("segment", "line", "x", "y - p[2 * line + 1] - p[2 * line + 2] * x AS r")
-        .selectExpr("*", f"{HUBER_BEND}D / greatest(abs(r), {HUBER_BEND}D) AS w", f"double(abs(r) <= {HUBER_BEND}D) AS near")
+        .selectExpr("segment", "(x - p[0]) / p[1] AS z", "y", "p", "explode(sequence(0, array_size(p) DIV 2 - 2)) AS line")
+        .selectExpr("segment", "line", "z", "y - p[2 * line + 2] - p[2 * line + 3] * z AS r")
+        .selectExpr("*", f"{bend} / greatest(abs(r), {bend}) AS w", f"double(abs(r) <= {bend}) AS near")
     )
     sums = (
-        f"avg(if(near = 1, r * r / 2, {HUBER_BEND}D * (abs(r) - {HUBER_BEND / 2}D))) AS loss",
-        "array(avg(w * r), avg(w * r * x)) AS pull",
-        "array(array(avg(w), avg(w * x)), array(avg(w * x), avg(w * x * x))) AS reweighted",
-        "array(array(avg(near), avg(near * x)), array(avg(near * x), avg(near * x * x))) AS curvature",
+        f"avg(if(near = 1, r * r / 2, {bend} * (abs(r) - {bend} / 2))) AS loss",
+        "array(avg(w * r), avg(w * r * z)) AS pull",
+        "array(array(avg(w), avg(w * z)), array(avg(w * z), avg(w * z * z))) AS reweighted",
+        "array(array(avg(near), avg(near * z)), array(avg(near * z), avg(near * z * z))) AS curvature",
     )
     return residuals.groupBy("segment", "line").agg(row_count(), *map(F.expr, sums)).collect()
 
 
 def _steps_from(line: Row) -> list[np.ndarray]:
-    """The moves worth trying next; none if the line is already the best to about twelve digits."""
-    safe, newton = (np.linalg.lstsq(matrix, line.pull, rcond=1e-12)[0] for matrix in (line.reweighted, line.curvature))
-    if max(safe @ line.pull, newton @ line.pull) <= 1e-12 * line.loss + 1e-18:
-        return []
-    return [safe, 4 * safe, 32 * safe, newton]
+    """The moves worth trying next; none if the line's loss is already the least to about twelve digits."""
+    matrices = (caution * np.array(line.reweighted) + (1 - caution) * np.array(line.curvature) for caution in _CAUTION)
+    steps = [np.linalg.solve(matrix, line.pull) for matrix in matrices]
+    return steps if max(step @ line.pull for step in steps) > 1e-12 * line.loss + 1e-18 else []
 
 
 def clipped_error_stats(spark: SparkSession, data_dir: str) -> DataFrame:

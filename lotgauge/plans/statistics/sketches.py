@@ -69,10 +69,11 @@ def heavy_lots(score_fact: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     partial = score_fact.groupBy((F.spark_partition_id() % 256).alias("branch")).agg(
         F.expr(f"approx_top_k_accumulate(lot, {counters}) AS sketch"), F.count("*").alias("total")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total) AS total")
-    lots = merged.filter("total > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {most_possible})) AS (lot, scorings)", "total"
+    # Grouping by a constant keeps empty tasks from handing in a sketch without an item type, which Spark cannot merge.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total")
     )
+    lots = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_possible})) AS (lot, scorings)", "total")
     return lots.filter(F.col("scorings") >= F.col("total") * (0.75 * share))
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -18,6 +19,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def full_uri(self) -> str:
+        """The folder as Spark spells it in file paths."""
+        return self._fs.makeQualified(self._path_class(self.uri)).toString()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
         path = self._hadoop_path(subfolder)
@@ -46,3 +51,18 @@ class Folder:
 
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))
+
+
+def list_report_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The non-empty files of a store with one folder per job, in the shape of ``report_files``. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store_dir)
+    relative = F.substr("path", F.lit(len(Folder(spark, store_dir).full_uri().rstrip("/")) + 2))
+    folder_and_name = F.split(relative, "/", 2)
+    listing = files.select(
+        F.xxhash64(relative).alias("file_id"),
+        folder_and_name[0].alias("job_name"),
+        F.get(folder_and_name, 1).alias("file_name"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("updated_at"),
+        F.col("length").alias("size_bytes"),
+    )
+    return listing.dropna(subset="file_name")

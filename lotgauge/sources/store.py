@@ -1,14 +1,14 @@
-"""Stored tables that change atomically.
+"""Stored results that change atomically.
 
-Overwriting a Parquet folder in place leaves readers with half a table when the job stops. So a stored table is
-a set of named parts, such as one per run date, month or batch. A part is written to a folder of its own and
-becomes visible only when a new manifest names it::
+Overwriting a Parquet folder in place leaves readers with half a table when the job stops. So a store is a set of
+named parts, such as one per run date, month or batch. A part is written to a folder of its own and becomes
+visible only when a new manifest names it::
 
-    <root>/parts/<label>.<token>/*.parquet
-    <root>/manifests/<version>.json
+    <output_dir>/<name>/parts/<label>.<token>/
+    <output_dir>/<name>/manifests/<version>.json
 
 A stopped job leaves a folder that no manifest names, and the next run needs no clean-up. Nothing is deleted:
-``unused_folders`` lists what the storage's own lifecycle rules may reclaim. A table has one writer at a time.
+``unused_folders`` lists what the storage's own lifecycle rules may reclaim. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -33,14 +33,13 @@ class Staged(NamedTuple):
     schema: StructType | None = None
 
 
-class StoredTable:
-    """The table in ``<output_dir>/<name>``. Creating this object writes nothing."""
+class Store:
+    """The named parts in ``<output_dir>/<name>``. Creating this object writes nothing."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, name: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, output_dir: str, name: str):
         if not output_dir:
             raise ValueError("An output location is required: pass a folder or URI that all executors can reach.")
-        self.spark = spark
-        self._format = file_format
+        self._spark = spark
         self._root = Folder(spark, f"{output_dir}/{name}")
 
     def exists(self) -> bool:
@@ -56,36 +55,78 @@ class StoredTable:
 
     def location(self, name: str) -> str:
         """The folder that holds a visible part."""
-        return self._root.path(self._manifest()["parts"][name])
+        return self._root.path(self._folders(self._manifest(), [name])[0])
+
+    def commit(self, staged: Staged, drop: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
+        """In one step, show the staged parts in place of any with the same names, and hide those in ``drop``."""
+        current = self._manifest()
+        leaving = {*drop, *staged.parts}
+        staying = {name: folder for name, folder in current["parts"].items() if name not in leaving}
+        manifest = {
+            "version": current["version"] + 1,
+            "schema": staged.schema.jsonValue() if staged.schema else current["schema"],
+            "parts": {**staying, **staged.parts},
+            "notes": {**current["notes"], **(notes or {})},
+        }
+        self._root.create_text(f"manifests/{manifest['version']:010d}.json", json.dumps(manifest, indent=1))
+
+    def drop(self, names: Iterable[str]) -> None:
+        """Hide those of the named parts that are visible."""
+        if visible := set(names) & set(self.names()):
+            self.commit(Staged({}), drop=visible)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that hold only replaced, dropped or never committed parts. Ask only while no job is writing."""
+        used = {folder.split("/")[1] for folder in self._manifest()["parts"].values() if folder}
+        return [self._root.path(f"parts/{name}") for name in self._root.names("parts") if name not in used]
+
+    def _manifest(self) -> dict[str, Any]:
+        versions = [name for name in self._root.names("manifests") if name.endswith(".json")]
+        if not versions:
+            return {"version": 0, "schema": None, "parts": {}, "notes": {}}
+        return json.loads(self._root.read_text(f"manifests/{versions[-1]}"))
+
+    def _folders(self, manifest: dict[str, Any], names: Iterable[str]) -> list[str]:
+        folders = []
+        for name in names:
+            if name not in manifest["parts"]:
+                raise FileNotFoundError(f"{self._root.uri} holds nothing named {name}")
+            folders.append(manifest["parts"][name])
+        return [folder for folder in folders if folder]
+
+    @staticmethod
+    def _new_folder(label: str) -> str:
+        return f"parts/{label}.{uuid.uuid4().hex}"
+
+
+class StoredTable(Store):
+    """A store whose parts hold rows of one schema."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, file_format: str = "parquet", **options: str):
+        super().__init__(spark, output_dir, name)
+        self._format = {"format": file_format, **options}
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named parts, or of all. Later commits do not affect the DataFrame."""
         manifest = self._manifest()
-        parts = manifest["parts"]
-        wanted = list(parts if names is None else names)
-        missing = [name for name in wanted if name not in parts]
-        if missing or manifest["schema"] is None:
-            raise FileNotFoundError(f"{self._root.uri} holds no {', '.join(missing) or 'table'}")
-        paths = [self._root.path(parts[name]) for name in wanted if parts[name]]
-        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).load(paths, self._format)
-
-    def new_folder(self, label: str) -> tuple[str, str]:
-        """An unused folder for a part, as the manifest names it and as a full path."""
-        folder = f"parts/{label}.{uuid.uuid4().hex}"
-        return folder, self._root.path(folder)
+        if manifest["schema"] is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self._root.uri}")
+        folders = self._folders(manifest, manifest["parts"] if names is None else names)
+        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return reader.load([self._root.path(folder) for folder in folders], **self._format)
 
     def stage(self, rows: DataFrame, name: str) -> Staged:
         """Write the rows as one part."""
-        folder, path = self.new_folder(name)
-        rows.write.save(path, self._format)
+        folder = self._new_folder(name)
+        rows.write.save(self._root.path(folder), **self._format)
         return Staged({name: folder}, rows.schema)
 
     def stage_by_date(self, rows: DataFrame, day: Column, covering: Iterable[str] = ()) -> Staged:
         """Write one part per value of a date expression. Dates in ``covering`` without rows become empty parts."""
-        folder, path = self.new_folder("dated")
+        folder = self._new_folder("dated")
         # Rebalancing gives a small date one file and splits a large one over many tasks.
         dated = rows.withColumn(_PART_COLUMN, day).hint("rebalance", _PART_COLUMN)
-        dated.write.partitionBy(_PART_COLUMN).save(path, self._format)
+        dated.write.partitionBy(_PART_COLUMN).save(self._root.path(folder), **self._format)
         prefix = f"{_PART_COLUMN}="
         written = {
             name.removeprefix(prefix): f"{folder}/{name}"
@@ -94,19 +135,6 @@ class StoredTable:
         }
         return Staged({**dict.fromkeys(covering), **written}, rows.schema)
 
-    def commit(self, staged: Staged, drop: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
-        """In one step, show the staged parts in place of any with the same names, and hide those in ``drop``."""
-        current = self._manifest()
-        leaving = {*drop, *staged.parts}
-        staying = {name: folder for name, folder in current["parts"].items() if name not in leaving}
-        manifest = {
-            "version": current["version"] + 1,
-            "schema": staged.schema.jsonValue() if staged.schema else current["schema"],
-            "parts": {**staying, **staged.parts},
-            "notes": {**current["notes"], **(notes or {})},
-        }
-        self._root.create_text(f"manifests/{manifest['version']:010d}.json", json.dumps(manifest, indent=1))
-
     def put(self, rows: DataFrame, name: str) -> None:
         """Add a part, or replace the one of that name."""
         self.commit(self.stage(rows, name))
@@ -115,18 +143,19 @@ class StoredTable:
         """Replace the whole table. The rows may be computed from the table itself."""
         self.commit(self.stage(rows, "all"), drop=self.names(), notes=notes)
 
-    def drop(self, names: Iterable[str]) -> None:
-        """Hide those of the named parts that are visible."""
-        if visible := set(names) & set(self.names()):
-            self.commit(Staged({}), drop=visible)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped and never committed parts. Ask only while no job is writing."""
-        used = {folder.split("/")[1] for folder in self._manifest()["parts"].values() if folder}
-        return [self._root.path(f"parts/{name}") for name in self._root.names("parts") if name not in used]
+class StoredTexts(Store):
+    """A store whose parts each hold one small text file."""
 
-    def _manifest(self) -> dict[str, Any]:
-        versions = [name for name in self._root.names("manifests") if name.endswith(".json")]
-        if not versions:
-            return {"version": 0, "schema": None, "parts": {}, "notes": {}}
-        return json.loads(self._root.read_text(f"manifests/{versions[-1]}"))
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, file_name: str):
+        super().__init__(spark, output_dir, name)
+        self._file_name = file_name
+
+    def read(self, name: str) -> str:
+        return self._root.read_text(f"{self._folders(self._manifest(), [name])[0]}/{self._file_name}")
+
+    def put(self, text: str, name: str) -> None:
+        """Add a text, or replace the one of that name."""
+        folder = self._new_folder(name)
+        self._root.create_text(f"{folder}/{self._file_name}", text)
+        self.commit(Staged({name: folder}))
