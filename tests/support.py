@@ -4,16 +4,25 @@ import importlib
 import json
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from lotgauge.plans.sql import FACTS
+from lotgauge.sources.store import Store
 from lotgauge.sources.tables import SCHEMAS
 
+# Stands for a null text in pandas, which would otherwise leave it out of groups.
+NULL = "<null>"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -65,6 +74,14 @@ def scoring(lot_nbr, estimate, at="2026-06-01 12:00", low=None, high=None, **cha
     return {**row, "output_details_json": answer(estimate, low, high), **changes}
 
 
+def priced(pairs):
+    """Both facts for one lot per pair of price and estimate."""
+    return {
+        "lot_fact": [lot(nbr, high_bid_amt=price) for nbr, (price, _) in enumerate(pairs)],
+        "score_fact": [scoring(nbr, estimate) for nbr, (_, estimate) in enumerate(pairs)],
+    }
+
+
 def update(update_id, lot_nbr, op="upsert", at="2026-07-01 12:00", **changes):
     carried = {"lot_nbr": lot_nbr} if op == "delete" else lot(lot_nbr)
     return {"update_id": update_id, "changed_at": at, "op": op, **carried, **changes}
@@ -99,6 +116,24 @@ def write_tables(data_dir, **rows):
     return str(data_dir)
 
 
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stop_at_commit(allowed):
+    """Let this many commits through, then stop the job with its next result written but not committed."""
+    commit, attempts = Store.commit, count()
+
+    def commit_or_stop(*arguments, **options):
+        if next(attempts) >= allowed:
+            raise Stopped
+        commit(*arguments, **options)
+
+    with mock.patch.object(Store, "commit", commit_or_stop):
+        yield
+
+
 def statement_for(query):
     """The plain SQL that stands beside a named query, or None."""
     try:
@@ -118,6 +153,13 @@ def run_sql(data_dir, statement):
         return result.columns, [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def local_rows(data_dir, statement):
+    """A query over the shared SQL terms as a pandas frame, with amounts as floats and ``NULL`` for null texts."""
+    columns, rows = run_sql(data_dir, f"WITH {FACTS} {statement}")
+    frame = pd.DataFrame(rows, columns=columns).astype(dict.fromkeys({"price", "estimate", "value"} & set(columns), float))
+    return frame.fillna({name: NULL for name, kind in SCHEMAS["lot_fact"].items() if kind == "string"})
+
+
 def records(frame):
     return [row.asDict(recursive=True) for row in frame.collect()]
 

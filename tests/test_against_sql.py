@@ -1,4 +1,6 @@
-"""Every query that SQL can state gives the same rows as that SQL."""
+"""Every query that SQL can state gives the same rows as that SQL: on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,21 +9,27 @@ from tests.support import assert_matches_sql, statement_for
 
 STATED = {name: query for name, query in named_queries().items() if statement_for(query)}
 
-# What a large input would bring about, and what another team's session might have set.
-CLUSTER_LIKE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
-
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(STATED[name](spark, sample_dir), sample_dir, statement_for(STATED[name]))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected cases, run side by side: on small tables most of the time goes to planning, on one core each."""
+    # The joins of a large input, and a time zone with daylight saving and a half-hour offset.
+    foreign = spark.newSession()
+    foreign.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    foreign.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    inputs = {"sample": (spark, sample_dir), "awkward": (foreign, awkward_dir), "empty": (spark, empty_dir)}
 
+    def compare(name, kind):
+        session, data_dir = inputs[kind]
+        assert_matches_sql(STATED[name](session, data_dir), data_dir, statement_for(STATED[name]))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_shuffled_joins(spark, set_conf, awkward_dir, name):
-    set_conf(CLUSTER_LIKE)
-    assert_matches_sql(STATED[name](spark, awkward_dir), awkward_dir, statement_for(STATED[name]))
+    cases = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {case.name: pool.submit(compare, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(STATED[name](spark, empty_dir), empty_dir, statement_for(STATED[name]))
+def test_query_matches_its_sql(request, comparisons, name, kind):
+    comparisons[request.node.name].result()
