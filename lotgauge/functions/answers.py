@@ -6,6 +6,8 @@ text is valid JSON and the member is a number, or a string holding a plain decim
 This is the costliest step of nearly every query, so there are two ways to the result object. ``parsed_result``
 takes any text. ``matched_result`` knows only the shallow layout that the model ordinarily writes, and takes
 about half the time. Where both give a result, they give the same amounts.
+
+The functions take the names of their input columns.
 """
 
 from __future__ import annotations
@@ -18,8 +20,6 @@ from lotgauge.functions.numbers import AMOUNT_TYPE, PLAIN_DECIMAL
 # Output column and the JSON member it comes from.
 MEMBERS = {"estimate": "quote_amount", "low": "quote_amount_low", "high": "quote_amount_high"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-
 
 def _ordinary_answer() -> str:
     """A pattern that matches only valid JSON, and captures the result object.
@@ -42,25 +42,25 @@ def _ordinary_answer() -> str:
     return rf"\A\{{(?:{other},{space})*+{results}(?:,{space}{other})*+\}}\z"
 
 
-def matched_result(text: Column) -> Column:
+def matched_result(text: str) -> Column:
     """The text of an ordinary answer's result object; empty for any other answer."""
     return F.regexp_extract(text, _ordinary_answer(), 1)
 
 
-def parse_answer(text: Column) -> Column:
+def parse_answer(text: str) -> Column:
     """Parse the text for ``parsed_result``, unless it lacks the very name, which an escape could spell too."""
     members = ", ".join(f"{member}: variant" for member in MEMBERS.values())
-    worth_parsing = text.contains("quote_results") | text.contains("\\u")
-    return F.when(worth_parsing, _parse(text, f"struct<result: struct<{members}>>"))
+    parsed = _parse(text, f"struct<result: struct<{members}>>")
+    return F.expr(rf"CASE WHEN contains({text}, 'quote_results') OR contains({text}, r'\u') THEN {parsed} END")
 
 
-def parsed_result(parsed: Column) -> Column:
-    """From ``parse_answer``, a struct of the three members as variants; null unless the answer was valid."""
-    return F.when(_is_sound(parsed), F.get(parsed["answers"], 0)["quote_results"]["result"])
+def parsed_result(parsed: str) -> Column:
+    """From the column that holds ``parse_answer``, the three members as variants; null unless the answer was valid."""
+    return F.expr(f"CASE WHEN {_is_sound(parsed)} THEN get({parsed}.answers, 0).quote_results.result END")
 
 
 def amount(member: str, matched: str, parsed: str) -> Column:
-    """A member's amount, given the names of the columns that hold the two kinds of result."""
+    """A member's amount, from whichever of the two kinds of result there is."""
     typed = f"{parsed}.{member}"
     # A variant holds a number with an exponent as a double, and no other value.
     text = rf"""CASE
@@ -71,20 +71,21 @@ def amount(member: str, matched: str, parsed: str) -> Column:
     return F.expr(f"try_cast({text} AS {AMOUNT_TYPE})")
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: str) -> Column:
     """Whether the text is one valid JSON object, whatever it holds."""
-    return F.exists(F.array(_parse(text, "string")), _is_sound)
+    return F.expr(f"exists(array({_parse(text, 'string')}), parsed -> {_is_sound('parsed')})")
 
 
-def _parse(text: Column, results_type: str) -> Column:
+def _parse(text: str, results_type: str) -> str:
     """Parse the text inside an envelope, since Spark's parser would ignore anything after the first value."""
-    envelope = F.concat(F.lit('{"answers":['), text, F.lit('],"closed":true}'))
-    schema = f"answers array<struct<quote_results: {results_type}>>, closed boolean, fault string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
+    return f"""from_json(
+        concat('{{"answers":[', {text}, '],"closed":true}}'),
+        'answers array<struct<quote_results: {results_type}>>, closed boolean, fault string',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')
+    )"""
 
 
-def _is_sound(parsed: Column) -> Column:
+def _is_sound(parsed: str) -> str:
     """Whether the envelope held exactly one object and was read to its end without a fault; never null."""
-    answers = parsed["answers"]
-    sound = parsed["closed"] & parsed["fault"].isNull() & (F.size(answers) == 1) & F.get(answers, 0).isNotNull()
-    return sound.eqNullSafe(True)
+    one_object = f"array_size({parsed}.answers) = 1 AND get({parsed}.answers, 0) IS NOT NULL"
+    return f"coalesce({parsed}.closed AND {parsed}.fault IS NULL AND {one_object}, false)"

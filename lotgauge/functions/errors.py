@@ -10,7 +10,7 @@ ALERT_THRESHOLD = 0.03
 
 
 def as_double(column: str) -> Column:
-    return F.col(column).cast("double")
+    return F.expr(f"double({column})")
 
 
 def error(value: str) -> Column:

@@ -20,7 +20,8 @@ DEFAULT_CUTOFF = date(2026, 4, 20)
 
 HORIZON_MONTHS = 13
 
-PAST_WEEK, PAST_MONTH, TRAILING_3_MONTHS = PERIOD_NAMES = ("Past Week", "Past Month", "Trailing 3 Months")
+PAST_MONTH = "Past Month"
+PERIOD_NAMES = ("Past Week", PAST_MONTH, "Trailing 3 Months")
 
 
 class Span(NamedTuple):

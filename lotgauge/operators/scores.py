@@ -1,7 +1,7 @@
 """From raw model answers to estimates per lot.
 
 One lot may hold a large share of all scorings. Everything here is an aggregate with a fixed-size buffer, so each
-map task sends on one row per lot, and the answers' text never enters a shuffle.
+map task sends on one row per lot, and the answers' text is left behind at the scan.
 """
 
 from __future__ import annotations
@@ -21,14 +21,18 @@ AI_VALUES = {"ai": "estimate", "ai_low": "low", "ai_high": "high"}
 # A scoring as result tables show it, its lot named as in ``score_fact``.
 SCORING_COLUMNS = ("lot_nbr AS lot", "crt_dt", "lids_version", "estimate", "low", "high")
 
+# Tables of this many bytes have too few row groups to keep several cores parsing, and are cheap to deal out.
+_WORTH_DEALING_OUT = range(2**20, 2**24)
+
 
 def parse_scorings(score_fact: DataFrame) -> DataFrame:
     """Rename ``lot`` to ``lot_nbr`` and add each answer's ``estimate``, ``low`` and ``high``. Works on streams."""
-    text = F.col("output_details_json")
+    text = "output_details_json"
     results = (
-        score_fact.withColumn("matched", answers.matched_result(text))
+        _dealt_out(score_fact)
+        .withColumn("matched", answers.matched_result(text))
         .withColumn("parsed", F.when(F.col("matched") == "", answers.parse_answer(text)))
-        .withColumn("parsed", answers.parsed_result(F.col("parsed")))
+        .withColumn("parsed", answers.parsed_result("parsed"))
     )
     scorings = results.select(
         F.col("lot").alias("lot_nbr"),
@@ -40,9 +44,18 @@ def parse_scorings(score_fact: DataFrame) -> DataFrame:
     return scorings.withColumn("estimate", F.explode(F.array("estimate")))
 
 
+def _dealt_out(score_fact: DataFrame) -> DataFrame:
+    if score_fact.isStreaming:
+        return score_fact
+    size = int(score_fact._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size not in _WORTH_DEALING_OUT:
+        return score_fact
+    return score_fact.repartition(min(score_fact.sparkSession.sparkContext.defaultParallelism, 32), "lot", "crt_dt")
+
+
 def newest(*columns: str) -> Column:
     """Aggregate: the greatest combination of the columns among scorings that have an estimate."""
-    return F.max(F.when(F.isnotnull("estimate"), F.struct(*columns)))
+    return F.expr(f"max(CASE WHEN estimate IS NOT NULL THEN struct({', '.join(columns)}) END)")
 
 
 def lot_scores(scorings: DataFrame) -> DataFrame:

@@ -42,12 +42,13 @@ def by_seller(lot_fact: DataFrame, score_fact: DataFrame, run_date: date) -> Dat
         {"estimator": estimator, **{figure: F.col(f"{estimator}_{figure}") for figure in figures}}
         for estimator in gates.ESTIMATORS
     )
-    sellers = accuracy_metrics(rows, ["seller_parent_company"]).select("seller_parent_company", "units_sold", estimators)
+    seller = "seller_parent_company"
+    sellers = accuracy_metrics(rows, [seller]).select(seller, "units_sold", estimators)
     most_first = -F.col("units_sold")
     ranked = ordered.scan_in_blocks(
         materialize(sellers), ["estimator"], [most_first], magnitude_block(most_first), volume_rank=ordered.rank()
     )
-    return ranked.select("seller_parent_company", "estimator", "units_sold", "volume_rank", *figures)
+    return ranked.select(seller, "estimator", "units_sold", "volume_rank", *figures)
 
 
 def cube(lot_fact: DataFrame, score_fact: DataFrame) -> DataFrame:

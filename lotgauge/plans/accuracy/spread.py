@@ -14,23 +14,26 @@ from lotgauge.sources.tables import read_facts
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+# Where a price can fall against a band. The first that applies counts.
+_PLACES = {
+    "no_band": "low IS NULL OR high IS NULL",
+    "inverted": "low > high",
+    "below": "price < low",
+    "above": "price > high",
+    "inside": "true",
+}
+
 
 def band_hits(lot_fact: DataFrame, score_fact: DataFrame) -> DataFrame:
     """Per segment and version of the latest scoring, where prices fell against its band, both ends included."""
-    place = (
-        F.when(F.expr("low IS NULL OR high IS NULL"), "no_band")
-        .when(F.expr("low > high"), "inverted")
-        .when(F.expr("price < low"), "below")
-        .when(F.expr("price > high"), "above")
-        .otherwise("inside")
-    )
+    place = F.expr(f"CASE {' '.join(f'WHEN {condition} THEN {name!r}' for name, condition in _PLACES.items())} END")
     width = F.when(F.expr("low <= high"), (as_double("high") - as_double("low")) / as_double("price"))
     sales = lookup(priced_sales(lot_fact), latest_scorings(parse_scorings(score_fact)), "lot_nbr")
     return (
         sales.withColumns({"place": place, "width": width})
         .groupBy("segment", "lids_version")
         .agg(
-            *(F.expr(f"count_if(place = '{name}') AS {name}") for name in ("no_band", "inverted", "below", "above", "inside")),
+            *(F.expr(f"count_if(place = '{name}') AS {name}") for name in _PLACES),
             F.expr("try_divide(count_if(place = 'inside'), count(width)) AS hit_rate"),
             F.avg("width").alias("mean_width"),
         )

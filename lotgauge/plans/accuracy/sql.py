@@ -13,7 +13,8 @@ _BY_VERSION = """by_version AS (
 WEEKLY_ACCURACY_TREND = f"""WITH {FACTS},
 weeks AS (SELECT segment, estimator, date_trunc('week', inv_dt)::DATE AS week_start, {_ERRORS} FROM valued GROUP BY ALL)
 SELECT w.*, w.mae - b.mae AS mae_change
-FROM weeks w LEFT JOIN weeks b ON b.segment = w.segment AND b.estimator = w.estimator AND b.week_start = w.week_start - 7"""
+FROM weeks w LEFT JOIN weeks b ON b.segment = w.segment AND b.estimator = w.estimator
+    AND b.week_start = w.week_start - 7"""
 
 ROLLING_ACCURACY = f"""WITH {FACTS}
 SELECT d.segment, d.inv_dt, count(DISTINCT lot_nbr) AS lots, count(*) AS row_count,
@@ -28,7 +29,8 @@ monthly AS (
     FROM valued WHERE inv_dt < DATE '2026-07-01' GROUP BY segment, estimator, sale_month
 ),
 marked AS (
-    SELECT *, (direction = lag(direction) OVER w AND sale_month = lag(sale_month) OVER w + INTERVAL 1 MONTH) IS NOT TRUE AS opens
+    SELECT *, (direction = lag(direction) OVER w
+               AND sale_month = lag(sale_month) OVER w + INTERVAL 1 MONTH) IS NOT TRUE AS opens
     FROM monthly WINDOW w AS (PARTITION BY segment, estimator ORDER BY sale_month)
 )
 SELECT segment, estimator, min(sale_month) AS first_month, max(sale_month) AS last_month, direction,
@@ -58,7 +60,8 @@ SELECT seller_parent_company, estimator, count(DISTINCT lot_nbr) AS units_sold,
        rank() OVER (PARTITION BY estimator ORDER BY count(DISTINCT lot_nbr) DESC) AS volume_rank,
        count(DISTINCT lot_nbr) FILTER (kept) / count(DISTINCT lot_nbr) AS coverage,
        avg(value) FILTER (kept) / nullif(avg(price) FILTER (kept), 0) - 1 AS mean_err_pct,
-       avg(abs(value - price)) FILTER (kept) AS mae, avg(abs(value - price) / nullif(abs(price), 0)) FILTER (kept) AS mape
+       avg(abs(value - price)) FILTER (kept) AS mae,
+       avg(abs(value - price) / nullif(abs(price), 0)) FILTER (kept) AS mape
 FROM (SELECT *, unnest(['quote', 'ai']) AS estimator, unnest([quote, estimate]) AS value,
              unnest([basic AND quote_amt_new IS NOT NULL, basic AND estimate IS NOT NULL]) AS kept
       FROM sales LEFT JOIN latest ON lot = lot_nbr WHERE {IN_HORIZON})
@@ -66,9 +69,11 @@ GROUP BY seller_parent_company, estimator"""
 
 ACCURACY_CUBE = f"""WITH {FACTS}
 SELECT grouping(segment, loss_type_cd, lot_type_cd, sales_title_grp_long_desc)::INT AS rolled_up,
-       segment, loss_type_cd, lot_type_cd, sales_title_grp_long_desc, count(DISTINCT lot_nbr) AS lots, count(*) AS row_count,
+       segment, loss_type_cd, lot_type_cd, sales_title_grp_long_desc, count(DISTINCT lot_nbr) AS lots,
+       count(*) AS row_count,
        sum(estimate) / sum(price) - 1 AS mean_err_pct, avg(abs(estimate - price)) AS mae
-FROM scored_any_unit GROUP BY CUBE (segment, loss_type_cd, lot_type_cd, sales_title_grp_long_desc) HAVING count(*) > 0"""
+FROM scored_any_unit GROUP BY CUBE (segment, loss_type_cd, lot_type_cd, sales_title_grp_long_desc)
+HAVING count(*) > 0"""
 
 BREACH_DRIVERS = f"""WITH {FACTS}
 SELECT segment, estimator, feature, level, count(*) AS row_count,
@@ -83,7 +88,8 @@ per_lot AS (
                                                     ORDER BY abs(estimate - price) DESC, price DESC) = 1
 )
 SELECT segment, sale_month,
-       row_number() OVER (PARTITION BY segment, sale_month ORDER BY abs(estimate - price) DESC, lot_nbr)::INT AS miss_rank,
+       row_number() OVER (PARTITION BY segment, sale_month ORDER BY abs(estimate - price) DESC, lot_nbr)::INT
+           AS miss_rank,
        lot_nbr, price, estimate, abs(estimate - price)::DOUBLE AS abs_error
 FROM per_lot QUALIFY miss_rank <= 20"""
 
@@ -122,7 +128,8 @@ BAND_COVERAGE = f"""WITH {FACTS}
 SELECT segment, lids_version, count(*) FILTER (low IS NULL OR high IS NULL) AS no_band,
        count(*) FILTER (low > high) AS inverted, count(*) FILTER (low <= high AND price < low) AS below,
        count(*) FILTER (low <= high AND price > high) AS above, count(*) FILTER (price BETWEEN low AND high) AS inside,
-       inside / nullif(below + above + inside, 0) AS hit_rate, avg((high - low) / price) FILTER (low <= high) AS mean_width
+       inside / nullif(below + above + inside, 0) AS hit_rate,
+       avg((high - low) / price) FILTER (low <= high) AS mean_width
 FROM scored GROUP BY segment, lids_version"""
 
 CALIBRATION_DECILES = f"""WITH {FACTS}

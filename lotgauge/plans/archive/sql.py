@@ -64,7 +64,8 @@ summary_sheets AS (
     FROM (SELECT file_id, any_value(cells) FILTER (row_nbr = 1) AS top_row
           FROM sheet_rows WHERE sheet_name = 'Summary' GROUP BY file_id)
 ),
-later_rows AS (SELECT * FROM sheet_rows JOIN summary_sheets USING (file_id) WHERE sheet_name = 'Summary' AND row_nbr > 1),
+later_rows AS (SELECT * FROM sheet_rows JOIN summary_sheets USING (file_id)
+    WHERE sheet_name = 'Summary' AND row_nbr > 1),
 data_rows AS (SELECT * FROM later_rows WHERE list_count(cells[:len(headers)]) > 0)"""
 
 _CARDS = f"""{_SUMMARY_SHEETS},
@@ -88,7 +89,8 @@ cards AS (
                 WHEN NOT {_is_numeric('shown')} THEN shown
                 WHEN card_nbr IN (4, 5, 8, 9) AND {_magnitude('shown')} <= 1.5 THEN {percent_text('shown')}
                 WHEN card_nbr IN (4, 5, 8, 9) THEN {percent_text('shown', 1)}
-                ELSE if(card_nbr = 1, '', '$') || {_sign('shown')} || format('{{:,}}', {_half_even(_magnitude('shown'))})
+                ELSE if(card_nbr = 1, '', '$') || {_sign('shown')} || format('{{:,}}',
+                    {_half_even(_magnitude('shown'))})
            END AS display
     FROM (SELECT *, cells[{_first_header_with('lower(label)')}] AS shown
           FROM (SELECT * FROM summary_sheets, views, card_specs) LEFT JOIN matched USING (file_id, segment, period))
@@ -136,10 +138,12 @@ LATEST_OPENABLE_WORKBOOK = _newest("file_name ILIKE '%.xlsx' AND file_name NOT L
 REPORT_RETENTION = """
 SELECT file_id, job_name, age_rank,
        CASE WHEN age_rank IS NULL THEN 'ignore' WHEN age_rank <= 30 THEN 'keep' ELSE 'delete' END AS action,
-       CASE WHEN age_rank > 30 THEN 0 ELSE (SELECT count(*) FROM sheet_rows s WHERE s.file_id = f.file_id) END AS rows_left
+       CASE WHEN age_rank > 30 THEN 0 ELSE (SELECT count(*) FROM sheet_rows s WHERE s.file_id = f.file_id)
+           END AS rows_left
 FROM report_files f
 LEFT JOIN (
-    SELECT file_id, row_number() OVER (PARTITION BY job_name ORDER BY updated_at DESC, file_name, file_id)::INT AS age_rank
+    SELECT file_id,
+           row_number() OVER (PARTITION BY job_name ORDER BY updated_at DESC, file_name, file_id)::INT AS age_rank
     FROM report_files WHERE ends_with(file_name, 'xlsx')
 ) USING (file_id)"""
 
@@ -151,7 +155,8 @@ FROM (SELECT *, generate_subscripts(headers, 1) AS col_nbr FROM data_rows)"""
 ARCHIVE_ALERT_DIGEST = f"""WITH {_SUMMARY_SHEETS},
 watched AS (
     SELECT *, cells[list_position(top_row, metric)] AS shown
-    FROM later_rows, (VALUES (1, 'Quote Mean Error Pct - Cleansed'), (2, 'AI Mean Error Pct - Cleansed')) AS m(place, metric)
+    FROM later_rows,
+        (VALUES (1, 'Quote Mean Error Pct - Cleansed'), (2, 'AI Mean Error Pct - Cleansed')) AS m(place, metric)
     WHERE cells[list_position(top_row, 'period')] = 'Past Month'
 ),
 breaches AS (
@@ -193,13 +198,11 @@ LEFT JOIN (SELECT file_id, segment, dimension, period, count(*) AS row_count FRO
 GROUP BY file_id, segment, dimension, header_row"""
 
 DRILLDOWN_ROWS = f"""WITH {_DETAIL_SHEETS}
-SELECT file_id, segment, dimension, period,
-       sum(len([c FOR c IN list_select(cells, {list(_FIGURE_CELLS.values())}) IF NOT {_is_numeric('c')}]))::BIGINT
-           AS unreadable_cells,
-       list(struct_pack(row_nbr, bucket := cells[2],
-                        {', '.join(f'{name} := cells[{position}]' for name, position in _FIGURE_CELLS.items())})
-            ORDER BY row_nbr) AS "rows"
-FROM table_data GROUP BY file_id, segment, dimension, period"""
+SELECT file_id, segment, dimension, period, row_nbr, cells[2] AS bucket,
+       {', '.join(f'cells[{position}] AS {name}' for name, position in _FIGURE_CELLS.items())},
+       list_where({list(_FIGURE_CELLS)},
+                  [{_is_numeric('cells[p]')} IS FALSE FOR p IN {list(_FIGURE_CELLS.values())}]) AS unreadable
+FROM table_data"""
 
 KPI_CARDS = f"WITH {_CARDS} SELECT * FROM cards"
 

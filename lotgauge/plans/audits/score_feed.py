@@ -13,9 +13,9 @@ from lotgauge.sources.tables import read_facts, read_table
 
 def answer_quality(score_fact: DataFrame) -> DataFrame:
     """Per model version, the scorings and lots by the first thing wrong with the answer, or 'ok'."""
-    text = F.col("output_details_json")
+    text = "output_details_json"
     # Only an answer without an estimate can be malformed, so only those are parsed a second time.
-    why_not = F.when(text.isNull() | (text == ""), "empty").when(is_json_object(text), "no_estimate")
+    why_not = F.when(F.expr(f"nvl({text}, '') = ''"), "empty").when(is_json_object(text), "no_estimate")
     outcome = (
         F.when(F.isnull("estimate"), why_not.otherwise("malformed"))
         .when(F.expr("estimate <= 0"), "not_positive")

@@ -24,11 +24,13 @@ FROM steps GROUP BY ALL"""
 GATE_WHAT_IF = f"""WITH {SALES},
 taken AS (
     SELECT *, basic AND quote_amt_new IS NOT NULL AS loose,
-           loose AND acv >= 1000.01 AND repair_cost >= 1000.01 AND acv <> repair_cost AND repair_cost < 2 * acv AS no_floor
+           loose AND acv >= 1000.01 AND repair_cost >= 1000.01 AND acv <> repair_cost
+               AND repair_cost < 2 * acv AS no_floor
     FROM sales WHERE segment IS NOT NULL AND {IN_HORIZON} AND quote IS NOT NULL AND price > 0
 )
 SELECT segment, scenario, count(*) FILTER (kept) AS row_count, count(*) FILTER (kept) / count(*) AS kept_share,
-       sum(quote) FILTER (kept) / sum(price) FILTER (kept) - 1 AS mean_err_pct, avg(abs(quote - price)) FILTER (kept) AS mae
+       sum(quote) FILTER (kept) / sum(price) FILTER (kept) - 1 AS mean_err_pct,
+       avg(abs(quote - price)) FILTER (kept) AS mae
 FROM (SELECT *, unnest(['none', 'loose', 'strict_no_floor', 'strict']) AS scenario,
              unnest([true, loose, no_floor, no_floor AND price > 0.5 * (acv - repair_cost)]) AS kept FROM taken)
 GROUP BY ALL"""
@@ -37,7 +39,8 @@ DUPLICATE_LOT_AUDIT = f"""WITH {SALES}
 SELECT lot_nbr, sum(copies)::BIGINT AS row_count, count(*) AS distinct_rows, count(DISTINCT inv_dt) AS sale_dates,
        min(inv_dt) AS first_dt, max(inv_dt) AS last_dt, count(DISTINCT segment) AS segments,
        try_cast(max(price) - min(price) AS DECIMAL(12, 2)) AS price_spread,
-       CASE WHEN distinct_rows = 1 THEN 'repeat' WHEN distinct_rows > sale_dates THEN 'conflict' ELSE 'resale' END AS kind
+       CASE WHEN distinct_rows = 1 THEN 'repeat' WHEN distinct_rows > sale_dates THEN 'conflict' ELSE 'resale'
+           END AS kind
 FROM (SELECT *, count(*) AS copies FROM sales GROUP BY ALL) GROUP BY lot_nbr HAVING sum(copies) > 1"""
 
 LOT_COLUMN_PROFILE = """
@@ -51,7 +54,8 @@ INPUT_DRIFT = f"""WITH {SALES},
 counted AS (
     SELECT segment, feature, level, count(*) FILTER (sale_month = DATE '2026-06-01') AS now,
            count(*) FILTER (sale_month < DATE '2026-06-01') AS earlier
-    FROM sales UNPIVOT INCLUDE NULLS (level FOR feature IN (seller_parent_company, lot_type_cd, loss_type_cd, lot_make_cd,
+    FROM sales UNPIVOT INCLUDE NULLS (level FOR feature IN (seller_parent_company, lot_type_cd, loss_type_cd,
+        lot_make_cd,
                                                             sales_title_grp_long_desc))
     WHERE segment IS NOT NULL AND inv_dt BETWEEN DATE '2025-06-01' AND DATE '2026-06-30' GROUP BY ALL
 ),
@@ -60,7 +64,8 @@ shares AS (
            (earlier + 0.5) / (sum(earlier) OVER f + 0.5 * count(*) OVER f) AS b
     FROM counted WINDOW f AS (PARTITION BY segment, feature)
 )
-SELECT segment, feature, count(*) AS levels, count(*) FILTER (earlier = 0) AS new_levels, sum((c - b) * ln(c / b)) AS psi
+SELECT segment, feature, count(*) AS levels, count(*) FILTER (earlier = 0) AS new_levels,
+       sum((c - b) * ln(c / b)) AS psi
 FROM shares GROUP BY segment, feature HAVING sum(now) > 0 AND sum(earlier) > 0"""
 
 MAKE_CODE_GROUPS = f"""
@@ -76,12 +81,14 @@ SELECT lids_version,
             WHEN json_type(answer) IS DISTINCT FROM 'OBJECT' THEN 'malformed' WHEN estimate IS NULL THEN 'no_estimate'
             WHEN estimate <= 0 THEN 'not_positive' WHEN low IS NULL OR high IS NULL THEN 'no_band'
             WHEN estimate < low OR estimate > high THEN 'outside_band' ELSE 'ok' END AS outcome,
-       count(*) AS scorings, count(DISTINCT lot) AS lots, count(*) / sum(count(*)) OVER (PARTITION BY lids_version) AS share
+       count(*) AS scorings, count(DISTINCT lot) AS lots,
+       count(*) / sum(count(*)) OVER (PARTITION BY lids_version) AS share
 FROM scorings GROUP BY lids_version, outcome"""
 
 SCORE_COVERAGE_GAPS = f"""WITH {SCORINGS}
 SELECT lot_nbr,
-       CASE WHEN last_inv_dt IS NULL THEN 'unsold' WHEN n IS NULL THEN 'unscored' WHEN first_at IS NULL THEN 'no_estimate'
+       CASE WHEN last_inv_dt IS NULL THEN 'unsold' WHEN n IS NULL THEN 'unscored'
+           WHEN first_at IS NULL THEN 'no_estimate'
             WHEN first_at::DATE > last_inv_dt THEN 'after_sale' END AS gap,
        coalesce(n, 0) AS scorings, last_inv_dt
 FROM (SELECT lot_nbr, max(inv_dt) AS last_inv_dt FROM lot_fact GROUP BY ALL)

@@ -22,6 +22,7 @@ def merge_updates(lots: StoredTable, lot_updates: DataFrame) -> None:
     """
     deciding = materialize(deciding_updates(lot_updates))
     touched = touched_days(lots.read(), deciding).select(month_start("inv_dt")).distinct()
+    # One value per calendar month at most.
     months = {str(month) for (month,) in touched.collect()}
     merged = apply_updates(lots.read(months.intersection(lots.names())), deciding)
     lots.commit(lots.stage_by_date(merged, month_start("inv_dt")), drop=months)
@@ -31,15 +32,9 @@ def daily_totals(lots: DataFrame) -> DataFrame:
     """Per sale day and segment, the rows, and exact sums over those that have both a price and a quote."""
     paired = "price IS NOT NULL AND quote IS NOT NULL"
     amounts = {"price_sum": "price", "quote_sum": "quote", "abs_error_sum": "abs(quote - price)"}
-    return (
-        segment_sales(lots)
-        .groupBy("inv_dt", "segment")
-        .agg(
-            row_count(),
-            F.expr(f"count_if({paired}) AS paired_rows"),
-            *(F.expr(f"sum(CAST(if({paired}, {term}, 0) AS decimal(28,2))) AS {name}") for name, term in amounts.items()),
-        )
-    )
+    sums = (f"sum(CAST(if({paired}, {term}, 0) AS decimal(28,2))) AS {name}" for name, term in amounts.items())
+    days = segment_sales(lots).groupBy("inv_dt", "segment")
+    return days.agg(row_count(), F.expr(f"count_if({paired}) AS paired_rows"), *map(F.expr, sums))
 
 
 def refresh_totals(totals: StoredTable, lot_fact: DataFrame, lot_updates: DataFrame) -> None:
@@ -49,10 +44,12 @@ def refresh_totals(totals: StoredTable, lot_fact: DataFrame, lot_updates: DataFr
     """
     deciding = materialize(deciding_updates(lot_updates))
     stored = totals.read()
+    stale_days = touched_days(lot_fact, deciding).union(stored.filter("refreshed").select("inv_dt"))
     # One row per calendar day at most.
-    days = F.broadcast(materialize(touched_days(lot_fact, deciding).union(stored.filter("refreshed").select("inv_dt")).distinct()))
+    days = F.broadcast(materialize(stale_days.distinct()))
     recomputed = daily_totals(apply_updates(lot_fact.join(days, "inv_dt", "left_semi"), deciding))
-    totals.replace(stored.join(days, "inv_dt", "left_anti").unionByName(recomputed.withColumn("refreshed", F.lit(True))))
+    kept = stored.join(days, "inv_dt", "left_anti")
+    totals.replace(kept.unionByName(recomputed.withColumn("refreshed", F.lit(True))))
 
 
 def version_history(lot_updates: DataFrame) -> DataFrame:

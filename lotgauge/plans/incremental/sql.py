@@ -22,14 +22,17 @@ marked AS (
                                      AND lag(high_bid_amt) OVER w IS NOT DISTINCT FROM high_bid_amt) AS opens
     FROM changes WINDOW w AS (PARTITION BY lot_nbr ORDER BY changed_at)
 )
-SELECT lot_nbr, row_number() OVER (PARTITION BY lot_nbr ORDER BY changed_at)::INT AS version_nbr, changed_at AS valid_from,
+SELECT lot_nbr, row_number() OVER (PARTITION BY lot_nbr ORDER BY changed_at)::INT AS version_nbr,
+       changed_at AS valid_from,
        (SELECT min(changed_at) FROM marked later
-        WHERE later.lot_nbr = m.lot_nbr AND later.changed_at > m.changed_at AND (later.opens OR later.op = 'delete')) AS valid_to,
+        WHERE later.lot_nbr = m.lot_nbr AND later.changed_at > m.changed_at AND (later.opens OR later.op = 'delete'))
+            AS valid_to,
        inv_dt, high_bid_amt AS price
 FROM marked m WHERE opens"""
 
 LATEST_SCORE_UPSERT = f"""WITH {SCORINGS}
-SELECT l.*, min(CASE WHEN load_ts < DATE '2026-06-01' THEN 1 WHEN load_ts < DATE '2026-07-01' THEN 2 ELSE 3 END) AS batch_nbr
+SELECT l.*, min(CASE WHEN load_ts < DATE '2026-06-01' THEN 1 WHEN load_ts < DATE '2026-07-01' THEN 2 ELSE 3 END)
+           AS batch_nbr
 FROM latest l JOIN scorings s ON s.lot = l.lot AND s.crt_dt = l.crt_dt AND s.estimate = l.estimate
      AND s.low IS NOT DISTINCT FROM l.low AND s.high IS NOT DISTINCT FROM l.high
      AND s.lids_version IS NOT DISTINCT FROM l.lids_version

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,14 +73,14 @@ class TrainingSet(NamedTuple):
         return self._replace(rows=self.rows.withColumns(columns), numbers=[*self.numbers, *columns])
 
     def least_squares(self, target: Column) -> Formula:
-        """Ridge regression by the normal equations, which need no iteration."""
-        return self._fit(LinearRegression(solver="normal"), target)
+        """Ridge regression by the normal equations, which one pass over the sales adds up."""
+        return self._fit(GeneralizedLinearRegression(family="gaussian"), target)
 
     def log_odds(self, outcome: Column) -> Formula:
         """Logistic regression. The outcome must be true for some sales and false for others."""
         return self._fit(LogisticRegression(maxIter=20), outcome.cast("double"))
 
-    def _fit(self, regression: LinearRegression | LogisticRegression, label: Column) -> Formula:
+    def _fit(self, regression: GeneralizedLinearRegression | LogisticRegression, label: Column) -> Formula:
         numbered = self.rows.select(
             label.alias("label"),
             *self.numbers,
@@ -88,7 +88,7 @@ class TrainingSet(NamedTuple):
         )
         flags = (f"double({name} = {i + 1})" for name, levels in self.levels.items() for i in range(len(levels)))
         vector = array_to_vector(F.expr(f"array({', '.join([*self.numbers, *flags])})"))
-        regression.setRegParam(PRIOR_SALES / self.size).setStandardization(False)
+        regression.setRegParam(PRIOR_SALES / self.size)
         fitted = regression.fit(numbered.select(vector.alias("features"), "label"))
 
         weights = iter(fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist())

@@ -96,7 +96,7 @@ def _within(value: Column, limit: float) -> Column:
 def hold_out(
     rows: DataFrame, fit: Callable[[TrainingSet], Model], name: str, cutoff: date, output_dir: str | None
 ) -> tuple[DataFrame, Model]:
-    """Fit to the ``examples`` before the cut-off and store the model. Returns the rest, and the model as loaded back."""
+    """Fit to the ``examples`` before the cut-off and store the model. Returns the rest, and the model read back."""
     models = ModelStore(rows.sparkSession, output_folder(rows.sparkSession, output_dir))
     rows = materialize(rows)
     trains = F.col("inv_dt") < cutoff

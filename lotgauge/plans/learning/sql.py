@@ -10,7 +10,8 @@ taken AS (
 weights AS (
     SELECT segment, count(*) AS train_rows,
            CASE WHEN bool_and(e = q) THEN 0.5
-                ELSE least(greatest(sum((ln(e) - ln(q)) * (ln(p) - ln(q))) / sum((ln(e) - ln(q)) ^ 2), 0), 1) END AS ai_weight
+                ELSE least(greatest(sum((ln(e) - ln(q)) * (ln(p) - ln(q))) / sum((ln(e) - ln(q)) ^ 2), 0), 1)
+                    END AS ai_weight
     FROM taken WHERE NOT tests GROUP BY segment
 )
 SELECT segment, train_rows, count(*) FILTER (tests) AS test_rows, ai_weight,

@@ -21,12 +21,11 @@ def on(run_date: str) -> str:
 
 def metrics(no_units: str) -> str:
     """The metric block, with ``no_units`` as the count of an estimator that has no sales."""
-    units = {
-        name: f"coalesce(nullif(count(DISTINCT lot_nbr) FILTER ({name}_flag), 0), {no_units})" for name in ("quote", "ai")
-    }
-    columns = ["count(DISTINCT lot_nbr) AS units_sold"]
+    lots = "count(DISTINCT lot_nbr)"
+    units = {name: f"coalesce(nullif({lots} FILTER ({name}_flag), 0), {no_units})" for name in ("quote", "ai")}
+    columns = [f"{lots} AS units_sold"]
     columns += [f"{count} AS {name}_units" for name, count in units.items()]
-    columns += [f"{rounded(f'{count} / count(DISTINCT lot_nbr)', 4)} AS {name}_coverage" for name, count in units.items()]
+    columns += [f"{rounded(f'{count} / {lots}', 4)} AS {name}_coverage" for name, count in units.items()]
     for name, values in (("quote", ["quote"]), ("ai", ["ai", "ai_low", "ai_high"])):
         own = f"FILTER ({name}_flag)"
         columns.append(f"{rounded(f'avg(price) {own}', 2)} AS {name}_asp")
@@ -68,7 +67,8 @@ sheet_tables AS (
                  (['Fleet'], 'AutoGrade_Bucket', 4, 'grade'),
                  (['Insurance'], 'Make_Bucket', 4, 'make'),
                  (['Fleet', 'Insurance'], 'Loss_Type_Bucket', 5, 'loss'),
-                 (['Fleet', 'Insurance'], 'Lot_Type_Bucket', 6, 'lot_type')) AS t(segments, dimension, dimension_rank, ending)
+                 (['Fleet', 'Insurance'], 'Lot_Type_Bucket', 6, 'lot_type'))
+                     AS t(segments, dimension, dimension_rank, ending)
 )"""
 
 
@@ -135,7 +135,8 @@ lines AS (
     SELECT segment, dimension, dimension_rank, period, period_rank, bucket_rank, bucket, units_sold, 'data' AS kind
     FROM details
     UNION ALL BY NAME
-    SELECT DISTINCT segment, dimension, dimension_rank, period, period_rank, 0 AS bucket_rank, 'period' AS kind FROM details
+    SELECT DISTINCT segment, dimension, dimension_rank, period, period_rank, 0 AS bucket_rank, 'period' AS kind
+    FROM details
     UNION ALL BY NAME
     SELECT segment, dimension, dimension_rank, 0 AS period_rank, 'header' AS kind FROM sheet_tables
     UNION ALL BY NAME

@@ -73,18 +73,21 @@ scored AS (SELECT * FROM scored_any_unit WHERE segment IS NOT NULL),
 valued AS (
     SELECT *, 'ai' AS estimator, estimate AS value FROM scored
     UNION ALL BY NAME
-    SELECT *, 'quote' AS estimator, quote AS value FROM sales WHERE segment IS NOT NULL AND price > 0 AND quote IS NOT NULL
+    SELECT *, 'quote' AS estimator, quote AS value FROM sales
+    WHERE segment IS NOT NULL AND price > 0 AND quote IS NOT NULL
 ),
 cleansed AS (
     SELECT *, 'quote' AS estimator, quote::DOUBLE AS value FROM sales WHERE quote_gate
     UNION ALL BY NAME
-    SELECT sales.*, 'ai' AS estimator, ai AS value FROM sales JOIN means ON lot = lot_nbr WHERE ai_gate AND ai IS NOT NULL
+    SELECT sales.*, 'ai' AS estimator, ai AS value FROM sales JOIN means ON lot = lot_nbr
+    WHERE ai_gate AND ai IS NOT NULL
 )"""
 
 UPDATES = """
 valid_updates AS (SELECT DISTINCT * FROM lot_updates WHERE op = 'delete' OR (op = 'upsert' AND inv_dt IS NOT NULL)),
 deciding AS (
-    SELECT * FROM valid_updates QUALIFY row_number() OVER (PARTITION BY lot_nbr ORDER BY changed_at DESC, update_id DESC) = 1
+    SELECT * FROM valid_updates
+    QUALIFY row_number() OVER (PARTITION BY lot_nbr ORDER BY changed_at DESC, update_id DESC) = 1
 )"""
 
 MERGED = f"""{UPDATES},

@@ -60,8 +60,8 @@ def sigma_clipped(sales: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
 def _moments_within(points: DataFrame, intervals: dict[str, tuple[float, float]]) -> list[Row]:
     bounded = points.withColumn("ends", segment_parameters(intervals)).dropna(subset="ends")
     kept = bounded.selectExpr("segment", "CASE WHEN x BETWEEN ends[0] AND ends[1] THEN x END AS x")
-    moments = ("count(x) AS kept_rows", "avg(x) AS mean", "stddev_pop(x) AS sd", "min(x) AS least", "max(x) AS greatest")
-    return kept.groupBy("segment").agg(row_count(), *map(F.expr, moments)).collect()
+    moments = {"kept_rows": F.count, "mean": F.avg, "sd": F.stddev_pop, "least": F.min, "greatest": F.max}
+    return kept.groupBy("segment").agg(row_count(), *(of("x").alias(name) for name, of in moments.items())).collect()
 
 
 def huber_lines(sales: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def _score_lines(
     bend = f"{HUBER_BEND}D"
     residuals = (
         points.withColumn("p", segment_parameters(numbers))
-        .selectExpr("segment", "(x - p[0]) / p[1] AS z", "y", "p", "explode(sequence(0, array_size(p) DIV 2 - 2)) AS line")
+        .selectExpr("*", "(x - p[0]) / p[1] AS z", "explode(sequence(0, array_size(p) DIV 2 - 2)) AS line")
         .selectExpr("segment", "line", "z", "y - p[2 * line + 2] - p[2 * line + 3] * z AS r")
         .selectExpr("*", f"{bend} / greatest(abs(r), {bend}) AS w", f"double(abs(r) <= {bend}) AS near")
     )

@@ -78,7 +78,7 @@ def heavy_lots(score_fact: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def approx_units_sold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a small sketch per segment and day, and from those alone estimate the lots sold per week, month and ever."""
+    """Store a small sketch per segment and day, and estimate from those the lots sold per week, month and ever."""
     sketches = StoredTable(spark, output_folder(spark, output_dir), "daily_lot_sketches")
     sketches.replace(daily_sketches(read_table(spark, data_dir, "lot_fact")))
     return units_by_grain(sketches.read())

@@ -27,8 +27,10 @@ class ScoreIngest:
         self.quarantine = BatchTable(spark, output_dir, "quarantined_scorings")
 
     def writer(self, score_stream: DataFrame) -> DataStreamWriter:
+        """The unstarted stream."""
+        text_to_keep = F.when(F.isnull("estimate"), F.col("output_details_json"))
         scorings = parse_scorings(score_stream.drop("load_ts")).withColumns(
-            {"digest": F.expr(_DIGEST), "output_details_json": F.expr("if(estimate IS NULL, output_details_json, NULL)")}
+            {"digest": F.expr(_DIGEST), "output_details_json": text_to_keep}
         )
         return each_batch(scorings, self._append, self.estimates)
 

@@ -36,10 +36,9 @@ def matches(sales: DataFrame, scorings: DataFrame) -> DataFrame:
         scorings.selectExpr("lot_nbr", "crt_dt", "estimate", f"{stretch('date(crt_dt)')} AS stretch"),
         ["lot_nbr", "stretch"],
     )
-    lead_days = F.expr("datediff(inv_dt, date(crt_dt))")
-    return pairs.filter(lead_days.between(1, MAX_LEAD_DAYS)).select(
-        "lot_nbr", "inv_dt", "crt_dt", lead_days.alias("lead_days"), "price", "estimate", error("estimate").alias("error")
-    )
+    lead_days = F.expr("datediff(inv_dt, date(crt_dt)) AS lead_days")
+    timed = pairs.select("lot_nbr", "inv_dt", "crt_dt", lead_days, "price", "estimate")
+    return timed.filter(F.col("lead_days").between(1, MAX_LEAD_DAYS)).withColumn("error", error("estimate"))
 
 
 class SaleScoreMatcher:

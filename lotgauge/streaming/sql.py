@@ -11,20 +11,23 @@ SELECT lot, scorings, estimates, ai AS mean_estimate, crt_dt AS latest_at, estim
 FROM means LEFT JOIN latest USING (lot)"""
 
 STREAM_SCORING_HEALTH = f"""WITH {SCORINGS}
-SELECT date_trunc('hour', crt_dt) AS hour_start, lids_version, count(*) AS scorings, count(*) - count(estimate) AS failed,
+SELECT date_trunc('hour', crt_dt) AS hour_start, lids_version, count(*) AS scorings,
+       count(*) - count(estimate) AS failed,
        count(*) FILTER (load_ts > crt_dt + INTERVAL 24 HOUR) AS late, avg(estimate) AS mean_estimate
 FROM scorings GROUP BY ALL"""
 
 STREAM_RESCORING_SESSIONS = f"""WITH {SCORINGS},
 marked AS (
-    SELECT *, crt_dt > lag(crt_dt) OVER (PARTITION BY lot ORDER BY crt_dt) + INTERVAL 30 MINUTE AS after_gap FROM scorings
+    SELECT *, crt_dt > lag(crt_dt) OVER (PARTITION BY lot ORDER BY crt_dt) + INTERVAL 30 MINUTE AS after_gap
+    FROM scorings
 )
 SELECT lot, min(crt_dt) AS first_at, max(crt_dt) AS last_at, count(*) AS scorings, count(*) - count(estimate) AS failed
 FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY lot ORDER BY crt_dt) AS burst FROM marked)
 GROUP BY lot, burst HAVING count(*) > 1"""
 
 STREAM_SALE_SCORE_JOIN = f"""WITH {FACTS}
-SELECT lot_nbr, inv_dt, crt_dt, (inv_dt - crt_dt::DATE)::INT AS lead_days, price, estimate, (estimate - price)::DOUBLE AS error
+SELECT lot_nbr, inv_dt, crt_dt, (inv_dt - crt_dt::DATE)::INT AS lead_days, price, estimate,
+       (estimate - price)::DOUBLE AS error
 FROM sales JOIN scorings ON lot = lot_nbr WHERE price > 0 AND estimate IS NOT NULL AND lead_days BETWEEN 1 AND 30"""
 
 STREAM_MONTHLY_ERROR_ALERTS = f"""WITH {FACTS}

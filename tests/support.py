@@ -156,7 +156,8 @@ def run_sql(data_dir, statement):
 def local_rows(data_dir, statement):
     """A query over the shared SQL terms as a pandas frame, with amounts as floats and ``NULL`` for null texts."""
     columns, rows = run_sql(data_dir, f"WITH {FACTS} {statement}")
-    frame = pd.DataFrame(rows, columns=columns).astype(dict.fromkeys({"price", "estimate", "value"} & set(columns), float))
+    amounts = {"price", "estimate", "value"} & set(columns)
+    frame = pd.DataFrame(rows, columns=columns).astype(dict.fromkeys(amounts, float))
     return frame.fillna({name: NULL for name, kind in SCHEMAS["lot_fact"].items() if kind == "string"})
 
 

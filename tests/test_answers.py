@@ -5,8 +5,6 @@ import random
 import re
 from decimal import ROUND_HALF_UP, Context, Decimal
 
-from pyspark.sql import functions as F
-
 from lotgauge.functions import answers
 from lotgauge.operators.scores import parse_scorings
 from lotgauge.sources.tables import read_table
@@ -93,7 +91,7 @@ def score_table(spark, tables, texts):
 def test_amounts_and_validity_agree_with_a_strict_parser(spark, tables):
     texts = odd_answers() + damaged_answers()
     scorings = parse_scorings(score_table(spark, tables, texts))
-    scorings = scorings.withColumn("is_object", answers.is_json_object(F.col("output_details_json")))
+    scorings = scorings.withColumn("is_object", answers.is_json_object("output_details_json"))
     rows = values(scorings, "lot_nbr", "is_object", *answers.MEMBERS)
     for text, (_, is_object, *amounts) in zip(texts, rows, strict=True):
         assert amounts == [expected_amount(text, member) for member in answers.MEMBERS.values()], text
@@ -102,5 +100,5 @@ def test_amounts_and_validity_agree_with_a_strict_parser(spark, tables):
 
 def test_ordinary_answers_need_no_full_parse(spark, tables):
     texts = [ORDINARY, json.dumps(json.loads(ORDINARY)), with_estimate(5)]
-    matched = score_table(spark, tables, texts).select(answers.matched_result(F.col("output_details_json")))
+    matched = score_table(spark, tables, texts).select(answers.matched_result("output_details_json"))
     assert all(result.startswith('{"quote_amount"') for (result,) in matched.collect())

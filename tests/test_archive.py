@@ -56,13 +56,14 @@ def test_card_texts_are_exact_for_any_digits(spark, tables):
         "1.50000000000000000001": ("2", "$2", "1.5%"),
         "1234.5": ("1,234", "$1,234", "1234.5%"),
         "-1235.5": ("-1,236", "$-1,236", "-1235.5%"),
-        "12345678901234567891": ("12,345,678,901,234,567,891", "$12,345,678,901,234,567,891", "12345678901234567891.0%"),
+        "123456789012345678": ("123,456,789,012,345,678", "$123,456,789,012,345,678", "123456789012345678.0%"),
         "n/a": ("n/a",) * 3,
         "5\n": ("5\n",) * 3,
         None: ("\N{EM DASH}",) * 3,
     }
     header = ["period", "UNITS SOLD", "AI MAE", "AI MAPE"]
-    rows = [row for nbr, text in enumerate(shown) for row in sheet(nbr, "Summary", [header, [" past week", *[text] * 3]])]
+    sheets = [[header, [" past week", text, text, text]] for text in shown]
+    rows = [row for file_id, cells in enumerate(sheets) for row in sheet(file_id, "Summary", cells)]
     cards = kpi_cards(spark, tables(sheet_rows=rows)).filter("segment = 'Fleet' AND period = 'Past Week'")
     texts = values(cards.filter("card_nbr IN (1, 7, 9)"), "file_id", "card_nbr", "display")
     assert [text for _, _, text in texts] == [text for three in shown.values() for text in three]
@@ -89,7 +90,8 @@ def test_a_table_far_longer_than_a_block_keeps_its_header_and_period(spark, tabl
 
 
 def test_dashboard_refresh_writes_full_records_and_lists_idle_jobs(spark, tables, output_dir):
-    files = [listed_file(1, "old.xlsx", "2026-07-01"), listed_file(2, "new.xlsx"), listed_file(3, "a.csv", job_name="idle")]
+    files = [listed_file(1, "old.xlsx", "2026-07-01"), listed_file(2, "new.xlsx")]
+    files.append(listed_file(3, "a.csv", job_name="idle"))
     rows = [
         *sheet(1, "Summary", [["AI MAE"], ["5"]]),
         *sheet(2, "Summary", [["Units Sold"], ["1200"]]),

@@ -21,7 +21,8 @@ def keys(spark, name, numbers):
 def test_scans_in_blocks_equal_plain_windows(spark, block_size):
     rows = spark.range(300).selectExpr("id", "least(id % 5, 2) AS key", "if(hash(id) % 4 = 0, id % 9, NULL) AS value")
     value, in_order = F.col("value"), Window.partitionBy("key").orderBy("id")
-    before, after = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    after = in_order.rowsBetween(1, Window.unboundedFollowing)
     pairs = {
         "rank": (ordered.rank(), F.rank().over(in_order)),
         "sum_before": (ordered.sum_before(value), F.coalesce(F.sum(value).over(before), F.lit(0))),
@@ -45,7 +46,8 @@ def test_exact_percentiles_equal_the_built_in(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, how):
-    rows, per_key = keys(spark, "key", EDGE_KEYS * 2), keys(spark, "key", EDGE_KEYS[::2]).selectExpr("*", "key % 7 AS x")
+    rows = keys(spark, "key", EDGE_KEYS * 2)
+    per_key = keys(spark, "key", EDGE_KEYS[::2]).selectExpr("*", "key % 7 AS x")
     plain = rows.join(per_key, "key", how)
     assert values(lookup(rows, per_key, "key", how=how), *plain.columns) == values(plain, *plain.columns)
 

@@ -101,7 +101,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_real_folder_lists_like_report_files(spark, tmp_path):
-    for day, name in enumerate(["weekly/b.xlsx", "weekly/old/a (1).xlsx", "weekly/c.csv", "idle/d.csv", "stray.xlsx"], 1):
+    names = ["weekly/b.xlsx", "weekly/old/a (1).xlsx", "weekly/c.csv", "idle/d.csv", "stray.xlsx"]
+    for day, name in enumerate(names, 1):
         path = tmp_path / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("x")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -23,7 +24,8 @@ def data_dir(request):
 
 
 def test_approximate_units_are_within_five_percent(spark, data_dir):
-    sales = local_rows(data_dir, "SELECT *, date_trunc('week', inv_dt)::DATE AS monday FROM sales WHERE segment NOTNULL")
+    sales = local_rows(data_dir, "FROM sales WHERE segment NOTNULL")
+    sales["monday"] = [day - timedelta(day.weekday()) for day in sales.inv_dt]
     sales["first_day"] = sales.groupby("segment").inv_dt.transform("min")
     exact = {
         (segment, grain, start): (len(rows), rows.lot_nbr.nunique())
@@ -65,7 +67,8 @@ def test_sample_has_the_right_sizes_and_no_tilt(spark, data_dir):
     result, positions = review_sample(spark, data_dir).collect(), []
     assert len(result) == groups.ngroups
     for row in result:
-        lots = sorted(set(groups.get_group((row.segment, NULL if row.loss_type_cd is None else row.loss_type_cd)).lot_nbr))
+        stratum = row.segment, NULL if row.loss_type_cd is None else row.loss_type_cd
+        lots = sorted(set(groups.get_group(stratum).lot_nbr))
         assert (row.lots, row.sampled, row.weight) == (len(lots), min(len(lots), 50), len(lots) / min(len(lots), 50))
         assert row.sample_lots == sorted(set(row.sample_lots) & set(lots)) and len(row.sample_lots) == row.sampled
         if len(lots) > 50:
@@ -171,7 +174,8 @@ def test_raking(spark, data_dir):
         for month, rows in sales.groupby("sale_month"):
             weight = rows.price * 0 + 1
             for feature in ["loss_type_cd", "sales_title_grp_long_desc"] * 10:
-                weight *= rows[feature].map(sales[feature].value_counts()) / weight.groupby(rows[feature]).transform("sum")
+                targets = rows[feature].map(sales[feature].value_counts())
+                weight *= targets / weight.groupby(rows[feature]).transform("sum")
             expected.append(
                 {
                     "segment": segment,
@@ -192,8 +196,8 @@ def ridge_by_hand(data_dir):
     penalty = np.diag([0] + [10] * (len(terms) - 1))
     effects = np.linalg.solve(design.T @ design + penalty, design.T @ np.log(sales.estimate / sales.price))
     return [
-        {"feature": feature, "level": None if level == NULL else level, "row_count": int(rows), "factor": np.exp(effect)}
-        for (feature, level), rows, effect in zip(terms, design.sum(axis=0), effects)
+        {"feature": feature, "level": None if level == NULL else level, "row_count": int(rows), "factor": factor}
+        for (feature, level), rows, factor in zip(terms, design.sum(axis=0), np.exp(effects))
     ]
 
 

@@ -83,7 +83,8 @@ def test_compaction_counts_a_repeated_batch_once(spark, output_dir):
 def test_a_late_scoring_joins_two_sessions(spark, tables, output_dir):
     data_dir = tables(score_fact=[scoring(1, 5, f"2026-06-01 {time}") for time in ("10:00", "10:10", "11:10", "11:40")])
     assert values(stream_rescoring_sessions(spark, data_dir, output_dir), "scorings") == [2, 2]
-    add_file(data_dir, "score_fact", [scoring(1, None, "2026-06-01 10:40"), scoring(1, 5, "2026-06-01 12:10:00.000001")])
+    bridge, just_too_late = scoring(1, None, "2026-06-01 10:40"), scoring(1, 5, "2026-06-01 12:10:00.000001")
+    add_file(data_dir, "score_fact", [bridge, just_too_late])
     assert values(stream_rescoring_sessions(spark, data_dir, output_dir), "scorings", "failed") == [(5, 1)]
 
 
