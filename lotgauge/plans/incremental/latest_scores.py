@@ -9,9 +9,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotgauge.operators.scores import RECENCY_ORDER, SCORING_COLUMNS, parse_scorings
+from lotgauge.operators.scores import RECENCY_ORDER, SCORING_COLUMNS, latest_scorings, parse_scorings
+from lotgauge.sources.batches import BatchTable
 from lotgauge.sources.scratch import output_folder
-from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_table
 
 LOAD_CUTOFFS = (date(2026, 6, 1), date(2026, 7, 1))
@@ -20,41 +20,41 @@ LOAD_CUTOFFS = (date(2026, 6, 1), date(2026, 7, 1))
 def load_batches(cutoffs: Sequence[date]) -> list[Column]:
     """Filters that cut the scorings at midnight of each date by ``load_ts``. The last one also takes nulls."""
     loaded = F.col("load_ts")
-    moments = [F.lit(cutoff).cast("timestamp_ntz") for cutoff in cutoffs]
+    moments = [F.lit(cutoff).cast("timestamp_ntz") for cutoff in sorted(cutoffs)]
     between = [(loaded >= start) & (loaded < end) for start, end in pairwise(moments)]
     return [loaded < moments[0], *between, (loaded >= moments[-1]) | loaded.isNull()]
 
 
-def finished_batches(table: StoredTable) -> list[int]:
-    return table.notes().get("finished_batches", [])
+class LatestScorings:
+    """The table ``<output_dir>/latest_scorings``: per lot, its latest scoring and the batch that first brought it."""
 
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.table = BatchTable(spark, output_dir, "latest_scorings", self._winners)
 
-def upsert_batch(table: StoredTable, score_batch: DataFrame, batch_nbr: int, complete: bool = True) -> None:
-    """Merge raw scorings into the table and, if the batch is ``complete``, record it as finished in the same commit.
+    def upsert(self, score_batch: DataFrame, batch_nbr: int) -> None:
+        """Upsert a batch of raw scorings, reading nothing else.
 
-    The later scoring wins however late it was loaded, and of equal ones the earlier batch. So batches may be
-    applied in any order and any number of times.
-    """
-    scorings = parse_scorings(score_batch).dropna(subset="estimate")
-    candidates = scorings.select("lot_nbr", *RECENCY_ORDER, F.lit(batch_nbr).alias("batch_nbr"))
-    if table.exists():
-        candidates = candidates.unionByName(table.read())
-    winner = F.max(F.struct(*RECENCY_ORDER, (-F.col("batch_nbr")).alias("earliness")))
-    winners = candidates.groupBy("lot_nbr").agg(winner.alias("winner")).select("lot_nbr", "winner.*")
-    progress = {"finished_batches": sorted({*finished_batches(table), batch_nbr})} if complete else None
-    table.replace(winners.selectExpr("lot_nbr", *RECENCY_ORDER, "-earliness AS batch_nbr"), notes=progress)
+        A batch that a later one has followed is finished, and is skipped. The last may have grown, and is redone.
+        """
+        last = self.table.last_batch()
+        if last is None or batch_nbr >= last:
+            latest = latest_scorings(parse_scorings(score_batch))
+            self.table.write(latest.withColumn("batch_nbr", F.lit(batch_nbr)), batch_nbr)
+
+    @staticmethod
+    def _winners(candidates: DataFrame) -> DataFrame:
+        """The later scoring wins however late it was loaded, and of equal ones that of the earlier batch."""
+        winner = F.max(F.struct(*RECENCY_ORDER, (-F.col("batch_nbr")).alias("earliness")))
+        winners = candidates.groupBy("lot_nbr").agg(winner.alias("winner")).select("lot_nbr", "winner.*")
+        return winners.selectExpr("lot_nbr", *RECENCY_ORDER, "-earliness AS batch_nbr")
 
 
 def latest_score_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS
 ) -> DataFrame:
-    """Apply the load batches that are not yet finished to the stored table of latest scorings, and return it.
-
-    The last batch has no end and may still grow, so every run applies it.
-    """
+    """Bring the stored table of latest scorings up to date, one load batch at a time, and return it."""
     score_fact = read_table(spark, data_dir, "score_fact")
-    table = StoredTable(spark, output_folder(spark, output_dir), "latest_scorings")
+    latest = LatestScorings(spark, output_folder(spark, output_dir))
     for batch_nbr, in_batch in enumerate(load_batches(cutoffs), start=1):
-        if batch_nbr not in finished_batches(table):
-            upsert_batch(table, score_fact.filter(in_batch), batch_nbr, complete=batch_nbr <= len(cutoffs))
-    return table.read().selectExpr(*SCORING_COLUMNS, "batch_nbr")
+        latest.upsert(score_fact.filter(in_batch), batch_nbr)
+    return latest.table.read().selectExpr(*SCORING_COLUMNS, "batch_nbr")

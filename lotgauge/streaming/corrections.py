@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotgauge.operators.sales import label_sales
 from lotgauge.operators.updates import is_valid_update
+from lotgauge.sources.batches import BatchTable
 from lotgauge.sources.scratch import output_folder
 from lotgauge.sources.tables import stream_table
-from lotgauge.streaming.batches import BatchTable, catch_up, each_batch, value_range
+from lotgauge.streaming.sinks import catch_up, each_batch, value_range
 
 _SALE = ("inv_dt", "price", "quote")
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotgauge.operators.scores import SCORING_COLUMNS, parse_scorings
+from lotgauge.sources.batches import BatchTable
 from lotgauge.sources.scratch import cached, output_folder
 from lotgauge.sources.tables import stream_table
-from lotgauge.streaming.batches import BatchTable, catch_up, each_batch, value_range
+from lotgauge.streaming.sinks import catch_up, each_batch, value_range
 
 # A scoring's version and answer enter its identity as a SHA-256 digest, so that the text need not be kept.
 _IDENTITY = ["lot_nbr", "crt_dt", "digest"]

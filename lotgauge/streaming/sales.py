@@ -12,9 +12,11 @@ from lotgauge.functions.numbers import round_ratio
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.sales import cleansed_values, priced_sales, segment_sales
 from lotgauge.operators.scores import lot_scores, parse_scorings
+from lotgauge.sources.batches import BatchTable
 from lotgauge.sources.scratch import materialize, output_folder
+from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_table, stream_table
-from lotgauge.streaming.batches import BatchTable, catch_up, each_batch, value_range
+from lotgauge.streaming.sinks import catch_up, each_batch, value_range
 
 MAX_LEAD_DAYS = 30
 
@@ -70,40 +72,43 @@ class SaleScoreMatcher:
         self.pairs.write(pairs, batch_id)
 
 
-class MonthlyAlerts:
-    """Keeps the sums behind each month's cleansed mean error.
+def monthly_sums(values: DataFrame) -> DataFrame:
+    """Per segment, estimator and month, the sums and counts behind the mean error of ``cleansed_values``."""
+    return values.groupBy(*_MONTH).agg(
+        row_count(),
+        *(F.sum(as_double(name)).alias(f"{name}_sum") for name in ("value", "price")),
+        *(F.count(name).alias(f"{name}_count") for name in ("value", "price")),
+    )
+
+
+def monthly_alerts(sums: DataFrame) -> DataFrame:
+    """From ``monthly_sums``, the rounded mean error and whether it is beyond the threshold."""
+    ratio = F.expr("try_divide(try_divide(value_sum, value_count), try_divide(price_sum, price_count))")
+    months = sums.select(*_MONTH, "row_count", round_ratio(ratio - 1).alias("mean_err_pct"))
+    return months.withColumn("breached", (F.abs("mean_err_pct") > ALERT_THRESHOLD).eqNullSafe(True))
+
+
+class ErrorMonitor:
+    """Adds each batch of sales to running monthly sums, and rewrites ``alerts``, four rows a month, from them.
 
     The join with the lots' estimates runs inside each batch, where a hot lot can be split; a stateful streaming
-    plan would do without adaptive execution. The state is four rows a month.
+    plan would have to do without adaptive execution.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._sums = BatchTable(spark, output_dir, "monthly_error_alerts", self._add_up)
+        self.alerts = StoredTable(spark, output_dir, "monthly_error_alerts")
+        self._sums = BatchTable(spark, output_dir, "monthly_error_sums", self._add_up)
 
     def writer(self, lot_stream: DataFrame, score_fact: DataFrame) -> DataStreamWriter:
         """The unstarted stream. Its sales are judged by the scorings that exist now."""
         means = materialize(lot_scores(parse_scorings(score_fact)).select("lot_nbr", "ai").dropna())
 
         def add(sales: DataFrame, batch_id: int) -> None:
-            sums = (
-                cleansed_values(lookup(sales, means, "lot_nbr", how="left"))
-                .groupBy(*_MONTH)
-                .agg(
-                    row_count(),
-                    *(F.sum(as_double(name)).alias(f"{name}_sum") for name in ("value", "price")),
-                    *(F.count(name).alias(f"{name}_count") for name in ("value", "price")),
-                )
-            )
-            self._sums.write(sums, batch_id)
+            self._sums.write(monthly_sums(cleansed_values(lookup(sales, means, "lot_nbr", how="left"))), batch_id)
+            self.alerts.replace(monthly_alerts(self._sums.read()))
 
         return each_batch(segment_sales(lot_stream).filter(passes(BASIC_RULES)), add, self._sums)
 
-    def read(self) -> DataFrame:
-        """Per segment, estimator and month: the rounded mean error, and whether it is beyond the threshold."""
-        ratio = F.expr("try_divide(try_divide(value_sum, value_count), try_divide(price_sum, price_count))")
-        months = self._sums.read().select(*_MONTH, "row_count", round_ratio(ratio - 1).alias("mean_err_pct"))
-        return months.withColumn("breached", (F.abs("mean_err_pct") > ALERT_THRESHOLD).eqNullSafe(True))
-
     @staticmethod
     def _add_up(sums: DataFrame) -> DataFrame:
         return sums.groupBy(*_MONTH).agg(*(F.sum(name).alias(name) for name in sums.columns if name not in _MONTH))
@@ -118,6 +123,6 @@ def stream_sale_score_join(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_monthly_error_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each month's cleansed mean error and its 3% alert current as sales stream in."""
-    alerts = MonthlyAlerts(spark, output_folder(spark, output_dir))
-    catch_up(alerts.writer(stream_table(spark, data_dir, "lot_fact"), read_table(spark, data_dir, "score_fact")))
-    return alerts.read()
+    monitor = ErrorMonitor(spark, output_folder(spark, output_dir))
+    catch_up(monitor.writer(stream_table(spark, data_dir, "lot_fact"), read_table(spark, data_dir, "score_fact")))
+    return monitor.alerts.read()

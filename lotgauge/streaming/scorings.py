@@ -10,7 +10,7 @@ from lotgauge.functions.periods import slot_start
 from lotgauge.operators.scores import newest, parse_scorings
 from lotgauge.sources.scratch import output_folder
 from lotgauge.sources.tables import stream_table
-from lotgauge.streaming.batches import RunningTotals, catch_up
+from lotgauge.streaming.sinks import RunningTotals, catch_up
 
 SESSION_GAP_MINUTES = 30
 LATE_AFTER_HOURS = 24

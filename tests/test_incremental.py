@@ -6,17 +6,10 @@ import pytest
 
 from lotgauge.plans.incremental import sql
 from lotgauge.plans.incremental.corrections import daily_totals_refresh, lot_updates_merge
-from lotgauge.plans.incremental.latest_scores import (
-    LOAD_CUTOFFS,
-    finished_batches,
-    latest_score_upsert,
-    load_batches,
-    upsert_batch,
-)
+from lotgauge.plans.incremental.latest_scores import LatestScorings, latest_score_upsert
 from lotgauge.plans.preparation.loading import lot_fact_load
 from lotgauge.sources.store import StoredTable
-from lotgauge.sources.tables import read_table
-from tests.support import Stopped, add_file, assert_matches_sql, lot, stop_at_commit, update, values
+from tests.support import Stopped, add_file, assert_matches_sql, lot, scoring, stop_at_commit, update, values
 
 
 def test_load_splits_by_month_quarantines_and_replaces_an_earlier_load(spark, tables, output_dir):
@@ -64,15 +57,20 @@ def test_totals_follow_a_growing_log(spark, tables, output_dir):
     assert_matches_sql(daily_totals_refresh(spark, data_dir, output_dir), data_dir, sql.DAILY_TOTALS_REFRESH)
 
 
-def test_upsert_resumes_and_a_repeated_batch_changes_nothing(spark, awkward_dir, output_dir):
-    table = StoredTable(spark, output_dir, "latest_scorings")
-    with stop_at_commit(1), pytest.raises(Stopped):
+def test_upsert_resumes_after_the_finished_batches_and_can_be_repeated(spark, awkward_dir, output_dir):
+    with stop_at_commit(2), pytest.raises(Stopped):
         latest_score_upsert(spark, awkward_dir, output_dir)
-    assert finished_batches(table) == [1]
+    assert LatestScorings(spark, output_dir).table.last_batch() == 2
+
+    for commits_needed in (2, 1):
+        with stop_at_commit(commits_needed):
+            latest = latest_score_upsert(spark, awkward_dir, output_dir)
+        assert_matches_sql(latest, awkward_dir, sql.LATEST_SCORE_UPSERT)
+
 
-    with stop_at_commit(2):
-        latest = latest_score_upsert(spark, awkward_dir, output_dir)
-    assert_matches_sql(latest, awkward_dir, sql.LATEST_SCORE_UPSERT)
-    before = sorted(table.read().collect())
-    upsert_batch(table, read_table(spark, awkward_dir, "score_fact").filter(load_batches(LOAD_CUTOFFS)[0]), 1)
-    assert sorted(table.read().collect()) == before
+def test_upsert_takes_in_a_grown_last_batch_but_no_late_old_scoring(spark, tables, output_dir):
+    data_dir = tables(score_fact=[scoring(nbr, 100, "2026-06-10") for nbr in (1, 2)])
+    latest_score_upsert(spark, data_dir, output_dir)
+    add_file(data_dir, "score_fact", [scoring(1, 7, "2026-06-09", load_ts="2026-07-05"), scoring(2, 7, "2026-07-05")])
+    latest = latest_score_upsert(spark, data_dir, output_dir)
+    assert values(latest, "lot", "estimate", "batch_nbr") == [(1, 100, 2), (2, 7, 3)]

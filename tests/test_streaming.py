@@ -5,13 +5,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lotgauge.catalog import named_queries
+from lotgauge.sources.batches import BatchTable
 from lotgauge.sources.store import Store
 from lotgauge.sources.tables import stream_table
 from lotgauge.streaming import sql
-from lotgauge.streaming.batches import BatchTable, RunningTotals, catch_up
 from lotgauge.streaming.corrections import stream_lot_updates
 from lotgauge.streaming.ingest import ScoreIngest, stream_score_ingest
 from lotgauge.streaming.scorings import lot_state, stream_rescoring_sessions
+from lotgauge.streaming.sinks import RunningTotals, catch_up
 from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
@@ -76,7 +77,7 @@ def test_compaction_counts_a_repeated_batch_once(spark, output_dir):
         table.write(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
     assert values(table.read(), "id") == [1111]
     assert len(Store(spark, output_dir, "sums").names()) == 2
-    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+    with pytest.raises(RuntimeError, match="cannot follow batch 3"):
         table.write(spark.range(1), 0)
 
 
