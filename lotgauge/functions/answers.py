@@ -24,22 +24,23 @@ MEMBERS = {"estimate": "quote_amount", "low": "quote_amount_low", "high": "quote
 def _ordinary_answer() -> str:
     """A pattern that matches only valid JSON, and captures the result object.
 
-    Its loops are possessive, so it runs in linear time and constant stack on answers of any length.
+    Its loops are possessive, so it runs in linear time and constant stack on answers of any length. Common forms
+    come first among the alternatives.
     """
     space = r"[ \n]*"
-    name = rf'"\w*":{space}'
-    string = r'"(?>\w*"|(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
-    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?+"
-    scalar = f"{string}|{number}|true|false|null"
+    name = r'"\w*": *'
+    number = r"[1-9]\d*(?:\.\d+)?+|0\.\d+|0"
+    any_string = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+    scalar = rf'"\w*"|{number}|{any_string}|true|false|null'
 
     def listed(item: str) -> str:
-        return f"(?:{item}(?:,{space}{item})*+)?+"
+        return f"{item}(?:,{space}{item})*+"
 
     flat_object = rf"\{{{listed(f'{name}(?>{scalar})')}\}}"
-    other = rf'(?!"quote_results"){name}(?>{scalar}|\[{listed(flat_object)}\]|{flat_object})'
-    members = listed(f'{name}(?>{number}|null|"{number}")')
-    results = rf'"quote_results":{space}\{{"result":{space}(\{{{space}{members}\}})\}}'
-    return rf"\A\{{(?:{other},{space})*+{results}(?:,{space}{other})*+\}}\z"
+    other_member = rf'(?!"quote_results"){name}(?>{scalar}|\[{listed(flat_object)}\]|\[\]|{flat_object})'
+    amounts = listed(f'{name}(?>{number}|null|"(?>{number})")')
+    results = rf'"quote_results": *\{{"result": *(\{{{space}(?:{amounts})?+\}})\}}'
+    return rf"\A\{{(?:{other_member},{space})*+{results}(?:,{space}{other_member})*+\}}\z"
 
 
 def matched_result(text: str) -> Column:
@@ -64,7 +65,7 @@ def amount(member: str, matched: str, parsed: str) -> Column:
     typed = f"{parsed}.{member}"
     # A variant holds a number with an exponent as a double, and no other value.
     text = rf"""CASE
-        WHEN {matched} <> '' THEN get(regexp_extract_all({matched}, r'"{member}":\s*"?([-.\d]+)'), 0)
+        WHEN {matched} <> '' THEN get(regexp_extract_all({matched}, r'"{member}": *"?([.\d]+)'), 0)
         WHEN {typed} IS NULL THEN NULL
         WHEN string({typed}) RLIKE r'{PLAIN_DECIMAL}' OR schema_of_variant({typed}) = 'DOUBLE' THEN string({typed})
     END"""

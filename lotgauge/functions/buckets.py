@@ -59,8 +59,8 @@ def acv_bucket() -> Column:
     return _band("acv", ACV_BANDS)
 
 
-def price_bucket(column: str = "high_bid_amt") -> Column:
-    return _band(column, PRICE_BANDS)
+def price_bucket() -> Column:
+    return _band("high_bid_amt", PRICE_BANDS)
 
 
 def grade_bucket() -> Column:

@@ -28,7 +28,7 @@ def round_ratio(value: Column) -> Column:
 
 
 def exact_gap(estimate: Column, price: Column) -> Column:
-    """``estimate - price`` to all nine decimals. Left alone, Spark trades the ninth for a carry digit."""
+    """``estimate - price`` to all nine decimals; null from 1e29 on. Spark would trade the ninth for a carry digit."""
     return F.coalesce(estimate.try_cast("decimal(37,9)") - price, (estimate - price).try_cast(AMOUNT_TYPE))
 
 

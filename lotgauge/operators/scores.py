@@ -26,7 +26,13 @@ _WORTH_DEALING_OUT = range(2**20, 2**24)
 
 
 def parse_scorings(score_fact: DataFrame) -> DataFrame:
-    """Rename ``lot`` to ``lot_nbr`` and add each answer's ``estimate``, ``low`` and ``high``. Works on streams."""
+    """Rename ``lot`` to ``lot_nbr`` and add each answer's ``estimate``, ``low`` and ``high``. Works on streams.
+
+    Scorings that have their amounts already pass through. So a stored copy of ``score_estimates`` can stand in for
+    ``score_fact`` wherever the raw text and the load time play no part, and saves parsing again for each query.
+    """
+    if set(answers.MEMBERS) <= set(score_fact.columns):
+        return score_fact.withColumnRenamed("lot", "lot_nbr")
     text = "output_details_json"
     results = (
         _dealt_out(score_fact)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import error, mae, mape, mean_err_pct, row_count
-from lotgauge.functions.numbers import AMOUNT_TYPE
+from lotgauge.functions.numbers import exact_gap
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.reshape import one_row_each
 from lotgauge.operators.sales import priced_sales, scored_sales
@@ -14,18 +14,9 @@ from lotgauge.operators.scores import latest_estimates, parse_scorings, score_ti
 from lotgauge.sources.tables import read_facts
 
 
-def is_closer(value: Column, rival: Column) -> Column:
-    """Whether ``value`` is strictly closer to the ``price`` than ``rival``: the price is on its side of their middle.
-
-    The comparison is exact, and since it does no arithmetic on the larger of the two, it holds for any amounts.
-    """
-    value, rival = value.cast(AMOUNT_TYPE), rival.cast(AMOUNT_TYPE)
-    twice_price = F.col("price") * 2
-    rough_sum = value.cast("double") + rival.cast("double")
-    mirror = twice_price - rival.try_cast("decimal(37,9)")
-    middle_is_above = F.coalesce(value > mirror, rough_sum > twice_price)
-    middle_is_below = F.coalesce(value < mirror, rough_sum < twice_price)
-    return ((value < rival) & middle_is_above) | ((value > rival) & middle_is_below)
+def _exact_misses(*values: str) -> dict[str, Column]:
+    """Each value's exact distance from the price, as ``<value>_miss``, so that a tie is really a tie."""
+    return {f"{value}_miss": F.abs(exact_gap(F.col(value), F.col("price"))) for value in values}
 
 
 def by_version(lot_fact: DataFrame, score_fact: DataFrame) -> DataFrame:
@@ -56,27 +47,28 @@ def version_matchups(lot_fact: DataFrame, score_fact: DataFrame) -> DataFrame:
     prices = priced_sales(lot_fact, any_unit=True).groupBy("lot_nbr", "price").agg(F.count("*").alias("sales"))
     matchups = (
         lookup(prices, contested, "lot_nbr")
-        .selectExpr("price", "sales", "versions", "posexplode(versions) AS (position, a)")
-        .selectExpr("price", "sales", "a", "explode(slice(versions, position + 2, size(versions))) AS b")
+        .selectExpr("*", "posexplode(versions) AS (position, earlier)")
+        .selectExpr("*", "inline(slice(versions, position + 2, size(versions))) AS (version_b, b)")
+        .selectExpr("price", "sales", "earlier.lids_version AS version_a", "earlier.estimate AS a", "version_b", "b")
+        .withColumns(_exact_misses("a", "b"))
     )
-    a, b, sales = F.col("a.estimate"), F.col("b.estimate"), F.col("sales")
-    totals = matchups.groupBy(F.expr("a.lids_version AS version_a"), F.expr("b.lids_version AS version_b")).agg(
-        F.sum(sales).alias("row_count"),
-        (F.sum(sales * F.abs(error("a.estimate"))) / F.sum(sales)).alias("mae_a"),
-        (F.sum(sales * F.abs(error("b.estimate"))) / F.sum(sales)).alias("mae_b"),
-        F.sum(F.when(is_closer(a, b), sales).otherwise(0)).alias("wins_a"),
-        F.sum(F.when(is_closer(b, a), sales).otherwise(0)).alias("wins_b"),
+    totals = matchups.groupBy("version_a", "version_b").agg(
+        F.sum("sales").alias("row_count"),
+        *((F.sum(F.col("sales") * F.abs(error(side))) / F.sum("sales")).alias(f"mae_{side}") for side in "ab"),
+        F.expr("sum(if(a_miss < b_miss, sales, 0)) AS wins_a"),
+        F.expr("sum(if(b_miss < a_miss, sales, 0)) AS wins_b"),
     )
     return totals.withColumn("ties", F.expr("row_count - wins_a - wins_b"))
 
 
 def head_to_head(sales: DataFrame) -> DataFrame:
     """Per segment and month of the ``scored_sales`` that have a quote: who was closer, and the model's mean gain."""
-    estimate, quote = F.col("estimate"), F.col("quote")
-    ai_wins, quote_wins = F.count_if(is_closer(estimate, quote)), F.count_if(is_closer(quote, estimate))
+    ai_wins = F.expr("count_if(estimate_miss < quote_miss)")
+    quote_wins = F.expr("count_if(quote_miss < estimate_miss)")
     gain = F.abs(error("quote")) - F.abs(error("estimate"))
     return (
-        sales.filter(quote.isNotNull())
+        sales.dropna(subset="quote")
+        .withColumns(_exact_misses("estimate", "quote"))
         .groupBy("segment", "sale_month")
         .agg(
             row_count(),

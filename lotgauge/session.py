@@ -35,5 +35,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.ui.showConsoleProgress": "false",
+        # On small inputs, compiling generated code is much of the time. These let each piece be compiled once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return build_session({**local, **(settings or {})})

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotgauge.sources.store import StoredTable
+from lotgauge.sources.store import Staged, StoredTable
 
 # A table that folds its parts is compacted when it has this many.
 MAX_PARTS = 16
@@ -55,10 +56,6 @@ class BatchTable:
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._table.read([f"batch-{batch_id}"])
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches, of which there must be at least one."""
-        return self._table.read(self._names_before(batch_id))
-
     def _batches(self) -> list[int]:
         return sorted(int(name.removeprefix("batch-")) for name in self._table.names())
 
@@ -67,3 +64,33 @@ class BatchTable:
         if stored and stored[-1] > batch_id:
             raise RuntimeError(f"Batch {batch_id} cannot follow batch {stored[-1]}. Was {self.checkpoint} lost?")
         return [f"batch-{earlier}" for earlier in stored if earlier < batch_id]
+
+
+class BatchLog(BatchTable):
+    """An appended table that records each batch's range of one integer column, such as a day or a log position.
+
+    Rows arrive roughly in that order, so a new batch can meet its partners without opening most of the history.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, ordered_by: str):
+        super().__init__(spark, output_dir, name)
+        self._column = F.col(ordered_by)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        super().write(rows, batch_id)
+        self._table.commit(Staged({}), notes={f"batch-{batch_id}": self._range(self.read_batch(batch_id))})
+
+    def earlier_near(self, rows: DataFrame, batch_id: int, reach: int = 0) -> DataFrame:
+        """The earlier batches' rows that lie within ``reach`` of the range of these rows."""
+        earlier = self._names_before(batch_id)
+        own_range = self._range(rows) if earlier else None
+        if not own_range:
+            return rows.filter(F.lit(False))
+        least, greatest = own_range[0] - reach, own_range[1] + reach
+        ranges = self._table.notes()
+        near = [name for name in earlier if ranges[name] and ranges[name][0] <= greatest and least <= ranges[name][1]]
+        return self._table.read(near).filter(self._column.between(least, greatest))
+
+    def _range(self, rows: DataFrame) -> tuple[int, int] | None:
+        least, greatest = rows.agg(F.min(self._column), F.max(self._column)).first()
+        return None if least is None else (least, greatest)

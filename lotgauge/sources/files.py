@@ -23,12 +23,14 @@ class Folder:
         """The folder as Spark spells it in file paths."""
         return self._fs.makeQualified(self._path_class(self.uri)).toString()
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
-        path = self._hadoop_path(subfolder)
-        if not self._fs.exists(path):
+        if not self.exists(subfolder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path(subfolder)))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
@@ -46,7 +48,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.exists(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path(name)} was created by another writer")
 
     def _hadoop_path(self, name: str):

@@ -26,6 +26,10 @@ from lotgauge.sources.files import Folder
 _PART_COLUMN = "part"
 
 
+def _manifest_name(version: int) -> str:
+    return f"manifests/{version:010d}.json"
+
+
 class Staged(NamedTuple):
     """Parts that are written but not yet visible: their folders by name, None for a part without rows."""
 
@@ -41,6 +45,7 @@ class Store:
             raise ValueError("An output location is required: pass a folder or URI that all executors can reach.")
         self._spark = spark
         self._root = Folder(spark, f"{output_dir}/{name}")
+        self._version = 0
 
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
@@ -68,7 +73,7 @@ class Store:
             "parts": {**staying, **staged.parts},
             "notes": {**current["notes"], **(notes or {})},
         }
-        self._root.create_text(f"manifests/{manifest['version']:010d}.json", json.dumps(manifest, indent=1))
+        self._root.create_text(_manifest_name(manifest["version"]), json.dumps(manifest, indent=1))
 
     def drop(self, names: Iterable[str]) -> None:
         """Hide those of the named parts that are visible."""
@@ -81,10 +86,15 @@ class Store:
         return [self._root.path(f"parts/{name}") for name in self._root.names("parts") if name not in used]
 
     def _manifest(self) -> dict[str, Any]:
-        versions = [name for name in self._root.names("manifests") if name.endswith(".json")]
-        if not versions:
+        """The newest manifest. Once one is known, later ones are probed for, so a long history is listed only once."""
+        if not self._version:
+            names = (name for name in self._root.names("manifests") if name.endswith(".json"))
+            self._version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._root.exists(_manifest_name(self._version + 1)):
+            self._version += 1
+        if not self._version:
             return {"version": 0, "schema": None, "parts": {}, "notes": {}}
-        return json.loads(self._root.read_text(f"manifests/{versions[-1]}"))
+        return json.loads(self._root.read_text(_manifest_name(self._version)))
 
     def _folders(self, manifest: dict[str, Any], names: Iterable[str]) -> list[str]:
         folders = []
@@ -139,9 +149,9 @@ class StoredTable(Store):
         """Add a part, or replace the one of that name."""
         self.commit(self.stage(rows, name))
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. The rows may be computed from the table itself."""
-        self.commit(self.stage(rows, "all"), drop=self.names(), notes=notes)
+        self.commit(self.stage(rows, "all"), drop=self.names())
 
 
 class StoredTexts(Store):

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotgauge.operators.sales import label_sales
 from lotgauge.operators.updates import is_valid_update
-from lotgauge.sources.batches import BatchTable
+from lotgauge.sources.batches import BatchLog, BatchTable
 from lotgauge.sources.scratch import output_folder
 from lotgauge.sources.tables import stream_table
-from lotgauge.streaming.sinks import catch_up, each_batch, value_range
+from lotgauge.streaming.sinks import catch_up, each_batch
 
 _SALE = ("inv_dt", "price", "quote")
 
@@ -21,9 +21,10 @@ class CorrectedLots:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.lots = BatchTable(spark, output_dir, "corrected_lots", self._last_per_lot)
-        self._applied = BatchTable(spark, output_dir, "applied_updates")
+        self._applied = BatchLog(spark, output_dir, "applied_updates", ordered_by="update_id")
 
     def writer(self, update_stream: DataFrame) -> DataStreamWriter:
+        """The unstarted stream."""
         updates = label_sales(update_stream.filter(is_valid_update())).selectExpr(
             "update_id",
             "lot_nbr",
@@ -34,11 +35,8 @@ class CorrectedLots:
         return each_batch(updates, self._apply, self.lots)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
-        if batch_id > 0:
-            in_reach = F.col("update_id").between(*value_range(batch, "update_id"))
-            fresh = fresh.join(self._applied.read_before(batch_id).filter(in_reach), "update_id", "left_anti")
-        self._applied.write(fresh, batch_id)
+        seen = self._applied.earlier_near(batch, batch_id)
+        self._applied.write(batch.distinct().join(seen, "update_id", "left_anti"), batch_id)
         counted = self._applied.read_batch(batch_id).withColumn("updates", F.lit(1))
         self.lots.write(self._last_per_lot(counted), batch_id)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotgauge.operators.scores import SCORING_COLUMNS, parse_scorings
-from lotgauge.sources.batches import BatchTable
+from lotgauge.sources.batches import BatchLog
 from lotgauge.sources.scratch import cached, output_folder
 from lotgauge.sources.tables import stream_table
-from lotgauge.streaming.sinks import catch_up, each_batch, value_range
+from lotgauge.streaming.sinks import catch_up, each_batch
 
 # A scoring's version and answer enter its identity as a SHA-256 digest, so that the text need not be kept.
 _IDENTITY = ["lot_nbr", "crt_dt", "digest"]
@@ -24,14 +24,17 @@ class ScoreIngest:
     """Appends new scorings to ``estimates`` or, with their raw text, to ``quarantine`` if they have no estimate."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.estimates = BatchTable(spark, output_dir, "estimates")
-        self.quarantine = BatchTable(spark, output_dir, "quarantined_scorings")
+        self.estimates = BatchLog(spark, output_dir, "estimates", ordered_by="day_nbr")
+        self.quarantine = BatchLog(spark, output_dir, "quarantined_scorings", ordered_by="day_nbr")
 
     def writer(self, score_stream: DataFrame) -> DataStreamWriter:
         """The unstarted stream."""
-        text_to_keep = F.when(F.isnull("estimate"), F.col("output_details_json"))
         scorings = parse_scorings(score_stream.drop("load_ts")).withColumns(
-            {"digest": F.expr(_DIGEST), "output_details_json": text_to_keep}
+            {
+                "day_nbr": F.expr("unix_date(date(crt_dt))"),
+                "digest": F.expr(_DIGEST),
+                "output_details_json": F.when(F.isnull("estimate"), F.col("output_details_json")),
+            }
         )
         return each_batch(scorings, self._append, self.estimates)
 
@@ -42,10 +45,8 @@ class ScoreIngest:
                 self.quarantine: scorings.filter("estimate IS NULL").drop("estimate"),
             }
             for table, rows in routes.items():
-                if batch_id > 0:
-                    seen = table.read_before(batch_id).filter(F.col("crt_dt").between(*value_range(rows, "crt_dt")))
-                    rows = rows.join(seen, _IDENTITY, "left_anti").select(rows.columns)
-                table.write(rows, batch_id)
+                unseen = rows.join(table.earlier_near(rows, batch_id), _IDENTITY, "left_anti")
+                table.write(unseen, batch_id)
 
 
 def stream_score_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

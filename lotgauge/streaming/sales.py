@@ -12,11 +12,11 @@ from lotgauge.functions.numbers import round_ratio
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.sales import cleansed_values, priced_sales, segment_sales
 from lotgauge.operators.scores import lot_scores, parse_scorings
-from lotgauge.sources.batches import BatchTable
+from lotgauge.sources.batches import BatchLog, BatchTable
 from lotgauge.sources.scratch import materialize, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_table, stream_table
-from lotgauge.streaming.sinks import catch_up, each_batch, value_range
+from lotgauge.streaming.sinks import catch_up, each_batch
 
 MAX_LEAD_DAYS = 30
 
@@ -24,18 +24,15 @@ _MONTH = ("segment", "estimator", "sale_month")
 
 
 def matches(sales: DataFrame, scorings: DataFrame) -> DataFrame:
-    """Each sale with each scoring of its lot from the 30 days before the sale day.
+    """Each sale with each scoring of its lot from the 30 days before the sale day. Both sides carry a ``day_nbr``.
 
     Joining also on a 30-day stretch of the calendar, of which a sale reaches into two at most, keeps a much scored
     lot's sales from being compared with its whole history.
     """
-
-    def stretch(day: str) -> str:
-        return f"floor(unix_date({day}) / {MAX_LEAD_DAYS})"
-
-    reach = F.expr(f"explode(sequence({stretch(f'inv_dt - {MAX_LEAD_DAYS}')}, {stretch('inv_dt - 1')})) AS stretch")
-    pairs = sales.select("lot_nbr", "inv_dt", "price", reach).join(
-        scorings.selectExpr("lot_nbr", "crt_dt", "estimate", f"{stretch('date(crt_dt)')} AS stretch"),
+    day = F.col("day_nbr")
+    reached = F.sequence(F.floor((day - MAX_LEAD_DAYS) / MAX_LEAD_DAYS), F.floor((day - 1) / MAX_LEAD_DAYS))
+    pairs = sales.select("lot_nbr", "inv_dt", "price", F.explode(reached).alias("stretch")).join(
+        scorings.select("lot_nbr", "crt_dt", "estimate", F.floor(day / MAX_LEAD_DAYS).alias("stretch")),
         ["lot_nbr", "stretch"],
     )
     lead_days = F.expr("datediff(inv_dt, date(crt_dt)) AS lead_days")
@@ -48,28 +45,24 @@ class SaleScoreMatcher:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.pairs = BatchTable(spark, output_dir, "sale_score_pairs")
-        self._events = BatchTable(spark, output_dir, "sale_score_events")
+        self._events = BatchLog(spark, output_dir, "sale_score_events", ordered_by="day_nbr")
 
     def writer(self, lot_stream: DataFrame, score_stream: DataFrame) -> DataStreamWriter:
-        sales = priced_sales(lot_stream, any_unit=True).selectExpr("lot_nbr", "inv_dt AS day", "inv_dt", "price")
-        estimated = parse_scorings(score_stream).dropna(subset="estimate")
-        scorings = estimated.selectExpr("lot_nbr", "date(crt_dt) AS day", "crt_dt", "estimate")
-        return each_batch(sales.unionByName(scorings, allowMissingColumns=True), self._match, self.pairs)
+        """The unstarted stream."""
+        sales = priced_sales(lot_stream, any_unit=True).select("lot_nbr", "inv_dt", "price")
+        scorings = parse_scorings(score_stream).select("lot_nbr", "crt_dt", "estimate").dropna(subset="estimate")
+        events = sales.unionByName(scorings, allowMissingColumns=True)
+        dated = events.withColumn("day_nbr", F.expr("unix_date(coalesce(inv_dt, date(crt_dt)))"))
+        return each_batch(dated, self._match, self.pairs)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        is_sale = F.isnotnull("inv_dt")
         self._events.write(batch, batch_id)
         new = self._events.read_batch(batch_id)
-        if batch_id == 0:
-            pairs = matches(new.filter(is_sale), new.filter(~is_sale))
-        else:
-            first, last = value_range(new, "day")
-            old = self._events.read_before(batch_id).filter(
-                F.col("day").between(first - MAX_LEAD_DAYS, last + MAX_LEAD_DAYS)
-            )
-            of_new_sales = matches(new.filter(is_sale), new.unionByName(old).filter(~is_sale))
-            pairs = of_new_sales.unionByName(matches(old.filter(is_sale), new.filter(~is_sale)))
-        self.pairs.write(pairs, batch_id)
+        old = self._events.earlier_near(new, batch_id, reach=MAX_LEAD_DAYS)
+        is_sale = F.isnotnull("inv_dt")
+        of_new_sales = matches(new.filter(is_sale), new.unionByName(old).filter(~is_sale))
+        of_old_sales = matches(old.filter(is_sale), new.filter(~is_sale))
+        self.pairs.write(of_new_sales.unionByName(of_old_sales), batch_id)
 
 
 def monthly_sums(values: DataFrame) -> DataFrame:

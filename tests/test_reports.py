@@ -3,10 +3,12 @@
 import calendar
 from datetime import date, timedelta
 
+from lotgauge.plans.preparation.estimates import score_estimates
 from lotgauge.plans.preparation.lots import detail_base, lot_buckets, lot_gates
 from lotgauge.plans.reports.calendar import report_periods
 from lotgauge.plans.reports.details import all_detail_reports, detail_fleet_grade, detail_fleet_lot_type
-from lotgauge.plans.reports.summary import summary_report
+from lotgauge.plans.reports.summary import summary_of, summary_report
+from lotgauge.sources.tables import read_table
 from tests.support import lot, scoring, values
 
 
@@ -126,6 +128,12 @@ def test_a_lot_with_very_many_rows_is_weighted_not_multiplied(spark, tables):
     assert (detail.units_sold, detail.quote_asp, detail.ai_mean_err_pct) == (2, 1000, 0.1)
 
 
+def test_parsed_scorings_can_stand_in_for_the_raw_ones(spark, awkward_dir):
+    lot_fact, parsed = read_table(spark, awkward_dir, "lot_fact"), score_estimates(spark, awkward_dir)
+    from_parsed = summary_of(lot_fact, parsed, date(2026, 7, 20))
+    assert sorted(from_parsed.collect()) == sorted(summary_report(spark, awkward_dir).collect())
+
+
 def test_reports_come_in_reading_order(spark, tables):
     lots = [lot(nbr, inv_dt="2026-07-14", auto_grade_orig=grade) for nbr, grade in enumerate([None, 4, 0])]
     data_dir = tables(lot_fact=[*lots, lot(8), lot(9, bu_hrchy_levl2="Insurance", inv_dt="2026-07-20")])

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lotgauge.catalog import named_queries
-from lotgauge.sources.batches import BatchTable
+from lotgauge.sources.batches import BatchLog, BatchTable
 from lotgauge.sources.store import Store
 from lotgauge.sources.tables import stream_table
 from lotgauge.streaming import sql
@@ -81,6 +81,15 @@ def test_compaction_counts_a_repeated_batch_once(spark, output_dir):
         table.write(spark.range(1), 0)
 
 
+def test_a_log_opens_only_the_batches_near_the_new_rows(spark, output_dir):
+    log = BatchLog(spark, output_dir, "log", ordered_by="id")
+    for batch_id, bounds in enumerate([(0, 10), (0, 0), (10, 20), (20, 30)]):
+        log.write(spark.range(*bounds), batch_id)
+    near = log.earlier_near(spark.range(21, 23), batch_id=3, reach=3)
+    assert values(near, "id") == [18, 19]
+    assert all("batch-2" in path for path in near.inputFiles())
+
+
 def test_a_late_scoring_joins_two_sessions(spark, tables, output_dir):
     data_dir = tables(score_fact=[scoring(1, 5, f"2026-06-01 {time}") for time in ("10:00", "10:10", "11:10", "11:40")])
     assert values(stream_rescoring_sessions(spark, data_dir, output_dir), "scorings") == [2, 2]
