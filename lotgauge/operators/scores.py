@@ -6,7 +6,7 @@ map task sends on one row per lot, and the answers' text is left behind at the s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotgauge.functions import answers
@@ -51,6 +51,7 @@ def parse_scorings(score_fact: DataFrame) -> DataFrame:
 
 
 def _dealt_out(score_fact: DataFrame) -> DataFrame:
+    """Spread a table of a few megabytes over the cores. A larger one has splits enough, and is never moved."""
     if score_fact.isStreaming:
         return score_fact
     size = int(score_fact._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -119,7 +120,7 @@ def score_timeline(scorings: DataFrame, known_from: Column, sales: DataFrame, as
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def mean(name: str, frame: Window) -> Column:
+    def mean(name: str, frame: WindowSpec) -> Column:
         return F.try_divide(F.sum(f"{name}_sum").over(frame), F.sum(f"{name}_count").over(frame))
 
     return ticks.select(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import as_double, error, row_count
+from lotgauge.functions.gates import SEGMENTS
 from lotgauge.functions.numbers import AMOUNT_TYPE
 from lotgauge.functions.periods import DEFAULT_CUTOFF
 from lotgauge.operators.sales import scored_sales
@@ -49,6 +50,7 @@ def monotone_curve(sales: DataFrame) -> DataFrame:
     """Per segment and step of 100 in the estimate, the mean price and the nearest never-falling curve through them.
 
     Fitting the steps' means, weighted by their sales, gives the same curve as fitting the sales one by one.
+    Their number grows with the range of the estimates and not with the sales.
     """
     step = F.floor("estimate", F.lit(-2)).cast(AMOUNT_TYPE)
     steps = materialize(
@@ -60,9 +62,10 @@ def monotone_curve(sales: DataFrame) -> DataFrame:
         featuresCol="x", labelCol="mean_price", weightCol="row_count", predictionCol="calibrated"
     )
     curves = steps.filter(F.lit(False)).withColumn("calibrated", F.lit(None).cast("double"))
-    for (segment,) in steps.select("segment").distinct().collect():
+    for segment in SEGMENTS:
         own = steps.filter(F.col("segment") == segment)
-        curves = curves.unionByName(regression.fit(own).transform(own))
+        if not own.isEmpty():
+            curves = curves.unionByName(regression.fit(own).transform(own))
     return curves.drop("x")
 
 

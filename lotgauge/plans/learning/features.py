@@ -56,9 +56,10 @@ def with_features(sales: DataFrame, score_fact: DataFrame) -> DataFrame:
         {"make_group": make_bucket(), **{name: F.expr(value) for name, (value, _, _) in _MEASURES.items()}}
     )
     held = (f"least(greatest(nvl({name}, 0), {low}), {high}) AS {name}" for name, (_, low, high) in _MEASURES.items())
-    flags = (f"double({name} IS NULL) AS no_{name}" for name in _MEASURES)
-    features = measured.selectExpr(*SALE_COLUMNS, *CATEGORIES, *held, *flags)
-    return features.selectExpr("*", *(f"{value} AS {name}" for name, value in _DERIVED.items()))
+    features = measured.selectExpr(*SALE_COLUMNS, *CATEGORIES, *held, *(f"{m} IS NULL AS no_{m}" for m in _MEASURES))
+    # Single precision is plenty, and halves the table that training reads.
+    numbers = (f"float({_DERIVED.get(name, name)}) AS {name}" for name in NUMBERS)
+    return features.selectExpr(*SALE_COLUMNS, *CATEGORIES, *numbers)
 
 
 def examples(lot_fact: DataFrame, score_fact: DataFrame) -> DataFrame:

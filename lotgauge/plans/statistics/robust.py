@@ -1,6 +1,6 @@
 """The AI estimate's bias, measured so that wild estimates cannot drag it.
 
-Both fits cache a narrow row per sale and pass over it repeatedly. A pass is a map-side aggregation for all
+Both fits store a narrow row per sale and pass over it repeatedly. A pass is a map-side aggregation for all
 segments at once, and only its handful of sums leaves the executors.
 """
 
@@ -17,7 +17,7 @@ from lotgauge.functions.gates import SEGMENTS
 from lotgauge.operators.iteration import NotConverged, segment_parameters
 from lotgauge.operators.reshape import small_table
 from lotgauge.operators.sales import scored_sales
-from lotgauge.sources.scratch import cached
+from lotgauge.sources.scratch import materialize
 from lotgauge.sources.tables import read_facts
 
 CLIP_SIGMAS = 3
@@ -37,22 +37,22 @@ def sigma_clipped(sales: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
     Each clip drops, for good, what lies more than three standard deviations from the mean of what is left. What is
     left is always an interval of x, so its two ends are all that one pass hands to the next.
     """
-    points = sales.filter("estimate > 0").selectExpr("segment", "ln(double(estimate) / double(price)) AS x")
+    positive = sales.filter("estimate > 0")
+    points = materialize(positive.selectExpr("segment", "ln(double(estimate) / double(price)) AS x"))
     intervals = dict.fromkeys(SEGMENTS, (-math.inf, math.inf))
     results = []
-    with cached(points):
-        for clips in range(max_clips + 1):
-            if not intervals:
-                break
-            moments, intervals = _moments_within(points, intervals), {}
-            for kept in moments:
-                # The slack keeps a value at exactly three deviations, whichever way the sums were rounded.
-                reach = CLIP_SIGMAS * kept.sd * (1 + 1e-12)
-                narrowed = max(kept.least, kept.mean - reach), min(kept.greatest, kept.mean + reach)
-                if clips == max_clips or kept.least == kept.greatest or narrowed == (kept.least, kept.greatest):
-                    results.append((kept.segment, kept.row_count, kept.kept_rows, clips, kept.mean, kept.sd))
-                else:
-                    intervals[kept.segment] = narrowed
+    for clips in range(max_clips + 1):
+        if not intervals:
+            break
+        moments, intervals = _moments_within(points, intervals), {}
+        for kept in moments:
+            # The slack keeps a value at exactly three deviations, whichever way the sums were rounded.
+            reach = CLIP_SIGMAS * kept.sd * (1 + 1e-12)
+            narrowed = max(kept.least, kept.mean - reach), min(kept.greatest, kept.mean + reach)
+            if clips == max_clips or kept.least == kept.greatest or narrowed == (kept.least, kept.greatest):
+                results.append((kept.segment, kept.row_count, kept.kept_rows, clips, kept.mean, kept.sd))
+            else:
+                intervals[kept.segment] = narrowed
     schema = "segment string, row_count bigint, kept_rows bigint, rounds int, mean_x double, sd_x double"
     return small_table(sales.sparkSession, results, schema)
 
@@ -70,25 +70,26 @@ def huber_lines(sales: DataFrame) -> DataFrame:
     Each pass scores a few candidate lines and moves to the best. They range from the reweighted least-squares step,
     which never makes things worse, to nearly the Newton step, which finishes at once when it is close.
     """
-    points = sales.filter("estimate > 0").selectExpr("segment", "ln(estimate) AS x", "ln(price) AS y")
+    points = materialize(sales.filter("estimate > 0").selectExpr("segment", "ln(estimate) AS x", "ln(price) AS y"))
     results = []
-    with cached(points):
-        spreads = points.groupBy("segment").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
-        scales = {row.segment: (row.mean, row.sd) for row in spreads.filter("sd > 0").collect()}
-        # A line is its height at the mean of x and its rise per standard deviation. The first says price = estimate.
-        candidates = {segment: [np.array(scale)] for segment, scale in scales.items()}
-        losses = dict.fromkeys(scales, math.inf)
-        for _ in range(MAX_LINE_PASSES):
-            if not candidates:
-                break
-            scored, tried, candidates = _score_lines(points, scales, candidates), candidates, {}
-            for segment, lines in tried.items():
-                best = min((row for row in scored if row.segment == segment), key=lambda row: (row.loss, row.line))
-                if best.loss < losses[segment] and (steps := _steps_from(best)):
-                    candidates[segment], losses[segment] = [lines[best.line] + step for step in steps], best.loss
-                else:
-                    (mean, sd), (height, rise) = scales[segment], lines[best.line]
-                    results.append((segment, best.row_count, height - rise / sd * mean, rise / sd, best.loss))
+    spreads = points.groupBy("segment").agg(
+        F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"), F.expr("min(x) < max(x) AS varies")
+    )
+    scales = {row.segment: (row.mean, row.sd) for row in spreads.filter("varies").collect()}
+    # A line is its height at the mean of x and its rise per standard deviation. The first says price = estimate.
+    candidates = {segment: [np.array(scale)] for segment, scale in scales.items()}
+    losses = dict.fromkeys(scales, math.inf)
+    for _ in range(MAX_LINE_PASSES):
+        if not candidates:
+            break
+        scored, tried, candidates = _score_lines(points, scales, candidates), candidates, {}
+        for segment, lines in tried.items():
+            best = min((row for row in scored if row.segment == segment), key=lambda row: (row.loss, row.line))
+            if best.loss < losses[segment] and (steps := _steps_from(best)):
+                candidates[segment], losses[segment] = [lines[best.line] + step for step in steps], best.loss
+            else:
+                (mean, sd), (height, rise) = scales[segment], lines[best.line]
+                results.append((segment, best.row_count, height - rise / sd * mean, rise / sd, best.loss))
     if candidates:
         raise NotConverged(f"No calibration line for {sorted(candidates)} after {MAX_LINE_PASSES} passes")
     schema = "segment string, row_count bigint, intercept double, slope double, loss double"

@@ -39,13 +39,13 @@ class ScoreIngest:
         return each_batch(scorings, self._append, self.estimates)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as scorings:
+        with cached(batch) as scorings:
             routes = {
                 self.estimates: scorings.filter("estimate IS NOT NULL").drop("output_details_json"),
                 self.quarantine: scorings.filter("estimate IS NULL").drop("estimate"),
             }
             for table, rows in routes.items():
-                unseen = rows.join(table.earlier_near(rows, batch_id), _IDENTITY, "left_anti")
+                unseen = rows.distinct().join(table.earlier_near(rows, batch_id), _IDENTITY, "left_anti")
                 table.write(unseen, batch_id)
 
 

@@ -102,7 +102,8 @@ def test_a_stored_model_prices_lots_that_are_not_sold_yet(spark, tables, output_
 
 
 @pytest.mark.parametrize("source", ["sample_dir", "awkward_dir"])
-def test_monotone_calibration_equals_the_min_max_formula(spark, request, source):
+def test_monotone_calibration_equals_the_min_max_formula(spark, set_conf, request, source):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     data_dir, expected = request.getfixturevalue(source), []
     for segment, rows in local_rows(data_dir, "FROM scored WHERE estimate > 0").groupby("segment"):
         steps = rows.groupby(rows.estimate // 100 * 100).price.agg(["count", "sum", "mean"])
