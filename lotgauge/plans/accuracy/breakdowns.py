@@ -12,6 +12,7 @@ from lotgauge.functions.errors import as_double, error, mean_err_pct, row_count
 from lotgauge.functions.numbers import exact_gap, magnitude_block
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, horizon, past_month
 from lotgauge.operators import ordered
+from lotgauge.operators.joins import lookup
 from lotgauge.operators.metrics import accuracy_metrics
 from lotgauge.operators.reshape import feature_levels, one_row_each
 from lotgauge.operators.sales import estimator_values, label_sales, priced_sales, with_lot_scores
@@ -43,11 +44,12 @@ def by_seller(lot_fact: DataFrame, score_fact: DataFrame, run_date: date) -> Dat
         for estimator in gates.ESTIMATORS
     )
     seller = "seller_parent_company"
-    sellers = accuracy_metrics(rows, [seller]).select(seller, "units_sold", estimators)
-    most_first = -F.col("units_sold")
-    ranked = ordered.scan_in_blocks(
-        materialize(sellers), ["estimator"], [most_first], magnitude_block(most_first), volume_rank=ordered.rank()
-    )
+    sellers = materialize(accuracy_metrics(rows, [seller]).select(seller, "units_sold", estimators))
+    # Volumes are ranked rather than sellers: n sales leave room for at most sqrt(2n) different volumes.
+    larger = Window.partitionBy("estimator").orderBy(F.desc("units_sold"))
+    volumes = sellers.groupBy("estimator", "units_sold").count()
+    ranks = volumes.withColumn("volume_rank", 1 + F.sum("count").over(larger) - F.col("count"))
+    ranked = lookup(sellers, ranks, "units_sold", "estimator")
     return ranked.select(seller, "estimator", "units_sold", "volume_rank", *figures)
 
 

@@ -25,7 +25,7 @@ def headers() -> Column:
 
 def is_data_row(width: Column) -> Column:
     """Whether a row lies below row 1 and has something under one of the ``width`` headers."""
-    return (F.col("row_nbr") > 1) & F.exists(F.slice("cells", 1, width), lambda text: text.isNotNull())
+    return (F.col("row_nbr") > 1) & F.array_max(F.slice("cells", 1, width)).isNotNull()
 
 
 def summary_rows(sheet_rows: DataFrame, **from_header: Column) -> DataFrame:
