@@ -1,4 +1,4 @@
-"""Which segment a sale belongs to, which quote counts for it, and which sales are fit to judge an estimator by.
+"""Which segment a sale belongs to, which quote counts for it, and which sales are fit to evaluate an estimator by.
 
 The expressions read the columns of ``lot_fact``.
 """

@@ -64,7 +64,7 @@ def estimator_values(lot_fact: DataFrame, score_fact: DataFrame, *, within: Span
 
 
 def cleansed_values(sales: DataFrame) -> DataFrame:
-    """One row per sale and ``estimator`` whose gate it passes, with the ``value`` that the summary judges.
+    """One row per sale and ``estimator`` whose gate it passes, with the ``value`` that the summary evaluates.
 
     ``sales`` are labelled and carry their lot's mean estimate as ``ai``. A cleansed sale's quote may be null.
     """

@@ -1,4 +1,4 @@
 """Accuracy beyond the standard reports: over time, by seller and model version, and in its distribution.
 
-Unless a function says otherwise, it takes uncleansed sales with a positive price and judges the latest estimate.
+Unless a function says otherwise, it takes uncleansed sales with a positive price and evaluates the latest estimate.
 """

@@ -98,7 +98,7 @@ def by_choice_of_scoring(lot_fact: DataFrame, score_fact: DataFrame) -> DataFram
 
 
 def model_version_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model version's error, judged by its own last estimate for every lot that it scored."""
+    """Each model version's error, evaluated by its own last estimate for every lot that it scored."""
     return by_version(*read_facts(spark, data_dir))
 
 

@@ -83,7 +83,10 @@ def version_history(lot_updates: DataFrame) -> DataFrame:
 
 
 def lot_updates_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge corrections, new sales and cancellations into a stored copy of the lots, and quarantine invalid ones."""
+    """Merge corrections, new sales and cancellations into a stored copy of the lots, and quarantine invalid ones.
+
+    The copy is made on the first run. From then on it changes only through the log.
+    """
     lot_fact, lot_updates = read_table(spark, data_dir, "lot_fact"), read_table(spark, data_dir, "lot_updates")
     output_dir = output_folder(spark, output_dir)
     lots = StoredTable(spark, output_dir, "merged_lots")
@@ -96,7 +99,10 @@ def lot_updates_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def daily_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep stored daily quote-error totals, recomputing only the days that corrections touch."""
+    """Keep stored daily quote-error totals, recomputing only the days that corrections touch.
+
+    The totals are built on the first run. From then on, new sales reach them through the log.
+    """
     lot_fact, lot_updates = read_table(spark, data_dir, "lot_fact"), read_table(spark, data_dir, "lot_updates")
     totals = StoredTable(spark, output_folder(spark, output_dir), "daily_totals")
     if not totals.exists():

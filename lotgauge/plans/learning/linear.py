@@ -23,8 +23,8 @@ from lotgauge.sources.store import StoredTexts
 # Rarer levels, and those never seen in training, share the category's baseline.
 MIN_LEVEL_SHARE = 0.01
 
-# Every weight is pulled towards 0 about as strongly as this many sales would pull it.
-PRIOR_SALES = 5
+# A light pull of all weights towards 0, which fades as sales grow. It makes the fit unique where features overlap.
+RIDGE_PENALTY = 5
 
 # Weights are cut to this many decimals, so the order in which tasks added up their sums does not show.
 WEIGHT_DECIMALS = 5
@@ -68,6 +68,10 @@ class TrainingSet(NamedTuple):
             levels.setdefault(found.feature, []).append(found.level)
         return cls(rows, size, NUMBERS, levels)
 
+    def width(self) -> int:
+        """The number of weights in a formula."""
+        return 1 + len(self.numbers) + sum(map(len, self.levels.values()))
+
     def with_numbers(self, columns: dict[str, Column]) -> TrainingSet:
         """The same sales with further numeric features."""
         return self._replace(rows=self.rows.withColumns(columns), numbers=[*self.numbers, *columns])
@@ -88,7 +92,7 @@ class TrainingSet(NamedTuple):
         )
         flags = (f"double({name} = {i + 1})" for name, levels in self.levels.items() for i in range(len(levels)))
         vector = array_to_vector(F.expr(f"array({', '.join([*self.numbers, *flags])})"))
-        regression.setRegParam(PRIOR_SALES / self.size)
+        regression.setRegParam(RIDGE_PENALTY / self.size)
         fitted = regression.fit(numbered.select(vector.alias("features"), "label"))
 
         weights = iter(fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist())

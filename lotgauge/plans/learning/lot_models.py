@@ -25,6 +25,8 @@ BAND_QUANTILES = {"band_low": 0.1, "band_high": 0.9}
 # No band is built on a predicted error, in log price, of less than this.
 _LEAST_SPREAD = 0.02
 
+_MOST_WIDENING = 0.2
+
 
 def fit_price(train: TrainingSet) -> Model:
     """Learn the logarithm of the factor that takes the estimate to the price."""
@@ -46,7 +48,9 @@ def fit_band(train: TrainingSet) -> Model:
     # Held to 4,001 possible values, so that the exact percentile needs next to no memory.
     scaled = F.rint(_within(residual / _spread(model), 20) * 100) / 100
     ends = train.rows.select(scaled.alias("z")).agg(F.percentile("z", list(BAND_QUANTILES.values()))).first()[0]
-    return {**model, **{name: Formula(end) for name, end in zip(BAND_QUANTILES, ends)}}
+    # Errors on the sales that were fitted understate those on new ones, by about the number of weights per sale.
+    widening = 1 + min(len(model) * train.width() / train.size, _MOST_WIDENING)
+    return {**model, **{name: Formula(end * widening) for name, end in zip(BAND_QUANTILES, ends)}}
 
 
 def predict_band(rows: DataFrame, model: Model) -> DataFrame:

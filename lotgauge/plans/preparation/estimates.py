@@ -14,11 +14,11 @@ def score_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_mean_per_lot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lot's mean estimates over all its scorings, which the summary judges."""
+    """Each lot's mean estimates over all its scorings, which the summary evaluates."""
     per_lot = lot_scores(parse_scorings(read_table(spark, data_dir, "score_fact")))
     return per_lot.selectExpr("lot_nbr AS lot", "scorings", "estimates", *AI_VALUES)
 
 
 def score_latest_per_lot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lot's most recent scoring that has an estimate, which the detail reports judge."""
+    """Each lot's most recent scoring that has an estimate, which the detail reports evaluate."""
     return latest_scorings(parse_scorings(read_table(spark, data_dir, "score_fact"))).selectExpr(*SCORING_COLUMNS)

@@ -1,6 +1,6 @@
 """The twelve detail reports: a segment's accuracy per period and bucket of one dimension.
 
-They judge a lot's latest scoring, and they flag lots rather than rows. If q of a lot's rows in a segment pass
+They evaluate a lot's latest scoring, and they flag lots rather than rows. If q of a lot's rows in a segment pass
 the quote gate and a pass the AI gate, all its rows there are flagged by q > 0 and a > 0, and each weighs
 max(q, 1) * max(a, 1). That is what joining the passing rows back onto the sales would give. It is kept as a
 weight, so a lot with a thousand rows costs a thousand rows and not a billion.

@@ -1,4 +1,4 @@
-"""Judging estimates as the sales stream in."""
+"""Evaluating estimates as the sales stream in."""
 
 from __future__ import annotations
 
@@ -93,7 +93,7 @@ class ErrorMonitor:
         self._sums = BatchTable(spark, output_dir, "monthly_error_sums", self._add_up)
 
     def writer(self, lot_stream: DataFrame, score_fact: DataFrame) -> DataStreamWriter:
-        """The unstarted stream. Its sales are judged by the scorings that exist now."""
+        """The unstarted stream. Its sales are evaluated by the scorings that exist now."""
         means = materialize(lot_scores(parse_scorings(score_fact)).select("lot_nbr", "ai").dropna())
 
         def add(sales: DataFrame, batch_id: int) -> None:

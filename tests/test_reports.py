@@ -77,7 +77,7 @@ def test_bucket_edges_and_nulls(spark, tables):
     ]
 
 
-def test_summary_judges_the_mean_estimate_and_details_the_latest(spark, tables):
+def test_summary_evaluates_the_mean_estimate_and_details_the_latest(spark, tables):
     scorings = [scoring(1, 10, "2026-06-01", low=4), scoring(1, 20, "2026-06-02")]
     scorings.append(scoring(1, None, "2026-06-03", low=8))
     data_dir = tables(lot_fact=[lot(1)], score_fact=scorings)
