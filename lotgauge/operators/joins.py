@@ -25,15 +25,17 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, *more_keys: str, how:
 
 
 def narrowed_to(score_fact: DataFrame, sales: DataFrame, max_words: int = MAX_BITMAP_WORDS) -> DataFrame:
-    """Drop the scorings of lots that are not among the sales, if that can be done without shuffling their answers.
+    """Drop the scorings of lots that are not among the sales, as far as possible without shuffling their answers.
 
-    A report on a few months needs a fraction of the answers, and parsing them is most of its work. The wanted lots
-    are broadcast as a bitmap, 64 lot numbers to a word. A quick pass first bounds the number of words; if there
-    could be too many, all scorings stay and the join after their aggregation drops the rest.
+    A report on a few months needs a fraction of the answers, and parsing them is most of its work. A quick pass finds
+    the range of the wanted lot numbers, which goes into the scan. If it also proves the lots few enough, they are
+    broadcast as a bitmap, 64 numbers to a word. If not, the join after the aggregation drops the rest.
     """
+    least, greatest, count = sales.selectExpr("min(lot_nbr)", "max(lot_nbr)", "count(*)").first()
+    in_range = score_fact.filter(F.col("lot").between(least, greatest))
+    if count > max_words and (greatest >> 6) - (least >> 6) >= max_words:
+        return in_range
     words = sales.selectExpr("shiftright(lot_nbr, 6) AS word", "shiftleft(1L, int(lot_nbr & 63)) AS bit")
-    if words.agg(F.expr("least(count(*), max(word) - min(word) + 1)")).first()[0] > max_words:
-        return score_fact
     bitmap = words.groupBy("word").agg(F.expr("bit_or(bit) AS bits"))
     is_set = F.expr("shiftright(lot, 6) = word AND getbit(bits, int(lot & 63)) = 1")
-    return score_fact.join(F.broadcast(bitmap), is_set, "left_semi")
+    return in_range.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -28,6 +28,7 @@ def answer_quality(score_fact: DataFrame) -> DataFrame:
         .groupBy("lids_version", outcome.alias("outcome"))
         .agg(F.count("*").alias("scorings"), F.count_distinct("lot_nbr").alias("lots"))
     )
+    # A version has seven outcomes at most.
     return outcomes.withColumn("share", F.col("scorings") / F.sum("scorings").over(Window.partitionBy("lids_version")))
 
 

@@ -89,6 +89,7 @@ def all_details(lot_fact: DataFrame, per_lot: DataFrame, run_date: date) -> Data
     )
     section = ["segment", "dimension", "dimension_rank", "period", "period_rank"]
     reports = rounded(accuracy_metrics(in_each_period(sales.select("*", tables), run_date), [*section, "bucket"]))
+    # The window sees one finished table at a time: a row per bucket, however many sales there are.
     bucket_rank = F.row_number().over(Window.partitionBy(*section).orderBy("bucket"))
     return reports.select(*section, "bucket", bucket_rank.alias("bucket_rank"), *METRICS)
 

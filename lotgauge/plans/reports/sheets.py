@@ -36,6 +36,7 @@ def lay_out(details: DataFrame) -> DataFrame:
     is_header, opens_period = F.isnull("period"), F.col("bucket_rank") == 1
     # A header brings the blank row above it, and a period's first data row brings the period row.
     height = F.when(is_header | opens_period, 2).otherwise(1)
+    # The window sees one finished sheet at a time: a row per bucket and period, however many sales there are.
     sheet = Window.partitionBy("segment").orderBy("dimension_rank", "period_rank", "bucket_rank")
     placed = details.unionByName(headers, allowMissingColumns=True).withColumn(
         "bottom", labels.FIRST_TABLE_ROW - 2 + F.sum(height).over(sheet)

@@ -58,6 +58,7 @@ def _totals_by_term(cells: DataFrame, *columns: str) -> DataFrame:
 
 
 def _solve_directly(cells: DataFrame, terms: DataFrame) -> DataFrame:
+    """Spark counts the sales that every two terms share, which is the matrix; only that is solved locally."""
     known = terms.toArrow().to_pandas().set_index("term").sort_index()
     together = one_row_each({"a": F.col(a), "b": F.col(b)} for a, b in combinations(FEATURES, 2))
     shared = cells.select("row_count", together).groupBy("a", "b").agg(F.sum("row_count").alias("sales"))

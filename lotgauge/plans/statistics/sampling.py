@@ -51,8 +51,10 @@ def bootstrap(sales: DataFrame, resamples: int = RESAMPLES, seed: int = 1) -> Da
     lots = sales.groupBy("segment", "lot_nbr").agg(
         F.sum(as_double("estimate")).alias("estimate"), F.sum(as_double("price")).alias("price")
     )
+    # Adaptive execution sizes tasks by the lots' few bytes, and cannot know that each is about to be drawn so often.
+    spread = lots.repartition(sales.sparkSession.sparkContext.defaultParallelism, "lot_nbr")
     draws = (
-        lots.selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
+        spread.selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
         .withColumn("chance", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "lot_nbr", "resample"), 11) / 2.0**53)
         .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(_poisson("chance")))
     )

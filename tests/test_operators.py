@@ -52,10 +52,11 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert values(lookup(rows, per_key, "key", how=how), *plain.columns) == values(plain, *plain.columns)
 
 
-def test_narrowing_keeps_exactly_the_wanted_lots_or_everything(spark):
-    score_fact, sales = keys(spark, "lot", EDGE_KEYS * 2), keys(spark, "lot_nbr", EDGE_KEYS[::2])
-    assert values(narrowed_to(score_fact, sales), "lot") == sorted(EDGE_KEYS[::2] * 2)
-    assert narrowed_to(score_fact, sales, max_words=2) is score_fact
+def test_narrowing_keeps_exactly_the_wanted_lots_or_if_too_many_their_range(spark):
+    score_fact = keys(spark, "lot", EDGE_KEYS * 2)
+    assert values(narrowed_to(score_fact, keys(spark, "lot_nbr", EDGE_KEYS[::2])), "lot") == sorted(EDGE_KEYS[::2] * 2)
+    too_many = narrowed_to(score_fact, keys(spark, "lot_nbr", [-65, 0, 64]), max_words=2)
+    assert values(too_many, "lot") == sorted(EDGE_KEYS[1:-1] * 2)
 
 
 def test_rows_are_repeated_across_chunks_and_bundles(spark):
