@@ -5,37 +5,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At 16 bytes a word, a broadcast bitmap of lots holds 64 MB of data at most.
-MAX_BITMAP_WORDS = 4_000_000
+# A key filter has at most this many 64-bit words, which makes 16 MB with their numbers, however many keys it holds.
+FILTER_WORDS = 2**20
 
 _JOIN_KEY = "_join_key"
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: str, *more_keys: str, how: str = "inner") -> DataFrame:
-    """Join on an integer key that may be hot in ``rows``.
+def lookup(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join on keys that may be hot in ``rows``. The first key has the same type on both sides.
 
     Adaptive execution splits an oversized join partition only if both sides come straight out of a shuffle and
     no later step relies on the join's partitioning. A side that was just aggregated by the key fails the first
     test, and grouping by the key afterwards fails the second. Joining on the key's complement, which matches
-    the same rows, passes both, for the price of shuffling the small side once more.
+    the same rows, passes both, for the price of shuffling the small side once more. A key that is no integer is
+    joined along with its hash, to the same effect.
     """
-    complement = F.bitwise_not(key)
-    right = per_key.withColumn(_JOIN_KEY, complement).drop(key)
-    return rows.withColumn(_JOIN_KEY, complement).join(right, [_JOIN_KEY, *more_keys], how).drop(_JOIN_KEY)
+    key, *more_keys = keys
+    if dict(per_key.dtypes)[key] in ("int", "bigint"):
+        stand_in = F.bitwise_not(key)
+        right = per_key.withColumn(_JOIN_KEY, stand_in).drop(key)
+    else:
+        stand_in, more_keys = F.xxhash64(key), keys
+        right = per_key.withColumn(_JOIN_KEY, stand_in)
+    return rows.withColumn(_JOIN_KEY, stand_in).join(right, [_JOIN_KEY, *more_keys], how).drop(_JOIN_KEY)
 
 
-def narrowed_to(score_fact: DataFrame, sales: DataFrame, max_words: int = MAX_BITMAP_WORDS) -> DataFrame:
-    """Drop the scorings of lots that are not among the sales, as far as possible without shuffling their answers.
+def prefilter(
+    rows: DataFrame, key: str, wanted: DataFrame, how: str = "left_semi", words: int = FILTER_WORDS
+) -> DataFrame:
+    """Without shuffling them, the rows whose integer ``key`` may be in the only column of ``wanted``.
 
-    A report on a few months needs a fraction of the answers, and parsing them is most of its work. A quick pass finds
-    the range of the wanted lot numbers, which goes into the scan. If it also proves the lots few enough, they are
-    broadcast as a bitmap, 64 numbers to a word. If not, the join after the aggregation drops the rest.
+    The wanted keys are broadcast as a Bloom filter of fixed width, in which a key sets four bits of one word. No
+    wanted row is lost. A few others pass too, more as the filter fills, so an exact join has to follow. With
+    ``how="left_anti"`` the result is the rest: the rows that are surely not wanted.
     """
-    least, greatest, count = sales.selectExpr("min(lot_nbr)", "max(lot_nbr)", "count(*)").first()
-    in_range = score_fact.filter(F.col("lot").between(least, greatest))
-    if count > max_words and (greatest >> 6) - (least >> 6) >= max_words:
-        return in_range
-    words = sales.selectExpr("shiftright(lot_nbr, 6) AS word", "shiftleft(1L, int(lot_nbr & 63)) AS bit")
-    bitmap = words.groupBy("word").agg(F.expr("bit_or(bit) AS bits"))
-    is_set = F.expr("shiftright(lot, 6) = word AND getbit(bits, int(lot & 63)) = 1")
-    return in_range.join(F.broadcast(bitmap), is_set, "left_semi")
+
+    def word_and_bits(column: str) -> tuple[str, str]:
+        hashed = f"xxhash64(bigint(`{column}`))"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+        return f"pmod({hashed}, {words})", f"({bits})"
+
+    word, bits = word_and_bits(*wanted.columns)
+    bloom = wanted.groupBy(F.expr(word).alias("_filter_word")).agg(F.expr(f"bit_or({bits})").alias("_filter_bits"))
+    word, bits = map(F.expr, word_and_bits(key))
+    is_set = (word == bloom["_filter_word"]) & (bloom["_filter_bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, how)
+
+
+def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` is in ``wanted``. Wide rows that surely are not stay where they are.
+
+    ``wanted`` is read twice, so it should be a stored table or cheap to compute.
+    """
+    keys = wanted.select(key)
+    return _exactly(prefilter(rows, key, keys), key, keys, "left_semi")
+
+
+def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` is not in ``unwanted``. Reads them twice, and shuffles only those in doubt."""
+    keys = unwanted.select(key)
+    in_doubt = prefilter(rows, key, keys)
+    return prefilter(rows, key, keys, "left_anti").union(_exactly(in_doubt, key, keys, "left_anti"))
+
+
+def narrowed_to(score_fact: DataFrame, sales: DataFrame) -> DataFrame:
+    """Drop most scorings of lots that are not among the sales, before their answers are parsed.
+
+    A report on a few months needs a fraction of the answers, and parsing them is most of its work. The join after
+    the aggregation drops the few other lots that get through.
+    """
+    return prefilter(score_fact, "lot", sales.select("lot_nbr"))
+
+
+def _exactly(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
+    complements = keys.distinct().select(F.bitwise_not(key).alias(_JOIN_KEY))
+    return rows.join(complements, F.bitwise_not(key) == complements[_JOIN_KEY], how)

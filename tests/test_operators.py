@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotgauge.operators import ordered
-from lotgauge.operators.joins import lookup, narrowed_to
+from lotgauge.operators.joins import among, lookup, prefilter, without
 from lotgauge.operators.quantiles import exact_percentiles
 from lotgauge.operators.reshape import repeat_rows, small_table
 from tests.support import assert_same_rows, records, values
@@ -52,11 +52,20 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert values(lookup(rows, per_key, "key", how=how), *plain.columns) == values(plain, *plain.columns)
 
 
-def test_narrowing_keeps_exactly_the_wanted_lots_or_if_too_many_their_range(spark):
-    score_fact = keys(spark, "lot", EDGE_KEYS * 2)
-    assert values(narrowed_to(score_fact, keys(spark, "lot_nbr", EDGE_KEYS[::2])), "lot") == sorted(EDGE_KEYS[::2] * 2)
-    too_many = narrowed_to(score_fact, keys(spark, "lot_nbr", [-65, 0, 64]), max_words=2)
-    assert values(too_many, "lot") == sorted(EDGE_KEYS[1:-1] * 2)
+def test_the_key_filter_loses_no_wanted_row_however_full_it_is(spark):
+    rows, wanted = spark.range(-2000, 2000), spark.range(-2000, 2000, 10)
+    assert values(prefilter(rows, "id", wanted), "id") == list(range(-2000, 2000, 10))
+    passed, rest = (values(prefilter(rows, "id", wanted, how, words=16), "id") for how in ("left_semi", "left_anti"))
+    assert set(range(-2000, 2000, 10)) < set(passed) and sorted(passed + rest) == list(range(-2000, 2000))
+
+
+def test_among_and_without_part_the_rows_exactly(spark):
+    rows, chosen = keys(spark, "key", [*EDGE_KEYS, *EDGE_KEYS, None]), keys(spark, "key", [*EDGE_KEYS[::2], None] * 2)
+    assert values(among(rows, chosen, "key"), "key") == sorted(EDGE_KEYS[::2] * 2)
+    assert [row.key for row in without(rows, chosen, "key").orderBy("key").collect()] == [
+        None,
+        *sorted(EDGE_KEYS[1::2] * 2),
+    ]
 
 
 def test_rows_are_repeated_across_chunks_and_bundles(spark):
