@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotgauge.sources.scratch import materialize
+
 _BLOCK = "_block"
 
 
@@ -89,9 +91,10 @@ def scan_in_blocks(
 ) -> DataFrame:
     """Add one column per scan, taken over each group of ``keys`` in ascending ``order``.
 
-    ``block`` must not fall along the order. Neither it nor a key may be null.
+    ``block`` must not fall along the order. Neither it nor a key may be null. The rows are computed once, into a
+    scratch table that both windows read.
     """
-    blocked = rows.withColumn(_BLOCK, block)
+    blocked = materialize(rows.withColumn(_BLOCK, block))
     block_keys = [*keys, _BLOCK]
     position = F.struct(*order)
     summaries = blocked.groupBy(*block_keys).agg(
@@ -103,6 +106,14 @@ def scan_in_blocks(
     return joined.withColumns({name: scan.finish(F.col(name), over_rows) for name, scan in scans.items()}).drop(_BLOCK)
 
 
+def scan_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **scans: Scan) -> DataFrame:
+    """``scan_in_blocks`` for an order that has no natural blocks: a range partitioning cuts it into even ones.
+
+    Spark samples the rows to find the ranges, so they should be a stored table or cheap to compute.
+    """
+    return scan_in_blocks(rows.repartitionByRange(*keys, *order), keys, order, F.spark_partition_id(), **scans)
+
+
 def _sum_or_zero(value: Column, frame: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(frame), F.lit(0))
 

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The environment variable in which a caller names a folder for trial runs. It stands in for a job's missing output
+# folder and, in a local session only, for a missing ``spark.checkpoint.dir``.
+TRIAL_DIR = "LOTGAUGE_TRIAL_DIR"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and context.master.partition("[")[0] == "local":
+        shared = os.environ.get(TRIAL_DIR)
     if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotgauge-"))
-        shared = context.getCheckpointDir()
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a named job writes: the given folder or, for a trial run without one, a new scratch folder."""
-    return scratch_folder(spark, "output") if output_dir is None else output_dir
+    """Where a named job writes. Without a folder it fails, unless the caller has asked for trial runs."""
+    if output_dir is None and os.environ.get(TRIAL_DIR):
+        return scratch_folder(spark, "output")
+    if not output_dir:
+        raise ValueError("The job needs an output location.")
+    return output_dir
 
 
 def materialize(rows: DataFrame) -> DataFrame:
