@@ -60,16 +60,20 @@ def parsed_result(parsed: str) -> Column:
     return F.expr(f"CASE WHEN {_is_sound(parsed)} THEN get({parsed}.answers, 0).quote_results.result END")
 
 
-def amount(member: str, matched: str, parsed: str) -> Column:
+def amount(member: str, text: str, matched: str, parsed: str) -> Column:
     """A member's amount, from whichever of the two kinds of result there is."""
     typed = f"{parsed}.{member}"
-    # A variant holds a number with an exponent as a double, and no other value.
-    text = rf"""CASE
+    # A variant holds a number with an exponent or over 38 digits as a double, which has lost digits. It still tells
+    # which of the numbers that the text gives under this name is the member's own.
+    spellings = rf"""regexp_extract_all({text}, r'"{member}"\s*:\s*(-?\d[-+.\deE]*)')"""
+    place = f"array_position(try_cast({spellings} AS array<double>), nullif(double({typed}), 0D))"
+    digits = rf"""CASE
         WHEN {matched} <> '' THEN get(regexp_extract_all({matched}, r'"{member}": *"?([.\d]+)'), 0)
         WHEN {typed} IS NULL THEN NULL
-        WHEN string({typed}) RLIKE r'{PLAIN_DECIMAL}' OR schema_of_variant({typed}) = 'DOUBLE' THEN string({typed})
+        WHEN schema_of_variant({typed}) = 'DOUBLE' THEN coalesce(get({spellings}, int({place}) - 1), string({typed}))
+        WHEN string({typed}) RLIKE r'{PLAIN_DECIMAL}' THEN string({typed})
     END"""
-    return F.expr(f"try_cast({text} AS {AMOUNT_TYPE})")
+    return F.expr(f"try_cast({digits} AS {AMOUNT_TYPE})")
 
 
 def is_json_object(text: str) -> Column:
@@ -78,12 +82,15 @@ def is_json_object(text: str) -> Column:
 
 
 def _parse(text: str, results_type: str) -> str:
-    """Parse the text inside an envelope, since Spark's parser would ignore anything after the first value."""
-    return f"""from_json(
+    """Parse the text inside an envelope, since Spark's parser would ignore anything after the first value.
+
+    A text could close the envelope's square bracket itself, so it must also fit between braces, where that cannot.
+    """
+    return f"""CASE WHEN json_object_keys(concat('{{"answer":', {text}, '}}')) IS NOT NULL THEN from_json(
         concat('{{"answers":[', {text}, '],"closed":true}}'),
         'answers array<struct<quote_results: {results_type}>>, closed boolean, fault string',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')
-    )"""
+    ) END"""
 
 
 def _is_sound(parsed: str) -> str:

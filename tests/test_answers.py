@@ -17,6 +17,8 @@ ORDINARY = (
 )
 MEMBER_VALUES = [
     *"0 -0 12 -12.5 266900e-2 1E+2 5e-10 1e28 1e29 1e400 1e99999999 1e-99999999".split(),
+    *"1.23456789123456789e8 -4.99999999999999999999E-10 0e999999999".split(),
+    "123456789.1234567894999999999999999999999999999",
     *"0.0000000005 -0.0000000005 0.00000000049999999999999999 12345678901234567890.1234567895".split(),
     *"99999999999999999999999999999.999999999 99999999999999999999999999999.9999999995".split(),
     *'"12.5" "-7" "007" "1e3" "1.0E7" "+1" ".5" "5." "1,204" "N/A" "" "12\\n" "\\u0031" "１"'.split(),
@@ -34,6 +36,7 @@ def odd_answers():
     return [
         *map(with_estimate, MEMBER_VALUES),
         *(plain + tail for tail in (" \n", " x", "}", "]", "]}", ",", plain, "," + plain, ',"x":1')),
+        *(plain + tail for tail in ('],"x":[1', '],"closed":true}', ',"x":1}', '],"closed":true,"x":[1')),
         *(None, "", " ", "null", "5", '"text"', "{}", f"[{plain}]", f"\t{plain}", plain.replace('"', "'")),
         *(plain.replace("quote_amount", name) for name in ("Quote_Amount", "quote\\u005famount", "old_quote_amount")),
         plain.replace("quote_results", "quote\\u005fresults"),
