@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotgauge.functions.numbers import total_in_thousandths
+
 # A mean error of more than this fraction, in either direction, is a breach.
 ALERT_THRESHOLD = 0.03
 
@@ -25,7 +27,14 @@ def relative_error(value: str) -> Column:
 
 def mean_err_pct(value: str) -> Column:
     """The bias: the total of the values over the total of the prices, minus 1."""
-    return (F.sum(as_double(value)) / F.sum(as_double("price")) - 1).alias("mean_err_pct")
+    prices = total_in_thousandths("price")
+    return ((total_in_thousandths(value) - prices) / prices).alias("mean_err_pct")
+
+
+def bias_of_means(value: str, price: str) -> str:
+    """SQL for one mean over another, minus 1, in one division. Each has the columns ``_total`` and ``_weight``."""
+    divisor = f"{price}_total * {value}_weight"
+    return f"try_divide({value}_total * {price}_weight - {divisor}, {divisor})"
 
 
 def mae(value: str) -> Column:

@@ -1,7 +1,8 @@
-"""Rounding, exact comparison and coarsening of amounts.
+"""Exact sums, rounding, exact comparison and coarsening of amounts.
 
-Means are summed as doubles: that is several times faster than 38-digit decimals, and no wild estimate can make
-a sum overflow. Where a result hangs on two amounts being exactly equal, ``exact_gap`` keeps them decimal.
+An amount has nine decimals. Summed in two parts, its whole number and its billionths, it loses none of them, no wild
+estimate can make the sum overflow, and the order of the rows does not matter. A mean is then one division, and is
+rounded once.
 """
 
 from __future__ import annotations
@@ -13,18 +14,49 @@ AMOUNT_TYPE = "decimal(38,9)"
 PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def round_money(value: Column) -> Column:
-    """Round half away from zero to cents.
+def decimal_parts(amount: str) -> dict[str, Column]:
+    """A decimal column's ``whole`` number and ``fraction``, both decimals that leave room for their sums."""
+    return {"whole": F.expr(f"if({amount} < 0, ceil({amount}), floor({amount}))"), "fraction": F.expr(f"{amount} % 1")}
+
+
+def mean_of_parts(whole: Column, fraction: Column, count: Column) -> Column:
+    """The mean from the sums of ``decimal_parts``; null without values."""
+    return F.try_divide(whole.cast("double") + fraction.cast("double"), count)
+
+
+def exact_mean(amount: str) -> Column:
+    """Aggregate: the mean of a decimal column of any size."""
+    return mean_of_parts(*map(F.sum, decimal_parts(amount).values()), F.count(amount))
+
+
+def fixed_point_parts(term: str) -> dict[str, str]:
+    """SQL for a double's nearest ``whole`` number and the ``billionths`` that are left.
 
-    The first rounding removes floating-point noise, so that a mean of exactly 100.015 goes up in whatever order
-    its terms were added.
+    Both are integers, which doubles add exactly up to 2^53 and many times faster than 38-digit decimals. A double
+    holds all nine decimals of an amount of up to four million.
     """
-    return F.round(F.round(value, 8), 2)
+    return {"whole": f"rint({term})", "billionths": f"rint(({term} - rint({term})) * 1e9)"}
+
+
+def in_thousandths(whole: str, billionths: str) -> str:
+    """SQL for a total from the sums of ``fixed_point_parts``. It is an exact integer whenever a mean is half a cent."""
+    return f"({whole} * 1e3 + {billionths} / 1e6)"
+
+
+def total_in_thousandths(amount: str, weight: str = "1") -> Column:
+    """Aggregate: ``in_thousandths`` of a column, each row counting ``weight`` times."""
+    parts = fixed_point_parts(f"double({amount})").values()
+    return F.expr(in_thousandths(*(f"sum({weight} * {part})" for part in parts)))
+
+
+def round_money(value: Column) -> Column:
+    """Round half away from zero to cents. Spark goes by a double's decimal digits, so 100.015 goes up."""
+    return F.round(value, 2)
 
 
 def round_ratio(value: Column) -> Column:
-    """Round half away from zero to four decimals, in the manner of ``round_money``."""
-    return F.round(F.round(value, 12), 4)
+    """Round half away from zero to four decimals."""
+    return F.round(value, 4)
 
 
 def exact_gap(estimate: Column, price: Column) -> Column:

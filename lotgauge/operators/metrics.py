@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotgauge.functions.errors import bias_of_means
 from lotgauge.functions.gates import AI, ESTIMATORS, QUOTE
-from lotgauge.functions.numbers import round_money, round_ratio
+from lotgauge.functions.numbers import fixed_point_parts, in_thousandths, round_money, round_ratio
 
 # The values that are compared with the price, by the estimator whose gate decides which sales count for them.
 _VALUES = {QUOTE: ("quote",), AI: ("ai", "ai_low", "ai_high")}
@@ -18,6 +19,9 @@ _UNITS = {"units_sold": "true", "quote_units": "quote_flag", "ai_units": "ai_fla
 
 _MONEY_SUFFIXES = ("_asp", "_avg", "_mae")
 
+# Relative errors are summed in basis points, which keeps thirteen of their decimals.
+_BASIS_POINTS = 10_000
+
 
 def _mean_terms() -> dict[str, str]:
     """Each mean's term for one row, null where the row does not count."""
@@ -27,22 +31,26 @@ def _mean_terms() -> dict[str, str]:
         for value in values:
             own[f"{value}_avg"] = value
             own[f"{value}_mae"] = f"abs({value} - price)"
-            own[f"{value}_mape"] = f"try_divide(abs({value} - price), abs(price))"
+            own[f"{value}_mape"] = f"try_divide(abs({value} - price) * {_BASIS_POINTS}, abs(price))"
         terms.update({name: f"CASE WHEN {estimator}_flag THEN {term} END" for name, term in own.items()})
     return terms
 
 
 def _figures() -> dict[str, str]:
-    """The block's columns in order, in terms of the counts and the means."""
+    """The block's columns in order, in terms of the counts and of each term's total and weight."""
+
+    def mean(term: str, unit: int = 1) -> str:
+        return f"try_divide({term}_total, {term}_weight * {1000 * unit})"
+
     figures = {name: name for name in _UNITS}
     figures.update({f"{estimator}_coverage": f"{estimator}_units / units_sold" for estimator in ESTIMATORS})
     for estimator, values in _VALUES.items():
-        figures[f"{estimator}_asp"] = f"{estimator}_asp"
+        figures[f"{estimator}_asp"] = mean(f"{estimator}_asp")
         for value in values:
-            figures[f"{value}_avg"] = f"{value}_avg"
-            figures[f"{value}_mean_err_pct"] = f"try_divide({value}_avg, {estimator}_asp) - 1"
-            figures[f"{value}_mae"] = f"{value}_mae"
-            figures[f"{value}_mape"] = f"{value}_mape"
+            figures[f"{value}_avg"] = mean(f"{value}_avg")
+            figures[f"{value}_mean_err_pct"] = bias_of_means(f"{value}_avg", f"{estimator}_asp")
+            figures[f"{value}_mae"] = mean(f"{value}_mae")
+            figures[f"{value}_mape"] = mean(f"{value}_mape", _BASIS_POINTS)
     return figures
 
 
@@ -67,15 +75,17 @@ def accuracy_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         "quote_flag",
         "ai_flag",
         *(f"double({name}) AS {name}" for name in ("weight", *amounts)),
-    )
+    ).selectExpr("*", *(f"{term} AS {name}" for name, term in terms.items()))
+    parts = {f"{name}_{part}": sql for name in terms for part, sql in fixed_point_parts(name).items()}
     partial = narrow.groupBy(*keys, "repeated_lot").agg(
         *(F.expr(f"count_if({counted}) AS {name}") for name, counted in _UNITS.items()),
-        *(F.expr(f"sum(weight * {term}) AS {name}_sum") for name, term in terms.items()),
-        *(F.expr(f"sum(if({term} IS NULL, 0D, weight)) AS {name}_weight") for name, term in terms.items()),
+        *(F.expr(f"sum(weight * {part}) AS {name}") for name, part in parts.items()),
+        *(F.expr(f"sum(if({name} IS NULL, 0D, weight)) AS {name}_weight") for name in terms),
     )
     totals = partial.groupBy(*keys).agg(
         *(F.expr(f"sum(if(repeated_lot IS NULL, {name}, least({name}, 1))) AS {name}") for name in _UNITS),
-        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_weight)) AS {name}") for name in terms),
+        *(F.expr(f"{in_thousandths(f'sum({name}_whole)', f'sum({name}_billionths)')} {name}_total") for name in terms),
+        *(F.expr(f"sum({name}_weight) AS {name}_weight") for name in terms),
     )
     return totals.selectExpr(*keys, *(f"{figure} AS {name}" for name, figure in _figures().items()))
 

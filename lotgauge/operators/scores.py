@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotgauge.functions import answers
-from lotgauge.functions.errors import as_double
+from lotgauge.functions.numbers import decimal_parts, mean_of_parts
 
 # Of a lot's scorings that have an estimate, the latest is the greatest by these columns, null being smallest.
 RECENCY_ORDER = ("crt_dt", "estimate", "low", "high", "lids_version")
@@ -18,6 +18,9 @@ RECENCY_ORDER = ("crt_dt", "estimate", "low", "high", "lids_version")
 # A scoring's amounts, by the names that they carry in the reports.
 AI_VALUES = {"ai": "estimate", "ai_low": "low", "ai_high": "high"}
 
+# What is added up of each amount, on the way to its mean.
+_TOTALS = ("whole", "fraction", "count")
+
 # A scoring as result tables show it, its lot named as in ``score_fact``.
 SCORING_COLUMNS = ("lot_nbr AS lot", "crt_dt", "lids_version", "estimate", "low", "high")
 
@@ -39,7 +42,7 @@ def parse_scorings(score_fact: DataFrame) -> DataFrame:
     scorings = results.select(
         F.col("lot").alias("lot_nbr"),
         *(name for name in score_fact.columns if name != "lot"),
-        *(answers.amount(member, "matched", "parsed").alias(name) for name, member in answers.MEMBERS.items()),
+        *(answers.amount(member, text, "matched", "parsed").alias(name) for name, member in answers.MEMBERS.items()),
     )
     # Spark would push a filter on the estimate into the scan as a second copy of all the parsing. It moves no
     # filter through the generator that produces the filtered column.
@@ -51,18 +54,40 @@ def newest(*columns: str) -> Column:
     return F.expr(f"max(CASE WHEN estimate IS NOT NULL THEN struct({', '.join(columns)}) END)")
 
 
+def _amount_totals() -> list[Column]:
+    sums = [
+        F.sum(part).alias(f"{name}_{total}")
+        for name, amount in AI_VALUES.items()
+        for total, part in decimal_parts(amount).items()
+    ]
+    return [*sums, *(F.count(amount).alias(f"{name}_count") for name, amount in AI_VALUES.items())]
+
+
+def lot_totals(scorings: DataFrame) -> DataFrame:
+    """One row per lot with all that ``lot_scores`` needs, in a form to which later scorings can be added."""
+    latest = newest(*RECENCY_ORDER).alias("latest")
+    return scorings.groupBy("lot_nbr").agg(F.count("*").alias("scorings"), *_amount_totals(), latest)
+
+
+def add_up_totals(totals: DataFrame) -> DataFrame:
+    """The ``lot_totals`` of all the scorings, from those of some batches of them."""
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in ("lot_nbr", "latest"))
+    return totals.groupBy("lot_nbr").agg(*sums, F.max("latest").alias("latest"))
+
+
+def scores_from_totals(totals: DataFrame) -> DataFrame:
+    """``lot_scores`` from ``lot_totals``."""
+    means = (mean_of_parts(*(F.col(f"{name}_{total}") for total in _TOTALS)).alias(name) for name in AI_VALUES)
+    return totals.select("lot_nbr", "scorings", F.col("ai_count").alias("estimates"), *means, "latest")
+
+
 def lot_scores(scorings: DataFrame) -> DataFrame:
     """One row per lot with both readings of its scorings. Spark computes only the columns that are used.
 
     ``ai``, ``ai_low`` and ``ai_high`` are means over all scorings, each skipping its own nulls, as the summary
     wants them. ``latest`` is the latest scoring, if any has an estimate, as the detail reports want it.
     """
-    return scorings.groupBy("lot_nbr").agg(
-        F.count("*").alias("scorings"),
-        F.count("estimate").alias("estimates"),
-        *(F.avg(as_double(amount)).alias(name) for name, amount in AI_VALUES.items()),
-        newest(*RECENCY_ORDER).alias("latest"),
-    )
+    return scores_from_totals(lot_totals(scorings))
 
 
 def latest_scorings(scorings: DataFrame) -> DataFrame:
@@ -99,15 +124,14 @@ def score_timeline(scorings: DataFrame, known_from: Column, sales: DataFrame, as
     ticks = events.groupBy("lot_nbr", "tick").agg(
         F.count("is_sale").alias("sales"),
         newest("crt_dt", "estimate").alias("latest"),
-        *(F.sum(as_double(amount)).alias(f"{name}_sum") for name, amount in AI_VALUES.items()),
-        *(F.count(amount).alias(f"{name}_count") for name, amount in AI_VALUES.items()),
+        *_amount_totals(),
     )
     in_order = Window.partitionBy("lot_nbr").orderBy(F.asc_nulls_last("tick"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def mean(name: str, frame: WindowSpec) -> Column:
-        return F.try_divide(F.sum(f"{name}_sum").over(frame), F.sum(f"{name}_count").over(frame))
+        return mean_of_parts(*(F.sum(f"{name}_{total}").over(frame) for total in _TOTALS))
 
     return ticks.select(
         "lot_nbr",

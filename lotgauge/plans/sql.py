@@ -15,8 +15,9 @@ def _amount(member: str) -> str:
 
 
 def rounded(value: str, decimals: int) -> str:
-    """Round half away from zero, on the decimal digits rather than on the binary ones."""
-    return f"round(CAST({value} AS DECIMAL(38, {decimals + 7})), {decimals})::DOUBLE"
+    """Round half away from zero, going by the decimal digits that are free of the noise of DuckDB's double means."""
+    sound = f"try_cast(printf('%.15g', ({value})::DOUBLE) AS DECIMAL(38, {2 * decimals + 6}))"
+    return f"coalesce(round({sound}, {decimals})::DOUBLE, {value})"
 
 
 def make_group(code: str, fold_case: bool = False) -> str:

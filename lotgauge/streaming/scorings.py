@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotgauge.functions.errors import as_double
+from lotgauge.functions.numbers import exact_mean
 from lotgauge.functions.periods import slot_start
 from lotgauge.operators.scores import newest, parse_scorings
 from lotgauge.sources.scratch import output_folder
@@ -25,7 +25,7 @@ def lot_state(score_stream: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("scorings"),
             F.count("estimate").alias("estimates"),
-            F.avg(as_double("estimate")).alias("mean_estimate"),
+            exact_mean("estimate").alias("mean_estimate"),
             latest["crt_dt"].alias("latest_at"),
             latest["estimate"].alias("latest_estimate"),
         )
@@ -41,7 +41,7 @@ def hourly_health(score_stream: DataFrame) -> DataFrame:
             F.count("*").alias("scorings"),
             F.count_if(F.isnull("estimate")).alias("failed"),
             F.expr(f"count_if(load_ts > crt_dt + INTERVAL {LATE_AFTER_HOURS} HOURS) AS late"),
-            F.avg(as_double("estimate")).alias("mean_estimate"),
+            exact_mean("estimate").alias("mean_estimate"),
         )
     )
 
