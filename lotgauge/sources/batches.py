@@ -1,4 +1,8 @@
-"""Stored tables that grow batch by batch, at a cost per batch that does not grow with the table."""
+"""Stored tables that grow batch by batch.
+
+A batch writes its own rows and a manifest with a line per part. A table that folds is also rewritten whole, once in
+every ``MAX_PARTS`` batches.
+"""
 
 from __future__ import annotations
 

@@ -12,12 +12,12 @@ from lotgauge.sources.scratch import cached, output_folder
 from lotgauge.sources.tables import stream_table
 from lotgauge.streaming.sinks import catch_up, each_batch
 
-# A scoring's version and answer enter its identity as 128 bits of SHA-256, so that the text need not be kept.
+# A scoring's version and answer enter its identity as their SHA-256, so that the text need not be kept.
 _IDENTITY = ["lot_nbr", "crt_dt", "digest"]
-_DIGEST = """unhex(left(sha2(concat(
+_DIGEST = """unhex(sha2(concat(
     coalesce(concat(octet_length(lids_version), ':', lids_version), '-'),
     coalesce(concat(':', output_details_json), '-')
-), 256), 32))"""
+), 256))"""
 
 
 class ScoreIngest:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotgauge.functions.errors import ALERT_THRESHOLD, as_double, error, row_count
-from lotgauge.functions.gates import BASIC_RULES, passes
-from lotgauge.functions.numbers import round_ratio
+from lotgauge.functions.errors import ALERT_THRESHOLD, bias_of_means, error, row_count
+from lotgauge.functions.gates import AI, BASIC_RULES, QUOTE, gate, passes
+from lotgauge.functions.numbers import round_ratio, total_in_thousandths
 from lotgauge.operators.joins import lookup
-from lotgauge.operators.sales import cleansed_values, priced_sales, segment_sales
+from lotgauge.operators.reshape import one_row_each
+from lotgauge.operators.sales import priced_sales, segment_sales
 from lotgauge.operators.scores import lot_scores, parse_scorings
 from lotgauge.sources.batches import BatchLog, BatchTable
 from lotgauge.sources.scratch import materialize, output_folder
@@ -65,46 +66,78 @@ class SaleScoreMatcher:
         self.pairs.write(of_new_sales.unionByName(of_old_sales), batch_id)
 
 
-def monthly_sums(values: DataFrame) -> DataFrame:
-    """Per segment, estimator and month, the sums and counts behind the mean error of ``cleansed_values``."""
-    return values.groupBy(*_MONTH).agg(
-        row_count(),
-        *(F.sum(as_double(name)).alias(f"{name}_sum") for name in ("value", "price")),
-        *(F.count(name).alias(f"{name}_count") for name in ("value", "price")),
+def lot_months(sales: DataFrame) -> DataFrame:
+    """Per lot, segment, estimator and month, what the sales that pass the gate add up to, whatever their estimates."""
+    gates = one_row_each({"estimator": estimator, "passes": gate(estimator)} for estimator in (QUOTE, AI))
+    return (
+        sales.select("*", gates)
+        .filter("passes")
+        .groupBy("lot_nbr", *_MONTH)
+        .agg(
+            row_count(),
+            *(total_in_thousandths(name).alias(f"{name}_total") for name in ("quote", "price")),
+            *(F.count(name).alias(f"{name}_weight") for name in ("quote", "price")),
+        )
+    )
+
+
+def monthly_sums(lots: DataFrame, means: DataFrame) -> DataFrame:
+    """Per ``batch_id``, segment, estimator and month, the sums of ``lot_months`` valued by the lots' mean estimates."""
+    is_quote = F.col("estimator") == QUOTE
+    cleansed = lookup(lots, means, "lot_nbr", how="left").filter(is_quote | F.isnotnull("ai"))
+    return cleansed.groupBy("batch_id", *_MONTH).agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "price_total", "price_weight")),
+        F.when(is_quote, F.sum("quote_total")).otherwise(total_in_thousandths("ai", "row_count")).alias("value_total"),
+        F.when(is_quote, F.sum("quote_weight")).otherwise(F.sum("row_count")).alias("value_weight"),
     )
 
 
 def monthly_alerts(sums: DataFrame) -> DataFrame:
     """From ``monthly_sums``, the rounded mean error and whether it is beyond the threshold."""
-    ratio = F.expr("try_divide(try_divide(value_sum, value_count), try_divide(price_sum, price_count))")
-    months = sums.select(*_MONTH, "row_count", round_ratio(ratio - 1).alias("mean_err_pct"))
+    bias = round_ratio(F.expr(bias_of_means("value", "price")))
+    months = _add_up(sums).select(*_MONTH, "row_count", bias.alias("mean_err_pct"))
     return months.withColumn("breached", (F.abs("mean_err_pct") > ALERT_THRESHOLD).eqNullSafe(True))
 
 
+def _add_up(sums: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in sums.columns if name not in ("batch_id", *_MONTH))
+    return sums.groupBy(*_MONTH).agg(F.max("batch_id").alias("batch_id"), *totals)
+
+
 class ErrorMonitor:
-    """Adds each batch of sales to running monthly sums, and rewrites ``alerts``, four rows a month, from them.
+    """Keeps ``alerts``, four rows a month, current as sales stream in.
 
-    The join with the lots' estimates runs inside each batch, where a hot lot can be split; a stateful streaming
-    plan would have to do without adaptive execution.
+    What is stored of the sales does not depend on any estimate. Each start values it anew by the scorings that exist
+    then, and each batch adds only its own sales to those sums. The join with the estimates runs inside the batch,
+    where a hot lot can be split; a stateful streaming plan would have to do without adaptive execution.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.alerts = StoredTable(spark, output_dir, "monthly_error_alerts")
-        self._sums = BatchTable(spark, output_dir, "monthly_error_sums", self._add_up)
+        self._sales = BatchTable(spark, output_dir, "monthly_lot_sales")
 
     def writer(self, lot_stream: DataFrame, score_fact: DataFrame) -> DataStreamWriter:
-        """The unstarted stream. Its sales are evaluated by the scorings that exist now."""
+        """The unstarted stream. The alerts of the sales so far are brought up to date with the scorings at once."""
         means = materialize(lot_scores(parse_scorings(score_fact)).select("lot_nbr", "ai").dropna())
+        sums = None
+        if self._sales.last_batch() is not None:
+            sums = self._publish(monthly_sums(self._sales.read(), means))
 
         def add(sales: DataFrame, batch_id: int) -> None:
-            self._sums.write(monthly_sums(cleansed_values(lookup(sales, means, "lot_nbr", how="left"))), batch_id)
-            self.alerts.replace(monthly_alerts(self._sums.read()))
-
-        return each_batch(segment_sales(lot_stream).filter(passes(BASIC_RULES)), add, self._sums)
-
-    @staticmethod
-    def _add_up(sums: DataFrame) -> DataFrame:
-        return sums.groupBy(*_MONTH).agg(*(F.sum(name).alias(name) for name in sums.columns if name not in _MONTH))
+            nonlocal sums
+            self._sales.write(lot_months(sales).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            new = monthly_sums(self._sales.read_batch(batch_id), means)
+            if sums is not None:
+                # A batch that is repeated after a stop replaces its first try.
+                new = new.unionByName(_add_up(sums.filter(F.col("batch_id") < batch_id)))
+            sums = self._publish(new)
+
+        return each_batch(segment_sales(lot_stream).filter(passes(BASIC_RULES)), add, self._sales)
+
+    def _publish(self, sums: DataFrame) -> DataFrame:
+        stored = materialize(sums)
+        self.alerts.replace(monthly_alerts(stored))
+        return stored
 
 
 def stream_sale_score_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

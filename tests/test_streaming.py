@@ -11,6 +11,7 @@ from lotgauge.sources.tables import stream_table
 from lotgauge.streaming import sql
 from lotgauge.streaming.corrections import stream_lot_updates
 from lotgauge.streaming.ingest import ScoreIngest, stream_score_ingest
+from lotgauge.streaming.sales import stream_monthly_error_alerts
 from lotgauge.streaming.scorings import lot_state, stream_rescoring_sessions
 from lotgauge.streaming.sinks import RunningTotals, catch_up
 from tests.awkward import awkward_tables
@@ -19,6 +20,7 @@ from tests.support import (
     add_file,
     answer,
     assert_matches_sql,
+    lot,
     scoring,
     statement_for,
     update,
@@ -115,3 +117,14 @@ def test_ingest_quarantines_raw_text_once_and_tells_equal_amounts_apart(spark, t
     add_file(data_dir, "score_fact", [{**row, "load_ts": "2026-07-20"} for row in first])
     assert values(stream_score_ingest(spark, data_dir, output_dir), "estimate") == [5, 5]
     assert values(ScoreIngest(spark, output_dir).quarantine.read(), "output_details_json") == [None, "", texts[2]]
+
+
+def test_later_scorings_correct_the_alerts_of_earlier_sales(spark, tables, output_dir):
+    def ai_alerts():
+        alerts = stream_monthly_error_alerts(spark, data_dir, output_dir).filter("estimator = 'ai'")
+        return values(alerts, "row_count", "mean_err_pct", "breached")
+
+    data_dir = tables(lot_fact=[lot(1), lot(1), lot(2)], score_fact=[scoring(1, 1000)])
+    assert ai_alerts() == [(2, 0.0, False)]
+    add_file(data_dir, "score_fact", [scoring(1, 2000), scoring(2, 600)])
+    assert ai_alerts() == [(3, 0.2, True)]
