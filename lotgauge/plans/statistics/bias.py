@@ -6,15 +6,14 @@ reduced once to *cells*, one per combination of the three features, and all furt
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import row_count
 from lotgauge.operators.iteration import NotConverged
-from lotgauge.operators.reshape import one_row_each, small_table
+from lotgauge.operators.joins import lookup
 from lotgauge.operators.sales import scored_sales
 from lotgauge.sources.scratch import materialize
 from lotgauge.sources.tables import read_facts
@@ -23,23 +22,22 @@ FEATURES = ("seller_parent_company", "lot_make_cd", "loss_type_cd")
 COMMON = "common"
 PENALTY = 10
 
-# Up to this many terms, the normal equations are a matrix of at most 18 MB and are solved in one step.
-MAX_DIRECT_TERMS = 1_500
+# The fit ends when the residual of the normal equations has shrunk by this factor.
+TOLERANCE = 1e-12
 MAX_ITERATIONS = 500
 
 
-def ridge_factors(sales: DataFrame, max_direct_terms: int = MAX_DIRECT_TERMS) -> DataFrame:
+def ridge_factors(sales: DataFrame) -> DataFrame:
     """One row per feature level of ``scored_sales``, and one for the common term, with its ``factor``."""
     cells = materialize(
         sales.filter("estimate > 0")
-        .groupBy(*(_term(feature).alias(feature) for feature in FEATURES))
+        .groupBy(F.array(F.lit(COMMON), *map(_term, FEATURES)).alias("terms"))
         .agg(row_count(), F.expr("sum(ln(double(estimate) / double(price))) AS bias"))
     )
     terms = _totals_by_term(cells, "row_count", "bias").withColumn(
         "penalty", F.when(F.col("term") == COMMON, 0).otherwise(PENALTY)
     )
-    solve = _solve_directly if terms.count() <= max_direct_terms else _solve_by_conjugate_gradients
-    return solve(cells, terms).selectExpr(
+    return _solve(cells, terms).selectExpr(
         "substring_index(term, '=', 1) AS feature",
         "get(split(term, '=', 2), 1) AS level",
         "row_count",
@@ -53,52 +51,38 @@ def _term(feature: str) -> Column:
 
 
 def _totals_by_term(cells: DataFrame, *columns: str) -> DataFrame:
-    members = cells.select(F.explode(F.array(F.lit(COMMON), *FEATURES)).alias("term"), *columns)
+    members = cells.select(F.explode("terms").alias("term"), *columns)
     return members.groupBy("term").agg(*(F.sum(name).alias(name) for name in columns))
 
 
-def _solve_directly(cells: DataFrame, terms: DataFrame) -> DataFrame:
-    """Spark counts the sales that every two terms share, which is the matrix; only that is solved locally."""
-    known = terms.toArrow().to_pandas().set_index("term").sort_index()
-    together = one_row_each({"a": F.col(a), "b": F.col(b)} for a, b in combinations(FEATURES, 2))
-    shared = cells.select("row_count", together).groupBy("a", "b").agg(F.sum("row_count").alias("sales"))
-    shared = shared.toArrow().to_pandas()
+def _solve(cells: DataFrame, terms: DataFrame) -> DataFrame:
+    """Preconditioned conjugate gradients, with all vectors as columns of the table of terms.
 
-    is_common = (known.index == COMMON).astype(float)
-    overlap = np.outer(is_common, known["row_count"] * (1 - is_common))
-    overlap[known.index.get_indexer(shared["a"]), known.index.get_indexer(shared["b"])] = shared["sales"]
-    effects = np.linalg.solve(overlap + overlap.T + np.diag(known["row_count"] + known["penalty"]), known["bias"])
-    rows = zip(known.index, known["row_count"], effects)
-    return small_table(cells.sparkSession, rows, "term string, row_count bigint, effect double")
-
-
-def _solve_by_conjugate_gradients(cells: DataFrame, terms: DataFrame) -> DataFrame:
-    """The same solution for any number of terms. All vectors stay on the cluster, as columns of a table of terms."""
+    In the arrangement of Chronopoulos and Gear, both inner products of an iteration come from the same table, so it
+    takes one write and one small aggregate.
+    """
     scaled = F.expr("residual / (row_count + penalty)")
-    state = materialize(terms.selectExpr("*", "0D AS effect", "bias AS residual", "0D AS direction"))
-    earlier_size = np.inf
+    state = materialize(terms.selectExpr("*", "0D AS effect", "bias AS residual", "0D AS direction", "0D AS image"))
+    sizes, step = [math.inf], 1.0
     for _ in range(MAX_ITERATIONS):
-        size, largest_step = state.agg(F.sum(F.col("residual") * scaled), F.max(F.abs(scaled))).first()
-        if largest_step < 1e-12:
+        state = materialize(_with_product(cells, state.withColumn("scaled", scaled)))
+        size, curvature = state.selectExpr("sum(residual * scaled)", "sum(product * scaled)").first()
+        sizes.append(size)
+        if not size or size <= TOLERANCE**2 * sizes[1]:
             return state
-        state = state.withColumn("direction", scaled + F.col("direction") * (size / earlier_size))
-        state = materialize(_with_product(cells, state))
-        step = size / state.agg(F.expr("sum(direction * product)")).first()[0]
-        moved = {"effect": F.col("direction") * step, "residual": F.col("product") * -step}
-        state = state.withColumns({name: F.col(name) + change for name, change in moved.items()}).drop("product")
-        earlier_size = size
+        carried = size / sizes[-2]
+        step = size / (curvature - carried * size / step)
+        direction, image = F.col("scaled") + carried * F.col("direction"), F.col("product") + carried * F.col("image")
+        moved = {"effect": F.col("effect") + step * direction, "residual": F.col("residual") - step * image}
+        state = state.withColumns({"direction": direction, "image": image, **moved})
     raise NotConverged(f"The bias factors still move after {MAX_ITERATIONS} iterations")
 
 
 def _with_product(cells: DataFrame, state: DataFrame) -> DataFrame:
-    """Add ``product``: the matrix of the normal equations times ``direction``, without forming the matrix."""
-    common = state.filter(F.col("term") == COMMON).first().direction
-    fitted = cells.withColumn("fit", F.lit(common))
-    for feature in FEATURES:
-        fitted = fitted.join(state.select(F.col("term").alias(feature), "direction"), feature)
-        fitted = fitted.withColumn("fit", F.expr("fit + direction")).drop("direction")
-    totals = _totals_by_term(fitted.withColumn("fit", F.expr("fit * row_count")), "fit")
-    return state.join(totals, "term").withColumn("product", F.expr("fit + penalty * direction")).drop("fit")
+    """Add ``product``: the matrix of the normal equations times ``scaled``, without forming the matrix."""
+    members = lookup(cells.withColumn("term", F.explode("terms")), state.select("term", "scaled"), "term")
+    totals = _totals_by_term(members.groupBy("terms").agg(F.expr("sum(scaled * row_count) AS fit")), "fit")
+    return state.join(totals, "term").withColumn("product", F.expr("fit + penalty * scaled")).drop("fit")
 
 
 def bias_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,12 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from lotgauge.operators.sales import scored_sales
-from lotgauge.plans.statistics.bias import FEATURES, bias_factors, ridge_factors
+from lotgauge.plans.statistics.bias import FEATURES, bias_factors
 from lotgauge.plans.statistics.price_bands import price_band_clusters
 from lotgauge.plans.statistics.raking import mix_adjusted_error
 from lotgauge.plans.statistics.robust import clipped_error_stats, robust_calibration_line
 from lotgauge.plans.statistics.sampling import bootstrap_mean_error, review_sample
 from lotgauge.plans.statistics.sketches import approx_error_quantiles, approx_rescored_lots, approx_units_sold
-from lotgauge.sources.tables import read_facts
 from tests.support import NULL, assert_same_rows, local_rows, lot, priced, records, scoring, values
 
 
@@ -205,11 +203,6 @@ def test_bias_factors(spark, data_dir):
     assert_same_rows(records(bias_factors(spark, data_dir)), ridge_by_hand(data_dir))
 
 
-def test_bias_factors_when_there_are_too_many_terms_to_solve_directly(spark, awkward_dir):
-    sales = scored_sales(*read_facts(spark, awkward_dir), any_unit=True)
-    assert_same_rows(records(ridge_factors(sales, max_direct_terms=5)), ridge_by_hand(awkward_dir))
-
-
 def test_price_bands(spark, data_dir):
     expected = []
     for segment, rows in local_rows(data_dir, "FROM sales WHERE segment NOTNULL AND price > 0").groupby("segment"):
