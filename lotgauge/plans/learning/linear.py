@@ -1,6 +1,6 @@
-"""Linear models over the features of a sale: fitted by Spark ML, kept as named weights, applied as a column.
+"""Linear models over the features of a sale: fitted by Spark ML, kept as plain weights, applied as a column.
 
-Named weights can be read by an analyst, and scoring with them is plain arithmetic inside the scan.
+Scoring with the weights is arithmetic inside the scan.
 """
 
 from __future__ import annotations
@@ -10,41 +10,39 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotgauge.operators.reshape import feature_levels
 from lotgauge.plans.learning.features import CATEGORIES, NUMBERS
 from lotgauge.sources.store import StoredTexts
 
-# A level gets a weight of its own if it has this share of the sales, so a category has 100 weights at most.
-# Rarer levels, and those never seen in training, share the category's baseline.
-MIN_LEVEL_SHARE = 0.01
+# Every level of every category, however rare, is hashed to one of this many weights.
+LEVEL_SLOTS = 1024
 
-# A light pull of all weights towards 0, which fades as sales grow. It makes the fit unique where features overlap.
-RIDGE_PENALTY = 5
+# A pull of all weights towards 0, which fades as a level's sales grow. It makes the fit unique where features overlap.
+RIDGE_PENALTY = 10
 
 # Weights are cut to this many decimals, so the order in which tasks added up their sums does not show.
 WEIGHT_DECIMALS = 5
 
-
-Level = str | None
+_LEVELS = [f"xxhash64('{category}', {category})" for category in CATEGORIES]
 
 
 class Formula(NamedTuple):
-    """An intercept, plus a weight times each number, plus for each category the weight of its level."""
+    """An intercept, plus a weight times each number, plus for each category the weight that its level hashes to."""
 
     intercept: float = 0.0
     slopes: Sequence[tuple[str, float]] = ()
-    effects: Sequence[tuple[str, Sequence[Level], Sequence[float]]] = ()
+    effects: Sequence[float] = ()
 
     def column(self) -> Column:
         terms = [f"{self.intercept!r}D", *(f"{name} * {weight!r}D" for name, weight in self.slopes)]
-        for category, levels, weights in self.effects:
-            choices = ", ".join(f"{weight!r}D" for weight in [0.0, *weights])
-            terms.append(f"array({choices})[{_level_number(category, levels)}]")
+        if self.effects:
+            effects = f"cast(split('{' '.join(map(repr, self.effects))}', ' ') AS array<double>)"
+            # SQL's hash is the one that HashingTF applies to an integer.
+            terms += [f"{effects}[pmod(hash({level}), {len(self.effects)})]" for level in _LEVELS]
         return F.expr(" + ".join(terms))
 
 
@@ -57,20 +55,10 @@ class TrainingSet(NamedTuple):
     rows: DataFrame
     size: int
     numbers: Sequence[str]
-    levels: Mapping[str, Sequence[Level]]
 
     @classmethod
     def of(cls, rows: DataFrame) -> TrainingSet:
-        size = rows.count()
-        counts = rows.select(feature_levels(CATEGORIES)).groupBy("feature", "level").count()
-        levels: dict[str, list[Level]] = {}
-        for found in sorted(counts.filter(F.col("count") >= MIN_LEVEL_SHARE * size).collect(), key=repr):
-            levels.setdefault(found.feature, []).append(found.level)
-        return cls(rows, size, NUMBERS, levels)
-
-    def width(self) -> int:
-        """The number of weights in a formula."""
-        return 1 + len(self.numbers) + sum(map(len, self.levels.values()))
+        return cls(rows, rows.count(), NUMBERS)
 
     def with_numbers(self, columns: dict[str, Column]) -> TrainingSet:
         """The same sales with further numeric features."""
@@ -78,37 +66,23 @@ class TrainingSet(NamedTuple):
 
     def least_squares(self, target: Column) -> Formula:
         """Ridge regression by the normal equations, which one pass over the sales adds up."""
-        return self._fit(GeneralizedLinearRegression(family="gaussian"), target)
+        return self._fit(LinearRegression(solver="normal"), target)
 
     def log_odds(self, outcome: Column) -> Formula:
         """Logistic regression. The outcome must be true for some sales and false for others."""
-        return self._fit(LogisticRegression(maxIter=20), outcome.cast("double"))
-
-    def _fit(self, regression: GeneralizedLinearRegression | LogisticRegression, label: Column) -> Formula:
-        numbered = self.rows.select(
-            label.alias("label"),
-            *self.numbers,
-            *(F.expr(_level_number(name, levels)).alias(name) for name, levels in self.levels.items()),
-        )
-        flags = (f"double({name} = {i + 1})" for name, levels in self.levels.items() for i in range(len(levels)))
-        vector = array_to_vector(F.expr(f"array({', '.join([*self.numbers, *flags])})"))
-        regression.setRegParam(RIDGE_PENALTY / self.size)
-        fitted = regression.fit(numbered.select(vector.alias("features"), "label"))
-
-        weights = iter(fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist())
-        slopes = [(name, next(weights)) for name in self.numbers]
-        effects = [(name, levels, [next(weights) for _ in levels]) for name, levels in self.levels.items()]
-        return Formula(round(fitted.intercept, WEIGHT_DECIMALS), slopes, effects)
-
-
-def _level_number(category: str, levels: Sequence[Level]) -> str:
-    """SQL for the place of a row's level among ``levels``, from 1, or 0 for any other.
-
-    Levels come from the data, so they are spelled as bytes, which need no quoting.
-    """
-    spelled = ("string(NULL)" if level is None else f"string(X'{level.encode().hex()}')" for level in levels)
-    place_of_null = levels.index(None) + 1 if None in levels else 0
-    return f"nvl(int(array_position(array({', '.join(spelled)}), {category})), {place_of_null})"
+        return self._fit(LogisticRegression(maxIter=30), outcome.cast("double"))
+
+    def _fit(self, regression: LinearRegression | LogisticRegression, label: Column) -> Formula:
+        levels = F.array(*map(F.expr, _LEVELS)).alias("levels")
+        rows = self.rows.select(label.alias("label"), *self.numbers, levels)
+        hashed = HashingTF(inputCol="levels", outputCol="slots", numFeatures=LEVEL_SLOTS).transform(rows)
+        assembled = VectorAssembler(inputCols=[*self.numbers, "slots"], outputCol="features").transform(hashed)
+        # Without standardisation the penalty weighs on a rare level as on a common one, and so shrinks it more.
+        fitted = regression.setRegParam(RIDGE_PENALTY / self.size).setStandardization(False).fit(assembled)
+
+        weights = fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
+        slopes = list(zip(self.numbers, weights))
+        return Formula(round(fitted.intercept, WEIGHT_DECIMALS), slopes, weights[len(slopes) :])
 
 
 class ModelStore:

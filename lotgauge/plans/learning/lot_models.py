@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import as_double
 from lotgauge.functions.periods import DEFAULT_CUTOFF
+from lotgauge.operators.quantiles import exact_percentiles
 from lotgauge.plans.learning.features import SALE_COLUMNS, examples
 from lotgauge.plans.learning.linear import Formula, Model, ModelStore, TrainingSet
 from lotgauge.sources.scratch import materialize, output_folder
@@ -25,7 +26,8 @@ BAND_QUANTILES = {"band_low": 0.1, "band_high": 0.9}
 # No band is built on a predicted error, in log price, of less than this.
 _LEAST_SPREAD = 0.02
 
-_MOST_WIDENING = 0.2
+# A band's ends are measured on this many last months of the training sales, which its formulas have not seen.
+CALIBRATION_MONTHS = 3
 
 
 def fit_price(train: TrainingSet) -> Model:
@@ -39,18 +41,32 @@ def predict_price(rows: DataFrame, model: Model) -> DataFrame:
 
 
 def fit_band(train: TrainingSet) -> Model:
-    """Learn the corrected price, then how far off it tends to be, then the quantiles of its errors in those units."""
+    """Learn the corrected price, then how far off it tends to be, then the quantiles of its errors in those units.
+
+    The band is used on later sales, so the errors are those that a fit to the earlier training sales makes on the last
+    ones; with too short a history, those of the fit itself. Prices drift from month to month, so each end is the
+    furthest that any of those months needed.
+    """
     if not train.size:
         return dict.fromkeys(["correction", "spread", *BAND_QUANTILES], Formula())
+    model = _fit_price_and_spread(train)
+    months_ago = F.floor(F.months_between(F.lit(train.rows.agg(F.max("inv_dt")).first()[0]), "inv_dt"))
+    earlier = TrainingSet.of(train.rows.filter(months_ago >= CALIBRATION_MONTHS))
+    trial = _fit_price_and_spread(earlier) if earlier.size else model
+    errors = train.rows.filter(months_ago < CALIBRATION_MONTHS).select(
+        months_ago.alias("month"), (_residual(trial) / _spread(trial)).alias("error")
+    )
+    ends = exact_percentiles(errors, ["month"], "error", BAND_QUANTILES).agg(F.min("band_low"), F.max("band_high"))
+    return {**model, **dict(zip(BAND_QUANTILES, map(Formula, ends.first())))}
+
+
+def _fit_price_and_spread(train: TrainingSet) -> Model:
     model = fit_price(train)
-    residual = _true_correction() - model["correction"].column()
-    model = {**model, "spread": train.least_squares(F.least(F.abs(residual), F.lit(1.0)))}
-    # Held to 4,001 possible values, so that the exact percentile needs next to no memory.
-    scaled = F.rint(_within(residual / _spread(model), 20) * 100) / 100
-    ends = train.rows.select(scaled.alias("z")).agg(F.percentile("z", list(BAND_QUANTILES.values()))).first()[0]
-    # Errors on the sales that were fitted understate those on new ones, by about the number of weights per sale.
-    widening = 1 + min(len(model) * train.width() / train.size, _MOST_WIDENING)
-    return {**model, **{name: Formula(end * widening) for name, end in zip(BAND_QUANTILES, ends)}}
+    return {**model, "spread": train.least_squares(F.least(F.abs(_residual(model)), F.lit(1.0)))}
+
+
+def _residual(model: Model) -> Column:
+    return _true_correction() - model["correction"].column()
 
 
 def predict_band(rows: DataFrame, model: Model) -> DataFrame:
