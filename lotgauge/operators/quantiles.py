@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions.numbers import magnitude_block
 from lotgauge.operators import ordered
-from lotgauge.sources.scratch import materialize
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
@@ -17,7 +16,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *aggregates:
 
     ``copies`` counts those rows, ``smaller`` the group's rows with a smaller value, and ``total`` all its rows.
     """
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies"), *aggregates))
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"), *aggregates)
     return ordered.scan_in_blocks(
         counts,
         keys,

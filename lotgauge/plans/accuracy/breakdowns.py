@@ -94,7 +94,7 @@ def contributions(values: DataFrame) -> DataFrame:
     )
     largest_first = [-F.abs("gap"), -F.abs("exact_gap")]
     ranked = ordered.scan_in_blocks(
-        materialize(levels),
+        levels,
         feature,
         largest_first,
         magnitude_block(largest_first[0]),

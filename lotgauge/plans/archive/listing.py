@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotgauge.functions.periods import age, slot_start
+from lotgauge.functions.periods import age
 from lotgauge.functions.text import ascii_lower
 from lotgauge.operators import ordered
 from lotgauge.operators.joins import lookup
@@ -41,10 +41,8 @@ def newest_workbooks(report_files: DataFrame, counts: Column) -> DataFrame:
 def retention_plan(report_files: DataFrame, keep: int = WORKBOOKS_KEPT) -> DataFrame:
     """The listing with each file's ``age_rank`` in its job and its ``action``: 'keep', 'delete' or 'ignore'."""
     covered = F.col("file_name").endswith("xlsx")
-    hour = age(slot_start(F.col("updated_at"), 60))
-    ranked = ordered.scan_in_blocks(
-        report_files.filter(covered), ["job_name"], _newest_first(), hour, age_rank=ordered.rank()
-    )
+    workbooks = report_files.filter(covered)
+    ranked = ordered.scan_in_ranges(workbooks, ["job_name"], _newest_first(), age_rank=ordered.rank())
     age_rank = F.col("age_rank")
     action = F.when(age_rank <= keep, "keep").when(age_rank > keep, "delete").otherwise("ignore")
     files = ranked.unionByName(report_files.filter(~covered), allowMissingColumns=True)

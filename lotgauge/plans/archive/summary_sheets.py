@@ -9,7 +9,7 @@ from lotgauge.functions import labels
 from lotgauge.functions.cells import alert_line, cell, exceeds, is_numeric, number
 from lotgauge.functions.errors import ALERT_THRESHOLD
 from lotgauge.functions.gates import SEGMENTS
-from lotgauge.functions.periods import PAST_MONTH, slot_start
+from lotgauge.functions.periods import PAST_MONTH
 from lotgauge.operators import ordered
 from lotgauge.operators.joins import lookup
 from lotgauge.plans.archive.listing import is_workbook
@@ -84,7 +84,7 @@ def run_over_run(report_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         published,
         ["job_name", "segment"],
         [F.col("updated_at"), F.col("file_name"), F.col("file_id")],
-        slot_start(F.col("updated_at"), 60),
+        F.to_date("updated_at"),
         before=ordered.previous(F.struct("file_id", "value")),
     )
     return compared.selectExpr(

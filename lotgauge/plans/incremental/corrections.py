@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import row_count
-from lotgauge.functions.periods import month_start, slot_start
+from lotgauge.functions.periods import month_start
 from lotgauge.operators import ordered
 from lotgauge.operators.sales import segment_sales
 from lotgauge.operators.updates import apply_updates, deciding_updates, is_valid_update, touched_days
@@ -63,7 +63,7 @@ def version_history(lot_updates: DataFrame) -> DataFrame:
         .groupBy("lot_nbr", "changed_at")
         .agg(F.max_by(state, "update_id").alias("state"))
     )
-    in_time_order = ["lot_nbr"], [F.col("changed_at")], slot_start(F.col("changed_at"), 60)
+    in_time_order = ["lot_nbr"], [F.col("changed_at")], F.to_date("changed_at")
     compared = ordered.scan_in_blocks(changes, *in_time_order, before=ordered.previous(F.col("state")))
     opens = F.col("state.op") == "upsert"
     boundaries = ordered.scan_in_blocks(
