@@ -31,7 +31,7 @@ def repeated_lots(lot_fact: DataFrame) -> DataFrame:
         F.min("inv_dt").alias("first_dt"),
         F.max("inv_dt").alias("last_dt"),
         F.expr(segments).alias("segments"),
-        (F.max("price") - F.min("price")).try_cast("decimal(12,2)").alias("price_spread"),
+        (F.max("price") - F.min("price")).alias("price_spread"),
     )
     kind = "CASE WHEN distinct_rows = 1 THEN 'repeat' WHEN distinct_rows > sale_dates THEN 'conflict' ELSE 'resale' END"
     return lots.withColumn("kind", F.expr(kind))

@@ -38,7 +38,7 @@ GROUP BY ALL"""
 DUPLICATE_LOT_AUDIT = f"""WITH {SALES}
 SELECT lot_nbr, sum(copies)::BIGINT AS row_count, count(*) AS distinct_rows, count(DISTINCT inv_dt) AS sale_dates,
        min(inv_dt) AS first_dt, max(inv_dt) AS last_dt, count(DISTINCT segment) AS segments,
-       try_cast(max(price) - min(price) AS DECIMAL(12, 2)) AS price_spread,
+       max(price) - min(price) AS price_spread,
        CASE WHEN distinct_rows = 1 THEN 'repeat' WHEN distinct_rows > sale_dates THEN 'conflict' ELSE 'resale'
            END AS kind
 FROM (SELECT *, count(*) AS copies FROM sales GROUP BY ALL) GROUP BY lot_nbr HAVING sum(copies) > 1"""
