@@ -24,6 +24,8 @@ def _options() -> dict[str, dict[str, Any]]:
         "output_dir": {"required": True, "help": "folder or URI to keep the job's tables in, the same for every run"},
         "run_date": {**day, "default": datetime.now(UTC).date(), "help": "day to report as of (default: today, UTC)"},
         "job_name": {"help": "name to store the snapshots under"},
+        "run_dates": {**day, "nargs": "+", "required": True, "help": "days to report as of, one run each"},
+        "keep": {"type": int, "help": "snapshots to keep in the working folder"},
         "publish": {"action": argparse.BooleanOptionalAction, "help": "publish the snapshot (default: yes)"},
         "cutoff": {**day, "required": True, "help": "sales before this day train, and the rest test"},
         "cutoffs": {**day, "nargs": "+", "required": True, "help": "days on which a new load batch begins"},

@@ -6,6 +6,7 @@ filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
@@ -72,6 +73,11 @@ def trailing_3_months(run_date: date | Column) -> Span:
     return Span(F.add_months(week_start(F.lit(run_date)), -3), F.lit(run_date))
 
 
+def reach(run_dates: Collection[date]) -> Span:
+    """The sale days that the reports of these run dates, and of any between them, can show."""
+    return Span(trailing_3_months(min(run_dates)).start, F.lit(max(run_dates)))
+
+
 def horizon(run_date: date | Column) -> Span:
     """The thirteen months up to the run date."""
     return Span(F.add_months(F.lit(run_date), -HORIZON_MONTHS), F.lit(run_date))

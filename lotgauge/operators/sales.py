@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -44,6 +45,18 @@ def in_each_period(sales: DataFrame, run_date: date) -> DataFrame:
     return periods.drop("start_dt", "end_dt")
 
 
+def in_each_runs_periods(sales: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """One row per sale, ``run_date`` and ``period`` of that date that holds it."""
+    literals = ", ".join(f"DATE '{run_date}'" for run_date in set(run_dates))
+    # Fewer than 140 rows per run date: one for each day of each of its periods.
+    calendar = (
+        sales.sparkSession.sql(f"SELECT explode(array({literals})) AS run_date")
+        .select("run_date", period_rows(F.col("run_date")))
+        .select("run_date", "period", F.explode(F.sequence("start_dt", "end_dt")).alias("inv_dt"))
+    )
+    return sales.join(F.broadcast(calendar), "inv_dt")
+
+
 def scored_sales(
     lot_fact: DataFrame, score_fact: DataFrame, *, any_unit: bool = False, within: Span | None = None
 ) -> DataFrame:

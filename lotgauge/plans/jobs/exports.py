@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from lotgauge.functions.cells import number_cell
 from lotgauge.functions.labels import METRIC_LABELS
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, period_rank
-from lotgauge.operators.reshape import small_table
-from lotgauge.plans.archive.dashboard import dashboard_views, view_outline
+from lotgauge.plans.archive.dashboard import view_outline
+from lotgauge.plans.jobs.snapshots import ReportJob
 from lotgauge.plans.reports.combined import REPORT_KEYS, all_reports, stacked
-from lotgauge.plans.reports.sheets import dated_file_id, workbook_rows
 from lotgauge.sources.scratch import materialize, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_facts
@@ -42,11 +41,8 @@ def report_csv_export(
 def live_dashboard_job(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Go from the facts to the dashboard in one run: compute the reports, lay them out and store their six views."""
-    views = StoredTable(spark, output_folder(spark, output_dir), "dashboard/live", file_format="json")
-    file_id = dated_file_id(run_date)
-    sheet_rows = materialize(workbook_rows(*all_reports(*read_facts(spark, data_dir), run_date), file_id))
-    listing = [("live", file_id, f"live_{run_date}")]
-    workbook = small_table(spark, listing, "job_name string, file_id bigint, file_name string")
-    views.replace(dashboard_views(workbook, sheet_rows))
-    return view_outline(views.read())
+    """Go from the facts to the dashboard in one run: publish the reports and store the six views of that snapshot."""
+    job = ReportJob(spark, output_folder(spark, output_dir), "live")
+    job.run(*read_facts(spark, data_dir), run_date)
+    job.show_on_dashboard(run_date)
+    return view_outline(job.dashboard.read())

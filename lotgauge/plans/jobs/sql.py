@@ -32,3 +32,6 @@ SELECT * EXCLUDE (quote_units, ai_units)
 FROM (({summaries(on('2026-07-13'))}) UNION ALL ({summaries(on('2026-07-20'), sales='corrected')}))"""
 
 SUMMARY_BACKFILL_JOB = f"WITH {FACTS} {summaries(REQUESTED_DATES, scoring_counts='crt_dt::DATE <= run_date')}"
+
+CORRECTED_SUMMARY_JOB = f"""WITH {FACTS}, {MERGED}, corrected AS ({labelled('merged')})
+{summaries(on('2026-07-20'), sales='corrected')}"""

@@ -76,9 +76,8 @@ def one_detail(
     return report.orderBy("period_rank", "bucket").drop("period_rank")
 
 
-def all_details(lot_fact: DataFrame, per_lot: DataFrame, run_date: date) -> DataFrame:
-    """All twelve reports from one pass over the facts, in no order. ``per_lot`` comes from ``lot_scores``."""
-    sales = weighted_sales(lot_fact, per_lot, within=trailing_3_months(run_date))
+def in_each_dimension(sales: DataFrame) -> DataFrame:
+    """One row per sale and ``dimension`` of its segment, with that dimension's rank and the sale's ``bucket``."""
     tables = one_row_each(
         {
             "dimension_rank": rank,
@@ -87,8 +86,14 @@ def all_details(lot_fact: DataFrame, per_lot: DataFrame, run_date: date) -> Data
         }
         for rank, (fleet, insurance) in enumerate(zip(SEGMENT_DIMENSIONS[FLEET], SEGMENT_DIMENSIONS[INSURANCE]), 1)
     )
+    return sales.select("*", tables)
+
+
+def all_details(lot_fact: DataFrame, per_lot: DataFrame, run_date: date) -> DataFrame:
+    """All twelve reports from one pass over the facts, in no order. ``per_lot`` comes from ``lot_scores``."""
+    sales = weighted_sales(lot_fact, per_lot, within=trailing_3_months(run_date))
     section = ["segment", "dimension", "dimension_rank", "period", "period_rank"]
-    reports = rounded(accuracy_metrics(in_each_period(sales.select("*", tables), run_date), [*section, "bucket"]))
+    reports = rounded(accuracy_metrics(in_each_period(in_each_dimension(sales), run_date), [*section, "bucket"]))
     # The window sees one finished table at a time: a row per bucket, however many sales there are.
     bucket_rank = F.row_number().over(Window.partitionBy(*section).orderBy("bucket"))
     return reports.select(*section, "bucket", bucket_rank.alias("bucket_rank"), *METRICS)

@@ -76,11 +76,6 @@ def summary_sheet_rows(summary: DataFrame, file_id: int) -> DataFrame:
     return numbered.select(*sheet, (F.col("pos") + 1).alias("row_nbr"), F.col("col").alias("cells"))
 
 
-def workbook_rows(summary: DataFrame, details: DataFrame, file_id: int) -> DataFrame:
-    """A run's three sheets in the shape of ``sheet_rows``, which every reader of the archive understands."""
-    return summary_sheet_rows(summary, file_id).unionByName(detail_sheet_rows(lay_out(details), file_id))
-
-
 def dated_file_id(run_date: date) -> int:
     """The ``file_id`` of a run's own sheets, such as 20260720."""
     return int(f"{run_date:%Y%m%d}")

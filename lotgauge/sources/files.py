@@ -51,6 +51,13 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path(name)} was created by another writer")
 
+    def move(self, name: str, folder: Folder, new_name: str) -> None:
+        """Give a subfolder a new place on the same file system. Fails if that place is taken."""
+        target = folder._hadoop_path(new_name)
+        self._fs.mkdirs(target.getParent())
+        if folder.exists(new_name) or not self._fs.rename(self._hadoop_path(name), target):
+            raise OSError(f"{self.path(name)} could not be moved to {folder.path(new_name)}")
+
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))
 

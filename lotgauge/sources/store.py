@@ -60,7 +60,7 @@ class Store:
 
     def location(self, name: str) -> str:
         """The folder that holds a visible part."""
-        return self._root.path(self._folders(self._manifest(), [name])[0])
+        return self._folders(self._manifest(), [name])[0]
 
     def commit(self, staged: Staged, drop: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
         """In one step, show the staged parts in place of any with the same names, and hide those in ``drop``."""
@@ -101,8 +101,12 @@ class Store:
         for name in names:
             if name not in manifest["parts"]:
                 raise FileNotFoundError(f"{self._root.uri} holds nothing named {name}")
-            folders.append(manifest["parts"][name])
-        return [folder for folder in folders if folder]
+            if folder := manifest["parts"][name]:
+                folders.append(self._place(name, folder))
+        return folders
+
+    def _place(self, name: str, folder: str) -> str:
+        return self._root.path(folder)
 
     @staticmethod
     def _new_folder(label: str) -> str:
@@ -123,7 +127,7 @@ class StoredTable(Store):
             raise FileNotFoundError(f"Nothing has been stored in {self._root.uri}")
         folders = self._folders(manifest, manifest["parts"] if names is None else names)
         reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.load([self._root.path(folder) for folder in folders], **self._format)
+        return reader.load(folders, **self._format)
 
     def stage(self, rows: DataFrame, name: str) -> Staged:
         """Write the rows as one part."""
@@ -154,6 +158,34 @@ class StoredTable(Store):
         self.commit(self.stage(rows, "all"), drop=self.names())
 
 
+class PublishedTable(StoredTable):
+    """A stored table for readers without this library: each part is plain Parquet in ``<output_dir>/<name>/<part>``.
+
+    A part is written under ``<output_dir>/_history/<name>`` and moved into place when it is whole. The part that it
+    replaces, or one that is dropped, moves back there and is kept. So a reader finds every current row once. A stop
+    between the two moves leaves the place empty until the job is run again.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, name: str):
+        super().__init__(spark, output_dir, f"_history/{name}")
+        self._shown = Folder(spark, f"{output_dir}/{name}")
+
+    def commit(self, staged: Staged, drop: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
+        drop, parts = list(drop), dict(staged.parts)
+        for name in [name for name, folder in parts.items() if not folder]:
+            # Even a part without rows gets a file, from which a reader can tell the columns.
+            parts |= self.stage(self._spark.read.schema(staged.schema).parquet(), name).parts
+        for name in dict.fromkeys([*drop, *parts]):
+            if self._shown.exists(name):
+                self._shown.move(name, self._root, self._new_folder(name))
+            if name in parts:
+                self._root.move(parts[name], self._shown, name)
+        super().commit(Staged(parts, staged.schema), drop, notes)
+
+    def _place(self, name: str, folder: str) -> str:
+        return self._shown.path(name)
+
+
 class StoredTexts(Store):
     """A store whose parts each hold one small text file."""
 
@@ -162,7 +194,7 @@ class StoredTexts(Store):
         self._file_name = file_name
 
     def read(self, name: str) -> str:
-        return self._root.read_text(f"{self._folders(self._manifest(), [name])[0]}/{self._file_name}")
+        return Folder(self._spark, self.location(name)).read_text(self._file_name)
 
     def put(self, text: str, name: str) -> None:
         """Add a text, or replace the one of that name."""

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from lotgauge.session import local_session
+from lotgauge.sources.scratch import TRIAL_DIR
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -15,6 +16,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def trial_runs(tmp_path_factory):
+    """Let the jobs run without an output folder."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TRIAL_DIR, str(tmp_path_factory.mktemp("trials")))
+        yield
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
@@ -32,6 +41,8 @@ def set_conf(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

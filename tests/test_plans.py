@@ -1,13 +1,16 @@
 """The properties of the physical plans that let the queries grow with their input."""
 
 import re
+import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lotgauge.catalog import named_queries
 from lotgauge.plans.accuracy.breakdowns import worst_misses
 from lotgauge.plans.reports.summary import summary_report
 from lotgauge.plans.statistics.sampling import review_sample
+from lotgauge.streaming.sales import matches
 from tests.support import add_file, lot, scoring
 
 # Queries that leave all their work to the DataFrame they return, so that its plan shows the whole of it.
@@ -73,3 +76,39 @@ def test_a_hot_lot_is_split_over_several_join_tasks(spark, set_conf, plan_of, ta
 @pytest.mark.parametrize("query", [worst_misses, review_sample])
 def test_top_rows_are_chosen_before_the_shuffle(spark, plan_of, awkward_dir, query):
     assert any("Partial" in limit for limit in nodes(plan_of(query(spark, awkward_dir)), "WindowGroupLimit"))
+
+
+def test_answers_of_several_megabytes_are_not_shuffled_either(spark, plan_of, tables):
+    scorings = [scoring(nbr, None, output_details_json=uuid.uuid4().hex * 2) for nbr in range(100_000)]
+    plan = plan_of(summary_report(spark, tables(lot_fact=[lot(1)], score_fact=scorings)))
+    assert not any("output_details_json" in exchange for exchange in nodes(plan, "Exchange"))
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("weekly_report_job", {"lot_fact": 2, "score_fact": 1}),
+        ("summary_backfill_job", {"lot_fact": 1, "score_fact": 1}),
+        ("chart_series", {"sheet_rows": 1}),
+        ("lot_version_history", {"lot_updates": 1}),
+        ("archive_run_over_run", {"report_files": 1, "sheet_rows": 2}),
+    ],
+)
+def test_scans_of_the_inputs_over_a_whole_run(spark, set_conf, plan_of, awkward_dir, monkeypatch, name, expected):
+    written, start_writing = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda own, rows: written.append(rows) or start_writing(own, rows))
+    set_conf({"spark.sql.maxMetadataStringLength": "1000"})
+    result = named_queries()[name](spark, awkward_dir)
+    scans = [scan for rows in [*written, result] for scan in nodes(plan_of(rows), "Scan")]
+    assert {table: sum(f"/{table}.parquet" in scan for scan in scans) for table in expected} == expected
+
+
+def test_a_hot_lot_is_split_when_streamed_sales_meet_their_scorings(spark, set_conf, plan_of):
+    day = "unix_date(DATE '2026-06-10')"
+    sales = spark.range(100).selectExpr("id AS lot_nbr", "DATE '2026-06-10' AS inv_dt", "1 price", f"{day} day_nbr")
+    scorings = spark.range(20_000, numPartitions=4).selectExpr(
+        "if(id < 100, id, 1) AS lot_nbr", "TIMESTAMP_NTZ '2026-06-09' AS crt_dt", "id AS estimate", f"{day} - 1 day_nbr"
+    )
+    set_conf(SPLIT_SMALL_PARTITIONS)
+    pairs = matches(sales, scorings)
+    assert len(pairs.collect()) == 20_000 and "skew=true" in plan_of(pairs)
