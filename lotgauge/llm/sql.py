@@ -73,7 +73,8 @@ WITH digested AS (
 )
 SELECT page_id, payload_bytes,
     array_to_string(list_transform(range(32),
-        lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[5 * i + 1:5 * i + 5])::INT]), '') AS payload_digest,
+        lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[5 * i + 1:5 * i + 5])::INT]
+    ), '') AS payload_digest,
     if(page_id = response_id, 'response', 'revisit') AS record_type, nullif(response_id, page_id) AS refers_to,
     NULL::VARCHAR AS problem
 FROM digested

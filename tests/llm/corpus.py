@@ -7,7 +7,11 @@ from lotgauge.operators.reshape import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
-SYLLABLES = {"ka": "ka ki ku ra ri ta to na mo shi", "zu": "zü brä sch pf ung ein ach tz ge ver", "el": "λα μο νε τι κο"}
+SYLLABLES = {
+    "ka": "ka ki ku ra ri ta to na mo shi",
+    "zu": "zü brä sch pf ung ein ach tz ge ver",
+    "el": "λα μο νε τι κο",
+}
 
 # Texts that word splitting tends to get wrong: only ASCII white space parts words.
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", " two\x0bwords ", "no\xa0break or\x1c\x85", "\x00 😀 É", "\n\nx\n"]

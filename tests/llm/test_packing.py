@@ -13,7 +13,8 @@ COUNTS = "doc_id long, n_tokens long"
 
 
 def padding(histogram, boundaries):
-    return sum(count * (min(one for one in boundaries if one >= length) - length) for length, count in histogram.items())
+    gaps = {length: min(one - length for one in boundaries if one >= length) for length in histogram}
+    return sum(count * gaps[length] for length, count in histogram.items())
 
 
 def least_padding(histogram, buckets):

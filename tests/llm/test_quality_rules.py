@@ -48,7 +48,8 @@ def test_frequent_lines_go_per_host_and_depleted_documents_are_marked(spark):
     docs = documents(spark, rows).withColumns({name: F.lit("clash") for name in ("depleted", "words", "document")})
     found = remove_frequent_lines(docs, max_docs=2)
     assert set(found.select("words", "document").collect()) == {("clash", "clash")}
-    assert Counter(found.select("doc_id", "clean_text", "n_removed_lines", "n_removed_words", "depleted").collect()) == {
+    cleaned = found.select("doc_id", "clean_text", "n_removed_lines", "n_removed_words", "depleted")
+    assert Counter(cleaned.collect()) == {
         (1, "alpha beta gamma delta\n\nend", 1, 4, False): 1,
         (2, "one two three", 1, 4, True): 1,
         (3, "", 2, 8, True): 1,
