@@ -8,6 +8,7 @@ the gaps, so fetching a document decodes one group of rows.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -18,49 +19,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lotgauge.llm.text import Words, lists_of, offsets_of, ranges_from, run_sums, slices
+from lotgauge.llm.text import Words, lists_of, run_sums, slices
 from lotgauge.operators.ordered import scan_in_blocks, sum_before
 
 SCHEMA = "doc_id long, shard int, n_tokens long, ids array<int>"
 
+# A plain word is letters of Latin-1, perhaps followed by these punctuation marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
 
 class _Encoder:
     """A tokenizer, with a bounded memory of the words that it has encoded."""
 
-    def __init__(self, definition: str, remembered_words: int = 500_000):
+    def __init__(self, definition: str, remembered_words: int = 1_000_000):
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spelling = self._letter_spelling()
         self._known: dict[str, bytes] = {}
         self._remembered_words = remembered_words
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and how many each has."""
-        return _unpacked(self._packed_ids(texts.to_pylist(), batch=8))
+        return _unpacked([self._encode(text) for text in texts.to_pylist()])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same, from the ids of the distinct words."""
-        words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, vocabulary))
-        new = [place for place, ids in enumerate(packed) if ids is None]
+        words, known = Words.of(texts), self._known
         # The newest entries make room, since frequent words are among the first to be met.
-        while self._known and len(self._known) + len(new) > self._remembered_words:
-            self._known.popitem()
-        for place, ids in zip(new, self._packed_ids([vocabulary[place] for place in new], batch=1024)):
-            packed[place] = self._known[vocabulary[place]] = ids
-        ids, sizes = _unpacked(packed)
-        word_sizes = sizes[words.ids]
-        return ids[ranges_from(offsets_of(sizes)[words.ids], word_sizes)], run_sums(word_sizes, words.counts)
-
-    def _packed_ids(self, texts: list[str], batch: int) -> list[bytes]:
-        return [
-            array("i", encoding.ids).tobytes()
-            for start in range(0, len(texts), batch)
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + batch], add_special_tokens=False)
-        ]
+        while len(known) > self._remembered_words:
+            known.popitem()
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        ids, sizes = _unpacked([known.get(word) or self._learn(word) for word in vocabulary])
+        return lists_of(ids, sizes).take(words.ids).flatten().to_numpy(), run_sums(sizes[words.ids], words.counts)
+
+    def _learn(self, word: str) -> bytes:
+        """Encode a new word. Plain letters go straight to the model, which is a quarter of the tokenizer's work."""
+        plain = self._spelling and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self._encode(word)
+        elif plain[2]:
+            ids = b"".join([self._known.get(part) or self._learn(part) for part in plain.groups()])
+        else:
+            ids = array("i", [token.id for token in self._model.tokenize(word.translate(self._spelling))]).tobytes()
+        self._known[word] = ids
+        return ids
+
+    def _encode(self, text: str) -> bytes:
+        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letter_spelling(self) -> dict[int, str] | None:
+        """How each letter reaches the model, if the tokenizer is seen to cut plain words just before their marks."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if splitter is None or any(set(token) <= set(_LETTERS + _MARKS) for token in added):
+            return None
+
+        def pieces(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        spelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+        whole = _LETTERS.translate(spelling)
+        return spelling if all(pieces(_LETTERS + mark) == [whole, *pieces(mark)] for mark in _MARKS) else None
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False) -> DataFrame:

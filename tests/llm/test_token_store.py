@@ -21,7 +21,7 @@ def vocabulary(name="word_bpe_49k.json"):
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_files_hold_exactly_the_ids_of_each_whole_text(spark, output_dir, name, by_word):
     draw = random.Random(0)
-    pieces = [*"aAΣİ1.' \n\t\x0b\xa0́ 😀\x00", "'s", "'LL", "<|endoftext|>", "word"]
+    pieces = [*"aAΣİ1.' \n\t\x0b\xa0́ 😀\x00", "'s", "'LL", "<|endoftext|>", "word", " Größe", "ÿµª!? "]
     texts = [*ODD_TEXTS, prose(1, 20_000, "zu"), *("".join(draw.choices(pieces, k=40)) for _ in range(300))]
     rows = list(enumerate(texts, -4))
     docs = documents(spark, draw.sample(rows, len(rows))).withColumn("ids", F.lit("clash"))
@@ -48,7 +48,8 @@ def test_stripes_are_read_in_parallel_and_indexes_prune_rows(spark, output_dir,
     def rows_decoded(doc_id):
         found = read_token_store(spark, output_dir).filter(F.col("doc_id") == doc_id)
         assert len(found.collect()) == 1 - doc_id % 2
-        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     assert 0 < rows_decoded(5000) <= 1000
     assert rows_decoded(5001) == 0
