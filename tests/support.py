@@ -143,10 +143,10 @@ def statement_for(query):
     return getattr(statements, query.__name__.upper(), None)
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, tables=tuple(SCHEMAS)):
     """Run DuckDB SQL over a data folder. Returns the column names and the rows as dicts."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(data_dir, f"{table}.parquet")
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(statement)
