@@ -24,14 +24,33 @@ UNDETERMINED = "und"
 # With the length of a sample, this bounds the model that every task is sent.
 MAX_LANGUAGES = 300
 
-# All blocks of all texts are parsed side by side. A phrase ends with its block, for every language alike.
+# All blocks of all texts are parsed side by side, each after a run-up through the bytes before it. Neither size changes
+# the result.
 BLOCK_BYTES = 512
+_RUN_UP_BYTES = 96
 
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _BLANK_OUT_ASCII_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
 
 
+class _Blocks:
+    """Texts cut into blocks, longest first. Each is a column of ``steps``: its run-up, its own bytes, and padding."""
+
+    def __init__(self, data: np.ndarray, sizes: np.ndarray):
+        counts = -(-sizes // BLOCK_BYTES)
+        owners = owners_of(counts)
+        within = ranges_from(np.zeros_like(counts), counts) * BLOCK_BYTES
+        left = sizes[owners] - within
+        order = np.argsort(-np.minimum(left, BLOCK_BYTES), kind="stable")
+        windows = sliding_window_view(np.pad(data, (_RUN_UP_BYTES, BLOCK_BYTES)), _RUN_UP_BYTES + BLOCK_BYTES)
+        self.steps = np.ascontiguousarray(windows[(np.cumsum(sizes)[owners] - left)[order]].T)
+        self.owners, self.lengths = owners[order], np.minimum(left, BLOCK_BYTES)[order]
+        self.opens_text = within[order] == 0
+        # The column of the same text's next block, which lies further right, or else -1.
+        self.following = np.where(left > BLOCK_BYTES, np.roll(np.argsort(order), -1), -1)[order]
+
+
 @dataclass(frozen=True)
 class SuffixAutomaton:
     """The automaton that accepts a sample's substrings, as rows of state, byte and next state."""
@@ -70,15 +89,33 @@ class SuffixAutomaton:
         """A phrase is a place in the sample or a byte that the sample lacks, and a bit that says which."""
         return 1 + math.log2(max(self.sample_bytes, 256))
 
-    def count_phrases(self, steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The phrases of each column of bytes. The columns come longest first and are padded beyond ``lengths``."""
+    def count_phrases(self, blocks: _Blocks) -> np.ndarray:
+        """The phrases that begin in each block when its text is parsed from the start.
+
+        Parses from different starts soon fall into step, so the run-up nearly always finds the state in which a block
+        is entered. Where the block before it ends in another, it is parsed again from that one.
+        """
         symbol_of, table, restarts = self._parsing_table()
-        symbols = np.frombuffer(steps.tobytes().translate(symbol_of), np.uint8).reshape(steps.shape)
-        unfinished = np.searchsorted(-lengths, -np.arange(len(steps)))
-        states, phrases = np.zeros(len(lengths), np.int32), np.zeros(len(lengths), np.int16)
-        for row, count in zip(symbols, unfinished):
-            states = table.take(states[:count] + row[:count])
-            phrases[:count] += states < restarts
+        symbols = np.frombuffer(blocks.steps.tobytes().translate(symbol_of), np.uint8).reshape(blocks.steps.shape)
+        run_up, own = np.split(symbols, [_RUN_UP_BYTES])
+        entered, phrases = np.zeros(len(blocks.lengths), np.int32), np.zeros(len(blocks.lengths), np.int16)
+        for row in run_up:
+            entered = table.take(entered + row)
+        entered[blocks.opens_text] = 0
+        states = entered.copy()
+        for row, unfinished in zip(own, np.searchsorted(-blocks.lengths, -np.arange(BLOCK_BYTES))):
+            states[:unfinished] = table.take(states[:unfinished] + row[:unfinished])
+            phrases[:unfinished] += states[:unfinished] < restarts
+
+        moves, following = memoryview(table), blocks.following
+        for block in np.flatnonzero((following >= 0) & (states != entered[following])):
+            while following[block] >= 0 and states[block] != entered[following[block]]:
+                state, block, begun = int(states[block]), following[block], 0
+                entered[block] = state
+                for symbol in own[: blocks.lengths[block], block].tolist():
+                    state = moves[state + symbol]
+                    begun += state < restarts
+                states[block], phrases[block] = state, begun
         return phrases
 
     def _parsing_table(self) -> tuple[bytes, np.ndarray, int]:
@@ -117,17 +154,8 @@ class LanguageIdentifier:
     def phrase_counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The phrases that each language needs for each text, and the bytes that were parsed per text."""
         data, sizes = _letters(texts)
-        blocks = -(-sizes // BLOCK_BYTES)
-        owners = owners_of(blocks)
-        within = ranges_from(np.zeros_like(blocks), blocks) * BLOCK_BYTES
-        lengths = np.minimum(sizes[owners] - within, BLOCK_BYTES)
-        order = np.argsort(-lengths, kind="stable")
-        starts = (np.cumsum(sizes) - sizes)[owners] + within
-        steps = np.ascontiguousarray(sliding_window_view(np.pad(data, (0, BLOCK_BYTES)), BLOCK_BYTES)[starts[order]].T)
-        phrases = [
-            np.bincount(owners[order], automaton.count_phrases(steps, lengths[order]), len(texts))
-            for automaton in self.automata.values()
-        ]
+        blocks = _Blocks(data, sizes)
+        phrases = [np.bincount(blocks.owners, one.count_phrases(blocks), len(texts)) for one in self.automata.values()]
         return np.array(phrases), sizes
 
     def _predict(self, texts: pa.Array) -> pa.Array:

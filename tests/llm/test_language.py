@@ -18,15 +18,20 @@ from tests.llm.corpus import SYLLABLES, by_id, documents, prose
 
 def greedy_phrases(text, sample):
     phrases = 0
-    for block in (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)):
-        while block:
-            length = 1
-            while length < len(block) and block[: length + 1] in sample:
-                length += 1
-            block, phrases = block[length:], phrases + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in sample:
+            length += 1
+        text, phrases = text[length:], phrases + 1
     return phrases
 
 
+def test_a_phrase_runs_on_through_many_blocks():
+    text = prose(0, BLOCK_BYTES)
+    identifier = LanguageIdentifier({"x": SuffixAutomaton.of(f" {text} ".encode())})
+    assert identifier.phrase_counts(pa.array([text, f"{text} {text}", "ka"]))[0].tolist() == [[1, 2, 1]]
+
+
 @settings(deadline=None, database=None, max_examples=60)
 @given(st.text("abé ", min_size=1, max_size=60), st.lists(st.text("abcé", min_size=1, max_size=40), min_size=1))
 def test_phrases_are_the_greedy_longest_matches(sample, texts):
