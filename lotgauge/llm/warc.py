@@ -29,7 +29,8 @@ from lotgauge.llm.warc_records import (
     response_payload,
     whole_number,
 )
-from lotgauge.operators.joins import lookup, without
+from lotgauge.operators.joins import lookup, prefilter
+from lotgauge.sources.files import Folder
 from lotgauge.sources.scratch import materialize
 
 # The standard's name for a revisit that found the same payload.
@@ -61,27 +62,27 @@ def write_warc(
     segments if its block is longer than ``segment_bytes``. A file takes ``file_records`` records, which bounds its size
     however large a page is; a page's segments may then run on into the next file.
 
-    Files are written through Spark's commit protocol, so a failed task leaves nothing behind. They carry Spark's part
-    names and hold one gzip member per record, as a ``.warc.gz`` file does.
+    Files are written through Spark's commit protocol, so a failed task leaves nothing behind, and then get the suffix
+    ``.warc.gz``. They hold one gzip member per record.
 
     Null html is an empty payload and a null url is 'about:blank'. A page without an id is always a response. Repeated
-    rows are each written, under the same record id. Other columns are ignored.
+    rows are each written, under the same record id. Rows of one page with different payloads are separate captures.
+    Other columns are ignored.
     """
     pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
     # The second hash tells apart payloads that were made to collide under SHA-1.
-    digests = materialize(
-        pages.filter(F.isnotnull("page_id") & (F.length("payload") >= min_revisit_bytes)).selectExpr(
-            "page_id", "url", "unhex(sha1(payload)) AS sha1", "xxhash64(payload) AS second_hash"
-        )
-    )
-    same_payload = ["second_hash", "sha1"]
+    same_payload = {"second_hash": F.xxhash64("payload"), "sha1": F.unhex(F.sha1("payload"))}
+    eligible = pages.filter(F.isnotnull("page_id") & (F.length("payload") >= min_revisit_bytes))
+    digests = materialize(eligible.withColumns(same_payload).drop("payload"))
     latest = digests.groupBy(*same_payload).agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
     revisits = materialize(
         lookup(digests, latest.filter("copies > 1"), *same_payload)
         .filter("page_id < refers_to")
-        .select("page_id", "url", "sha1", "refers_to")
+        .select("page_id", "url", *same_payload, "refers_to")
     )
-    captures = without(pages, revisits, "page_id").unionByName(revisits, allowMissingColumns=True)
+    in_doubt, sure = (prefilter(pages, "page_id", revisits.select("page_id"), how) for how in ("semi", "anti"))
+    cleared = in_doubt.withColumns(same_payload).join(revisits, ["page_id", *same_payload], "left_anti")
+    captures = sure.unionByName(cleared.drop(*same_payload)).unionByName(revisits, allowMissingColumns=True)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(rows: Iterator[dict]) -> Iterator[dict]:
@@ -91,6 +92,10 @@ def write_warc(
 
     members = _map_rows(captures, compress, "member binary").select(F.col("member").cast("string"))
     members.write.option("maxRecordsPerFile", file_records).text(path, compression="none", lineSep="\0")
+    folder = Folder(pages.sparkSession, path)
+    for name in folder.names(""):
+        if name.endswith(".txt"):
+            folder.move(name, folder, f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

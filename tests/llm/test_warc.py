@@ -1,4 +1,5 @@
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,21 @@ def test_chunk_extensions_and_trailers_are_dropped_and_plain_bodies_kept():
 def test_no_pages_give_an_empty_archive(spark, output_dir):
     write_warc(small_table(spark, [], PAGES), output_dir)
     assert capture_index(read_warc(spark, output_dir)).collect() == []
+
+
+def test_a_revisit_does_not_take_other_payloads_of_its_page_with_it(spark, output_dir):
+    rows = [(1, "u", "old"), (2, "u", "old"), (2, "u", "new"), (3, "u", "new")]
+    write_warc(small_table(spark, rows, PAGES), output_dir)
+    index = capture_index(read_warc(spark, output_dir))
+    assert set(index.select("page_id", "record_type", "refers_to", "problem").collect()) == {
+        (1, "revisit", 2, None),
+        (2, "response", None, None),
+        (2, "revisit", 3, None),
+        (3, "response", None, None),
+    }
+
+
+def test_other_tools_can_find_and_open_the_files(spark, output_dir):
+    write_warc(small_table(spark, [(one, "u", prose(one, 9)) for one in range(5)], PAGES), output_dir, file_records=2)
+    stored = b"".join(gzip.decompress(file.read_bytes()) for file in Path(output_dir).glob("*.warc.gz"))
+    assert stored.count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 5
