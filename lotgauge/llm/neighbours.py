@@ -5,22 +5,98 @@ the true squared distance, then follows a chi-square law with ``m`` degrees of f
 yields candidates in order of projected distance, and each is verified on the original vector. The search stops once
 the projected distance is so large that a vector nearer than the k-th best would, with the asked confidence, have been
 met already. So recall is a parameter, and the data decide how much work it takes.
+
+The tree spans the cluster: its top levels cut the projections into regions, and tasks build the levels below. A query
+visits the regions nearest first, in widening rounds, and the same test says which it need not be sent to at all.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from lotgauge.llm.text import lists_of
+from lotgauge.operators.joins import lookup
+from lotgauge.operators.reshape import small_table
 from lotgauge.sources.scratch import materialize
 
+_FOUND_COLUMNS = "query_id long, vec_id long, score double"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# The fewest sample points that a region is cut for, and the queries that are held against all regions at a time.
+_REGION_SAMPLE = 16
+_ROUTED_QUERIES = 32
+
+# Each round of a search looks at this many times the regions of those before it.
+_WIDENING = 8
+
+
+@dataclass(frozen=True)
+class StableProjection:
+    """Gaussian directions for vectors of any length, and the chi-square test that goes with their number."""
+
+    dimensions: int
+    confidence: float
+    seed: int
+
+    def directions(self, length: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).standard_normal((length, self.dimensions))
+
+    def reach(self, cosine: float | np.ndarray) -> float | np.ndarray:
+        """The squared projected distance within which a vector of this cosine lies, with the asked confidence."""
+        # The small margin keeps rounding from cutting off vectors that tie.
+        return self._stretch * (2 - 2 * cosine + 1e-12)
+
+    def add_points(self, rows: DataFrame) -> DataFrame:
+        """Add ``point``, the projection of each ``embedding`` at unit length."""
+
+        def project(embeddings: pa.Array) -> pa.Array:
+            lengths = pc.list_value_length(embeddings).to_numpy()
+            points = np.empty((len(lengths), self.dimensions))
+            for length in np.unique(lengths):
+                own = _scaled(_matrix(embeddings.filter(lengths == length)))
+                points[lengths == length] = own / np.linalg.norm(own, axis=1, keepdims=True) @ self.directions(length)
+            return lists_of(points.ravel(), np.full(len(points), self.dimensions))
+
+        return rows.withColumn("point", F.arrow_udf(project, "array<double>")("embedding"))
+
+    @cached_property
+    def _stretch(self) -> float:
+        return chi_square_quantile(self.confidence, self.dimensions)
+
+
+class TopLevels:
+    """The first ``depth`` levels of a kd-tree, cut at the medians of a sample. Its leaves are the regions."""
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        self._depth, self.regions = depth, 2**depth
+        self._axes, self._cuts = np.zeros(self.regions - 1, int), np.zeros(self.regions - 1)
+        nodes = [sample]
+        for node in range(self.regions - 1):
+            axis = nodes[node].var(axis=0).argmax()
+            nodes += np.array_split(nodes[node][np.argsort(nodes[node][:, axis], kind="stable")], 2)
+            self._axes[node], self._cuts[node] = axis, nodes[-1][0, axis]
+
+    def add_regions(self, rows: DataFrame) -> DataFrame:
+        """Add the ``region`` that each ``point`` lies in."""
+
+        def descend(stored: pa.Array) -> pa.Array:
+            points, nodes = _matrix(stored), np.zeros(len(stored), np.int64)
+            for _ in range(self._depth):
+                nodes = 2 * nodes + 1 + (points[np.arange(len(nodes)), self._axes[nodes]] >= self._cuts[nodes])
+            return pa.array(nodes - len(self._cuts))
+
+        return rows.withColumn("region", F.arrow_udf(descend, "long")("point"))
+
 
 class KdTree:
     """Points split at the median of their widest coordinate, down to leaves that keep their bounding boxes."""
@@ -44,7 +120,7 @@ class KdTree:
         Leaves are opened in order of their boxes' distance, and a row is given out when no closed leaf can hold a
         nearer one. A caller that stops early leaves the rest unopened.
         """
-        bounds = np.square(np.clip(point, self._low, self._high) - point).sum(axis=1)
+        bounds = _box_distances(point, self._low, self._high)
         closed = np.argsort(bounds)
         rows, distances, step, batch = np.empty(0, int), np.empty(0), 2, 32
         while len(closed):
@@ -63,18 +139,19 @@ class KdTree:
 class ProjectedIndex:
     """One shard of vectors, with a kd-tree over the projections of their directions."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, confidence: float, seed: int):
-        self._ids, self._vectors = ids, vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: StableProjection):
+        self._ids, self._vectors, self._reach = ids, vectors, projection.reach
         self._norms = np.sqrt(np.square(vectors).sum(axis=1))
-        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
+        self._directions = projection.directions(vectors.shape[1])
         self._tree = KdTree(vectors / self._norms[:, None] @ self._directions)
-        self._stretch = chi_square_quantile(confidence, projections)
         self.verified = 0
 
-    def search(self, query_id: int, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the best ``k`` that were verified, leaving out the query's own id."""
+    def search(
+        self, query_id: int, vector: np.ndarray, k: int, to_beat: float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the best ``k`` that were verified and reach ``to_beat``, less the query's own id."""
         norm = np.sqrt(np.square(vector).sum())
-        ids, scores, reach, to_beat = np.empty(0, np.int64), np.empty(0), np.inf, -np.inf
+        ids, scores, reach = np.empty(0, np.int64), np.empty(0), self._reach(to_beat)
         for met, distances in self._tree.nearest_first(vector / norm @ self._directions):
             rows = met[(distances <= reach) & (self._ids[met] != query_id)]
             self.verified += len(rows)
@@ -85,63 +162,145 @@ class ProjectedIndex:
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
                 if len(ids) == k:
-                    # The small margin keeps rounding from cutting off vectors that tie with the k-th.
-                    to_beat, reach = scores[-1], self._stretch * (2 - 2 * scores[-1] + 1e-12)
+                    to_beat, reach = scores[-1], self._reach(scores[-1])
             if distances[-1] > reach:
                 break
         return ids, scores
 
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int = 5,
-    projections: int = 12,
-    confidence: float = 0.99,
-    shard_rows: int = 16_384,
-    block_queries: int = 4096,
-    seed: int = 0,
-) -> DataFrame:
-    """Each query's ``k`` nearest vectors by cosine: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
-
-    Both tables have ``vec_id`` and ``embedding``. Each true neighbour is found with probability ``confidence`` or more.
-    All vectors are indexed, in shards of about ``shard_rows`` dealt by id, so no cluster of similar vectors overloads
-    a task. Every block of about ``block_queries`` queries searches every shard.
-
-    A query never finds its own id, and ties go to the smaller ``vec_id``. Vectors are compared with those of their own
-    length. A row takes no part if its id is null, or its vector is null, zero, or has a null or non-finite component.
-    Of the rows that share an id, the least vector stands for all. Other columns are ignored.
+class SearchRound(NamedTuple):
+    """A row per query and shard that was visited, and the best neighbours so far."""
+
+    visits: DataFrame
+    best: DataFrame
+
+
+class VectorIndex:
+    """A table of ``vec_id`` and ``embedding``, indexed in the shared folder for any number of searches.
+
+    Each true neighbour is found with probability ``confidence`` or more. The regions are fitted on at most
+    ``sample_rows`` vectors and then take in all of them. One that gets more than ``shard_rows`` is dealt into several
+    shards by id, so no cluster of similar vectors overloads a task. Equal vectors are entered under their ``k + 1``
+    smallest ids, the only ones that can win a tie.
+
+    A row takes no part if its id is null, or its vector is null, zero, or has a null or non-finite component. Of the
+    rows that share an id, the least vector stands for all. Other columns are ignored. The same holds for queries.
     """
-    vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_queries))
-
-    def in_cells(rows: DataFrame, own: str, parts: int, other: str, others: int) -> GroupedData:
-        dealt = rows.selectExpr(
-            "*",
-            "size(embedding) AS length",
-            f"pmod(xxhash64(vec_id), {parts}) AS {own}",
-            f"explode(sequence(0L, {others - 1})) AS {other}",
+
+    def __init__(
+        self,
+        vectors: DataFrame,
+        k: int = 5,
+        projections: int = 12,
+        confidence: float = 0.99,
+        shard_rows: int = 16_384,
+        block_queries: int = 4096,
+        sample_rows: int = 65_536,
+        seed: int = 0,
+    ):
+        self._k, self._block_queries = k, block_queries
+        self._projection = StableProjection(projections, confidence, seed)
+        place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        entries = _usable(vectors).withColumn("place", place).filter(F.col("place") <= k + 1).drop("place")
+        points = materialize(self._projection.add_points(entries))
+        count = points.count()
+        drawn = points.filter(F.pmod(F.xxhash64("vec_id", F.lit(seed)), count // sample_rows + 1) == 0)
+        sample = _matrix(drawn.orderBy("vec_id").limit(sample_rows).select("point").toArrow()["point"].combine_chunks())
+        depth = min((count // shard_rows).bit_length(), (len(sample) // (2 * _REGION_SAMPLE)).bit_length())
+        self._top = TopLevels(sample, depth)
+        placed = self._top.add_regions(points)
+        coordinates = [F.col("point")[axis] for axis in range(projections)]
+        # At most one row per ``_REGION_SAMPLE`` points of the sample, which makes it safe to broadcast.
+        self._regions = materialize(
+            placed.groupBy("region").agg(
+                F.ceil(F.count("*") / shard_rows).alias("parts"),
+                F.array(*map(F.min, coordinates)).alias("low"),
+                F.array(*map(F.max, coordinates)).alias("high"),
+            )
         )
+        self._boxes = self._regions.toArrow()
+        dealt = self._in_shard(placed, "pmod(xxhash64(vec_id), parts)")
+        self._shards = materialize(dealt.select("shard", "vec_id", "embedding"))
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """Each query's nearest vectors by cosine: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
+
+        A query never finds its own id, nor a vector of another length. Ties go to the smaller ``vec_id``.
+        """
+        return list(self.rounds(queries))[-1].best
+
+    def rounds(self, queries: DataFrame) -> Iterator[SearchRound]:
+        """The steps of ``search``. The first takes each query to its nearest region, and each later one further."""
+        points = materialize(self._projection.add_points(_usable(queries)))
+        best, start, end = self._best(small_table(queries.sparkSession, [], _FOUND_COLUMNS)), 0, 1
+        while start < max(len(self._boxes), 1):
+            last = best.filter(F.col("rank") == self._k).selectExpr("query_id AS vec_id", "score")
+            bounded = points.join(last, "vec_id", "left").withColumn("to_beat", F.coalesce("score", F.lit(-math.inf)))
+            visits = materialize(self._within_reach(bounded, slice(start, end)))
+            best = materialize(self._best(best.drop("rank").union(self._visit(visits))))
+            yield SearchRound(visits, best)
+            start, end = end, _WIDENING * end
+
+    def _within_reach(self, queries: DataFrame, places: slice) -> DataFrame:
+        """Of the regions at these places in a query's order of distance, the shards that could hold better vectors."""
+        low, high = (_matrix(self._boxes[corner].combine_chunks()) for corner in ("low", "high"))
+        regions, reach = self._boxes["region"].to_numpy(), self._projection.reach
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _ROUTED_QUERIES):
+                    some = batch.slice(start, _ROUTED_QUERIES)
+                    distances = _box_distances(_matrix(some["point"])[:, None], low, high)
+                    due = np.argsort(distances, axis=1, kind="stable")[:, places]
+                    near = np.take_along_axis(distances, due, axis=1) <= reach(some["to_beat"].to_numpy())[:, None]
+                    visitors = some.drop_columns("point").take(np.nonzero(near)[0])
+                    yield visitors.append_column("region", pa.array(regions[due[near]]))
+
+        carried = queries.select("vec_id", "embedding", "to_beat", "point")
+        reached = carried.mapInArrow(route, carried.drop("point").schema.add("region", "long"))
+        shards = self._in_shard(reached, "explode(sequence(0L, parts - 1))")
+        return shards.select("shard", "vec_id", "embedding", "to_beat")
+
+    def _in_shard(self, rows: DataFrame, part: str) -> DataFrame:
+        dealt = rows.join(F.broadcast(self._regions.select("region", "parts")), "region")
+        return dealt.withColumn("part", F.expr(part)).selectExpr("*", f"region + part * {self._top.regions} AS shard")
+
+    def _visit(self, visits: DataFrame) -> DataFrame:
+        """Search each shard for its visitors. A shard with many of them is searched in several tasks."""
+        projection, k = self._projection, self._k
+        blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / self._block_queries).alias("blocks"))
         # A cell is little data and much work, so its partitions must not be merged for being small.
-        partitions = max(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return dealt.repartition(partitions, "shard", "block", "length").groupBy("shard", "block", "length")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        index = ProjectedIndex(*_matrix(shard), projections, confidence, seed)
-        query_ids, points = _matrix(block)
-        ids, scores = zip(*(index.search(query_id, point, k) for query_id, point in zip(query_ids, points)))
-        askers = np.repeat(query_ids, [len(own) for own in ids])
-        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
-
-    cells = in_cells(vectors, "shard", shards, "block", blocks).cogroup(
-        in_cells(queries, "block", blocks, "shard", shards)
-    )
-    found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+        shards = sum(self._boxes["parts"].to_pylist())
+        partitions = max(shards, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+        def in_cells(rows: DataFrame, block: str, *more: str) -> GroupedData:
+            cells = lookup(rows, blocks, "shard").selectExpr(
+                "shard", f"{block} AS block", "size(embedding) AS length", "vec_id", "embedding", *more
+            )
+            return cells.repartition(partitions, "shard", "block", "length").groupBy("shard", "block", "length")
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(shard) or not len(block):
+                return _FOUND.empty_table()
+            index = ProjectedIndex(*_ids_and_vectors(shard.sort_by("vec_id")), projection)
+            query_ids, vectors = _ids_and_vectors(block)
+            asked = zip(query_ids, vectors, block["to_beat"].to_numpy())
+            ids, scores = zip(*(index.search(query_id, vector, k, to_beat) for query_id, vector, to_beat in asked))
+            askers = np.repeat(query_ids, [len(own) for own in ids])
+            return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+
+        held = in_cells(self._shards, "explode(sequence(0L, blocks - 1))")
+        asking = in_cells(visits, "pmod(xxhash64(vec_id, shard), blocks)", "to_beat")
+        return held.cogroup(asking).applyInArrow(search, _FOUND_COLUMNS)
+
+    def _best(self, found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= self._k)
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, **parameters) -> DataFrame:
+    """Build a ``VectorIndex`` and search it once."""
+    return VectorIndex(vectors, **parameters).search(queries)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -164,8 +323,19 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids in order, and their vectors as doubles. Scaling by a power of two is exact and rules out overflow."""
-    rows = rows.sort_by("vec_id")
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-    return rows["vec_id"].to_numpy(), np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+def _box_distances(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.square(np.clip(point, low, high) - point).sum(axis=-1)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as rows of doubles."""
+    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1 if len(lists) else 1)
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Scaling each vector by a power of two is exact and rules out overflow."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), _scaled(_matrix(rows["embedding"].combine_chunks()))

@@ -2,7 +2,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotgauge.llm.neighbours import KdTree, ProjectedIndex, chi_square_quantile, nearest_neighbours
+from lotgauge.llm.neighbours import (
+    KdTree,
+    ProjectedIndex,
+    StableProjection,
+    VectorIndex,
+    chi_square_quantile,
+    nearest_neighbours,
+)
 from lotgauge.operators.reshape import small_table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -23,7 +30,7 @@ def test_the_tree_gives_every_point_once_in_order_of_distance():
 def test_the_search_stops_early_on_clustered_vectors():
     draw = np.random.default_rng(1)
     vectors = np.repeat(draw.standard_normal((200, 32)), 20, axis=0) + 0.05 * draw.standard_normal((4000, 32))
-    index = ProjectedIndex(np.arange(4000), vectors, projections=8, confidence=0.99, seed=0)
+    index = ProjectedIndex(np.arange(4000), vectors, StableProjection(8, confidence=0.99, seed=0))
     ids, _ = index.search(0, vectors[0], k=5)
     assert len(ids) == 5 and set(ids) < set(range(1, 20)) and index.verified < 40
 
@@ -39,6 +46,18 @@ def test_recall_against_brute_force_over_several_shards_and_blocks(spark):
     assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], abs=1e-14) for row in found)
 
 
+@pytest.mark.parametrize(("sample_rows", "most_visits"), [(4000, 4), (64, 20)], ids=["regions", "dealt_regions"])
+def test_clustered_queries_are_sent_to_few_of_the_shards(spark, sample_rows, most_visits):
+    draw = np.random.default_rng(3)
+    vectors = np.repeat(draw.standard_normal((200, 32)), 20, axis=0) + 0.05 * draw.standard_normal((4000, 32))
+    table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
+    index, queries = VectorIndex(table, shard_rows=100, sample_rows=sample_rows), table.filter("vec_id % 40 = 0")
+    assert 100 <= sum(step.visits.count() for step in index.rounds(queries)) < 100 * most_visits
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    truth = {(query, one) for query in range(0, 4000, 40) for one in np.argsort(-units @ units[query])[1:6]}
+    assert len(set(index.search(queries).select("query_id", "vec_id").collect()) & truth) >= 0.97 * 500
+
+
 def test_ties_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [*enumerate(unusable), *((one, [1.0, 0.0]) for one in range(10, 200)), (10, [1.0, 0.0]), (None, [1.0, 0.0])]
