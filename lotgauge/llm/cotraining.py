@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotgauge.llm.quality_views import WIDTHS, features_of, views
+from lotgauge.llm.repeated_rows import ambiguous_rows
 from lotgauge.llm.text import struct_of, text_function
 from lotgauge.operators.joins import without
 from lotgauge.sources.scratch import materialize
 
+CATEGORIES = ("source", "lang")
+
 _RIDGE = 0.05
 _FOLDS = 4
 
@@ -41,30 +44,64 @@ class _Examples(NamedTuple):
         return _Examples(np.vstack([self.features, other.features]), np.concatenate([self.labels, other.labels]))
 
 
+class _Classifier(NamedTuple):
+    weights: dict[str, np.ndarray]
+    log_odds: dict[str, Column]
+    pseudo_labelled: set[int]
+
+    def scores(self, viewed: DataFrame) -> DataFrame:
+        """The rows with the three probabilities in place of their views."""
+        chances = {name: 1 / (1 + F.exp(-value)) for name, value in self.log_odds.items()}
+        return _margins(viewed, self.weights).withColumns(chances).drop(*WIDTHS)
+
+
 def score_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    categories: Sequence[str] = ("source", "lang"),
-    max_labelled: int = 10_000,
-    exchanges: int = 3,
-    growth: float = 0.1,
-    confidence: float = 0.9,
-    min_score: float = 0.5,
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES, min_score: float = 0.5, **training
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the probability ``score`` that it is good, and ``kept`` from ``min_score`` up.
 
     ``content_score`` and ``metadata_score`` are the views' own calibrated probabilities, and ``pseudo_labelled`` marks
     the documents that one view taught the other. ``labels`` has ``doc_id`` and ``quality``, 1 being good and 0 bad.
-
-    The models are fitted on at most ``max_labelled`` labelled documents, chosen by a hash of their ids. In each of the
-    ``exchanges``, a view passes on, per class, up to ``growth`` times as many verdicts as that sample has labels, and
-    only verdicts of at least ``confidence``. So what is fitted is bounded, while every document competes to be taught.
+    ``training`` holds the parameters of ``cotrain``, among them the bound on the labelled sample.
 
     A null text is empty, and a null category is a value like any other. Null labels are ignored, and a document with
     conflicting labels is bad. A row with a null id is scored but never learned from; repeated rows are each scored
     and learned from once. Without labels every score is one half. Other columns are ignored.
     """
-    viewed = materialize(docs.select("doc_id", views("text", list(categories)).alias("v")).select("doc_id", "v.*"))
+    viewed = materialize(_viewed(docs, F.col("doc_id"), categories))
+    classifier = cotrain(viewed, labels, **training)
+    verdicts = {"kept": F.col("score") >= min_score, "pseudo_labelled": _is_one_of(classifier.pseudo_labelled)}
+    return classifier.scores(viewed).withColumns(verdicts)
+
+
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES, min_score: float = 0.5, **training
+) -> DataFrame:
+    """The rows that ``score_quality`` keeps. Each goes by its own score, even if it shares its id or has none."""
+    viewed = materialize(_viewed(docs, F.col("doc_id"), categories))
+    classifier = cotrain(viewed, labels, **training)
+    good = F.col("score") >= min_score
+    verdicts = classifier.scores(viewed).groupBy("doc_id").agg(F.min(good).alias("all"), F.max(good).alias("any"))
+    faulty = materialize(verdicts.filter(~F.col("all")))
+    undecided = _viewed(ambiguous_rows(docs, faulty.filter(F.col("any"))), F.struct("*").alias("row"), categories)
+    cleared = classifier.scores(undecided).filter(good).select("row.*")
+    return without(docs.dropna(subset="doc_id"), faulty, "doc_id").union(cleared)
+
+
+def cotrain(
+    viewed: DataFrame,
+    labels: DataFrame,
+    max_labelled: int = 10_000,
+    exchanges: int = 3,
+    growth: float = 0.1,
+    confidence: float = 0.9,
+) -> _Classifier:
+    """Fit and calibrate both models on a stored table of ``doc_id`` and the two views.
+
+    The models are fitted on at most ``max_labelled`` labelled documents, chosen by a hash of their ids. In each of the
+    ``exchanges``, a view passes on, per class, up to ``growth`` times as many verdicts as that sample has labels, and
+    only verdicts of at least ``confidence``. So what is fitted is bounded, while every document competes to be taught.
+    """
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.expr("int(min(quality) > 0) AS label"))
     sample = known.join(viewed, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     rows = _with_views(sample, viewed)
@@ -87,17 +124,11 @@ def score_quality(
             weights[view] = _fit_logistic(*truth[view].plus(taught[view]), start=weights[view])
 
     unseen = {view: _cross_fitted_margins(truth[view], taught[view], weights[view]) for view in WIDTHS}
-    log_odds = _calibrated(unseen, truth["content"].labels)
-    scores = _margins(viewed, weights).select(
-        "doc_id", *((1 / (1 + F.exp(-value))).alias(name) for name, value in log_odds.items())
-    )
-    return scores.withColumns({"kept": F.col("score") >= min_score, "pseudo_labelled": _is_one_of(used)})
+    return _Classifier(weights, _calibrated(unseen, truth["content"].labels), used)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, **parameters) -> DataFrame:
-    """The rows of the documents that ``score_quality`` does not reject, and any rows without an id."""
-    rejected = score_quality(docs, labels, **parameters).filter("NOT kept").select("doc_id")
-    return without(docs, materialize(rejected), "doc_id")
+def _viewed(docs: DataFrame, carried: Column, categories: Sequence[str]) -> DataFrame:
+    return docs.select(carried, views("text", list(categories)).alias("v")).select("*", "v.*").drop("v")
 
 
 def _with_views(chosen: DataFrame, viewed: DataFrame) -> pa.Table:
@@ -117,7 +148,7 @@ def _margins(viewed: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
         return struct_of(**{view: np.einsum("ij,j->i", features[view], weights[view]) for view in WIDTHS})
 
     margins = text_function(both, "content double, metadata double")(*WIDTHS)
-    return viewed.select("doc_id", margins.alias("margins")).select("doc_id", "margins.*")
+    return viewed.withColumn("margins", margins).drop(*WIDTHS).select("*", "margins.*").drop("margins")
 
 
 def _most_confident(margins: DataFrame, quotas: tuple[int, int], confidence: float) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotgauge.llm.repeated_rows import ambiguous_rows, one_row_per, shared_ids
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.ordered import rank, scan_in_ranges, sum_before
 from lotgauge.sources.scratch import materialize
@@ -90,10 +91,18 @@ class SourceMix:
             .withColumn("taken", F.expr("copies * size"))
         )
 
-    def apply_to(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, with all their columns, once for each epoch in which the stream uses their id."""
-        uses = self.schedule().selectExpr("doc_id AS used_id", "epoch").distinct()
-        return docs.join(uses, docs["doc_id"].eqNullSafe(uses["used_id"])).select(docs["*"])
+    def apply_to(self, docs: DataFrame, size: Column | str = "size") -> DataFrame:
+        """A row of ``docs``, with all its columns, for each use of its document. ``size`` measures it as the mix did.
+
+        One row stands for all that are the same document, so repeated rows do not swell the mix.
+        """
+        uses, shared = materialize(self.schedule().select("doc_id", "source", "size")), shared_ids(docs)
+        by_id = uses.join(shared, "doc_id", "left_anti").selectExpr("doc_id AS used_id")
+        identified = docs.join(by_id, docs["doc_id"] == by_id["used_id"]).select(docs["*"])
+        measured = F.col(size) if isinstance(size, str) else size
+        document = F.struct("doc_id", "source", measured.cast("long").alias("size"))
+        others = one_row_per(ambiguous_rows(docs, shared), document).join(uses.selectExpr("struct(*) AS key"), "key")
+        return identified.union(others.select("row.*"))
 
     def _with_targets(self) -> DataFrame:
         # A name for the source that is never null, and so can be joined on.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lotgauge.llm.components import connected_components
 from lotgauge.llm.minhash import CirculantMinHash, Resemblance
+from lotgauge.llm.repeated_rows import ambiguous_rows, one_row_per, shared_ids
 from lotgauge.llm.text import text_function
 from lotgauge.operators.joins import among, lookup, prefilter, without
 from lotgauge.sources.scratch import materialize
@@ -73,9 +74,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **parameters) -> DataFrame:
-    """The rows of the first document of each of the ``near_duplicate_groups``, and any rows without an id."""
-    surplus = near_duplicate_groups(docs, **parameters).filter("NOT kept").select("doc_id")
-    return without(docs, materialize(surplus), "doc_id")
+    """The rows of the first document of each of the ``near_duplicate_groups``, and the rows without an id.
+
+    Of rows that are equal in id and text, one stays.
+    """
+    surplus = materialize(near_duplicate_groups(docs, **parameters).filter("NOT kept").select("doc_id"))
+    shared = shared_ids(docs)
+    folded = one_row_per(ambiguous_rows(docs, shared.subtract(surplus)), F.struct("doc_id", F.sha2("text", 256)))
+    return without(docs.dropna(subset="doc_id"), surplus.union(shared), "doc_id").union(folded.select("row.*"))
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lotgauge.llm.queries import production_mix
 from lotgauge.operators.reshape import small_table
 from lotgauge.sources.scratch import materialize
 from tests.llm.corpus import documents, prose, words_of
@@ -29,7 +30,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, output_dir):
         assert docs.columns == columns
         kept.append(Counter(row.doc_id for row in docs.collect()))
     assert [set(ids) for ids in kept[:3]] == [{*clean, *junk, *copies}, {*clean, *copies}, set(clean)]
-    assert set(kept[3]) <= set(clean) and max(copies for one, copies in kept[3].items() if one != 5) == 2
+    assert kept[1][5] == 2 and kept[2] == Counter(clean.keys())
+    assert set(kept[3]) <= set(clean) and max(kept[3].values()) == 2
     packed = corpus_pipeline.packed_batches(spark, docs, output_dir).groupBy("doc_id").sum("length").collect()
     assert dict(packed) == {one: times * len(words_of(texts[one])) for one, times in kept[3].items()}
 
@@ -38,3 +40,30 @@ def test_an_empty_corpus_runs_through(spark, output_dir):
     write_labels(spark, output_dir, [])
     documents(spark, []).write.parquet(f"{output_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, output_dir).collect() == []
+
+
+def test_quality_is_decided_row_by_row_whatever_the_ids(spark, output_dir):
+    def junk(seed):
+        return prose(seed, 100).replace(" ", "### ")
+
+    clean = [*((one, prose(one, 100)) for one in range(31)), (None, prose(31, 100))]
+    rows = [*clean, *((one, junk(one)) for one in range(100, 112)), (30, junk(30)), (None, junk(31))]
+    write_labels(spark, output_dir, [(one, int(one < 100)) for one in [*range(30), *range(100, 112)]])
+    kept = corpus_pipeline.good_quality(spark, documents(spark, rows), output_dir)
+    assert Counter(kept.select("doc_id", "text").collect()) == Counter(clean)
+
+
+def test_one_of_several_equal_rows_stays(spark):
+    distinct = [(1, prose(1, 30)), (1, prose(2, 30)), (2, prose(3, 30)), (4, None), (None, prose(4, 30))]
+    docs = documents(spark, distinct * 3 + [(3, prose(3, 30))] * 2 + [(5, "alone")])
+    kept = corpus_pipeline.distinct_documents(spark, docs.withColumn("row", F.lit("clash")), "")
+    assert Counter(kept.select("doc_id", "text").collect()) == Counter([*distinct, (5, "alone")])
+
+
+def test_rows_that_share_an_id_do_not_multiply_in_the_mix(spark):
+    sizes = [(1, 10), (1, 10), (1, 10), (2, 20), (2, 30), (None, 40), (None, 50), (3, 60), (4, 0)]
+    docs = documents(spark, [(one, prose(size, size)) for one, size in sizes]).withColumn("size", F.lit("clash"))
+    planned = production_mix(docs).allocation().filter("copies > 0").collect()
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "").collect()
+    found = Counter((row.doc_id, len(words_of(row.text))) for row in mixed)
+    assert found == {(row.doc_id, row.size): row.copies for row in planned}
