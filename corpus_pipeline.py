@@ -12,6 +12,7 @@ from lotgauge.llm.cotraining import drop_low_quality
 from lotgauge.llm.language import fit_language_identifier, keep_known_languages
 from lotgauge.llm.near_duplicates import drop_near_duplicates
 from lotgauge.llm.queries import corpus_table, production_mix, word_batches
+from lotgauge.llm.text import word_count
 from lotgauge.sources.scratch import materialize
 
 
@@ -26,13 +27,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles. Texts without words all stay."""
+    """Keep the smallest id of each group that shares 80% of its five-word shingles, and one of any repeated rows.
+
+    Texts without words belong to no group, and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the production mix takes it: twice, once, or not at all, as those without words."""
-    return production_mix(docs).apply_to(docs)
+    return production_mix(docs).apply_to(docs, word_count("text"))
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
