@@ -34,17 +34,15 @@ def exceeds(text: Column, limit: float) -> Column:
 
 
 def percent_text(text: Column, factor: int = 100) -> Column:
-    """Show a numeric cell, times ``factor``, like '-4.5%'. Ties go to the even digit."""
-    exact = F.bround(_magnitude(text) * factor, 1).cast("string")
-    huge = F.format_string("%.1f", F.abs(text.cast("double")) * factor)
-    return F.concat(_sign(text), F.coalesce(exact, huge), F.lit("%"))
+    """Show a numeric cell, times ``factor``, a power of ten, like '-4.5%'. Ties go to the even digit."""
+    tenths = _rounded_digits(text, len(str(factor)))
+    return F.concat(_sign(text), F.regexp_replace(tenths, r"^0*([0-9]+)([0-9])$", "$1.$2"), F.lit("%"))
 
 
 def whole_text(text: Column) -> Column:
     """Show a numeric cell like '1,235'. Ties go to the even digit."""
-    exact = F.format_number(F.bround(_magnitude(text), 0), 0)
-    huge = F.format_number(F.abs(text.cast("double")), 0)
-    return F.concat(_sign(text), F.coalesce(exact, huge))
+    digits = F.regexp_replace(_rounded_digits(text, 0), r"^0+(?=[0-9])", "")
+    return F.concat(_sign(text), F.reverse(F.regexp_replace(F.reverse(digits), r"([0-9]{3})(?=[0-9])", "$1,")))
 
 
 def alert_line(segment: Column, metric: Column, text: Column) -> Column:
@@ -52,10 +50,29 @@ def alert_line(segment: Column, metric: Column, text: Column) -> Column:
     return F.concat(segment, F.lit(" | "), metric, F.lit(": "), percent_text(text))
 
 
+def _rounded_digits(text: Column, decimals: int) -> Column:
+    """A numeric cell's digits up to a decimal place, rounded half to even, without the point and with leading zeros.
+
+    The work is done on the text, so it is exact for a cell of any length.
+    """
+    padded = F.concat(F.lit("0"), F.ltrim(text, F.lit("-")), F.when(text.contains("."), "").otherwise("."))
+    moved = F.regexp_replace(F.concat(padded, F.lit("0" * decimals)), rf"\.([0-9]{{{decimals}}})", "$1.")
+
+    def round_off(number: Column) -> Column:
+        digits = F.substring_index(number, ".", 1)
+        goes_up = number.rlike(r"\.(?:[6-9]|50*+[1-9])|[13579]\.5")
+        head = F.rtrim(digits, F.lit("9"))
+        raised = F.concat(F.left(head, F.length(head) - 1), F.right(head, F.lit(1)).cast("int") + 1)
+        return F.when(goes_up, F.rpad(raised, F.length(digits), "0")).otherwise(digits)
+
+    # Passing the number through a lambda builds it once rather than once per use.
+    return F.transform(F.array(F.when(is_numeric(text), moved)), round_off)[0]
+
+
 def _magnitude(text: Column) -> Column:
     """A numeric cell's absolute value as a decimal; null from 28 whole digits on.
 
-    Whatever follows the sixth decimal shrinks to a single 1, which is all that rounding and comparing need.
+    Whatever follows the sixth decimal shrinks to a single 1, which is all that comparing needs.
     """
     return F.abs(F.regexp_replace(text, r"(?<=\.[0-9]{6})0*+[1-9][0-9]*+", "1").try_cast("decimal(34,7)"))
 

@@ -64,6 +64,21 @@ def exact_gap(estimate: Column, price: Column) -> Column:
     return F.coalesce(estimate.try_cast("decimal(37,9)") - price, (estimate - price).try_cast(AMOUNT_TYPE))
 
 
+def total_gap(estimate: str, price: str) -> Column:
+    """Aggregate: the sum of ``estimate - price``, exact at any size, as its ``sign``, ``whole`` and ``fraction``.
+
+    The last two are those of its magnitude, so they order totals by size.
+    """
+    parts = decimal_parts(estimate)
+    rest = F.sum((parts["fraction"].cast("decimal(10,9)") - F.col(price)).cast("decimal(24,9)"))
+    whole, fraction = F.sum(parts["whole"]) + F.floor(rest), F.pmod(rest, F.lit(1))
+    return F.struct(
+        F.when(whole < 0, -1).otherwise(1).alias("sign"),
+        F.when(whole < 0, -whole - F.ceil(fraction)).otherwise(whole).alias("whole"),
+        F.when(whole < 0, F.ceil(fraction) - fraction).otherwise(fraction).alias("fraction"),
+    )
+
+
 def magnitude_block(value: Column) -> Column:
     """A number that never falls as the value rises, and steps about every 0.02% of the value's size."""
     return F.floor(F.asinh(value.cast("double") * 1000) * 4096)

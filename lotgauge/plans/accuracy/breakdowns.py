@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions import gates
 from lotgauge.functions.errors import as_double, error, mean_err_pct, row_count
-from lotgauge.functions.numbers import exact_gap, magnitude_block
+from lotgauge.functions.numbers import exact_gap, magnitude_block, total_gap
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, horizon, past_month
 from lotgauge.operators import ordered
 from lotgauge.operators.joins import lookup
@@ -80,24 +80,17 @@ def cube(lot_fact: DataFrame, score_fact: DataFrame) -> DataFrame:
 def contributions(values: DataFrame) -> DataFrame:
     """Each feature level's share of the mean error of ``estimator_values``, ranked by its exact size."""
     feature = ["segment", "estimator", "feature"]
-    gaps = values.withColumn("gap", exact_gap(F.col("value"), F.col("price")))
     levels = (
-        gaps.select("*", feature_levels(CONTRIBUTING_FEATURES))
+        values.select("*", feature_levels(CONTRIBUTING_FEATURES))
         .groupBy(*feature, "level")
-        .agg(
-            row_count(),
-            F.sum(as_double("price")).alias("price"),
-            F.try_sum("gap").alias("exact_gap"),
-            # Where absurd estimates overflow the decimal sum, the floating-point one stands in.
-            F.coalesce(F.try_sum("gap").cast("double"), F.sum(error("value"))).alias("gap"),
-        )
+        .agg(row_count(), F.sum(as_double("price")).alias("price"), total_gap("value", "price").alias("exact"))
+        .withColumn("gap", F.expr("exact.sign * (double(exact.whole) + double(exact.fraction))"))
     )
-    largest_first = [-F.abs("gap"), -F.abs("exact_gap")]
     ranked = ordered.scan_in_blocks(
         levels,
         feature,
-        largest_first,
-        magnitude_block(largest_first[0]),
+        [-F.col("exact.whole"), -F.col("exact.fraction")],
+        magnitude_block(-F.abs("gap")),
         driver_rank=ordered.rank(),
         total_price=ordered.group_sum(F.col("price")),
     )
