@@ -84,7 +84,8 @@ def drop_low_quality(
     verdicts = classifier.scores(viewed).groupBy("doc_id").agg(F.min(good).alias("all"), F.max(good).alias("any"))
     faulty = materialize(verdicts.filter(~F.col("all")))
     undecided = _viewed(ambiguous_rows(docs, faulty.filter(F.col("any"))), F.struct("*").alias("row"), categories)
-    cleared = classifier.scores(undecided).filter(good).select("row.*")
+    # Two Python steps in one task would double the workers that every executor keeps from then on.
+    cleared = classifier.scores(materialize(undecided)).filter(good).select("row.*")
     return without(docs.dropna(subset="doc_id"), faulty, "doc_id").union(cleared)
 
 

@@ -38,7 +38,10 @@ def text_function(kernel: Callable[..., pa.Array], returns: str, size: int = SLI
     """A column function from a ``kernel`` that maps slices of its arguments to one value per row."""
 
     def evaluate(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*part) for part in slices(*columns, size=size)])
+        values = pa.concat_arrays([kernel(*part) for part in slices(*columns, size=size)])
+        # A worker outlives its task, and would hold on to the most memory that any step has needed.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(evaluate, returns)
 
