@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotgauge.llm.text import count_between, owners_of, ranges_from, struct_of, text_function, utf8_bytes
+from lotgauge.operators.reshape import small_table
 
 UNDETERMINED = "und"
 
@@ -183,27 +184,22 @@ def fit_language_identifier(
 
     The fit is bounded: a language's sample has at most ``sample_bytes``, shared evenly by excerpts of at most
     ``excerpt_chars`` from up to ``sample_docs`` of its texts. Texts and excerpts are chosen by a hash of the text, so
-    neither ids nor the order of the rows matter.
+    neither ids nor the order of the rows matter. Copies of a text count as one, however many there are.
     """
-    draw = F.xxhash64("text")
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(1)))
-    excerpts = labelled.filter(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select(
-        "lang", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(excerpt_chars)).alias("excerpt")
-    )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = excerpts.withColumn("place", place).filter(F.col("place") <= sample_docs)
+    lettered = labelled.filter(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    drawn = _lowest_draws(lettered.select("lang", "text", F.xxhash64("text").alias("draw")), sample_docs)
+    start = 1 + F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(1)))
+    excerpt = F.substring("text", start.cast("int"), F.lit(excerpt_chars))
+    chosen = drawn.select("lang", "draw", excerpt.alias("excerpt")).distinct()
 
     def index(rows: pa.Table) -> pa.Table:
-        texts = pc.unique(rows.sort_by("place")["excerpt"]).cast(pa.string())
+        texts = pc.unique(rows.sort_by("draw")["excerpt"]).cast(pa.string())
         automaton = SuffixAutomaton.of(_joined_letters(texts, sample_bytes))
         return pa.table(
             {"lang": rows["lang"][:1], "bytes": [automaton.sample_bytes], "edges": [automaton.edges.tobytes()]}
         )
 
-    indexed = chosen.groupBy("lang").applyInArrow(index, "lang string, bytes long, edges binary")
-    languages = sorted(indexed.take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    languages = sorted(chosen.groupBy("lang").applyInArrow(index, "lang string, bytes long, edges binary").collect())
     return LanguageIdentifier(
         {lang: SuffixAutomaton(size, np.frombuffer(edges, np.int32).reshape(-1, 3)) for lang, size, edges in languages}
     )
@@ -220,6 +216,17 @@ def keep_known_languages(docs: DataFrame, identifier: LanguageIdentifier, min_sc
     return docs.filter(identifier.predict(F.col("text"))["score"] >= min_score)
 
 
+def _lowest_draws(texts: DataFrame, draws: int) -> DataFrame:
+    """The rows that have one of their language's lowest distinct values of ``draw``. No text is shuffled for this."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    lowest = texts.select("lang", "draw").distinct().withColumn("place", place).filter(F.col("place") <= draws)
+    limits = lowest.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1)
+    if len(limits) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    last = small_table(texts.sparkSession, limits, "lang string, last_draw long")
+    return texts.join(F.broadcast(last), "lang").filter("draw <= last_draw")
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts in lower case, with one space at each end and for each run of ASCII non-letters; and their sizes."""
     data, offsets = utf8_bytes(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lotgauge.llm.language import (
     BLOCK_BYTES,
+    MAX_LANGUAGES,
     LanguageIdentifier,
     SuffixAutomaton,
     fit_language_identifier,
@@ -68,6 +69,18 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert [(row.lang_pred, row.score) for row in found] == [("a", pytest.approx(0.5))] * 2
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    rows = [(seed, prose(seed, 40), "ka") for seed in range(12)]
+    plain, copied = (fit_language_identifier(documents(spark, own), sample_docs=8) for own in (rows, rows * 50))
+    assert copied.automata["ka"].sample_bytes > 1500
+    assert copied.automata["ka"].edges.tolist() == plain.automata["ka"].edges.tolist()
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="languages"):
+        fit_language_identifier(documents(spark, [(one, "word", f"l{one}") for one in range(MAX_LANGUAGES + 1)]))
+
+
 def test_nothing_learned_leaves_every_text_undetermined(spark):
     found = identify_languages(documents(spark, [(1, "words")]), fit_language_identifier(documents(spark, [])))
     assert found.select("lang_pred", "score").collect() == [("und", 0.0)]
