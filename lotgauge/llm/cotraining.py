@@ -153,8 +153,11 @@ def _margins(viewed: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
 
 
 def _most_confident(margins: DataFrame, quotas: tuple[int, int], confidence: float) -> DataFrame:
+    """Each view's surest verdicts per class. Documents that both views score alike, such as copies, take one place."""
     verdicts = (
-        margins.unpivot("doc_id", list(WIDTHS), "teacher", "margin")
+        margins.groupBy(*WIDTHS)
+        .agg(F.min("doc_id").alias("doc_id"))
+        .unpivot("doc_id", list(WIDTHS), "teacher", "margin")
         .filter(F.abs("margin") >= math.log(confidence / (1 - confidence)))
         .withColumn("label", F.expr("int(margin > 0)"))
     )
