@@ -6,7 +6,7 @@ from decimal import Decimal, localcontext
 from pyspark.sql import functions as F
 
 from lotgauge.functions.cells import percent_text, whole_text
-from lotgauge.functions.numbers import total_gap
+from lotgauge.functions.numbers import decimal_parts, total_gap
 from lotgauge.operators.reshape import small_table
 from lotgauge.plans.accuracy.breakdowns import CONTRIBUTING_FEATURES, contributions
 
@@ -29,6 +29,15 @@ def test_cells_of_any_length_are_rounded_half_to_even(spark):
     assert set(found) == expected | {("n/a.7", None, None, None), (None, None, None, None)}
 
 
+def test_amounts_are_split_exactly_on_both_sides_of_the_range_of_a_long(spark):
+    wholes = [0, 1, 10**9, 2**63 - 1, 2**63, 2**63 + 1, 10**19 - 1, 10**19, WILD]
+    amounts = [Decimal(f"{sign}{whole}.{rest:09}") for sign in "+-" for whole in wholes for rest in (0, 1, 10**9 - 1)]
+    table = small_table(spark, [(one,) for one in [*amounts, None]], "amount decimal(38,9)")
+    with localcontext(prec=60):
+        expected = {(one, int(one), one - int(one)) for one in amounts}
+    assert set(table.select("amount", *decimal_parts("amount").values()).collect()) == expected | {(None, None, None)}
+
+
 def test_summed_gaps_lose_no_digit(spark):
     draw = random.Random(1)
     amounts = ["0", "0.000000001", "0.5", "7", "7.25", "123.999999999", f"{WILD}.999999999"]
