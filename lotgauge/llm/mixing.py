@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotgauge.llm.repeated_rows import ambiguous_rows, one_row_per, shared_ids
-from lotgauge.operators.joins import lookup
+from lotgauge.operators.joins import lookup, without
 from lotgauge.operators.ordered import rank, scan_in_ranges, sum_before
 from lotgauge.sources.scratch import materialize
 
 Weighting = Callable[[DataFrame], DataFrame]
 """Adds a ``weight`` to a table that has one row per ``source``."""
 
+# A name for the source that is never null, and so can be joined on.
+_QUEUE = "coalesce(concat('+', string(source)), '-') AS queue"
+
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
     """Weights by the name of the source."""
@@ -72,8 +75,7 @@ class SourceMix:
         """The stream: a row per use of a document, with its ``epoch``, its ``finish`` time and its token ``start``."""
         epoch = F.explode(F.sequence(F.lit(0), F.lit(self._max_epochs - 1)))
         queued = self._with_targets().filter("size > 0 AND target > 0").withColumn("epoch", epoch)
-        shuffled = [F.col("epoch"), F.xxhash64(F.lit(self._seed), "epoch", "doc_id"), F.col("doc_id"), F.col("size")]
-        waiting = scan_in_ranges(queued, ["queue"], shuffled, ahead=sum_before(F.col("size")))
+        waiting = scan_in_ranges(queued, ["queue"], self._queue_order(), ahead=sum_before(F.col("size")))
         timed = waiting.selectExpr("doc_id", "source", "size", "epoch", "(ahead + size) / target AS finish")
         order = [F.col(name) for name in ("finish", "source", "epoch", "doc_id")]
         stream = scan_in_ranges(timed, [], order, start=sum_before(F.col("size")))
@@ -94,21 +96,34 @@ class SourceMix:
     def apply_to(self, docs: DataFrame, size: Column | str = "size") -> DataFrame:
         """A row of ``docs``, with all its columns, for each use of its document. ``size`` measures it as the mix did.
 
+        ``docs`` are the documents that the mix was made of. The stream takes the head of each queue, so the place of a
+        source's last use tells how often any of its documents comes. The texts therefore meet a row per source, not per
+        document, and stay where they are read while that table is small enough for Spark to broadcast.
+
         One row stands for all that are the same document, so repeated rows do not swell the mix.
         """
-        uses, shared = materialize(self.schedule().select("doc_id", "source", "size")), shared_ids(docs)
-        by_id = uses.join(shared, "doc_id", "left_anti").selectExpr("doc_id AS used_id")
-        identified = docs.join(by_id, docs["doc_id"] == by_id["used_id"]).select(docs["*"])
+        place = F.struct(*self._queue_order())
+        last_uses = materialize(self.schedule().groupBy(F.expr(_QUEUE)).agg(F.max(place).alias("last_use")))
         measured = F.col(size) if isinstance(size, str) else size
-        document = F.struct("doc_id", "source", measured.cast("long").alias("size"))
-        others = one_row_per(ambiguous_rows(docs, shared), document).join(uses.selectExpr("struct(*) AS key"), "key")
-        return identified.union(others.select("row.*"))
+        documents = _distinct_documents(docs, measured).selectExpr("*", _QUEUE)
+        queued = lookup(documents, last_uses, "queue").withColumn("epoch", F.col("last_use.epoch"))
+        copies = F.when(F.col("size") > 0, F.col("epoch") + (place <= F.col("last_use")).cast("int"))
+        return queued.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+
+    def _queue_order(self) -> list[Column]:
+        return [F.col("epoch"), F.xxhash64(F.lit(self._seed), "epoch", "doc_id"), F.col("doc_id"), F.col("size")]
 
     def _with_targets(self) -> DataFrame:
-        # A name for the source that is never null, and so can be joined on.
-        queue = F.expr("coalesce(concat('+', string(source)), '-')")
-        targets = self.targets.withColumn("queue", queue).drop("source")
-        return lookup(self._docs.withColumn("queue", queue), targets, "queue")
+        targets = self.targets.selectExpr("*", _QUEUE).drop("source")
+        return lookup(self._docs.selectExpr("*", _QUEUE), targets, "queue")
+
+
+def _distinct_documents(docs: DataFrame, size: Column) -> DataFrame:
+    """Each ``doc_id``, ``source`` and ``size`` with one of its rows as the struct ``row``."""
+    document, shared = F.struct("doc_id", "source", size.cast("long").alias("size")), shared_ids(docs)
+    identified = without(docs.dropna(subset="doc_id"), shared, "doc_id")
+    others = one_row_per(ambiguous_rows(docs, shared), document)
+    return identified.select(document.alias("key"), F.struct("*").alias("row")).union(others).select("key.*", "row")
 
 
 def _tokens_per_weight(sources: DataFrame, cap: Column, budget: float) -> float:
