@@ -9,7 +9,7 @@ from lotgauge.functions.periods import age
 from lotgauge.functions.text import ascii_lower
 from lotgauge.operators import ordered
 from lotgauge.operators.joins import lookup
-from lotgauge.sources.scratch import materialize, output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def latest_openable_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_workbooks(read_table(spark, data_dir, "report_files"), is_openable_workbook())
 
 
-def report_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_retention(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Write a copy of the archive that keeps each job's 30 newest workbooks, and say what became of every file."""
     report_files, sheet_rows = read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "sheet_rows")
     return prune_archive(report_files, sheet_rows, output_folder(spark, output_dir))

@@ -11,7 +11,7 @@ from lotgauge.functions.periods import PERIOD_NAMES
 from lotgauge.operators import ordered
 from lotgauge.operators.joins import lookup
 from lotgauge.plans.archive.detail_sheets import TABLE_KEYS, body_rows, scan_sheets
-from lotgauge.sources.scratch import materialize, output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def findings(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def workbook_validation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def workbook_validation_job(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Check every stored detail sheet, keep the rows that the dashboard would get wrong, and list them."""
     stored = StoredTable(spark, output_folder(spark, output_dir), "workbook_findings")
     stored.replace(findings(read_table(spark, data_dir, "sheet_rows")))

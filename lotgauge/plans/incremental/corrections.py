@@ -10,7 +10,7 @@ from lotgauge.functions.periods import month_start
 from lotgauge.operators import ordered
 from lotgauge.operators.sales import segment_sales
 from lotgauge.operators.updates import apply_updates, deciding_updates, is_valid_update, touched_days
-from lotgauge.sources.scratch import materialize, output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_table
 
@@ -82,7 +82,7 @@ def version_history(lot_updates: DataFrame) -> DataFrame:
     )
 
 
-def lot_updates_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lot_updates_merge(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Merge corrections, new sales and cancellations into a stored copy of the lots, and quarantine invalid ones.
 
     The copy is made on the first run. From then on it changes only through the log.
@@ -98,7 +98,7 @@ def lot_updates_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     return lots.read()
 
 
-def daily_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Keep stored daily quote-error totals, recomputing only the days that corrections touch.
 
     The totals are built on the first run. From then on, new sales reach them through the log.

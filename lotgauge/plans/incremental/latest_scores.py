@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotgauge.operators.scores import RECENCY_ORDER, SCORING_COLUMNS, latest_scorings, parse_scorings
 from lotgauge.sources.batches import BatchTable
-from lotgauge.sources.scratch import output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, output_folder
 from lotgauge.sources.tables import read_table
 
 LOAD_CUTOFFS = (date(2026, 6, 1), date(2026, 7, 1))
@@ -50,7 +50,7 @@ class LatestScorings:
 
 
 def latest_score_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS
+    spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN, cutoffs: Sequence[date] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Bring the stored table of latest scorings up to date, one load batch at a time, and return it."""
     score_fact = read_table(spark, data_dir, "score_fact")

@@ -13,7 +13,7 @@ from lotgauge.operators.scores import add_up_totals, lot_totals, parse_scorings,
 from lotgauge.operators.updates import apply_updates, deciding_updates, touched_days
 from lotgauge.plans.reports.combined import snapshot_rows
 from lotgauge.sources.batches import BatchTable
-from lotgauge.sources.scratch import materialize, output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import PublishedTable, StoredTable
 from lotgauge.sources.tables import read_facts, read_table
 
@@ -68,7 +68,7 @@ def _is_new(moment: str, earlier_cutoff: int | None, cutoff: int) -> Column:
 
 
 def incremental_report_job(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = DEFAULT_RUN_DATES, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = DEFAULT_RUN_DATES, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Store each run date's reports, parsing only the scorings and applying only the corrections that are new."""
     reports = IncrementalReports(spark, output_folder(spark, output_dir))

@@ -13,7 +13,7 @@ from lotgauge.functions.periods import DEFAULT_RUN_DATE, period_rank
 from lotgauge.plans.archive.dashboard import view_outline
 from lotgauge.plans.jobs.snapshots import ReportJob
 from lotgauge.plans.reports.combined import REPORT_KEYS, all_reports, stacked
-from lotgauge.sources.scratch import materialize, output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_facts
 
@@ -29,7 +29,7 @@ def labelled_table(reports: DataFrame) -> DataFrame:
 
 
 def report_csv_export(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Write all thirteen reports as CSV under ``<output>/csv``, to open in a spreadsheet, and return their rows."""
     exports = StoredTable(spark, output_folder(spark, output_dir), "csv", file_format="csv", **_CSV)
@@ -39,7 +39,7 @@ def report_csv_export(
 
 
 def live_dashboard_job(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Go from the facts to the dashboard in one run: publish the reports and store the six views of that snapshot."""
     job = ReportJob(spark, output_folder(spark, output_dir), "live")

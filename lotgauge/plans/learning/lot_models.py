@@ -18,7 +18,7 @@ from lotgauge.functions.periods import DEFAULT_CUTOFF
 from lotgauge.operators.quantiles import exact_percentiles
 from lotgauge.plans.learning.features import SALE_COLUMNS, examples
 from lotgauge.plans.learning.linear import Formula, Model, ModelStore, TrainingSet
-from lotgauge.sources.scratch import materialize, output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.tables import read_facts
 
 BAND_QUANTILES = {"band_low": 0.1, "band_high": 0.9}
@@ -114,7 +114,7 @@ def _within(value: Column, limit: float) -> Column:
 
 
 def hold_out(
-    rows: DataFrame, fit: Callable[[TrainingSet], Model], name: str, cutoff: date, output_dir: str | None
+    rows: DataFrame, fit: Callable[[TrainingSet], Model], name: str, cutoff: date, output_dir: str
 ) -> tuple[DataFrame, Model]:
     """Fit to the ``examples`` before the cut-off and store the model. Returns the rest, and the model read back."""
     models = ModelStore(rows.sparkSession, output_folder(rows.sparkSession, output_dir))
@@ -125,7 +125,7 @@ def hold_out(
 
 
 def learned_sale_price(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Learn a corrected price from the AI estimate, the quote and the lot, and predict it for the later sales."""
     later, model = hold_out(examples(*read_facts(spark, data_dir)), fit_price, "sale_price", cutoff, output_dir)
@@ -133,7 +133,7 @@ def learned_sale_price(
 
 
 def learned_price_band(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Learn an 80% price band to replace the model's low and high, and predict it for the later sales."""
     later, model = hold_out(examples(*read_facts(spark, data_dir)), fit_band, "price_band", cutoff, output_dir)
@@ -141,7 +141,7 @@ def learned_price_band(
 
 
 def learned_large_miss_risk(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Learn which estimates will miss by more than a quarter, so that they can be sent to an appraiser."""
     later, model = hold_out(examples(*read_facts(spark, data_dir)), fit_risk, "large_miss_risk", cutoff, output_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import row_count
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, month_start
-from lotgauge.sources.scratch import output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def load_lots(lot_fact: DataFrame, output_dir: str, run_date: date) -> DataFrame
 
 
 def lot_fact_load(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Load the lot fact by sale month, and total what was loaded and what was quarantined, to reconcile with."""
     stored = load_lots(read_table(spark, data_dir, "lot_fact"), output_folder(spark, output_dir), run_date)

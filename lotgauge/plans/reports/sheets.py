@@ -16,7 +16,7 @@ from lotgauge.operators.metrics import PUBLISHED_METRICS
 from lotgauge.operators.reshape import small_table
 from lotgauge.plans.reports.details import all_details
 from lotgauge.plans.reports.summary import reported_lot_scores
-from lotgauge.sources.scratch import materialize, output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_facts
 
@@ -94,7 +94,7 @@ def _metric_cells() -> Column:
 
 
 def report_sheet_layout(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Export the detail reports as two stacked sheets under ``<output>/sheet_rows``, and show where each row went."""
     lot_fact, score_fact = read_facts(spark, data_dir)

@@ -9,7 +9,7 @@ from lotgauge.functions.errors import relative_error, row_count
 from lotgauge.functions.periods import month_start, week_start
 from lotgauge.operators.reshape import one_row_each
 from lotgauge.operators.sales import estimator_values, segment_sales
-from lotgauge.sources.scratch import output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_facts, read_table
 
@@ -77,7 +77,7 @@ def heavy_lots(score_fact: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     return lots.filter(F.col("scorings") >= F.col("total") * (0.75 * share))
 
 
-def approx_units_sold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_units_sold(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Store a small sketch per segment and day, and estimate from those the lots sold per week, month and ever."""
     sketches = StoredTable(spark, output_folder(spark, output_dir), "daily_lot_sketches")
     sketches.replace(daily_sketches(read_table(spark, data_dir, "lot_fact")))

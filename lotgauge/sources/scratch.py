@@ -2,42 +2,46 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The environment variable in which a caller names a folder for trial runs. It stands in for a job's missing output
-# folder and, in a local session only, for a missing ``spark.checkpoint.dir``.
-TRIAL_DIR = "LOTGAUGE_TRIAL_DIR"
+# In place of an output folder, this asks for a trial run: the job writes to a new scratch folder.
+TRIAL_RUN = "<trial run>"
+
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2**23), "parquet.page.size.row.check.min": "1"}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+    """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+    A session on one machine may leave that unset, and then uses a folder in its warehouse.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and context.master.partition("[")[0] == "local":
-        shared = os.environ.get(TRIAL_DIR)
+        shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
     if not shared:
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a named job writes. Without a folder it fails, unless the caller has asked for trial runs."""
-    if output_dir is None and os.environ.get(TRIAL_DIR):
-        return scratch_folder(spark, "output")
+    """Where a named job writes: the folder that it was given, or a new one for ``TRIAL_RUN``. Fails without either."""
     if not output_dir:
         raise ValueError("An output location is required: pass a folder or URI that all executors can reach.")
-    return output_dir
+    return scratch_folder(spark, "output") if output_dir == TRIAL_RUN else output_dir
+
 
+def materialize(rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
+    """Compute the rows once into a scratch table and read them from there, which cuts their lineage.
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and read them from there, which cuts their lineage."""
+    ``large_rows`` is for rows of megabytes, of which Parquet would otherwise hold a hundred in memory at a time.
+    """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.options(**_SMALL_ROW_GROUPS if large_rows else {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotgauge.operators.sales import label_sales
 from lotgauge.operators.updates import is_valid_update
 from lotgauge.sources.batches import BatchLog, BatchTable
-from lotgauge.sources.scratch import output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, output_folder
 from lotgauge.sources.tables import stream_table
 from lotgauge.streaming.sinks import catch_up, each_batch
 
@@ -47,7 +47,7 @@ class CorrectedLots:
         return lots.select("lot_nbr", "last.*", "updates")
 
 
-def stream_lot_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_lot_updates(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Keep each corrected lot's current sale, or its cancellation, and the number of updates that it has had."""
     corrected = CorrectedLots(spark, output_folder(spark, output_dir))
     catch_up(corrected.writer(stream_table(spark, data_dir, "lot_updates")))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotgauge.operators.scores import SCORING_COLUMNS, parse_scorings
 from lotgauge.sources.batches import BatchLog
-from lotgauge.sources.scratch import cached, output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, cached, output_folder
 from lotgauge.sources.tables import stream_table
 from lotgauge.streaming.sinks import catch_up, each_batch
 
@@ -49,7 +49,7 @@ class ScoreIngest:
                 table.write(unseen, batch_id)
 
 
-def stream_score_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_ingest(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Ingest scorings as they arrive: drop redeliveries, parse the estimates, quarantine answers without one."""
     ingest = ScoreIngest(spark, output_folder(spark, output_dir))
     catch_up(ingest.writer(stream_table(spark, data_dir, "score_fact")))

@@ -14,7 +14,7 @@ from lotgauge.operators.reshape import one_row_each
 from lotgauge.operators.sales import priced_sales, segment_sales
 from lotgauge.operators.scores import lot_scores, parse_scorings
 from lotgauge.sources.batches import BatchLog, BatchTable
-from lotgauge.sources.scratch import materialize, output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_table, stream_table
 from lotgauge.streaming.sinks import catch_up, each_batch
@@ -140,14 +140,14 @@ class ErrorMonitor:
         return stored
 
 
-def stream_sale_score_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sale_score_join(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Match streaming sales with the streaming scorings of the 30 days before, whichever arrives first."""
     matcher = SaleScoreMatcher(spark, output_folder(spark, output_dir))
     catch_up(matcher.writer(stream_table(spark, data_dir, "lot_fact"), stream_table(spark, data_dir, "score_fact")))
     return matcher.pairs.read()
 
 
-def stream_monthly_error_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_error_alerts(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Keep each month's cleansed mean error and its 3% alert current as sales stream in."""
     monitor = ErrorMonitor(spark, output_folder(spark, output_dir))
     catch_up(monitor.writer(stream_table(spark, data_dir, "lot_fact"), read_table(spark, data_dir, "score_fact")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotgauge.functions.numbers import exact_mean
 from lotgauge.functions.periods import slot_start
 from lotgauge.operators.scores import newest, parse_scorings
-from lotgauge.sources.scratch import output_folder
+from lotgauge.sources.scratch import TRIAL_RUN, output_folder
 from lotgauge.sources.tables import stream_table
 from lotgauge.streaming.sinks import RunningTotals, catch_up
 
@@ -80,21 +80,21 @@ def sessions(slots: DataFrame) -> DataFrame:
     return bursts.filter("scorings > 1").drop("session")
 
 
-def stream_lot_score_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_lot_score_state(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Keep each lot's mean and latest AI estimate up to date as scorings stream in."""
     state = RunningTotals(spark, output_folder(spark, output_dir), "lot_score_state", ["lot"])
     catch_up(state.writer(lot_state(stream_table(spark, data_dir, "score_fact"))))
     return state.read()
 
 
-def stream_scoring_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_scoring_health(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Monitor the scoring service by hour and model version."""
     health = RunningTotals(spark, output_folder(spark, output_dir), "scoring_health", ["hour_start", "lids_version"])
     catch_up(health.writer(hourly_health(stream_table(spark, data_dir, "score_fact"))))
     return health.read()
 
 
-def stream_rescoring_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rescoring_sessions(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
     """Find bursts in which a lot is scored again and again, with no pause of more than 30 minutes."""
     slots = RunningTotals(spark, output_folder(spark, output_dir), "rescoring_slots", ["lot", "slot"])
     catch_up(slots.writer(activity_slots(stream_table(spark, data_dir, "score_fact"))))

@@ -3,27 +3,22 @@ import os
 import pytest
 
 from lotgauge.session import local_session
-from lotgauge.sources.scratch import TRIAL_DIR
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.driver.memory": "3g", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture(scope="session", autouse=True)
-def trial_runs(tmp_path_factory):
-    """Let the jobs run without an output folder."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setenv(TRIAL_DIR, str(tmp_path_factory.mktemp("trials")))
-        yield
-
-
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -100,6 +100,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
+def test_one_machine_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/data/warehouse/"}, sparkContext=context)
+    assert scratch_folder(session, "table").startswith("file:/data/warehouse/_scratch/table-")
+
+
 def test_a_real_folder_lists_like_report_files(spark, tmp_path):
     names = ["weekly/b.xlsx", "weekly/old/a (1).xlsx", "weekly/c.csv", "idle/d.csv", "stray.xlsx"]
     for day, name in enumerate(names, 1):
