@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotgauge.llm.clustering import cluster_vectors
 from lotgauge.llm.cotraining import score_quality
 from lotgauge.llm.cross_entropy import cross_entropy_difference
 from lotgauge.llm.language import fit_language_identifier, identify_languages
@@ -15,9 +17,13 @@ from lotgauge.llm.near_duplicates import near_duplicate_groups
 from lotgauge.llm.neighbours import nearest_neighbours
 from lotgauge.llm.packing import pack_in_length_buckets
 from lotgauge.llm.quality_rules import STATISTICS, remove_frequent_lines, with_text_statistics
+from lotgauge.llm.secret_ledger import BlobLedger
+from lotgauge.llm.secret_rules import BASE_RULES
 from lotgauge.llm.text import word_count
 from lotgauge.llm.token_store import read_token_store, token_index, write_token_store
+from lotgauge.llm.vectors import fixed_point, is_finite
 from lotgauge.llm.warc import capture_index, read_warc, write_warc
+from lotgauge.llm.whitening import fit_whitening, identity_error
 from lotgauge.operators.joins import among
 from lotgauge.sources.scratch import materialize, scratch_folder
 
@@ -114,3 +120,87 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan training batches of similar lengths over all documents."""
     return word_batches(corpus_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding, in fixed point, on each of the eight leading principal components, whitened.
+
+    ``n`` is the number of vectors, and ``deviation`` a vector's exact squared distance from their mean, times n
+    squared; it is null where that exceeds a long, as it does from some millions of vectors on. ``identity_error`` is
+    measured on the coordinates that are returned. A component without variance has no rows.
+    """
+    vectors = materialize(_fixed_point_embeddings(spark, data_dir, offset=100_000))
+    whitening = fit_whitening(vectors, "vector")
+    fitted = vectors.filter(F.size("vector") == len(whitening.mean))
+    sums = fitted.select(F.posexplode("vector")).groupBy("pos").sum("col").collect()
+
+    def squared_gap(entry: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(entry, F.lit(whitening.count)), total)
+        return F.try_multiply(gap, gap)
+
+    squares = F.zip_with("vector", F.lit([total for _, total in sorted(sums)]).cast("array<long>"), squared_gap)
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation")
+    whitened = materialize(fitted.select("vec_id", deviation, whitening.transform("vector", 8).alias("coordinates")))
+    return whitened.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained[:8].tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(whitened, "coordinates")).alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the finite embeddings of 64 dimensions, in fixed point, after ten rounds.
+
+    The first centroids are the vectors whose ids hash lowest. ``cluster_inertia`` and ``inertia`` sum the squared
+    distances of a cluster and of all, and ``centroid_sha256`` identifies a final centroid.
+    """
+    vectors = _fixed_point_embeddings(spark, data_dir, dimensions=64)
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    initial = [row.vector for row in vectors.orderBy(draw.asc_nulls_last(), "vector").take(8)]
+    centroids, _, assigned = cluster_vectors(vectors, initial, rounds=10)
+
+    totals = dict(assigned.groupBy("cluster").sum("distance").collect())
+    inertias = [totals.get(cluster, 0) for cluster in range(len(centroids))]
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return assigned.select(
+        "*",
+        F.get(F.lit(inertias).cast("array<long>"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("long").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The secrets in every document. With the ``ledger_dir`` of an earlier run, only new texts and rules are scanned.
+
+    ``spans`` lists all findings as kind:start:end. The counts and ``base_sha256`` cover those of the base rules.
+    """
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = BlobLedger(spark, ledger_dir or scratch_folder(spark, "ledger")).scan(docs).versions
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda span: span["kind"].isin(*kinds))
+
+    def listed(findings: Column | str) -> Column:
+        return F.array_join(F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed("findings").alias("spans"),
+    )
+
+
+def _fixed_point_embeddings(
+    spark: SparkSession, data_dir: str, offset: int = 0, dimensions: int | None = None
+) -> DataFrame:
+    embeddings = corpus_table(spark, data_dir, "embeddings").filter(is_finite("embedding"))
+    if dimensions:
+        embeddings = embeddings.filter(F.size("embedding") == dimensions)
+    return embeddings.select("vec_id", fixed_point("embedding", 1024, offset).alias("vector"))

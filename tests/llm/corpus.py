@@ -35,3 +35,14 @@ def by_id(frame):
     rows = frame.collect()
     assert len({row.doc_id for row in rows}) == len(rows)
     return {row.doc_id: row for row in rows}
+
+
+def embeddings(spark, vectors, kind="double"):
+    """Numbered from 0, in several partitions."""
+    return small_table(spark, enumerate(vectors), f"vec_id long, embedding array<{kind}>").repartition(3)
+
+
+def data_folder(folder, **tables):
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
