@@ -3,7 +3,7 @@
 An answer holds its point, low and high amounts in ``$.quote_results.result``. An amount counts if the whole
 text is valid JSON and the member is a number, or a string holding a plain decimal, that fits ``decimal(38,9)``.
 
-This is the costliest step of nearly every query, so there are two ways to the result object. ``parsed_result``
+This is the costliest step of nearly every query, so there are two ways to the result object. Spark's JSON parser
 takes any text. ``matched_result`` knows only the shallow layout that the model ordinarily writes, and takes
 about half the time. Where both give a result, they give the same amounts.
 
@@ -45,40 +45,62 @@ def _ordinary_answer() -> str:
 
 def matched_result(text: str) -> Column:
     """The text of an ordinary answer's result object; empty for any other answer."""
-    return F.regexp_extract(text, _ordinary_answer(), 1)
+    return F.expr(_matched_result(text))
 
 
-def parse_answer(text: str) -> Column:
-    """Parse the text for ``parsed_result``, unless it lacks the very name, which an escape could spell too."""
+def reading_steps(text: str) -> list[dict[str, str]]:
+    """SQL for the columns to add, step by step, on the way from an answer's text to its three amounts."""
+    return [
+        {"matched": _matched_result(text)},
+        {"envelope": f"CASE WHEN matched = '' THEN {_parse_answer(text)} END"},
+        {"parsed": _parsed_result("envelope")},
+        {name: _amount(member, text, "matched", "parsed") for name, member in MEMBERS.items()},
+    ]
+
+
+def variant_amount(typed: str, member: str, text: str) -> str:
+    """SQL for the amount in the variant ``typed``, which was parsed from the named member of the text."""
+    return f"try_cast({_variant_digits(typed, member, text)} AS {AMOUNT_TYPE})"
+
+
+def is_json_object(text: str) -> Column:
+    """Whether the text is one valid JSON object, whatever it holds."""
+    return F.expr(f"exists(array({_parse(text, 'string')}), parsed -> {_is_sound('parsed')})")
+
+
+def _matched_result(text: str) -> str:
+    return f"regexp_extract({text}, r'{_ordinary_answer()}', 1)"
+
+
+def _parse_answer(text: str) -> str:
+    """Parse the text for ``_parsed_result``, unless it lacks the very name, which an escape could spell too."""
     members = ", ".join(f"{member}: variant" for member in MEMBERS.values())
     parsed = _parse(text, f"struct<result: struct<{members}>>")
-    return F.expr(rf"CASE WHEN contains({text}, 'quote_results') OR contains({text}, r'\u') THEN {parsed} END")
+    return rf"CASE WHEN contains({text}, 'quote_results') OR contains({text}, r'\u') THEN {parsed} END"
 
 
-def parsed_result(parsed: str) -> Column:
-    """From the column that holds ``parse_answer``, the three members as variants; null unless the answer was valid."""
-    return F.expr(f"CASE WHEN {_is_sound(parsed)} THEN get({parsed}.answers, 0).quote_results.result END")
+def _parsed_result(parsed: str) -> str:
+    """The three members as variants; null unless the answer was valid."""
+    return f"CASE WHEN {_is_sound(parsed)} THEN get({parsed}.answers, 0).quote_results.result END"
 
 
-def amount(member: str, text: str, matched: str, parsed: str) -> Column:
+def _amount(member: str, text: str, matched: str, parsed: str) -> str:
     """A member's amount, from whichever of the two kinds of result there is."""
-    typed = f"{parsed}.{member}"
+    ordinary = rf"""get(regexp_extract_all({matched}, r'"{member}": *"?([.\d]+)'), 0)"""
+    digits = f"if({matched} <> '', {ordinary}, {_variant_digits(f'{parsed}.{member}', member, text)})"
+    return f"try_cast({digits} AS {AMOUNT_TYPE})"
+
+
+def _variant_digits(typed: str, member: str, text: str) -> str:
     # A variant holds a number with an exponent or over 38 digits as a double, which has lost digits. It still tells
     # which of the numbers that the text gives under this name is the member's own.
     spellings = rf"""regexp_extract_all({text}, r'"{member}"\s*:\s*(-?\d[-+.\deE]*)')"""
     place = f"array_position(try_cast({spellings} AS array<double>), nullif(double({typed}), 0D))"
-    digits = rf"""CASE
-        WHEN {matched} <> '' THEN get(regexp_extract_all({matched}, r'"{member}": *"?([.\d]+)'), 0)
+    return f"""CASE
         WHEN {typed} IS NULL THEN NULL
         WHEN schema_of_variant({typed}) = 'DOUBLE' THEN coalesce(get({spellings}, int({place}) - 1), string({typed}))
         WHEN string({typed}) RLIKE r'{PLAIN_DECIMAL}' THEN string({typed})
     END"""
-    return F.expr(f"try_cast({digits} AS {AMOUNT_TYPE})")
-
-
-def is_json_object(text: str) -> Column:
-    """Whether the text is one valid JSON object, whatever it holds."""
-    return F.expr(f"exists(array({_parse(text, 'string')}), parsed -> {_is_sound('parsed')})")
 
 
 def _parse(text: str, results_type: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -47,50 +47,39 @@ MAKE_GROUPS = {
 OTHER_MAKES = "Other"
 
 
-def _band(column: str, bands: Mapping[str, int | None]) -> Column:
+def _band(column: str, bands: Mapping[str, int | None]) -> str:
     branches = [
         f"ELSE '{label}'" if bound is None else f"WHEN {column} < {bound} THEN '{label}'"
         for label, bound in bands.items()
     ]
-    return F.expr(f"CASE {' '.join(branches)} END")
+    return f"CASE {' '.join(branches)} END"
 
 
-def acv_bucket() -> Column:
-    return _band("acv", ACV_BANDS)
-
-
-def price_bucket() -> Column:
-    return _band("high_bid_amt", PRICE_BANDS)
-
-
-def grade_bucket() -> Column:
-    return F.when(F.isnull("auto_grade_orig"), "Blank").otherwise(_band("auto_grade_orig", GRADE_BANDS))
-
-
-def make_bucket(loose: bool = False) -> Column:
-    """The make group of the sale's code: by exact match or, if ``loose``, ignoring padding and ASCII case."""
-    code = loosened(F.col("lot_make_cd")) if loose else F.col("lot_make_cd")
-    matches = [
-        F.when(code.isin((codes.lower() if loose else codes).split()), group) for group, codes in MAKE_GROUPS.items()
-    ]
-    return F.coalesce(*matches, F.lit(OTHER_MAKES))
+def _make_group() -> str:
+    branches = [f"WHEN lot_make_cd IN {tuple(codes.split())} THEN '{group}'" for group, codes in MAKE_GROUPS.items()]
+    return f"CASE {' '.join(branches)} ELSE '{OTHER_MAKES}' END"
 
 
 class Dimension(NamedTuple):
-    """``key`` ends the report's name, and ``name`` heads its table on a sheet."""
+    """``key`` ends the report's name, ``name`` heads its table on a sheet, and ``sql`` gives a sale's bucket."""
 
     key: str
     name: str
-    bucket: Callable[[], Column]
+    sql: str
+
+    def bucket(self) -> Column:
+        return F.expr(self.sql)
 
 
-ACV = Dimension("acv", "ACV_Bucket", acv_bucket)
-PRICE = Dimension("price", "Sale_Price_Bucket", price_bucket)
-TITLE = Dimension("title", "Title_Type_Bucket", lambda: F.col("sales_title_grp_long_desc"))
-GRADE = Dimension("grade", "AutoGrade_Bucket", grade_bucket)
-MAKE = Dimension("make", "Make_Bucket", make_bucket)
-LOSS = Dimension("loss", "Loss_Type_Bucket", lambda: F.col("loss_type_desc"))
-LOT_TYPE = Dimension("lot_type", "Lot_Type_Bucket", lambda: F.col("lot_type_cd"))
+ACV = Dimension("acv", "ACV_Bucket", _band("acv", ACV_BANDS))
+PRICE = Dimension("price", "Sale_Price_Bucket", _band("high_bid_amt", PRICE_BANDS))
+TITLE = Dimension("title", "Title_Type_Bucket", "sales_title_grp_long_desc")
+GRADE = Dimension(
+    "grade", "AutoGrade_Bucket", f"if(auto_grade_orig IS NULL, 'Blank', {_band('auto_grade_orig', GRADE_BANDS)})"
+)
+MAKE = Dimension("make", "Make_Bucket", _make_group())
+LOSS = Dimension("loss", "Loss_Type_Bucket", "loss_type_desc")
+LOT_TYPE = Dimension("lot_type", "Lot_Type_Bucket", "lot_type_cd")
 DIMENSIONS = (ACV, PRICE, TITLE, GRADE, MAKE, LOSS, LOT_TYPE)
 
 # Each segment's six reports, in the order of its sheet.
@@ -98,3 +87,24 @@ SEGMENT_DIMENSIONS = {
     FLEET: (ACV, PRICE, TITLE, GRADE, LOSS, LOT_TYPE),
     INSURANCE: (ACV, PRICE, TITLE, MAKE, LOSS, LOT_TYPE),
 }
+
+
+def acv_bucket() -> Column:
+    return ACV.bucket()
+
+
+def price_bucket() -> Column:
+    return PRICE.bucket()
+
+
+def grade_bucket() -> Column:
+    return GRADE.bucket()
+
+
+def make_bucket(loose: bool = False) -> Column:
+    """The make group of the sale's code: by exact match or, if ``loose``, ignoring padding and ASCII case."""
+    if not loose:
+        return MAKE.bucket()
+    code = loosened(F.col("lot_make_cd"))
+    matches = [F.when(code.isin(codes.lower().split()), group) for group, codes in MAKE_GROUPS.items()]
+    return F.coalesce(*matches, F.lit(OTHER_MAKES))

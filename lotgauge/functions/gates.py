@@ -1,6 +1,6 @@
 """Which segment a sale belongs to, which quote counts for it, and which sales are fit to evaluate an estimator by.
 
-The expressions read the columns of ``lot_fact``.
+The expressions read the columns of ``lot_fact``. Those that the catalog's SQL functions need also come as SQL text.
 """
 
 from __future__ import annotations
@@ -51,15 +51,33 @@ GATES = {
     (INSURANCE, AI): (*BASIC_RULES, COLLISION),
 }
 
+SEGMENT_SQL = f"CASE WHEN {_INSURANCE_SALE} THEN '{INSURANCE}' WHEN {_FLEET_SALE} THEN '{FLEET}' END"
+EFFECTIVE_QUOTE_SQL = "CASE WHEN quote_amt_new > 0 THEN quote_amt_new WHEN quote_amt > 0 THEN quote_amt END"
+
+
+def in_segment_sql(segments: Iterable[str] = SEGMENTS) -> str:
+    return f"({' OR '.join(f'({_SEGMENT_CONDITIONS[name]})' for name in segments)})"
+
+
+def passes_sql(rules: Iterable[Rule]) -> str:
+    conditions = " AND ".join(rule.condition for rule in rules)
+    return f"coalesce({conditions or 'true'}, false)"
+
+
+def gate_sql(estimator: str, segments: Iterable[str] = SEGMENTS) -> str:
+    """``gate``, which is false outside these segments."""
+    branches = (f"WHEN {in_segment_sql([name])} THEN {passes_sql(GATES[name, estimator])}" for name in segments)
+    return f"CASE {' '.join(branches)} ELSE false END"
+
 
 def in_segment(segments: Iterable[str] = SEGMENTS) -> Column:
     """Whether the sale is in one of the segments, in a form that Parquet can filter on."""
-    return F.expr(" OR ".join(f"({_SEGMENT_CONDITIONS[name]})" for name in segments))
+    return F.expr(in_segment_sql(segments))
 
 
 def segment() -> Column:
     """The sale's segment. Other business units, and Fleet sales without a seller, have none."""
-    return F.when(in_segment([INSURANCE]), INSURANCE).when(in_segment([FLEET]), FLEET)
+    return F.expr(SEGMENT_SQL)
 
 
 def by_segment(choices: Mapping[str, Column]) -> Column:
@@ -69,19 +87,14 @@ def by_segment(choices: Mapping[str, Column]) -> Column:
 
 def effective_quote() -> Column:
     """The new quote if it is positive, else the old one if that is, else null."""
-    return F.expr("CASE WHEN quote_amt_new > 0 THEN quote_amt_new WHEN quote_amt > 0 THEN quote_amt END")
+    return F.expr(EFFECTIVE_QUOTE_SQL)
 
 
 def passes(rules: Iterable[Rule]) -> Column:
     """Whether the sale passes all the rules; never null."""
-    conditions = " AND ".join(rule.condition for rule in rules)
-    return F.expr(f"coalesce({conditions or 'true'}, false)")
+    return F.expr(passes_sql(rules))
 
 
 def gate(estimator: str) -> Column:
     """Whether the sale's row passes its own segment's gate for the estimator; false without a segment."""
-    return (
-        F.when(in_segment([INSURANCE]), passes(GATES[INSURANCE, estimator]))
-        .when(in_segment([FLEET]), passes(GATES[FLEET, estimator]))
-        .otherwise(False)
-    )
+    return F.expr(gate_sql(estimator))

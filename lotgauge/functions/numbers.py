@@ -7,19 +7,85 @@ rounded once.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(38,9)"
 PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
+# The rest of a ``Split`` is good to about 1e-16. A number this near to a half is one, as when thirds add up to it.
+_HALF_TOLERANCE = "1e-14"
 
-def decimal_parts(amount: str) -> dict[str, Column]:
+
+class Split(NamedTuple):
+    """SQL for a number as two doubles: an integer ``whole``, and a ``rest`` that is small or known to be zero.
+
+    Doubles add and multiply integers exactly up to 2^53, many times faster than wide decimals do, and a quotient's
+    remainder is exact too. So the rest keeps sixteen digits after the point however large the whole is.
+    """
+
+    whole: str
+    rest: str | None = None
+
+    def value(self) -> str:
+        return f"({self.whole} + {self.rest})" if self.rest else self.whole
+
+    def plus(self, integer: str) -> Split:
+        return Split(f"({self.whole} + {integer})", self.rest)
+
+    def times(self, integer: str) -> Split:
+        return Split(f"({self.whole} * {integer})", self.rest and f"({self.rest} * {integer})")
+
+    def over(self, integer: str) -> Split:
+        """The quotient, with a rest of at most a half; null for a divisor of zero."""
+        whole = f"rint(try_divide({self.value()}, {integer}))"
+        return Split(whole, f"try_divide({self.plus(f'-{whole} * {integer}').value()}, {integer})")
+
+    def magnitude(self) -> Split:
+        return self.times(f"signum({self.value()})")
+
+    def total(self, weight: str) -> Split:
+        """Aggregate: the weighted sum. The rests' first nine decimals are added as integers too."""
+        wholes = f"sum({weight} * {self.whole})"
+        if not self.rest:
+            return Split(wholes)
+        billionths = f"rint({self.rest} * 1e9)"
+        beyond = f"({self.rest} * 1e9 - {billionths})"
+        return Split(wholes, f"((sum({weight} * {billionths}) + sum({weight} * {beyond})) / 1e9)")
+
+    def rounded(self) -> str:
+        """The nearest integer, halves going away from zero; never minus zero."""
+        return f"({self.whole} + rint({self.rest} + signum({self.value()}) * {_HALF_TOLERANCE}) + 0D)"
+
+
+def decimal_parts_sql(amount: str) -> dict[str, str]:
     """A decimal column's ``whole`` number and ``fraction``, both decimals that leave room for their sums."""
     whole = f"if({amount} < 0, ceil({amount}), floor({amount}))"
     # The difference equals the remainder and takes a tenth of its time, but is null beyond the range of a long.
     difference = f"cast(try_cast({amount} AS decimal(28,9)) - try_cast({amount} AS bigint) AS decimal(10,9))"
-    return {"whole": F.expr(whole), "fraction": F.expr(f"coalesce({difference}, {amount} % 1)")}
+    return {"whole": whole, "fraction": f"coalesce({difference}, {amount} % 1)"}
+
+
+def decimal_parts(amount: str) -> dict[str, Column]:
+    return {name: F.expr(part) for name, part in decimal_parts_sql(amount).items()}
+
+
+def undivided_mean(whole: str, fraction: str, count: str = "1") -> str:
+    """SQL for a mean with all its digits: a struct of the sums of ``decimal_parts`` and the count to divide them by."""
+    billionths = f"rint(double({fraction}) * 1e9)"
+    return f"named_struct('whole', double({whole}), 'billionths', {billionths}, 'count', double({count}))"
+
+
+def undivided_amount(amount: str) -> str:
+    """SQL for a single decimal amount in the form of ``undivided_mean``."""
+    return undivided_mean(**decimal_parts_sql(amount))
+
+
+def total_in_cents(undivided: str) -> Split:
+    """The sum that an ``undivided_mean`` holds."""
+    return Split(f"{undivided}.billionths").over("1e7").plus(f"{undivided}.whole * 100")
 
 
 def mean_of_parts(whole: Column, fraction: Column, count: Column) -> Column:
@@ -52,13 +118,8 @@ def total_in_thousandths(amount: str, weight: str = "1") -> Column:
     return F.expr(in_thousandths(*(f"sum({weight} * {part})" for part in parts)))
 
 
-def round_money(value: Column) -> Column:
-    """Round half away from zero to cents. Spark goes by a double's decimal digits, so 100.015 goes up."""
-    return F.round(value, 2)
-
-
 def round_ratio(value: Column) -> Column:
-    """Round half away from zero to four decimals."""
+    """Round half away from zero to four decimals. Spark goes by a double's decimal digits, so 0.00015 goes up."""
     return F.round(value, 4)
 
 

@@ -98,6 +98,17 @@ def period_rows(run_date: date | Column) -> Column:
     return F.inline(F.array(*periods))
 
 
+def period_bounds_sql(run_date: str) -> dict[str, tuple[str, str]]:
+    """Each period's first and last day as SQL, for a run date that is itself SQL, such as a function's parameter."""
+    monday, first = f"trunc({run_date}, 'week')", f"trunc({run_date}, 'month')"
+    bounds = (
+        (f"date_sub({monday}, 7)", f"date_sub({monday}, 1)"),
+        (f"add_months({first}, -1)", f"date_sub({first}, 1)"),
+        (f"add_months({monday}, -3)", run_date),
+    )
+    return dict(zip(PERIOD_NAMES, bounds))
+
+
 def period_rank(column: str = "period") -> Column:
     """A period's place in the reports, from 1; 0 for any other text."""
     return F.array_position(F.lit(list(PERIOD_NAMES)), F.col(column)).cast("int")

@@ -1,101 +1,116 @@
-"""The block of volume, coverage and error figures that every accuracy report shows."""
+"""The block of volume, coverage and error figures that every accuracy report shows.
+
+It is written once, as SQL, for DataFrames and for the catalog's SQL functions alike. Money is computed in cents and
+ratios in basis points, each as a ``Split``, so a figure is rounded once, from all its digits.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lotgauge.functions.errors import bias_of_means
 from lotgauge.functions.gates import AI, ESTIMATORS, QUOTE
-from lotgauge.functions.numbers import fixed_point_parts, in_thousandths, round_money, round_ratio
+from lotgauge.functions.numbers import Split, total_in_cents
+from lotgauge.operators.scores import AI_VALUES
 
-# The values that are compared with the price, by the estimator whose gate decides which sales count for them.
-_VALUES = {QUOTE: ("quote",), AI: ("ai", "ai_low", "ai_high")}
+# The values that are compared with the price, and the estimator whose gate decides which sales count for each.
+_VALUES = {"quote": QUOTE, **dict.fromkeys(AI_VALUES, AI)}
 
 # Each count of distinct lots, and the rows that it counts them among.
 _UNITS = {"units_sold": "true", "quote_units": "quote_flag", "ai_units": "ai_flag"}
 
 _MONEY_SUFFIXES = ("_asp", "_avg", "_mae")
+_CENTS, _BASIS_POINTS = "100", "1e4"
 
-# Relative errors are summed in basis points, which keeps thirteen of their decimals.
-_BASIS_POINTS = 10_000
-
-
-def _mean_terms() -> dict[str, str]:
-    """Each mean's term for one row, null where the row does not count."""
-    terms = {}
-    for estimator, values in _VALUES.items():
-        own = {f"{estimator}_asp": "price"}
-        for value in values:
-            own[f"{value}_avg"] = value
-            own[f"{value}_mae"] = f"abs({value} - price)"
-            own[f"{value}_mape"] = f"try_divide(abs({value} - price) * {_BASIS_POINTS}, abs(price))"
-        terms.update({name: f"CASE WHEN {estimator}_flag THEN {term} END" for name, term in own.items()})
-    return terms
 
+def _figures_of(estimator: str) -> list[str]:
+    values = [value for value, own in _VALUES.items() if own == estimator]
+    errors = [f"{value}_{figure}" for value in values for figure in ("avg", "mean_err_pct", "mae", "mape")]
+    return [f"{estimator}_asp", *errors]
 
-def _figures() -> dict[str, str]:
-    """The block's columns in order, in terms of the counts and of each term's total and weight."""
 
-    def mean(term: str, unit: int = 1) -> str:
-        return f"try_divide({term}_total, {term}_weight * {1000 * unit})"
-
-    figures = {name: name for name in _UNITS}
-    figures.update({f"{estimator}_coverage": f"{estimator}_units / units_sold" for estimator in ESTIMATORS})
-    for estimator, values in _VALUES.items():
-        figures[f"{estimator}_asp"] = mean(f"{estimator}_asp")
-        for value in values:
-            figures[f"{value}_avg"] = mean(f"{value}_avg")
-            figures[f"{value}_mean_err_pct"] = bias_of_means(f"{value}_avg", f"{estimator}_asp")
-            figures[f"{value}_mae"] = mean(f"{value}_mae")
-            figures[f"{value}_mape"] = mean(f"{value}_mape", _BASIS_POINTS)
-    return figures
-
-
-METRICS = tuple(_figures())
+METRICS = (*_UNITS, "quote_coverage", "ai_coverage", *_figures_of(QUOTE), *_figures_of(AI))
 PUBLISHED_METRICS = tuple(name for name in METRICS if name not in ("quote_units", "ai_units"))
 
 
-def accuracy_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The unrounded metric block per group. Each mean skips its own nulls, and a zero divisor gives null.
+def accuracy_metrics(rows: DataFrame, keys: Sequence[str], rounded: bool = True) -> DataFrame:
+    """The metric block per group. Each mean skips its own nulls, and a zero divisor gives null.
 
     ``rows`` has the keys, ``lot_nbr``, ``repeated`` (false only if the lot has no second row in any group),
-    ``weight``, ``quote_flag``, ``ai_flag``, ``price``, ``quote``, ``ai``, ``ai_low`` and ``ai_high``.
+    ``weight``, ``quote_flag``, ``ai_flag``, ``price`` and ``quote`` in whole cents, and the ``EXACT_VALUES``.
+    If ``rounded``, money has two decimals and ratios four, halves going away from zero.
 
     Counting distinct lots would ordinarily shuffle a row per lot and group. Here only repeated lots keep their
     number; the rest, nearly all, can be counted by row and collapse to one row per group before the shuffle.
     """
-    terms = _mean_terms()
-    amounts = ["price", *_VALUES[QUOTE], *_VALUES[AI]]
-    narrow = rows.selectExpr(
-        *keys,
-        "CASE WHEN repeated THEN lot_nbr END AS repeated_lot",
-        "quote_flag",
-        "ai_flag",
-        *(f"double({name}) AS {name}" for name in ("weight", *amounts)),
-    ).selectExpr("*", *(f"{term} AS {name}" for name, term in terms.items()))
-    parts = {f"{name}_{part}": sql for name in terms for part, sql in fixed_point_parts(name).items()}
-    partial = narrow.groupBy(*keys, "repeated_lot").agg(
-        *(F.expr(f"count_if({counted}) AS {name}") for name, counted in _UNITS.items()),
-        *(F.expr(f"sum(weight * {part}) AS {name}") for name, part in parts.items()),
-        *(F.expr(f"sum(if({name} IS NULL, 0D, weight)) AS {name}_weight") for name in terms),
-    )
-    totals = partial.groupBy(*keys).agg(
-        *(F.expr(f"sum(if(repeated_lot IS NULL, {name}, least({name}, 1))) AS {name}") for name in _UNITS),
-        *(F.expr(f"{in_thousandths(f'sum({name}_whole)', f'sum({name}_billionths)')} {name}_total") for name in terms),
-        *(F.expr(f"sum({name}_weight) AS {name}_weight") for name in terms),
-    )
-    return totals.selectExpr(*keys, *(f"{figure} AS {name}" for name, figure in _figures().items()))
-
-
-def rounded(metrics: DataFrame) -> DataFrame:
-    """Round the block for publication: money to cents, ratios to four decimals."""
-    return metrics.withColumns(
-        {
-            name: (round_money if name.endswith(_MONEY_SUFFIXES) else round_ratio)(F.col(name))
-            for name in METRICS
-            if name not in _UNITS
-        }
-    )
+    return rows.sparkSession.sql(metrics_sql("TABLE {rows}", keys, rounded), rows=rows)
+
+
+def metrics_sql(rows: str, keys: Sequence[str], rounded: bool = True) -> str:
+    """``accuracy_metrics`` over any query of such rows."""
+    group = ", ".join(keys)
+    query, terms = _with_terms(rows, group)
+    weights = ", ".join(f"sum({name}_weight) AS {name}_weight" for name in terms)
+
+    sums, partial = _as_columns({name: term.total(f"{name}_weight") for name, term in terms.items()}, "sum")
+    lots = ", ".join(f"count_if({counted}) AS {name}" for name, counted in _UNITS.items())
+    query = f"SELECT {group}, repeated_lot, {lots}, {sums}, {weights} FROM ({query}) GROUP BY {group}, repeated_lot"
+
+    added = {name: Split(*(part and f"sum({part})" for part in number)) for name, number in partial.items()}
+    sums, totals = _as_columns(added, "total")
+    lots = ", ".join(f"sum(if(repeated_lot IS NULL, {name}, least({name}, 1))) AS {name}" for name in _UNITS)
+    query = f"SELECT {group}, {lots}, {sums}, {weights} FROM ({query}) GROUP BY {group}"
+
+    columns, quotients = _as_columns(_quotients(totals), "quotient")
+    figures = {name: name for name in _UNITS}
+    for name, quotient in quotients.items():
+        unit = _CENTS if name.endswith(_MONEY_SUFFIXES) else _BASIS_POINTS
+        figures[name] = f"{quotient.rounded() if rounded else quotient.value()} / {unit} AS {name}"
+    query = f"SELECT {group}, {', '.join(_UNITS)}, {columns} FROM ({query})"
+    return f"SELECT {group}, {', '.join(figures[name] for name in METRICS)} FROM ({query})"
+
+
+def _as_columns(numbers: Mapping[str, Split], stage: str) -> tuple[str, dict[str, Split]]:
+    """A select list that computes the numbers, and the same numbers as later steps read them."""
+    read = {name: Split(f"{name}_{stage}", own.rest and f"{name}_{stage}_rest") for name, own in numbers.items()}
+    parts = (f"{sql} AS {column}" for name in numbers for sql, column in zip(numbers[name], read[name]) if sql)
+    return ", ".join(parts), read
+
+
+def _with_terms(rows: str, group: str) -> tuple[str, dict[str, Split]]:
+    """A query that gives each row the terms of the means, each with a weight that is null if it is left out."""
+    carried = [group, "quote_flag", "ai_flag", "if(repeated, lot_nbr, NULL) AS repeated_lot"]
+    carried += [f"if({estimator}_flag, double(weight), NULL) AS {estimator}_weight" for estimator in ESTIMATORS]
+    carried += [f"rint(double({name}) * {_CENTS}) AS {name}_cents" for name in ("price", "quote")]
+    carried += [f"{name}_exact.count AS {name}_count" for name in AI_VALUES]
+    summing, sums = _as_columns({name: total_in_cents(f"{name}_exact") for name in AI_VALUES}, "cents")
+    dividing, means = _as_columns({name: own.over(f"{name}_count") for name, own in sums.items()}, "mean")
+    values = {"quote": Split("quote_cents"), **means}
+    comparing, gaps = _as_columns({name: own.plus("-price_cents").magnitude() for name, own in values.items()}, "gap")
+    relative = {name: gap.times(_BASIS_POINTS).over("abs(price_cents)") for name, gap in gaps.items()}
+    relating, shares = _as_columns(relative, "share")
+
+    terms, weights = {}, []
+    for value, estimator in _VALUES.items():
+        own = {f"{value}_avg": values[value], f"{value}_mae": gaps[value], f"{value}_mape": shares[value]}
+        if value == estimator:
+            own[f"{estimator}_asp"] = Split("price_cents")
+        weights += [f"if({term.whole} IS NULL, NULL, {estimator}_weight) {name}_weight" for name, term in own.items()]
+        terms |= own
+    query = f"SELECT {', '.join(carried)}, {summing} FROM ({rows})"
+    for columns in (dividing, comparing, relating, ", ".join(weights)):
+        query = f"SELECT *, {columns} FROM ({query})"
+    return query, terms
+
+
+def _quotients(totals: Mapping[str, Split]) -> dict[str, Split]:
+    """Every figure but the counts, each as one division."""
+    quotients = {name: total.over(f"{name}_weight") for name, total in totals.items()}
+    for estimator in ESTIMATORS:
+        quotients[f"{estimator}_coverage"] = Split(f"{estimator}_units").times(_BASIS_POINTS).over("units_sold")
+    for value, estimator in _VALUES.items():
+        divisor = totals[f"{estimator}_asp"].times(f"{value}_avg_weight").whole
+        excess = totals[f"{value}_avg"].times(f"{estimator}_asp_weight").plus(f"-{divisor}")
+        quotients[f"{value}_mean_err_pct"] = excess.times(_BASIS_POINTS).over(divisor)
+    return quotients

@@ -6,11 +6,11 @@ map task sends on one row per lot, and the answers' text is left behind at the s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotgauge.functions import answers
-from lotgauge.functions.numbers import decimal_parts, mean_of_parts
+from lotgauge.functions.numbers import decimal_parts_sql, mean_of_parts, undivided_amount, undivided_mean
 
 # Of a lot's scorings that have an estimate, the latest is the greatest by these columns, null being smallest.
 RECENCY_ORDER = ("crt_dt", "estimate", "low", "high", "lids_version")
@@ -18,6 +18,9 @@ RECENCY_ORDER = ("crt_dt", "estimate", "low", "high", "lids_version")
 # A scoring's amounts, by the names that they carry in the reports.
 AI_VALUES = {"ai": "estimate", "ai_low": "low", "ai_high": "high"}
 
+# The same three with all their digits, as ``undivided_mean``, which is how the reports' figures are computed from them.
+EXACT_VALUES = tuple(f"{name}_exact" for name in AI_VALUES)
+
 # What is added up of each amount, on the way to its mean.
 _TOTALS = ("whole", "fraction", "count")
 
@@ -33,34 +36,56 @@ def parse_scorings(score_fact: DataFrame) -> DataFrame:
     """
     if set(answers.MEMBERS) <= set(score_fact.columns):
         return score_fact.withColumnRenamed("lot", "lot_nbr")
-    text = "output_details_json"
-    results = (
-        score_fact.withColumn("matched", answers.matched_result(text))
-        .withColumn("parsed", F.when(F.col("matched") == "", answers.parse_answer(text)))
-        .withColumn("parsed", answers.parsed_result("parsed"))
-    )
-    scorings = results.select(
-        F.col("lot").alias("lot_nbr"),
-        *(name for name in score_fact.columns if name != "lot"),
-        *(answers.amount(member, text, "matched", "parsed").alias(name) for name, member in answers.MEMBERS.items()),
-    )
+    read = score_fact
+    for step in answers.reading_steps("output_details_json"):
+        read = read.withColumns({name: F.expr(value) for name, value in step.items()})
+    others = (name for name in score_fact.columns if name != "lot")
+    scorings = read.select(F.col("lot").alias("lot_nbr"), *others, *answers.MEMBERS)
     # Spark would push a filter on the estimate into the scan as a second copy of all the parsing. It moves no
     # filter through the generator that produces the filtered column.
     return scorings.withColumn("estimate", F.explode(F.array("estimate")))
 
 
+def newest_sql(*columns: str) -> str:
+    return f"max(CASE WHEN estimate IS NOT NULL THEN struct({', '.join(columns)}) END)"
+
+
 def newest(*columns: str) -> Column:
     """Aggregate: the greatest combination of the columns among scorings that have an estimate."""
-    return F.expr(f"max(CASE WHEN estimate IS NOT NULL THEN struct({', '.join(columns)}) END)")
+    return F.expr(newest_sql(*columns))
+
+
+def amount_totals_sql() -> dict[str, str]:
+    """Aggregates by name: all that the means of the three amounts are made of."""
+    totals = {}
+    for name, amount in AI_VALUES.items():
+        totals |= {f"{name}_{total}": f"sum({part})" for total, part in decimal_parts_sql(amount).items()}
+        totals[f"{name}_count"] = f"count({amount})"
+    return totals
+
+
+def exact_means_sql() -> dict[str, str]:
+    """``EXACT_VALUES`` from the columns of ``amount_totals_sql``."""
+    return {f"{name}_exact": undivided_mean(*(f"{name}_{total}" for total in _TOTALS)) for name in AI_VALUES}
+
+
+def exact_latest_sql() -> dict[str, str]:
+    """``EXACT_VALUES`` from the scoring in the column ``latest``."""
+    return {f"{name}_exact": undivided_amount(f"latest.{amount}") for name, amount in AI_VALUES.items()}
+
+
+def _named(expressions: dict[str, str]) -> list[Column]:
+    return [F.expr(value).alias(name) for name, value in expressions.items()]
 
 
 def _amount_totals() -> list[Column]:
-    sums = [
-        F.sum(part).alias(f"{name}_{total}")
-        for name, amount in AI_VALUES.items()
-        for total, part in decimal_parts(amount).items()
-    ]
-    return [*sums, *(F.count(amount).alias(f"{name}_count") for name, amount in AI_VALUES.items())]
+    return _named(amount_totals_sql())
+
+
+def _means() -> list[Column]:
+    """The three means, as doubles and as ``EXACT_VALUES``, from the columns of ``amount_totals_sql``."""
+    doubles = (mean_of_parts(*(F.col(f"{name}_{total}") for total in _TOTALS)).alias(name) for name in AI_VALUES)
+    return [*doubles, *_named(exact_means_sql())]
 
 
 def lot_totals(scorings: DataFrame) -> DataFrame:
@@ -77,15 +102,15 @@ def add_up_totals(totals: DataFrame) -> DataFrame:
 
 def scores_from_totals(totals: DataFrame) -> DataFrame:
     """``lot_scores`` from ``lot_totals``."""
-    means = (mean_of_parts(*(F.col(f"{name}_{total}") for total in _TOTALS)).alias(name) for name in AI_VALUES)
-    return totals.select("lot_nbr", "scorings", F.col("ai_count").alias("estimates"), *means, "latest")
+    return totals.select("lot_nbr", "scorings", F.col("ai_count").alias("estimates"), *_means(), "latest")
 
 
 def lot_scores(scorings: DataFrame) -> DataFrame:
     """One row per lot with both readings of its scorings. Spark computes only the columns that are used.
 
     ``ai``, ``ai_low`` and ``ai_high`` are means over all scorings, each skipping its own nulls, as the summary
-    wants them. ``latest`` is the latest scoring, if any has an estimate, as the detail reports want it.
+    wants them; they also come as ``EXACT_VALUES``. ``latest`` is the latest scoring, if any has an estimate, as the
+    detail reports want it.
     """
     return scores_from_totals(lot_totals(scorings))
 
@@ -115,7 +140,7 @@ def score_timeline(scorings: DataFrame, known_from: Column, sales: DataFrame, as
     calendar however often it was scored or sold.
 
     Per ``lot_nbr`` and ``tick``: the number of ``sales`` asking, the ``next_tick``, the ``known_estimate`` (the
-    latest so far) and the means so far (``ai``, ``ai_low``, ``ai_high``); and over all of the lot's scorings its
+    latest so far) and the means so far, named as in ``lot_scores``; and over all of the lot's scorings its
     ``final_estimate`` and ``mean_estimate``, along with its total ``lot_sales``.
     """
     events = scorings.select("lot_nbr", known_from.alias("tick"), "crt_dt", *AI_VALUES.values()).unionByName(
@@ -129,18 +154,15 @@ def score_timeline(scorings: DataFrame, known_from: Column, sales: DataFrame, as
     in_order = Window.partitionBy("lot_nbr").orderBy(F.asc_nulls_last("tick"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def mean(name: str, frame: WindowSpec) -> Column:
-        return mean_of_parts(*(F.sum(f"{name}_{total}").over(frame) for total in _TOTALS))
-
-    return ticks.select(
+    running = ticks.select(
         "lot_nbr",
         "tick",
         "sales",
         F.lead("tick").over(in_order).alias("next_tick"),
         F.max("latest").over(so_far)["estimate"].alias("known_estimate"),
-        *(mean(name, so_far).alias(name) for name in AI_VALUES),
         F.max("latest").over(ever)["estimate"].alias("final_estimate"),
-        mean("ai", ever).alias("mean_estimate"),
+        mean_of_parts(*(F.sum(f"ai_{total}").over(ever) for total in _TOTALS)).alias("mean_estimate"),
         F.sum("sales").over(ever).alias("lot_sales"),
+        *(F.sum(total).over(so_far).alias(total) for total in amount_totals_sql()),
     )
+    return running.select("*", *_means()).drop(*amount_totals_sql())

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions import gates
 from lotgauge.functions.errors import as_double, error, mean_err_pct, row_count
-from lotgauge.functions.numbers import exact_gap, magnitude_block, total_gap
+from lotgauge.functions.numbers import exact_gap, magnitude_block, total_gap, undivided_amount
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, horizon, past_month
 from lotgauge.operators import ordered
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.metrics import accuracy_metrics
 from lotgauge.operators.reshape import feature_levels, one_row_each
 from lotgauge.operators.sales import estimator_values, label_sales, priced_sales, with_lot_scores
-from lotgauge.operators.scores import latest_estimates, parse_scorings
+from lotgauge.operators.scores import EXACT_VALUES, latest_estimates, parse_scorings
 from lotgauge.sources.scratch import materialize
 from lotgauge.sources.tables import read_facts
 
@@ -33,9 +33,7 @@ def by_seller(lot_fact: DataFrame, score_fact: DataFrame, run_date: date) -> Dat
             "weight": F.lit(1),
             "quote_flag": gates.passes(gates.LOOSE_QUOTE_RULES),
             "ai_flag": gates.passes(gates.BASIC_RULES) & F.isnotnull("estimate"),
-            "ai": F.col("estimate"),
-            "ai_low": F.lit(None),
-            "ai_high": F.lit(None),
+            **dict.fromkeys(EXACT_VALUES, F.expr(undivided_amount("estimate"))),
         }
     )
     figures = ("coverage", "mean_err_pct", "mae", "mape")
@@ -44,7 +42,7 @@ def by_seller(lot_fact: DataFrame, score_fact: DataFrame, run_date: date) -> Dat
         for estimator in gates.ESTIMATORS
     )
     seller = "seller_parent_company"
-    sellers = materialize(accuracy_metrics(rows, [seller]).select(seller, "units_sold", estimators))
+    sellers = materialize(accuracy_metrics(rows, [seller], rounded=False).select(seller, "units_sold", estimators))
     # Volumes are ranked rather than sellers: n sales leave room for at most sqrt(2n) different volumes.
     larger = Window.partitionBy("estimator").orderBy(F.desc("units_sold"))
     volumes = sellers.groupBy("estimator", "units_sold").count()

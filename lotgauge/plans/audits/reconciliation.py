@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, trailing_3_months
-from lotgauge.operators.metrics import PUBLISHED_METRICS, accuracy_metrics, rounded
+from lotgauge.operators.metrics import PUBLISHED_METRICS, accuracy_metrics
 from lotgauge.operators.reshape import one_row_each
 from lotgauge.operators.sales import in_each_period
 from lotgauge.operators.updates import apply_updates, deciding_updates
@@ -73,7 +73,7 @@ def weighting_effect(lot_fact: DataFrame, score_fact: DataFrame, run_date: date)
     sales = in_each_period(weighted_sales(lot_fact, per_lot, within=trailing_3_months(run_date)), run_date)
     twice = sales.withColumn("is_after", F.explode(F.lit([False, True])))
     reweighted = twice.withColumn("weight", F.expr("if(is_after, weight, 1)"))
-    return changed_figures(rounded(accuracy_metrics(reweighted, ["segment", "period", "is_after"])))
+    return changed_figures(accuracy_metrics(reweighted, ["segment", "period", "is_after"]))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

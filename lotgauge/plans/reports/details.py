@@ -19,10 +19,10 @@ from lotgauge.functions.buckets import SEGMENT_DIMENSIONS, Dimension
 from lotgauge.functions.gates import AI, ESTIMATORS, FLEET, INSURANCE, QUOTE, SEGMENTS, by_segment, gate, in_segment
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, Span, trailing_3_months
 from lotgauge.operators.joins import lookup
-from lotgauge.operators.metrics import METRICS, accuracy_metrics, rounded
+from lotgauge.operators.metrics import METRICS, accuracy_metrics
 from lotgauge.operators.reshape import one_row_each
 from lotgauge.operators.sales import in_each_period, label_sales
-from lotgauge.operators.scores import AI_VALUES
+from lotgauge.operators.scores import AI_VALUES, exact_latest_sql
 from lotgauge.plans.reports.summary import reported_lot_scores
 from lotgauge.sources.tables import read_facts
 
@@ -48,7 +48,8 @@ def weighted_sales(
             for estimator in ESTIMATORS
         ),
     )
-    latest = per_lot.selectExpr("lot_nbr", *(f"latest.{amount} AS {name}" for name, amount in AI_VALUES.items()))
+    amounts = {name: f"latest.{amount}" for name, amount in AI_VALUES.items()} | exact_latest_sql()
+    latest = per_lot.selectExpr("lot_nbr", *(f"{amount} AS {name}" for name, amount in amounts.items()))
     lots = passing.filter("shown > 0").join(latest, "lot_nbr", "left")
 
     def passed(estimator: str) -> Column:
@@ -72,7 +73,7 @@ def one_detail(
     per_lot = reported_lot_scores(lot_fact.filter(in_segment([segment])), score_fact, run_date)
     sales = weighted_sales(lot_fact, per_lot, [segment], trailing_3_months(run_date))
     rows = in_each_period(sales.withColumn("bucket", dimension.bucket()), run_date)
-    report = rounded(accuracy_metrics(rows, ["period_rank", "period", "bucket"]))
+    report = accuracy_metrics(rows, ["period_rank", "period", "bucket"])
     return report.orderBy("period_rank", "bucket").drop("period_rank")
 
 
@@ -93,7 +94,7 @@ def all_details(lot_fact: DataFrame, per_lot: DataFrame, run_date: date) -> Data
     """All twelve reports from one pass over the facts, in no order. ``per_lot`` comes from ``lot_scores``."""
     sales = weighted_sales(lot_fact, per_lot, within=trailing_3_months(run_date))
     section = ["segment", "dimension", "dimension_rank", "period", "period_rank"]
-    reports = rounded(accuracy_metrics(in_each_period(in_each_dimension(sales), run_date), [*section, "bucket"]))
+    reports = accuracy_metrics(in_each_period(in_each_dimension(sales), run_date), [*section, "bucket"])
     # The window sees one finished table at a time: a row per bucket, however many sales there are.
     bucket_rank = F.row_number().over(Window.partitionBy(*section).orderBy("bucket"))
     return reports.select(*section, "bucket", bucket_rank.alias("bucket_rank"), *METRICS)

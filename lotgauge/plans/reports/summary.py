@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotgauge.functions.gates import AI, ESTIMATORS, QUOTE, gate
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, period_rank, trailing_3_months
 from lotgauge.operators.joins import narrowed_to
-from lotgauge.operators.metrics import accuracy_metrics, rounded
+from lotgauge.operators.metrics import accuracy_metrics
 from lotgauge.operators.sales import in_each_period, segment_sales, with_lot_scores
 from lotgauge.operators.scores import lot_scores, parse_scorings
 from lotgauge.sources.tables import read_facts
@@ -39,12 +39,17 @@ def summary_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     An estimator without cleansed sales has a null count and coverage, not 0.
     """
     flagged = rows.withColumns({"weight": F.lit(1), "ai_flag": F.expr("passes_ai_gate AND ai IS NOT NULL")})
-    blanked = {
-        column: F.expr(f"CASE WHEN {estimator}_units > 0 THEN {column} END")
+    blanked = {column: F.expr(value) for column, value in blanked_counts_sql().items()}
+    return accuracy_metrics(flagged, keys).withColumns(blanked)
+
+
+def blanked_counts_sql() -> dict[str, str]:
+    """The summary's counts and coverages, from those of the metric block."""
+    return {
+        column: f"CASE WHEN {estimator}_units > 0 THEN {column} END"
         for estimator in ESTIMATORS
-        for column in (f"{estimator}_units", f"{estimator}_coverage")
+        for column in (f"{estimator}_coverage", f"{estimator}_units")
     }
-    return rounded(accuracy_metrics(flagged, keys).withColumns(blanked))
 
 
 def summarise(lot_fact: DataFrame, per_lot: DataFrame, run_date: date) -> DataFrame:

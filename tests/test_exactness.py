@@ -25,7 +25,9 @@ def test_cells_of_any_length_are_rounded_half_to_even(spark):
     cells = small_table(spark, [(one,) for one in [*texts, "n/a.7", None]], "text string")
     found = cells.select(text, percent_text(text), percent_text(text, 1), whole_text(text)).collect()
     with localcontext(prec=500):
-        expected = {(one, f"{Decimal(one) * 100:.1f}%", f"{Decimal(one):.1f}%", f"{Decimal(one):,.0f}") for one in texts}
+        expected = {
+            (one, f"{Decimal(one) * 100:.1f}%", f"{Decimal(one):.1f}%", f"{Decimal(one):,.0f}") for one in texts
+        }
     assert set(found) == expected | {("n/a.7", None, None, None), (None, None, None, None)}
 
 
@@ -42,7 +44,7 @@ def test_summed_gaps_lose_no_digit(spark):
     draw = random.Random(1)
     amounts = ["0", "0.000000001", "0.5", "7", "7.25", "123.999999999", f"{WILD}.999999999"]
     rows = [
-        (draw.randrange(300), Decimal(draw.choice(["", "-"]) + draw.choice(amounts)), Decimal(draw.choice(amounts[2:5])))
+        (draw.randrange(300), Decimal(draw.choice("+-") + draw.choice(amounts)), Decimal(draw.choice(amounts[2:5])))
         for _ in range(900)
     ]
     table = small_table(spark, rows, "level int, value decimal(38,9), price decimal(12,2)")
@@ -56,6 +58,7 @@ def test_summed_gaps_lose_no_digit(spark):
 def test_contributions_beyond_any_decimal_are_ranked_by_their_last_digit(spark):
     sales = {"a": [WILD, WILD], "b": [WILD, f"{WILD}.000000001"], "c": [WILD, WILD], "d": ["0"], "e": ["2"]}
     rows = [("Fleet", "ai", level, Decimal(value), Decimal(1)) for level, own in sales.items() for value in own]
-    values = small_table(spark, rows, "segment string, estimator string, name string, value decimal(38,9), price decimal")
+    schema = "segment string, estimator string, name string, value decimal(38,9), price decimal"
+    values = small_table(spark, rows, schema)
     ranked = contributions(values.withColumns(dict.fromkeys(CONTRIBUTING_FEATURES, F.col("name"))))
     assert set(ranked.select("level", "driver_rank").collect()) == {("b", 1), ("a", 2), ("c", 2), ("d", 4), ("e", 4)}
