@@ -8,7 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotgauge.functions.periods import month_start
+from lotgauge.functions.periods import month_start, reach
+from lotgauge.operators.joins import prefilter
+from lotgauge.operators.sales import segment_sales
 from lotgauge.operators.scores import add_up_totals, lot_totals, parse_scorings, scores_from_totals
 from lotgauge.operators.updates import apply_updates, deciding_updates, touched_days
 from lotgauge.plans.reports.combined import snapshot_rows
@@ -23,48 +25,75 @@ DEFAULT_RUN_DATES = (date(2026, 7, 6), date(2026, 7, 13), date(2026, 7, 20))
 class IncrementalReports:
     """The corrected lots by sale month, the totals of each lot's scorings, and one snapshot per run date.
 
-    A run knows what was loaded or changed before its date. Each table records its cutoff in the same commit as its
-    rows, so a run can stop anywhere and be repeated. ``lot_fact``, and scorings without a load time, are taken in by
-    the first run only; from then on lots change through the correction log.
+    A run knows what was loaded or changed before its date, and gives the rows that a first run would. Each table
+    records how far it has got in the same commit as its rows, so a run can stop anywhere and be repeated. The two
+    logs only ever grow. ``lot_fact`` is taken in by the first run; from then on lots change through corrections.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.snapshots = PublishedTable(spark, output_dir, "incremental/snapshots")
         self._lots = StoredTable(spark, output_dir, "incremental/lots")
+        self._decided = BatchTable(spark, output_dir, "incremental/decided", _last_decisions)
         self._scores = BatchTable(spark, output_dir, "incremental/score_totals", add_up_totals)
+        self._undated = StoredTable(spark, output_dir, "incremental/undated_totals")
 
     def run(self, lot_fact: DataFrame, score_fact: DataFrame, lot_updates: DataFrame, run_date: date) -> None:
         """Take in what is new and store the date's snapshot, unless it is there already."""
         if str(run_date) in self.snapshots.names():
             return
-        cutoff = run_date.toordinal()
-        scores_until, lots_until = self._scores.last_batch(), self._lots.notes().get("cutoff")
+        cutoff, scores_until = run_date.toordinal(), self._scores.last_batch()
         if cutoff < (scores_until or cutoff):
             raise ValueError(f"The state is at {date.fromordinal(scores_until)} and cannot go back to {run_date}.")
         if scores_until != cutoff:
-            scorings = parse_scorings(score_fact.filter(_is_new("load_ts", scores_until, cutoff)))
-            self._scores.write(lot_totals(scorings), cutoff)
-        if lots_until != cutoff:
-            self._correct(lot_fact, lot_updates.filter(_is_new("changed_at", lots_until, cutoff)), cutoff)
-        per_lot = materialize(scores_from_totals(self._scores.read()))
-        self.snapshots.put(snapshot_rows(self._lots.read(), per_lot, [run_date]), str(run_date))
-
-    def _correct(self, lot_fact: DataFrame, updates: DataFrame, cutoff: int) -> None:
-        """Apply updates that are later than all before them, rewriting only the months that they touch."""
-        deciding, lots, months = materialize(deciding_updates(updates)), lot_fact, []
+            new = _before("load_ts", cutoff) & ~_before("load_ts", scores_until)
+            self._scores.write(lot_totals(parse_scorings(score_fact.filter(new))), cutoff)
+        self._total_undated(score_fact.filter(F.isnull("load_ts")))
+        if self._lots.notes().get("cutoff") != cutoff:
+            self._correct(lot_fact, lot_updates, cutoff)
+        lots = self._lots.read()
+        self.snapshots.put(snapshot_rows(lots, self._scores_of(lots, run_date), [run_date]), str(run_date))
+
+    def _total_undated(self, undated: DataFrame) -> None:
+        """Nothing tells which scorings without a load time are new, so all are totalled again when there are more."""
+        rows = undated.count()
+        if rows > self._undated.notes().get("rows", -1):
+            self._undated.commit(self._undated.stage(lot_totals(parse_scorings(undated)), "all"), notes={"rows": rows})
+
+    def _correct(self, lot_fact: DataFrame, lot_updates: DataFrame, cutoff: int) -> None:
+        """Apply the updates that are newly logged or newly due, rewriting only the months that they touch."""
+        notes, log_end = self._lots.notes(), lot_updates.agg(F.max("update_id")).first()[0]
+        taken_in = F.coalesce(F.col("update_id") <= notes.get("log_end"), F.lit(False))
+        new = _before("changed_at", cutoff) & ~(taken_in & _before("changed_at", notes.get("cutoff")))
+        deciding = deciding_updates(lot_updates.filter(new)).withColumn("decision", F.struct("changed_at", "update_id"))
+        if self._decided.last_batch() is not None:
+            # An update that was logged late must not undo a later change. One that is applied twice does no harm.
+            earlier = self._decided.read().withColumnRenamed("decision", "earlier")
+            deciding = deciding.join(earlier, "lot_nbr", "left").filter("earlier IS NULL OR decision >= earlier")
+        deciding, lots, months = materialize(deciding), lot_fact, []
+        self._decided.write(deciding.select("lot_nbr", "decision"), cutoff)
+
         if self._lots.exists():
             touched = touched_days(self._lots.read(), deciding).select(month_start("inv_dt")).distinct()
             months = [str(month) for (month,) in touched.collect()]
             lots = self._lots.read(set(months) & set(self._lots.names()))
         corrected = apply_updates(lots, deciding).select(*lot_fact.columns)
-        self._lots.commit(self._lots.stage_by_date(corrected, month_start("inv_dt"), months), notes={"cutoff": cutoff})
+        staged = self._lots.stage_by_date(corrected, month_start("inv_dt"), months)
+        self._lots.commit(staged, notes={"cutoff": cutoff, "log_end": log_end})
+
+    def _scores_of(self, lots: DataFrame, run_date: date) -> DataFrame:
+        """``lot_scores`` for the lots that the date's reports show. Other lots' totals are not even added up."""
+        shown = segment_sales(lots).filter(reach([run_date]).holds()).select("lot_nbr")
+        totals = self._scores.read(folded=False).unionByName(self._undated.read())
+        return materialize(scores_from_totals(add_up_totals(prefilter(totals, "lot_nbr", shown))))
+
 
+def _before(moment: str, cutoff: int | None) -> Column:
+    """Whether the time lies before a cutoff day. Nothing lies before the cutoff of a run that never was."""
+    return F.expr(f"{moment} < timestamp_ntz '{date.fromordinal(cutoff)} 00:00:00'") if cutoff else F.lit(False)
 
-def _is_new(moment: str, earlier_cutoff: int | None, cutoff: int) -> Column:
-    def before(day: int) -> Column:
-        return F.expr(f"{moment} < timestamp_ntz '{date.fromordinal(day)} 00:00:00'")
 
-    return before(cutoff) | F.isnull(moment) if earlier_cutoff is None else before(cutoff) & ~before(earlier_cutoff)
+def _last_decisions(decisions: DataFrame) -> DataFrame:
+    return decisions.groupBy("lot_nbr").agg(F.max("decision").alias("decision"))
 
 
 def incremental_report_job(

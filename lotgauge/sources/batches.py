@@ -52,10 +52,10 @@ class BatchTable:
             self._table.commit(self._table.stage(self._fold(self._table.read(earlier)), earlier[-1]), drop=earlier)
         self._table.put(rows, f"batch-{batch_id}")
 
-    def read(self) -> DataFrame:
-        """The table as of the last stored batch."""
+    def read(self, folded: bool = True) -> DataFrame:
+        """The table as of the last stored batch. A caller that needs few keys can leave folding until it has them."""
         rows = self._table.read()
-        return self._fold(rows) if self._fold and self.last_batch() != 0 else rows
+        return self._fold(rows) if folded and self._fold and self.last_batch() != 0 else rows
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._table.read([f"batch-{batch_id}"])

@@ -1,5 +1,6 @@
 """Publishing many dates, and reporting week after week from stored state."""
 
+import inspect
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,18 @@ from lotgauge.plans.incremental.reports import incremental_report_job
 from lotgauge.plans.jobs import sql
 from lotgauge.plans.jobs.publishing import report_publishing_job
 from lotgauge.plans.jobs.snapshots import ReportJob
-from tests.support import Stopped, add_file, assert_matches_sql, lot, scoring, stop_at_commit, update, values
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    lot,
+    records,
+    scoring,
+    stop_at_commit,
+    update,
+    values,
+)
 
 DASH = "\N{EM DASH}"
 
@@ -58,7 +70,8 @@ def test_each_week_takes_in_only_what_is_new_and_survives_a_stop(spark, tables,
     }
     lots = [lot(1), lot(2), lot(3, inv_dt="2026-05-05")]
     everything = tables(lot_fact=lots, score_fact=known + new["score_fact"], lot_updates=new["lot_updates"])
-    with stop_at_commit(4), pytest.raises(Stopped):
+    # The first week takes five commits, and the second is stopped once its scorings are in.
+    with stop_at_commit(6), pytest.raises(Stopped):
         incremental_report_job(spark, everything, [first, second], output_dir)
 
     snapshots = incremental_report_job(spark, tables(**new), [first, second], output_dir)
@@ -71,3 +84,26 @@ def test_each_week_takes_in_only_what_is_new_and_survives_a_stop(spark, tables,
     ]
     with pytest.raises(ValueError, match="cannot go back"):
         incremental_report_job(spark, everything, [date(2026, 7, 6)], output_dir)
+
+
+def test_rows_that_are_logged_late_give_the_reports_of_a_first_run(spark, tables, output_dir):
+    first, second = date(2026, 7, 13), date(2026, 7, 20)
+    data_dir = tables(
+        lot_fact=[lot(1), lot(2), lot(3), lot(4)],
+        score_fact=[scoring(1, 1000, load_ts=None), scoring(2, 1000), scoring(3, 500)],
+        lot_updates=[update(1, 3, at="2026-07-12", high_bid_amt=700), update(2, 4, "delete", "2026-07-11")],
+    )
+    incremental_report_job(spark, data_dir, [first], output_dir)
+    back_dated_delete = update(3, 2, "delete", "2026-07-10")
+    stale_upserts = [update(4, 3, at="2026-07-09", high_bid_amt=9), update(5, 4, at="2026-07-09")]
+    add_file(data_dir, "lot_updates", [back_dated_delete, *stale_upserts])
+    add_file(data_dir, "score_fact", [scoring(1, 3000, load_ts=None)])
+
+    weekly = incremental_report_job(spark, data_dir, [second], output_dir)
+    summary = weekly.filter("period = 'Past Month' AND dimension = 'Summary'")
+    assert values(summary, "units_sold", "ai_asp", "ai_avg") == [(2, 850, 1250)]
+    assert_same_rows(records(weekly), records(incremental_report_job(spark, data_dir, [second])))
+
+
+def test_thirty_snapshots_are_kept_unless_the_caller_chooses():
+    assert inspect.signature(report_publishing_job).parameters["keep"].default == 30
