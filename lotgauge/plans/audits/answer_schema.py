@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +14,42 @@ from pyspark.sql import functions as F
 from lotgauge.sources.scratch import materialize
 from lotgauge.sources.tables import read_table
 
+_MEMBERS_PER_ROW = 64
+
 
 def answer_shapes(score_fact: DataFrame) -> DataFrame:
-    """Each scoring's version and time, and its ``shape``: a JSON list of the distinct paths and types in its answer.
+    """Each JSON object's version and time, and its ``shape``: a JSON list of its distinct paths and types, root first.
 
-    The shape is null unless the answer is a JSON object. No built-in function walks a value to any depth, so this
-    step runs in Python. Its helpers are local functions, which travel with the task.
+    A large shape comes in several rows. Spark's parser stops at a thousand levels and no built-in function walks a
+    value to any depth, so this step runs in Python. Its helpers are local functions, which travel with the task.
     """
     types = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def shape(answer: dict) -> str:
+    def decode_inside_out(text: str) -> object:
+        """For an answer too deep to recurse into. Each container is decoded as it closes, and NaN takes its place."""
+        levels = [([], [])]
+
+        def close() -> object:
+            pieces, inner = levels.pop()
+            inner.reverse()
+            return json.loads("".join(pieces), parse_int=float, parse_constant=lambda _: inner.pop())
+
+        for piece in re.findall(r'(?s)"(?:[^"\\]|\\.)*+"?|[][{}]|[^][{}"]+', text):
+            if piece[0] != '"' and ("NaN" in piece or "Infinity" in piece):
+                refuse(piece)
+            if piece in ("[", "{"):
+                levels.append(([], []))
+            levels[-1][0].append(piece)
+            if piece in ("]", "}") and len(levels) > 1:
+                container = close()
+                levels[-1][0].append(" NaN ")
+                levels[-1][1].append(container)
+        return close()
+
+    def members_of(answer: dict) -> list[tuple[str, str]]:
         members, unvisited = set(), [("$", answer)]
         while unvisited:
             path, value = unvisited.pop()
@@ -33,19 +58,29 @@ def answer_shapes(score_fact: DataFrame) -> DataFrame:
                 unvisited += [(f"{path}.{name}", member) for name, member in value.items()]
             elif isinstance(value, list):
                 unvisited += [(f"{path}[]", element) for element in value]
-        return json.dumps(sorted(members - {("$", "object")}))
+        return sorted(members)
 
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
+
+        def decode(text: str) -> object:
+            try:
+                return decoder.decode(text)
+            except RecursionError:
+                return decode_inside_out(text)
+
         for batch in batches:
-            found = []
-            for text in batch["output_details_json"].to_pylist():
+            rows, found = [], []
+            for row, text in enumerate(batch["output_details_json"].to_pylist()):
                 try:
-                    answer = decoder.decode(text or "")
-                except (ValueError, RecursionError):
-                    answer = None
-                found.append(shape(answer) if isinstance(answer, dict) else None)
-            yield batch.drop_columns("output_details_json").append_column("shape", pa.array(found, pa.string()))
+                    answer = decode(text or "")
+                except ValueError:
+                    continue
+                for members in batched(members_of(answer) if isinstance(answer, dict) else [], _MEMBERS_PER_ROW):
+                    rows.append(row)
+                    found.append(json.dumps(members))
+            taken = batch.drop_columns("output_details_json").take(pa.array(rows, pa.int32()))
+            yield taken.append_column("shape", pa.array(found, pa.string()))
 
     answers = score_fact.select("lids_version", "crt_dt", "output_details_json")
     return answers.mapInArrow(shapes, "lids_version string, crt_dt timestamp_ntz, shape string")
@@ -56,7 +91,6 @@ def member_paths(score_fact: DataFrame) -> DataFrame:
     # Answers come in few shapes, so they are counted by shape before the shapes are taken apart.
     shapes = materialize(
         answer_shapes(score_fact)
-        .dropna(subset="shape")
         .groupBy(F.struct("lids_version").alias("version"), "shape")
         .agg(F.count("*").alias("answers"), F.min("crt_dt").alias("first_seen"), F.max("crt_dt").alias("last_seen"))
     )
@@ -65,8 +99,10 @@ def member_paths(score_fact: DataFrame) -> DataFrame:
         .groupBy("version", "member")
         .agg(F.sum("answers").alias("scorings"), F.min("first_seen").alias("first"), F.max("last_seen").alias("last"))
     )
-    versions = shapes.groupBy("version").agg(F.sum("answers").alias("answers"))
-    return members.join(versions, "version").selectExpr(
+    roots = shapes.filter(F.col("shape").startswith('[["$",'))
+    versions = roots.groupBy("version").agg(F.sum("answers").alias("answers"))
+    below_root = members.filter("member[0] <> '$'")
+    return below_root.join(versions, "version").selectExpr(
         "version.lids_version",
         "member[0] AS path",
         "member[1] AS json_type",

@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 
 from lotgauge.functions import answers
 from lotgauge.operators.scores import parse_scorings
+from lotgauge.plans.audits.answer_schema import member_paths
 from lotgauge.sources.tables import read_table
 from tests.support import scoring, values
 
@@ -105,3 +106,22 @@ def test_ordinary_answers_need_no_full_parse(spark, tables):
     texts = [ORDINARY, json.dumps(json.loads(ORDINARY)), with_estimate(5)]
     matched = score_table(spark, tables, texts).select(answers.matched_result("output_details_json"))
     assert all(result.startswith('{"quote_amount"') for (result,) in matched.collect())
+
+
+def test_an_answer_is_walked_to_any_depth(spark, tables):
+    depth = 11_000
+
+    def nested(value):
+        return '{"a":%s%s%s}' % ("[" * depth, value, "]" * depth)
+
+    texts = [nested('{"b\\"]": "NaN"}, 1'), '{"a":[]}', nested("NaN"), nested("1 []"), nested(1)[:-1], nested(1) + "]"]
+    found = member_paths(score_table(spark, tables, texts))
+    short = found.selectExpr("length(path) AS size", "right(path, 4) AS ending", "json_type", "share")
+    assert values(short, "size", "ending", "json_type", "share") == [
+        (3, "$.a", "array", 1),
+        (5, ".a[]", "array", 0.5),
+        *((3 + 2 * level, "[][]", "array", 0.5) for level in range(2, depth)),
+        (3 + 2 * depth, "[][]", "number", 0.5),
+        (3 + 2 * depth, "[][]", "object", 0.5),
+        (7 + 2 * depth, '.b"]', "string", 0.5),
+    ]
