@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
-from lotgauge.catalog import named_queries
+from lotgauge.catalog import STORE_READERS, named_queries
 from lotgauge.session import build_session
 
 _log = logging.getLogger("lotgauge")
@@ -20,7 +20,7 @@ def _options() -> dict[str, dict[str, Any]]:
     """How each parameter of a named query is given. A query offers the options that it has parameters for."""
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     return {
-        "data_dir": {"required": True, "help": "folder or URI that holds the input tables"},
+        "data_dir": {"required": True, "help": "folder or URI that holds the input tables, or catalog:DATABASE"},
         "output_dir": {"required": True, "help": "folder or URI to keep the job's tables in, the same for every run"},
         "run_date": {**day, "default": datetime.now(UTC).date(), "help": "day to report as of (default: today, UTC)"},
         "job_name": {"help": "name to store the snapshots under"},
@@ -29,6 +29,14 @@ def _options() -> dict[str, dict[str, Any]]:
         "publish": {"action": argparse.BooleanOptionalAction, "help": "publish the snapshot (default: yes)"},
         "cutoff": {**day, "required": True, "help": "sales before this day train, and the rest test"},
         "cutoffs": {**day, "nargs": "+", "required": True, "help": "days on which a new load batch begins"},
+        "store_uri": {"required": True, "help": "folder or URI of the store that readers take the reports from"},
+        "database": {"required": True, "help": "database of the catalog to keep the tables, views and functions in"},
+        "lot_table": {"required": True, "help": "table or view that holds the sales"},
+        "score_table": {"required": True, "help": "table or view that holds the scorings"},
+        "sql_run_date": {**day, "default": None, "help": "a further day to report, through the SQL functions"},
+        "months": {**day, "nargs": "+", "help": "record only the months of these days (default: all)"},
+        "first_day": {**day, "required": True, "help": "first sale day to count"},
+        "last_day": {**day, "required": True, "help": "last sale day to count"},
         "seed": {"type": int, "help": "seed of the random draw"},
     }
 
@@ -37,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotgauge", description="Measure price estimates against auction sales.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     options = _options()
-    for name, query in named_queries().items():
+    for name, query in (named_queries() | STORE_READERS).items():
         about = inspect.getdoc(query)
         command = commands.add_parser(
             name, help=about.splitlines()[0].replace("%", "%%"), description=about, argument_default=argparse.SUPPRESS

@@ -4,12 +4,24 @@ from lotgauge.plans.archive.sql import percent_text
 from lotgauge.plans.reports.sql import REPORTS, REQUESTED_DATES, on, reports, summaries
 from lotgauge.plans.sql import FACTS, MERGED, labelled
 
-WEEKLY_REPORT_JOB = f"""WITH {REPORTS}
-SELECT DATE '2026-07-20' AS run_date, * EXCLUDE (dimension_rank, period_rank, bucket_rank, quote_units, ai_units)
+
+def published_rows(run_date: str) -> str:
+    return f"""WITH {reports(run_date)}
+SELECT DATE '{run_date}' AS run_date, * EXCLUDE (dimension_rank, period_rank, bucket_rank, quote_units, ai_units)
 FROM details
 UNION ALL BY NAME
 SELECT * EXCLUDE (quote_units, ai_units), 'Summary' AS dimension FROM summary"""
 
+
+WEEKLY_REPORT_JOB = published_rows("2026-07-20")
+
+PUBLISH_TO_STORE_JOB = f"""WITH {REPORTS}
+SELECT DATE '2026-07-20' AS run_date, 'detail_' || lower(segment) || '_' || ending AS report,
+       count(units_sold) AS report_rows
+FROM sheet_tables LEFT JOIN details USING (segment, dimension) GROUP BY ALL
+UNION ALL
+SELECT DATE '2026-07-20', 'summary_report', count(*) FROM summary"""
+
 REPORT_CSV_EXPORT = f"SELECT * EXCLUDE (run_date) FROM ({WEEKLY_REPORT_JOB})"
 
 ON_DEMAND_REPORT_JOB = f"""WITH {reports('2026-03-01')}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for ``spark-submit``, which supplies the master, the memory and ``spark.checkpoint.dir``."""
@@ -40,3 +44,26 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return build_session({**local, **(settings or {})})
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same catalog and settings, but its own current database and temporary objects."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block, for what Spark offers no option for. Such blocks take turns."""
+    with _CHANGING_SETTINGS:
+        earlier = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                spark.conf.set(key, value)

@@ -1,12 +1,15 @@
 """The input tables: their declared schemas, and readers that refuse a table that does not match.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. In place of a folder,
+``catalog:<database>`` names a database that holds each as a table or view.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+CATALOG_PREFIX = "catalog:"
+
 LOT_COLUMNS = {
     "lot_nbr": "bigint",
     "inv_dt": "date",
@@ -57,12 +60,41 @@ class SchemaError(ValueError):
     """An input table lacks a declared column or holds it in another type."""
 
 
+class UnknownTableError(LookupError):
+    """The catalog has no table or view of the name that was given for an input."""
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        stored = checked_table(spark, f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}", name)
+        return _as_declared(stored, name)
     path = f"{data_dir}/{name}.parquet"
     return spark.read.schema(_checked_schema(spark, path, name)).parquet(path).selectExpr(*SCHEMAS[name])
 
 
+def checked_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """A table or view of the catalog with all its columns, once it is known to have those of the input ``name``."""
+    if not spark.catalog.tableExists(table):
+        raise UnknownTableError(f"The catalog has no table or view named {table} to read {name} from.")
+    stored = spark.table(table)
+    check_columns(stored, name, table)
+    return stored
+
+
+def check_columns(rows: DataFrame, name: str, origin: str) -> None:
+    """Raise ``SchemaError`` unless the rows have every column of the input ``name``, in its type."""
+    stored = {column.lower(): kind for column, kind in rows.dtypes}
+    problems = []
+    for column, kind in SCHEMAS[name].items():
+        if column not in stored:
+            problems.append(f"{column} is missing")
+        elif stored[column].removesuffix("_ntz") != kind.removesuffix("_ntz"):
+            problems.append(f"{column} is {stored[column]}, not {kind}")
+    if problems:
+        raise SchemaError(f"{origin} does not match the schema of {name}: {'; '.join(problems)}")
+
+
 def read_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two tables behind most queries: ``lot_fact`` and ``score_fact``."""
     return read_table(spark, data_dir, "lot_fact"), read_table(spark, data_dir, "score_fact")
@@ -70,6 +102,8 @@ def read_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read a table as a stream of its files, present and future, with its declared schema."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        raise ValueError("A stream follows the files of a data folder, and cannot read a database of the catalog.")
     schema = _checked_schema(spark, f"{data_dir}/{name}.parquet", name)
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
@@ -78,13 +112,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def _checked_schema(spark: SparkSession, path: str, name: str) -> str:
     """The declared schema, once the stored one is known to match. Spark would read a missing column as nulls."""
-    stored = {column.lower(): kind for column, kind in spark.read.parquet(path).dtypes}
-    problems = []
-    for column, kind in SCHEMAS[name].items():
-        if column not in stored:
-            problems.append(f"{column} is missing")
-        elif stored[column].removesuffix("_ntz") != kind.removesuffix("_ntz"):
-            problems.append(f"{column} is {stored[column]}, not {kind}")
-    if problems:
-        raise SchemaError(f"{path} does not match the schema of {name}: {'; '.join(problems)}")
+    check_columns(spark.read.parquet(path), name, path)
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+
+
+def _as_declared(stored: DataFrame, name: str) -> DataFrame:
+    """Just the declared columns. An instant becomes its time in UTC, whatever the session's zone."""
+    instants = {column.lower() for column, kind in stored.dtypes if kind == "timestamp"}
+    in_utc = "timestampadd(MICROSECOND, unix_micros({}), timestamp_ntz '1970-01-01 00:00:00')".format
+    return stored.selectExpr(*(f"{in_utc(own) if own in instants else own} AS {own}" for own in SCHEMAS[name]))

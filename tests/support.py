@@ -171,6 +171,29 @@ def values(frame, *columns):
     return sorted(rows, key=_sort_key)
 
 
+def executed_nodes(frame):
+    """Run the frame, and list the physical operators that it really ran."""
+    frame.collect()
+    return operators_under(frame._jdf.queryExecution().executedPlan())
+
+
+def operators_under(node):
+    """A physical operator and all that feed it, looking through adaptive execution's wrappers."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return operators_under(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return operators_under(node.plan())
+    children = node.children()
+    return [node, *(below for place in range(children.size()) for below in operators_under(children.apply(place)))]
+
+
+def partitions_opened(frame, folder):
+    """For each scan of a table in a folder of this name, how many partitions its metrics say it read."""
+    scans = [node for node in executed_nodes(frame) if node.nodeName().startswith("Scan parquet")]
+    own = [scan for scan in scans if f"/{folder}" in scan.relation().location().rootPaths().toString()]
+    return sorted(scan.metrics().apply("numPartitions").value() for scan in own)
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets: exactly, but for the last digits of floating-point numbers."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
