@@ -8,63 +8,21 @@ absolute discounting by one, interpolated with add-one unigrams. With ``n(v)`` d
 Discounting by a whole count keeps a corpus from vouching for a pair of words that only the scored text has.
 
 A text's loss splits into a part for each token, which depends on its word alone, and a gain for each bigram that was
-seen twice or more. The vocabulary and all counts are exact, cover whole corpora, and stay distributed. Only the most
-frequent words and bigrams, the hot keys, are broadcast and looked up as the text is read. All the others are joined.
+seen twice or more. The vocabulary and all counts are exact, cover whole corpora, and stay distributed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotgauge.llm.text import owners_of, run_sums, slices, split_words, struct_of
-from lotgauge.operators.joins import lookup
-from lotgauge.sources.scratch import materialize
-
-MODELS = ("target", "background")
+from lotgauge.llm.bigram_counts import BOUNDARY, MODELS, BigramCounts, Chunk, ModelCounts
+from lotgauge.llm.text import run_sums
 
 # Losses are summed as whole numbers of this many units to the bit, so that the order of the rows does not matter.
 _UNITS_PER_BIT = 2**16
 
-_SLICE_BYTES = 2**22
-
-
-@dataclass(frozen=True)
-class _Head:
-    """The most frequent words, in lower case. Two more ids stand for any other word and for the boundary of a text."""
-
-    words: pa.Array
-
-    @property
-    def size(self) -> int:
-        return len(self.words) + 2
-
-    @property
-    def unknown(self) -> int:
-        return len(self.words)
-
-    def bigrams(self, words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every token's context and own id, and whether the head has both. A text's tokens are its words and end."""
-        ids = pc.index_in(words, value_set=self.words).fill_null(self.unknown).to_numpy().astype(np.int64)
-        tokens = np.insert(ids, np.cumsum(counts), self.size - 1)
-        contexts = np.roll(tokens, 1)
-        return contexts, tokens, (contexts != self.unknown) & (tokens != self.unknown)
-
-
-@dataclass(frozen=True)
-class _Backoff:
-    """A model's add-one ``total``, and per id of the head how often it occurs and how many distinct words follow it."""
-
-    total: int
-    counts: np.ndarray
-    followers: np.ndarray
-
 
 def cross_entropy_difference(
     docs: DataFrame,
@@ -80,29 +38,23 @@ def cross_entropy_difference(
     ``background``, which are the documents themselves unless given.
 
     The vocabulary has every word that occurs twice or more in the target, however many there are. All other words are
-    scored as one unknown word. ``broadcast_words`` and ``broadcast_bigrams`` bound how many words and gains are
+    scored as one unknown word. ``broadcast_words`` and ``broadcast_bigrams`` bound how many words and bigrams are
     broadcast rather than joined, and do not change the result.
 
-    A null or empty text has one token, its end. Rows that share an id, null included, are scored as one document. An
-    empty corpus gives a uniform model. Other columns are ignored.
+    A null or empty text has one token, its end. A text of any length is scored whole, by one task. Rows that share an
+    id, null included, are scored as one document, and repeated rows each count. An empty corpus gives a uniform model,
+    and an empty table no rows. Other columns are ignored.
     """
-    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    corpora = [
-        docs if corpus is None else corpus.selectExpr("bigint(NULL) AS doc_id", "text")
-        for corpus in (target, background)
-    ]
-    head, tail = _shared_vocabulary(target, broadcast_words)
-    own_pairs = _tail_pairs(docs, head, tail)
-    pairs = [own_pairs if corpus is docs else _tail_pairs(corpus, head, tail) for corpus in corpora]
-    packed = _counts_per_model(*(_head_bigrams(corpus, head) for corpus in corpora))
-    head_counts = _stored(packed.selectExpr("*", f"bigram div {head.size} AS context", f"bigram % {head.size} AS word"))
-    tail_counts = _stored(_counts_per_model(*(rows.selectExpr("context", "word", "1L AS seen") for rows in pairs)))
-    per_word = _word_counts(head_counts.union(tail_counts))
-    models = _backoff_models(per_word, head, head.size + tail.count())
+    counts = BigramCounts(docs, target, background, broadcast_words, broadcast_bigrams)
+    add_one_totals = {name: counts.tokens[name] + counts.vocabulary_size for name in MODELS}
 
-    parts = _head_losses(docs, head, models, head_counts, broadcast_bigrams).unionByName(
-        _tail_corrections(own_pairs, head, models, tail_counts, per_word)
-    )
+    def score(chunk: Chunk, models: dict[str, ModelCounts]) -> dict[str, np.ndarray]:
+        n_tokens = np.diff(np.flatnonzero(chunk.tokens == BOUNDARY), prepend=-1)
+        losses = {name: _bigram_losses(chunk, model, add_one_totals[name]) for name, model in models.items()}
+        bigram_of_token = chunk.bigram_of_each_token()
+        return {"n_tokens": n_tokens, **{name: run_sums(losses[name][bigram_of_token], n_tokens) for name in MODELS}}
+
+    parts = counts.map_chunks(score, "n_tokens long, target long, background long")
     totals = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", *MODELS)))
     units = F.col("n_tokens") * _UNITS_PER_BIT
     return totals.select(
@@ -129,214 +81,7 @@ def _gain(seen: np.ndarray, context_followers: np.ndarray, word_counts: np.ndarr
     return _in_units(np.log2(1 + np.maximum(seen - 1, 0) / expected))
 
 
-def _on_columns(formula: Callable[..., np.ndarray], *columns: str, total: int) -> Column:
-    """Joined counts go through the same code as broadcast ones, so both round alike."""
-
-    def evaluate(*values: pa.Array) -> pa.Array:
-        return pa.array(formula(*(column.to_numpy() for column in values), total))
-
-    return F.arrow_udf(evaluate, "long")(*columns)
-
-
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, ...]]:
-    for batch in batches:
-        yield from slices(*batch.columns, size=_SLICE_BYTES)
-    # A worker outlives its task, and would hold on to the most memory that any step has needed.
-    pa.default_memory_pool().release_unused()
-
-
-def _lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return split_words(pc.utf8_lower(texts))
-
-
-def _shared_vocabulary(target: DataFrame, broadcast_words: int) -> tuple[_Head, DataFrame]:
-    """The head, and the tail: a table of all other words, each a ``spelling`` with an ``id`` beyond the head's."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (texts,) in _sliced(batches):
-            yield pa.record_batch(pc.value_counts(_lower_words(texts)[0]).flatten(), ["spelling", "seen"])
-
-    partial = target.select("text").mapInArrow(count, "spelling string, seen long")
-    repeated = partial.groupBy("spelling").agg(F.sum("seen").alias("seen")).filter("seen > 1")
-    words = materialize(repeated.withColumn("number", F.monotonically_increasing_id()))
-    is_frequent = F.col("seen") >= _count_to_broadcast(words, F.col("seen"), broadcast_words)
-    frequent = words.filter(is_frequent).select("spelling").toArrow().sort_by("spelling")["spelling"]
-    head = _Head(frequent.combine_chunks().cast(pa.string()))
-    return head, words.filter(~is_frequent).selectExpr("spelling", f"number + {head.size} AS id")
-
-
-def _head_bigrams(corpus: DataFrame, head: _Head) -> DataFrame:
-    """Partial counts of the bigrams that have both words in the head."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (texts,) in _sliced(batches):
-            contexts, words, in_head = head.bigrams(*_lower_words(texts))
-            bigrams, seen = np.unique((contexts * head.size + words)[in_head], return_counts=True)
-            yield pa.record_batch({"bigram": bigrams, "seen": seen})
-
-    return corpus.select("text").mapInArrow(count, "bigram long, seen long")
-
-
-def _tail_pairs(corpus: DataFrame, head: _Head, tail: DataFrame) -> DataFrame:
-    """The ``doc_id``, ``context`` and ``word`` of every token that has one of the two outside the head.
-
-    Each word outside the head is joined once, along with its neighbours. Only two in a row need a second join.
-    """
-
-    def outside_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _sliced(batches):
-            words, counts = _lower_words(texts)
-            contexts, tokens, _ = head.bigrams(words, counts)
-            places = np.flatnonzero(tokens == head.unknown)
-            owners = owners_of(counts + 1)[places]
-            # The end of each earlier text is a token but no word.
-            numbers = places - owners
-            yield pa.record_batch(
-                {
-                    "doc_id": ids.take(owners),
-                    "word_spelling": words.take(numbers),
-                    "context_spelling": words.take(pa.array(numbers - 1, mask=contexts[places] != head.unknown)),
-                    "before": contexts[places],
-                    "after": tokens[places + 1],
-                }
-            )
-
-    def with_id(rows: DataFrame, name: str) -> DataFrame:
-        spelling = f"{name}_spelling"
-        joined = lookup(rows, tail.toDF(spelling, name), spelling, how="left")
-        return joined.withColumn(name, F.coalesce(name, F.lit(head.unknown))).drop(spelling)
-
-    schema = "doc_id long, word_spelling string, context_spelling string, before long, after long"
-    found = materialize(with_id(corpus.mapInArrow(outside_head, schema), "word"))
-    after_head = found.filter("context_spelling IS NULL").selectExpr("doc_id", "before AS context", "word")
-    in_a_row = with_id(found.filter("context_spelling IS NOT NULL"), "context").select(after_head.columns)
-    before_head = found.filter(F.col("after") != head.unknown).selectExpr("doc_id", "word AS context", "after AS word")
-    return after_head.union(in_a_row).union(before_head)
-
-
-def _counts_per_model(target: DataFrame, background: DataFrame) -> DataFrame:
-    """Each corpus's sum of ``seen``, by all the other columns."""
-    keys = target.drop("seen").columns
-    both = target.selectExpr(*keys, "seen AS target", "0L AS background").union(
-        background.selectExpr(*keys, "0L", "seen")
-    )
-    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in MODELS))
-
-
-def _stored(counts: DataFrame) -> DataFrame:
-    """All counts in little room: sorted contexts compress well, and only a bigram with a gain needs its ``word``."""
-    word = F.when(F.greatest(*MODELS) > 1, F.col("word")).alias("word")
-    return materialize(counts.select("context", word, *MODELS).sortWithinPartitions("context"))
-
-
-def _word_counts(counts: DataFrame) -> DataFrame:
-    """Every token is a context exactly once, so one row per context also gives the unigram counts."""
-    per_word = counts.groupBy(F.col("context").alias("word")).agg(
-        *(F.sum(name).alias(f"{name}_count") for name in MODELS),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_followers") for name in MODELS),
-    )
-    return materialize(per_word)
-
-
-def _backoff_models(per_word: DataFrame, head: _Head, vocabulary_size: int) -> dict[str, _Backoff]:
-    tokens = per_word.agg(*(F.sum(f"{name}_count").alias(name) for name in MODELS)).first()
-    rows = per_word.filter(F.col("word") < head.size).toArrow()
-
-    def by_id(column: str) -> np.ndarray:
-        values = np.zeros(head.size, np.int64)
-        values[rows["word"].to_numpy()] = rows[column].to_numpy()
-        return values
-
-    return {
-        name: _Backoff((tokens[name] or 0) + vocabulary_size, by_id(f"{name}_count"), by_id(f"{name}_followers"))
-        for name in MODELS
-    }
-
-
-def _count_to_broadcast(counts: DataFrame, seen: Column, most: int) -> int:
-    """The least power of two that no more than ``most`` of the counts reach."""
-    histogram = counts.groupBy(F.length(F.bin(seen))).count().collect()
-    return next(2**bits for bits in range(63) if sum(rows for length, rows in histogram if length > bits) <= most)
-
-
-def _tail_corrections(
-    pairs: DataFrame, head: _Head, models: dict[str, _Backoff], counts: DataFrame, per_word: DataFrame
-) -> DataFrame:
-    """What the head's losses lack: the gains of the pairs, and each tail word's own loss in place of the unknown's."""
-    gains, extras = [], []
-    for name, model in models.items():
-        count, followers = f"{name}_count", f"{name}_followers"
-        charged = int(_word_loss(model.counts, model.followers, model.total)[head.unknown])
-        extras.append((_on_columns(_word_loss, count, followers, total=model.total) - charged).alias(name))
-        gains.append((-_on_columns(_gain, name, followers, count, total=model.total)).alias(name))
-
-    of_context = per_word.selectExpr("word AS context", *(f"{name}_followers" for name in MODELS))
-    of_word = per_word.select("word", *(f"{name}_count" for name in MODELS))
-    repeated = lookup(lookup(counts.filter(F.greatest(*MODELS) > 1), of_context, "context"), of_word, "word")
-    for_pairs = lookup(pairs, repeated.select("context", "word", *gains), "context", "word")
-    in_tail = F.col("word") >= head.size
-    for_words = lookup(pairs.filter(in_tail), per_word.filter(in_tail).select("word", *extras), "word")
-    return for_pairs.unionByName(for_words).selectExpr("doc_id", "0L AS n_tokens", *MODELS)
-
-
-def _head_losses(
-    docs: DataFrame, head: _Head, models: dict[str, _Backoff], counts: DataFrame, broadcast_bigrams: int
-) -> DataFrame:
-    """Rows that add up to each text's tokens and losses, with a word outside the head as unknown and without gains."""
-
-    def gains(bigram: pa.Array, *seen: pa.Array) -> pa.Array:
-        contexts, words = np.divmod(bigram.to_numpy(), head.size)
-        both = {
-            name: _gain(own.to_numpy(), model.followers[contexts], model.counts[words], model.total)
-            for (name, model), own in zip(models.items(), seen)
-        }
-        return struct_of(**both)
-
-    def gains_of(bigrams: DataFrame) -> DataFrame:
-        gain = F.arrow_udf(gains, "target long, background long")("bigram", *MODELS)
-        return bigrams.select("bigram", *(gain[name].alias(f"{name}_gain") for name in MODELS))
-
-    repeated = counts.filter(F.greatest(*MODELS) > 1).selectExpr(f"context * {head.size} + word AS bigram", *MODELS)
-    is_frequent = F.greatest(*MODELS) >= _count_to_broadcast(repeated, F.greatest(*MODELS), broadcast_bigrams)
-    frequent = gains_of(repeated.filter(is_frequent)).toArrow().sort_by("bigram")
-    partial = _partial_losses(docs, head, models, frequent)
-    return lookup(partial, gains_of(repeated.filter(~is_frequent)), "bigram", how="left").selectExpr(
-        "doc_id",
-        "sums.n_tokens",
-        *(f"coalesce(sums.{name}, 0) - coalesce({name}_gain, 0) AS {name}" for name in MODELS),
-    )
-
-
-def _partial_losses(docs: DataFrame, head: _Head, models: dict[str, _Backoff], frequent: pa.Table) -> DataFrame:
-    """Per text one row of ``sums`` with the frequent gains, and one row for each rare ``bigram`` of the head."""
-    word_losses = {name: _word_loss(model.counts, model.followers, model.total) for name, model in models.items()}
-    # A last entry beyond all bigrams, without gain, is where the search for a rare one ends up.
-    known = docs.sparkSession.sparkContext.broadcast(
-        {
-            "bigram": np.append(frequent["bigram"].to_numpy(), head.size**2),
-            **{name: np.append(frequent[f"{name}_gain"].to_numpy(), 0).astype(np.int32) for name in MODELS},
-        }
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = known.value["bigram"]
-        for ids, texts in _sliced(batches):
-            spellings, n_words = _lower_words(texts)
-            contexts, words, in_head = head.bigrams(spellings, n_words)
-            bigrams, counts = contexts * head.size + words, n_words + 1
-            distinct, numbers = np.unique(bigrams, return_inverse=True)
-            places = np.searchsorted(listed, distinct)
-            places = np.where(listed[places] == distinct, places, len(listed) - 1)[numbers]
-            losses = {
-                name: run_sums(loss[words] - known.value[name][places], counts) for name, loss in word_losses.items()
-            }
-            sums = struct_of(n_tokens=counts, **losses)
-            # Negative keys match no bigram and, unlike null, spread over the partitions of the join.
-            spread = -1 - np.abs(ids.fill_null(0).to_numpy() >> 2)
-            yield pa.record_batch({"doc_id": ids, "bigram": spread, "sums": sums})
-            rare = in_head & (places == len(listed) - 1)
-            owners = ids.take(owners_of(counts)[rare])
-            yield pa.record_batch({"doc_id": owners, "bigram": bigrams[rare], "sums": pa.nulls(len(owners), sums.type)})
-
-    schema = "doc_id long, bigram long, sums struct<n_tokens: long, target: long, background: long>"
-    return docs.mapInArrow(score, schema)
+def _bigram_losses(chunk: Chunk, model: ModelCounts, total: int) -> np.ndarray:
+    """The loss of a token that ends each of the chunk's bigrams."""
+    gains = _gain(model.bigrams, model.followers[chunk.contexts], model.words[chunk.words], total)
+    return _word_loss(model.words, model.followers, total)[chunk.words] - gains
