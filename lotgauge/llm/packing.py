@@ -44,7 +44,8 @@ def pack_in_length_buckets(
     from 0 through the buckets. A bucket that holds most of the corpus is still numbered by many tasks.
 
     Repeated rows are each packed, and told apart by ``copy``, from 0. Null is an id like any other. A count that is
-    null or not above 0 gives no sequence. Other columns are ignored. The plan does not depend on the order of the rows.
+    null or not above 0 gives no sequence, and an empty table no rows. Other columns are ignored. The plan does not
+    depend on the order of the rows.
     """
     if not 1 <= max_length <= batch_tokens or buckets < 1:
         raise ValueError("Packing needs a bucket, and batches that hold a sequence of the greatest length.")

@@ -15,18 +15,21 @@ from lotgauge.llm.language import fit_language_identifier, identify_languages
 from lotgauge.llm.mixing import SourceMix, cyclic_weights
 from lotgauge.llm.near_duplicates import near_duplicate_groups
 from lotgauge.llm.neighbours import nearest_neighbours
-from lotgauge.llm.packing import pack_in_length_buckets
 from lotgauge.llm.quality_rules import STATISTICS, remove_frequent_lines, with_text_statistics
 from lotgauge.llm.secret_ledger import BlobLedger
 from lotgauge.llm.secret_rules import BASE_RULES
 from lotgauge.llm.text import word_count
-from lotgauge.llm.token_store import read_token_store, token_index, write_token_store
+from lotgauge.llm.token_store import encoding_step, read_token_store, token_index, write_token_store
+from lotgauge.llm.training_batches import pack_tokens
 from lotgauge.llm.vectors import fixed_point, is_finite
 from lotgauge.llm.warc import capture_index, read_warc, write_warc
 from lotgauge.llm.whitening import fit_whitening, identity_error
 from lotgauge.operators.joins import among
 from lotgauge.sources.scratch import materialize, scratch_folder
 
+# The id that ends every document, and pads its last sequence.
+END_ID = 2
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
@@ -39,9 +42,10 @@ def production_mix(docs: DataFrame) -> SourceMix:
     return SourceMix(sized, cyclic_weights([3, 1, 2]), budget_share=1.5, max_epochs=2)
 
 
-def word_batches(docs: DataFrame) -> DataFrame:
-    """The batch plan with words for tokens, which is how the mix counts them too."""
-    return pack_in_length_buckets(docs.select("doc_id", word_count("text").alias("n_tokens")))
+def production_batches(docs: DataFrame, tokenizer_dir: str | None = None, **encoding) -> DataFrame:
+    """The documents as padded sequences of the ids that ``stored_tokens`` writes, each with its batch and slot."""
+    encode = encoding_step(docs.sparkSession, _vocabulary_file(tokenizer_dir), END_ID, by_word=True, **encoding)
+    return pack_tokens(docs, encode, pad_id=END_ID)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +110,8 @@ def stored_tokens(
     The vocabulary comes from ``tokenizer_dir``, or else from the folder in the environment variable TOKENIZER_DIR.
     """
     path = output_dir or scratch_folder(spark, "tokens")
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_store(corpus_table(spark, data_dir, "documents"), path, vocabulary, end_id=2, by_word=True)
+    docs = corpus_table(spark, data_dir, "documents")
+    write_token_store(docs, path, _vocabulary_file(tokenizer_dir), END_ID, by_word=True)
     return token_index(read_token_store(spark, path))
 
 
@@ -117,9 +121,9 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan training batches of similar lengths over all documents."""
-    return word_batches(corpus_table(spark, data_dir, "documents"))
+def document_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the token ids of all documents into training batches of similar lengths."""
+    return production_batches(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +201,10 @@ def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None
     )
 
 
+def _vocabulary_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _fixed_point_embeddings(
     spark: SparkSession, data_dir: str, offset: int = 0, dimensions: int | None = None
 ) -> DataFrame:

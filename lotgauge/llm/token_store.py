@@ -11,7 +11,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ from lotgauge.operators.ordered import scan_in_blocks, sum_before
 
 SCHEMA = "doc_id long, shard int, n_tokens long, ids array<int>"
 
+# Inside a task, maps batches of ``doc_id`` and ``text`` to batches of ``doc_id`` and ``ids``.
+EncodingStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # A plain word is letters of Latin-1, perhaps followed by these punctuation marks.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = ".,;:!?#$%&*"
@@ -33,7 +36,7 @@ _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 class _Encoder:
     """A tokenizer, with a bounded memory of the words that it has encoded."""
 
-    def __init__(self, definition: str, remembered_words: int = 1_000_000):
+    def __init__(self, definition: str, remembered_words: int):
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -96,13 +99,21 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
     reaches across it. Each distinct word is then encoded once, which gives the same ids several times faster. Only this
     machine needs the file.
     """
+    encode = encoding_step(docs.sparkSession, tokenizer_file, end_id, by_word)
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+
+
+def encoding_step(
+    spark: SparkSession, tokenizer_file: str, end_id: int, by_word: bool = False, remembered_words: int = 1_000_000
+) -> EncodingStep:
+    """What ``tokenize`` runs in each task. ``remembered_words`` trades a worker's memory for time; no id changes."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
+        shared = spark.sparkContext.broadcast({"definition": file.read()})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value from task to task, and with it the encoder's memory.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
+            shared.value["encoder"] = _Encoder(shared.value["definition"], remembered_words)
         encoder = shared.value["encoder"]
         for batch in batches:
             for doc_ids, texts in slices(*batch.columns, size=2**21):
@@ -110,7 +121,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
                 ended = lists_of(np.insert(ids, np.cumsum(counts), end_id), counts + 1)
                 yield pa.record_batch({"doc_id": doc_ids, "ids": ended})
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return encode
 
 
 def write_token_store(
@@ -125,7 +136,8 @@ def write_token_store(
     """Write the rows of ``tokenize`` to the new folder ``path``, in ascending order of ``doc_id``.
 
     A range partitioning gives one file per ``shard``, and the texts are encoded after it, on their way into the files.
-    A null id comes first. Rows that share an id are all written. Other columns are ignored.
+    A null id comes first. Rows that share an id are all written. An empty table gives a store without rows. Other
+    columns are ignored.
     """
     encoded = tokenize(docs.select("doc_id", "text").orderBy("doc_id"), tokenizer_file, end_id, by_word)
     rows = encoded.selectExpr("doc_id", "spark_partition_id() AS shard", "bigint(size(ids)) AS n_tokens", "ids")

@@ -1,7 +1,11 @@
 """Small corpora for the tests. All their text is made up for them."""
 
+import os
 import random
 import re
+from functools import cache
+
+from tokenizers import Tokenizer
 
 from lotgauge.operators.reshape import small_table
 
@@ -21,6 +25,16 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+@cache
+def _tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def token_ids(text):
+    """The production ids of a whole text, straight from the tokenizer."""
+    return [*_tokenizer().encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def prose(seed, words, lang="ka"):
     draw, syllables = random.Random(seed), SYLLABLES[lang].split()
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
