@@ -14,11 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotgauge.llm.quality_views import WIDTHS, features_of, views
 from lotgauge.llm.repeated_rows import ambiguous_rows
+from lotgauge.llm.selection import least_per_group
 from lotgauge.llm.text import struct_of, text_function
 from lotgauge.operators.joins import without
 from lotgauge.sources.scratch import materialize
@@ -66,7 +67,8 @@ def score_quality(
 
     A null text is empty, and a null category is a value like any other. Null labels are ignored, and a document with
     conflicting labels is bad. A row with a null id is scored but never learned from; repeated rows are each scored
-    and learned from once. Without labels every score is one half. Other columns are ignored.
+    and learned from once. A text of any length is read whole. Without labels every score is one half, and an empty
+    table gives no rows. Other columns are ignored.
     """
     viewed = materialize(_viewed(docs, F.col("doc_id"), categories))
     classifier = cotrain(viewed, labels, **training)
@@ -159,11 +161,9 @@ def _most_confident(margins: DataFrame, quotas: tuple[int, int], confidence: flo
         .agg(F.min("doc_id").alias("doc_id"))
         .unpivot("doc_id", list(WIDTHS), "teacher", "margin")
         .filter(F.abs("margin") >= math.log(confidence / (1 - confidence)))
-        .withColumn("label", F.expr("int(margin > 0)"))
+        .selectExpr("teacher", "int(margin > 0) AS label", "-abs(margin) AS doubt", "doc_id")
     )
-    place = F.row_number().over(Window.partitionBy("teacher", "label").orderBy(F.abs("margin").desc(), "doc_id"))
-    # The constant bound lets each task send on only its own best.
-    best = verdicts.withColumn("place", place).filter(F.col("place") <= max(quotas))
+    best = least_per_group(verdicts, ["teacher", "label"], max(quotas))
     return best.filter(f"place <= if(label = 0, {quotas[0]}, {quotas[1]})").select("doc_id", "teacher", "label")
 
 

@@ -8,15 +8,17 @@ once each phrase is charged the bits that it takes to point into a sample of tha
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotgauge.llm.selection import least_per_group
 from lotgauge.llm.text import count_between, owners_of, ranges_from, struct_of, text_function, utf8_bytes
 from lotgauge.operators.reshape import small_table
 
@@ -25,6 +27,9 @@ UNDETERMINED = "und"
 # With the length of a sample, this bounds the model that every task is sent.
 MAX_LANGUAGES = 300
 
+# A text may fill at most one in this many parts of a sample, unless its language has too few that are so short.
+_SAMPLE_PARTS = 8
+
 # All blocks of all texts are parsed side by side, each after a run-up through the bytes before it. Neither size changes
 # the result.
 BLOCK_BYTES = 512
@@ -178,23 +183,22 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    labelled: DataFrame, sample_docs: int = 256, excerpt_chars: int = 1024, sample_bytes: int = 2**15
+    labelled: DataFrame, sample_docs: int = 256, sample_bytes: int = 2**15
 ) -> LanguageIdentifier:
     """Learn the languages from ``text`` and ``lang``. Rows with a null label or without a letter teach nothing.
 
-    The fit is bounded: a language's sample has at most ``sample_bytes``, shared evenly by excerpts of at most
-    ``excerpt_chars`` from up to ``sample_docs`` of its texts. Texts and excerpts are chosen by a hash of the text, so
-    neither ids nor the order of the rows matter. Copies of a text count as one, however many there are.
+    The fit is bounded by the rows that it chooses, and each of those is learned whole: per language, as many of
+    ``sample_docs`` texts as fit into ``sample_bytes``. A language whose every text is longer gets just its shortest.
+    Texts are drawn by their hash, so neither ids nor the order of the rows matter, and copies count as one.
     """
     lettered = labelled.filter(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    drawn = _lowest_draws(lettered.select("lang", "text", F.xxhash64("text").alias("draw")), sample_docs)
-    start = 1 + F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(1)))
-    excerpt = F.substring("text", start.cast("int"), F.lit(excerpt_chars))
-    chosen = drawn.select("lang", "draw", excerpt.alias("excerpt")).distinct()
+    texts = lettered.select("lang", "text", F.xxhash64("text").alias("draw"))
+    draws = small_table(texts.sparkSession, _sample_draws(texts, sample_docs, sample_bytes), "lang string, draw long")
+    chosen = texts.join(F.broadcast(draws), ["lang", "draw"]).distinct()
 
     def index(rows: pa.Table) -> pa.Table:
-        texts = pc.unique(rows.sort_by("draw")["excerpt"]).cast(pa.string())
-        automaton = SuffixAutomaton.of(_joined_letters(texts, sample_bytes))
+        letters, _ = _letters(rows.sort_by("draw")["text"].combine_chunks().cast(pa.string()))
+        automaton = SuffixAutomaton.of(letters.tobytes())
         return pa.table(
             {"lang": rows["lang"][:1], "bytes": [automaton.sample_bytes], "edges": [automaton.edges.tobytes()]}
         )
@@ -212,19 +216,29 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
 
 def keep_known_languages(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.1) -> DataFrame:
-    """The rows that some learned language explains. The low default keeps short texts that fit several."""
+    """The rows that some learned language explains. The low default keeps short texts that fit several.
+
+    If no language was learned, nothing speaks against any, and every text with a letter stays.
+    """
+    if not identifier.automata:
+        return docs.filter(F.col("text").rlike(_LETTER))
     return docs.filter(identifier.predict(F.col("text"))["score"] >= min_score)
 
 
-def _lowest_draws(texts: DataFrame, draws: int) -> DataFrame:
-    """The rows that have one of their language's lowest distinct values of ``draw``. No text is shuffled for this."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = texts.select("lang", "draw").distinct().withColumn("place", place).filter(F.col("place") <= draws)
-    limits = lowest.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1)
-    if len(limits) > MAX_LANGUAGES:
+def _sample_draws(texts: DataFrame, sample_docs: int, sample_bytes: int) -> list[tuple[str, int]]:
+    """The ``lang`` and ``draw`` of the texts to learn from. No text is shuffled for this."""
+    size = F.octet_length("text")
+    excess = F.greatest(size - sample_bytes // _SAMPLE_PARTS, F.lit(0))
+    sizes = texts.select("lang", excess.alias("excess"), "draw", size.alias("size")).distinct()
+    candidates = least_per_group(sizes, ["lang"], sample_docs).take(MAX_LANGUAGES * sample_docs + 1)
+    chosen, used = [], Counter()
+    for text in sorted(candidates):
+        if not used[text.lang] or used[text.lang] + text.size <= sample_bytes:
+            chosen.append((text.lang, text.draw))
+            used[text.lang] += text.size
+    if len(used) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-    last = small_table(texts.sparkSession, limits, "lang string, last_draw long")
-    return texts.join(F.broadcast(last), "lang").filter("draw <= last_draw")
+    return chosen
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -235,11 +249,3 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     surplus = space & np.roll(space, 1)
     surplus[offsets[:-1]] = False
     return data[~surplus], np.diff(offsets) - count_between(surplus, offsets)
-
-
-def _joined_letters(texts: pa.Array, most_bytes: int) -> bytes:
-    """The texts' letters one after another, with the longest texts shortened until all fit."""
-    data, sizes = _letters(texts)
-    shares = np.arange(1, sizes.max() + 1)
-    share = max(1, np.searchsorted(np.minimum.outer(shares, sizes).sum(axis=1), most_bytes, side="right"))
-    return data[ranges_from(np.cumsum(sizes) - sizes, np.minimum(sizes, share))][:most_bytes].tobytes()

@@ -184,7 +184,8 @@ class VectorIndex:
     smallest ids, the only ones that can win a tie.
 
     A row takes no part if its id is null, or its vector is null, zero, or has a null or non-finite component. Of the
-    rows that share an id, the least vector stands for all. Other columns are ignored. The same holds for queries.
+    rows that share an id, the least vector stands for all. Other columns are ignored. The same holds for queries. An
+    empty table of either gives no rows.
     """
 
     def __init__(

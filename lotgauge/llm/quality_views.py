@@ -24,8 +24,9 @@ def views(text: Column | str, categories: list[str]) -> Column:
     """A struct of both views.
 
     ``content`` is what the text says: its mix of bytes and of hashed words, and how far words and word pairs repeat.
-    ``metadata`` is what a crawl records about a page without reading it: hashed ``categories`` such as its source, and
-    its size, lines, bytes per line and per word, and compressed size.
+    ``metadata`` describes the page, whichever words it has: hashed ``categories`` such as its source, and its size,
+    lines, bytes per line and per word, and compressed size. These five are measured on the text here, so the views are
+    not independent: a text that repeats itself shows in both.
     """
     slots = [F.pmod(F.xxhash64(F.lit(name), F.col(name).cast("string")), _CATEGORY_SLOTS) for name in categories]
     return text_function(_views, "content binary, metadata binary")(text, *slots)

@@ -67,7 +67,7 @@ def write_warc(
 
     Null html is an empty payload and a null url is 'about:blank'. A page without an id is always a response. Repeated
     rows are each written, under the same record id. Rows of one page with different payloads are separate captures.
-    Other columns are ignored.
+    An empty table gives an archive without records. Other columns are ignored.
     """
     pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
     # The second hash tells apart payloads that were made to collide under SHA-1.

@@ -1,3 +1,5 @@
+import math
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -76,6 +78,23 @@ def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
     assert copied.automata["ka"].edges.tolist() == plain.automata["ka"].edges.tolist()
 
 
+def test_texts_are_learned_whole_and_predictions_match_brute_force(spark):
+    samples = {"ka": prose(1, 3000), "zu": prose(2, 40, "zu")}
+    too_long = [(2, prose(3, 4000), "ka"), (3, prose(4, 900, "zu"), "zu")]
+    rows = [*((1, text, lang) for lang, text in samples.items()), *too_long]
+    fitted = fit_language_identifier(documents(spark, rows), sample_bytes=1000)
+    samples = {lang: f" {text} ".encode() for lang, text in samples.items()}
+    assert [automaton.sample_bytes for automaton in fitted.automata.values()] == list(map(len, samples.values()))
+
+    texts = ["ra", "ach", "a", "xyz", *(f"{prose(seed, 2)} {prose(seed, 2, 'zu')}" for seed in range(20))]
+    found = by_id(identify_languages(documents(spark, enumerate(texts)), fitted))
+    for doc_id, text in enumerate(f" {text} ".encode() for text in texts):
+        bits = {lang: greedy_phrases(text, own) * (1 + math.log2(max(len(own), 256))) for lang, own in samples.items()}
+        winner = min(bits, key=bits.get)
+        score = 2 ** -bits[winner] / sum(2**-own for own in [*bits.values(), 8 * len(text)])
+        assert (found[doc_id].lang_pred, found[doc_id].score) == (winner, pytest.approx(score))
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="languages"):
         fit_language_identifier(documents(spark, [(one, "word", f"l{one}") for one in range(MAX_LANGUAGES + 1)]))
@@ -90,4 +109,4 @@ def test_held_out_accuracy(spark, sample_dir):
     truth = corpus_table(spark, sample_dir, "documents")
     tested = document_languages(spark, sample_dir).filter("held_out").join(truth, "doc_id").collect()
     assert len(tested) > 150
-    assert sum(row.lang_pred == row.lang for row in tested) >= 0.97 * len(tested)
+    assert sum(row.lang_pred == row.lang for row in tested) >= 0.99 * len(tested)

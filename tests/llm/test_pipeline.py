@@ -6,7 +6,7 @@ import corpus_pipeline
 from lotgauge.llm.queries import production_mix
 from lotgauge.operators.reshape import small_table
 from lotgauge.sources.scratch import materialize
-from tests.llm.corpus import documents, prose, words_of
+from tests.llm.corpus import documents, prose, token_ids, words_of
 
 
 def write_labels(spark, folder, rows):
@@ -33,7 +33,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, output_dir):
     assert kept[1][5] == 2 and kept[2] == Counter(clean.keys())
     assert set(kept[3]) <= set(clean) and max(kept[3].values()) == 2
     packed = corpus_pipeline.packed_batches(spark, docs, output_dir).groupBy("doc_id").sum("length").collect()
-    assert dict(packed) == {one: times * len(words_of(texts[one])) for one, times in kept[3].items()}
+    assert dict(packed) == {one: times * len(token_ids(texts[one])) for one, times in kept[3].items()}
 
 
 def test_an_empty_corpus_runs_through(spark, output_dir):
@@ -42,6 +42,11 @@ def test_an_empty_corpus_runs_through(spark, output_dir):
     assert corpus_pipeline.run(spark, output_dir).collect() == []
 
 
+def test_a_corpus_without_language_labels_is_not_emptied(spark):
+    docs = documents(spark, [(1, prose(1, 20)), (2, prose(2, 20, "el")), (3, "123"), (4, None)])
+    assert sorted(row.doc_id for row in corpus_pipeline.known_languages(spark, docs, "").collect()) == [1, 2]
+
+
 def test_quality_is_decided_row_by_row_whatever_the_ids(spark, output_dir):
     def junk(seed):
         return prose(seed, 100).replace(" ", "### ")
