@@ -1,7 +1,8 @@
-"""From raw documents to a plan of training batches, in five stages built on ``lotgauge.llm``.
+"""From raw documents to training batches, in five stages built on ``lotgauge.llm``.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-rows of their input with its columns, whatever those are. An empty table passes through them all.
+rows of their input with its columns, whatever those are. An empty table passes through them all, and every stage reads
+whole texts, however long.
 """
 
 from __future__ import annotations
@@ -11,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from lotgauge.llm.cotraining import drop_low_quality
 from lotgauge.llm.language import fit_language_identifier, keep_known_languages
 from lotgauge.llm.near_duplicates import drop_near_duplicates
-from lotgauge.llm.queries import corpus_table, production_mix, word_batches
+from lotgauge.llm.queries import corpus_table, production_batches, production_mix
 from lotgauge.llm.text import word_count
 from lotgauge.sources.scratch import materialize
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts in a language that the corpus has labels for. Null texts and those without a letter go."""
+    """Keep the texts in a language that the corpus has labels for. Null texts and those without a letter go.
+
+    Without any label, all other texts stay. Repeated rows share their fate.
+    """
     return keep_known_languages(docs, fit_language_identifier(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely bad than good. Without labels, all stay."""
+    """Drop the documents that are more likely bad than good. Without labels, all stay.
+
+    A null text is judged as the empty one, by the same model as any other. Repeated rows share their fate.
+    """
     return drop_low_quality(docs, corpus_table(spark, sf_dir, "labels"))
 
 
@@ -35,13 +42,20 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the production mix takes it: twice, once, or not at all, as those without words."""
+    """Each document as often as the production mix takes it: twice, once, or not at all, as those without words.
+
+    Repeated rows count as one document.
+    """
     return production_mix(docs).apply_to(docs, word_count("text"))
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its batch. A document that comes twice is packed twice."""
-    return word_batches(docs)
+    """One row per training sequence, with its batch and padded token ids. A document that comes twice is packed twice.
+
+    A null or empty text is just the end id. The vocabulary comes from the folder in the variable TOKENIZER_DIR.
+    """
+    # The workers still hold what the earlier stages needed, so the tokenizer remembers fewer words than it does alone.
+    return production_batches(docs, remembered_words=100_000)
 
 
 STAGES = [
