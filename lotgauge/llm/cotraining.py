@@ -8,7 +8,7 @@ true labels that it was not fitted to, and a last logistic model weighs the two.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotgauge.llm.quality_views import WIDTHS, features_of, views
-from lotgauge.llm.repeated_rows import ambiguous_rows
+from lotgauge.llm.quality_views import WIDTHS, Views, features_of
 from lotgauge.llm.selection import least_per_group
 from lotgauge.llm.text import struct_of, text_function
-from lotgauge.operators.joins import without
 from lotgauge.sources.scratch import materialize
 
-CATEGORIES = ("source", "lang")
+_MARGINS = "content double, metadata double"
 
 _RIDGE = 0.05
 _FOLDS = 4
@@ -50,14 +48,14 @@ class _Classifier(NamedTuple):
     log_odds: dict[str, Column]
     pseudo_labelled: set[int]
 
-    def scores(self, viewed: DataFrame) -> DataFrame:
-        """The rows with the three probabilities in place of their views."""
+    def scores(self, margins: DataFrame) -> DataFrame:
+        """The rows with the three probabilities in place of their two margins."""
         chances = {name: 1 / (1 + F.exp(-value)) for name, value in self.log_odds.items()}
-        return _margins(viewed, self.weights).withColumns(chances).drop(*WIDTHS)
+        return margins.withColumns(chances).drop(*WIDTHS)
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES, min_score: float = 0.5, **training
+    docs: DataFrame, labels: DataFrame, views: Views = Views(), min_score: float = 0.5, **training
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the probability ``score`` that it is good, and ``kept`` from ``min_score`` up.
 
@@ -70,25 +68,23 @@ def score_quality(
     and learned from once. A text of any length is read whole. Without labels every score is one half, and an empty
     table gives no rows. Other columns are ignored.
     """
-    viewed = materialize(_viewed(docs, F.col("doc_id"), categories))
+    viewed = _viewed(docs, views)
     classifier = cotrain(viewed, labels, **training)
     verdicts = {"kept": F.col("score") >= min_score, "pseudo_labelled": _is_one_of(classifier.pseudo_labelled)}
-    return classifier.scores(viewed).withColumns(verdicts)
+    return classifier.scores(_margins(viewed, classifier.weights)).withColumns(verdicts)
 
 
 def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES, min_score: float = 0.5, **training
+    docs: DataFrame, labels: DataFrame, views: Views = Views(), min_score: float = 0.5, **training
 ) -> DataFrame:
-    """The rows that ``score_quality`` keeps. Each goes by its own score, even if it shares its id or has none."""
-    viewed = materialize(_viewed(docs, F.col("doc_id"), categories))
-    classifier = cotrain(viewed, labels, **training)
-    good = F.col("score") >= min_score
-    verdicts = classifier.scores(viewed).groupBy("doc_id").agg(F.min(good).alias("all"), F.max(good).alias("any"))
-    faulty = materialize(verdicts.filter(~F.col("all")))
-    undecided = _viewed(ambiguous_rows(docs, faulty.filter(F.col("any"))), F.struct("*").alias("row"), categories)
-    # Two Python steps in one task would double the workers that every executor keeps from then on.
-    cleared = classifier.scores(materialize(undecided)).filter(good).select("row.*")
-    return without(docs.dropna(subset="doc_id"), faulty, "doc_id").union(cleared)
+    """The rows that ``score_quality`` keeps. Each goes by its own score, even if it shares its id or has none.
+
+    The fitted models judge every row where it is read, so no text is joined or shuffled.
+    """
+    classifier = cotrain(_viewed(docs, views), labels, **training)
+    margins = views.mapped(partial(_margins_of, classifier.weights), _MARGINS)
+    judged = docs.select(F.struct("*").alias("row"), margins.alias("margins")).select("row", "margins.*")
+    return classifier.scores(judged).filter(F.col("score") >= min_score).select("row.*")
 
 
 def cotrain(
@@ -130,8 +126,8 @@ def cotrain(
     return _Classifier(weights, _calibrated(unseen, truth["content"].labels), used)
 
 
-def _viewed(docs: DataFrame, carried: Column, categories: Sequence[str]) -> DataFrame:
-    return docs.select(carried, views("text", list(categories)).alias("v")).select("*", "v.*").drop("v")
+def _viewed(docs: DataFrame, views: Views) -> DataFrame:
+    return materialize(docs.select("doc_id", views.stored().alias("views")).select("doc_id", "views.*"))
 
 
 def _with_views(chosen: DataFrame, viewed: DataFrame) -> pa.Table:
@@ -144,13 +140,14 @@ def _is_one_of(ids: set[int]) -> Column:
     return F.expr(f"(doc_id IN ({', '.join(f'{int(one)}L' for one in sorted(ids)) or 'NULL'})) IS TRUE")
 
 
-def _margins(viewed: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
-    def both(*stored: pa.Array) -> pa.Array:
-        # A sum along each row, unlike a matrix product, comes out the same wherever the row lies in its batch.
-        features = {view: features_of(own, view) for view, own in zip(WIDTHS, stored)}
-        return struct_of(**{view: np.einsum("ij,j->i", features[view], weights[view]) for view in WIDTHS})
+def _margins_of(weights: dict[str, np.ndarray], *stored: pa.Array) -> pa.Array:
+    # A sum along each row, unlike a matrix product, comes out the same wherever the row lies in its batch.
+    features = {view: features_of(own, view) for view, own in zip(WIDTHS, stored)}
+    return struct_of(**{view: np.einsum("ij,j->i", features[view], weights[view]) for view in WIDTHS})
+
 
-    margins = text_function(both, "content double, metadata double")(*WIDTHS)
+def _margins(viewed: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
+    margins = text_function(partial(_margins_of, weights), _MARGINS)(*WIDTHS)
     return viewed.withColumn("margins", margins).drop(*WIDTHS).select("*", "margins.*").drop("margins")
 
 

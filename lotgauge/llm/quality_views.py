@@ -5,6 +5,9 @@ A feature lies between 0 and 1 and is stored in one byte, so a view is a short b
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,21 +18,47 @@ from lotgauge.llm.text import Shingles, Words, count_between, owners_of, struct_
 
 _WORD_SLOTS = 128
 _CATEGORY_SLOTS = 128
+_MEASURES = 5
 _STEPS = 16
 
-WIDTHS = {"content": 256 + _WORD_SLOTS + 2, "metadata": _CATEGORY_SLOTS + 5 * _STEPS}
+WIDTHS = {"content": 256 + _WORD_SLOTS + 2, "metadata": _CATEGORY_SLOTS + _MEASURES * _STEPS}
 
 
-def views(text: Column | str, categories: list[str]) -> Column:
-    """A struct of both views.
+@dataclass(frozen=True)
+class Views:
+    """The columns that describe a page, beside the ``text`` that is its content.
 
     ``content`` is what the text says: its mix of bytes and of hashed words, and how far words and word pairs repeat.
-    ``metadata`` describes the page, whichever words it has: hashed ``categories`` such as its source, and its size,
-    lines, bytes per line and per word, and compressed size. These five are measured on the text here, so the views are
-    not independent: a text that repeats itself shows in both.
+    ``metadata`` is made of hashed ``categories``, such as the source, and of up to five ``measures``: numeric columns
+    from the crawl, such as depth or link density, scaled to lie between 0 and 1. A null measure is 0.
+
+    A corpus without such measures gets five that are taken from the text: its size, lines, bytes per line and per word,
+    and compressed size. Its views are then not independent, since a text that repeats itself shows in both.
     """
-    slots = [F.pmod(F.xxhash64(F.lit(name), F.col(name).cast("string")), _CATEGORY_SLOTS) for name in categories]
-    return text_function(_views, "content binary, metadata binary")(text, *slots)
+
+    categories: Sequence[str] = ("source", "lang")
+    measures: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if len(self.measures) > _MEASURES:
+            raise ValueError(f"The metadata view has room for {_MEASURES} measures.")
+
+    def stored(self) -> Column:
+        """A struct of both views."""
+        return self.mapped(lambda *both: struct_of(**dict(zip(WIDTHS, both))), "content binary, metadata binary")
+
+    def mapped(self, function: Callable[[pa.Array, pa.Array], pa.Array], returns: str) -> Column:
+        """A function of both views, in the same Python step that computes them."""
+        kinds = len(self.categories)
+
+        def kernel(texts: pa.Array, *page: pa.Array) -> pa.Array:
+            words = Words.of(pc.ascii_lower(texts))
+            measures = [own.to_numpy() for own in page[kinds:]] or _text_measures(texts, words.counts)
+            return function(_stored(_content(texts, words)), _stored(_metadata(page[:kinds], measures)))
+
+        hashes = (F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in self.categories)
+        given = (F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0)) for name in self.measures)
+        return text_function(kernel, returns)("text", *(F.pmod(own, _CATEGORY_SLOTS) for own in hashes), *given)
 
 
 def features_of(stored: pa.Array, view: str) -> np.ndarray:
@@ -40,11 +69,6 @@ def features_of(stored: pa.Array, view: str) -> np.ndarray:
     return features
 
 
-def _views(texts: pa.Array, *slots: pa.Array) -> pa.Array:
-    words = Words.of(pc.ascii_lower(texts))
-    return struct_of(content=_stored(_content(texts, words)), metadata=_stored(_metadata(texts, words.counts, slots)))
-
-
 def _content(texts: pa.Array, words: Words) -> np.ndarray:
     rows = len(texts)
     data, offsets = utf8_bytes(texts)
@@ -62,25 +86,30 @@ def _content(texts: pa.Array, words: Words) -> np.ndarray:
     return np.column_stack([*mixes, *(count / np.maximum(words.counts, 1) for count in repeats)])
 
 
-def _metadata(texts: pa.Array, word_counts: np.ndarray, slots: tuple[pa.Array, ...]) -> np.ndarray:
+def _text_measures(texts: pa.Array, word_counts: np.ndarray) -> list[np.ndarray]:
     data, offsets = utf8_bytes(texts)
     sizes = np.maximum(np.diff(offsets), 1)
     lines = count_between(data == ord("\n"), offsets) + 1
     codec = pa.Codec("lz4_raw")
     compressed = np.array([codec.compress(own).size for own in np.split(data, offsets[1:-1])])
-    categories = np.zeros((len(texts), _CATEGORY_SLOTS))
-    for slot in slots:
-        # A small value makes the ridge penalty ask for more evidence before a whole source is favoured.
-        categories[np.arange(len(texts)), slot.to_numpy()] = 0.2
-    measures = [
+    return [
         np.log2(sizes) / 20,
         np.log2(lines) / 12,
         np.log2(sizes / lines) / 12,
         sizes / np.maximum(word_counts, 1) / 16,
         compressed / sizes,
     ]
+
+
+def _metadata(slots: Sequence[pa.Array], measures: Sequence[np.ndarray]) -> np.ndarray:
+    features = np.zeros((len(measures[0]), WIDTHS["metadata"]))
+    for slot in slots:
+        # A small value makes the ridge penalty ask for more evidence before a whole source is favoured.
+        features[np.arange(len(features)), slot.to_numpy()] = 0.2
     # Each measure becomes a flight of ramps, so that a linear model can draw any curve through it.
-    return np.hstack([categories, *(np.clip(value[:, None] * _STEPS - np.arange(_STEPS), 0, 1) for value in measures)])
+    ramps = np.hstack([np.clip(value[:, None] * _STEPS - np.arange(_STEPS), 0, 1) for value in measures])
+    features[:, _CATEGORY_SLOTS : _CATEGORY_SLOTS + ramps.shape[1]] = ramps
+    return features
 
 
 def _stored(features: np.ndarray) -> pa.Array:
