@@ -52,7 +52,8 @@ class SourceMix:
 
     Null is a source and an id like any other. A size that is null or negative is 0, and so is such a weight. Rows that
     are equal in all three columns are one document. Other columns are ignored. The mix depends on ``seed`` and not on
-    the order of the rows. No source, and no list of sources, is ever gathered in one task.
+    the order of the rows. An empty table gives an empty mix. No source, and no list of sources, is ever gathered in one
+    task.
     """
 
     def __init__(
@@ -72,7 +73,10 @@ class SourceMix:
         self.targets = sources.select("source", "source_size", target.alias("target"))
 
     def schedule(self) -> DataFrame:
-        """The stream: a row per use of a document, with its ``epoch``, its ``finish`` time and its token ``start``."""
+        """The stream: a row per use of a document, with its ``epoch``, its ``finish`` time and its token ``start``.
+
+        Uses that finish at the same time come in the order of their sources, null first.
+        """
         epoch = F.explode(F.sequence(F.lit(0), F.lit(self._max_epochs - 1)))
         queued = self._with_targets().filter("size > 0 AND target > 0").withColumn("epoch", epoch)
         waiting = scan_in_ranges(queued, ["queue"], self._queue_order(), ahead=sum_before(F.col("size")))

@@ -40,7 +40,7 @@ def with_text_statistics(docs: DataFrame, min_words: int = 50, max_repeat_percen
     ``n_words`` and ``word_chars`` count words and their code points, and ``n_symbols`` the ``SYMBOLS``. ``n_dup_lines``
     counts lines that have a word and equal an earlier line. ``n_repeat_words`` counts the words inside any window of
     three that occurs twice or more. A text fails if it has too few words or too many of them repeat. The new columns
-    replace any of the same name.
+    replace any of the same name. A text of any length is read whole, and an empty table gives no rows.
     """
     counts = text_function(_statistics, ", ".join(f"{name} long" for name in STATISTICS))("text")
     failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
@@ -64,7 +64,8 @@ def remove_frequent_lines(
     Every row comes back with ``clean_text``, ``n_removed_lines``, ``n_removed_words``, and ``depleted`` if no word, or
     under ``min_left_percent`` of its words, is left. These replace any columns of the same name. A null text stays
     null. Null is a host and an id like any other. Rows that are equal in ``doc_id``, host and text count as one
-    document. A line on every page is counted on the map side, and its join is split over many tasks.
+    document. An empty table gives no rows. A line on every page is counted on the map side, and its join is split over
+    many tasks.
     """
     rows = docs.drop("clean_text", "n_removed_lines", "n_removed_words", "depleted")
     document = F.struct("doc_id", F.xxhash64(host, F.isnull(host)).alias("host"), F.xxhash64("text").alias("digest"))

@@ -73,3 +73,27 @@ def test_a_small_host_is_judged_by_share(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_frequent_lines(with_text_statistics(documents(spark, []))).collect() == []
+
+
+def test_line_removal_matches_brute_force(spark):
+    draw = random.Random(2)
+    shared = ["Home | About", "home  |  ABOUT\r", "page 7", "PAGE 3", " ", "", *(prose(seed, 4) for seed in range(40))]
+    odds = [1 / (place + 3) for place in range(len(shared))]
+    rows = []
+    for doc_id in range(300):
+        lines = [*draw.choices(shared, odds, k=draw.randrange(5)), prose(1000 + doc_id, draw.randrange(9))]
+        rows.append((doc_id, "\n".join(lines), None, draw.choice(["large"] * 6 + ["small", None])))
+
+    def normal(line):
+        return tuple(words_of(re.sub("[0-9]", "0", line.lower())))
+
+    holders = Counter((host, line) for _, text, _, host in rows for line in set(map(normal, text.split("\n"))) if line)
+    sizes = Counter(host for _, text, _, host in rows if words_of(text))
+    frequent = {key for key, count in holders.items() if count > 20 or count >= 5 and 20 * count > sizes[key[0]]}
+    assert 5 < len(frequent) < sum(count >= 5 for count in holders.values())
+    found = by_id(remove_frequent_lines(documents(spark, rows)))
+    for doc_id, text, _, host in rows:
+        kept = [line for line in text.split("\n") if (host, normal(line)) not in frequent]
+        before, after, row = len(words_of(text)), len(words_of(" ".join(kept))), found[doc_id]
+        assert (row.clean_text, row.n_removed_lines) == ("\n".join(kept), text.count("\n") + 1 - len(kept))
+        assert (row.n_removed_words, row.depleted) == (before - after, not after or 2 * after < before)
