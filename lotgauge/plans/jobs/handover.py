@@ -14,16 +14,16 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lotgauge.functions.periods import DEFAULT_RUN_DATE, reach
+from lotgauge.functions.periods import DEFAULT_RUN_DATE
 from lotgauge.operators.metrics import PUBLISHED_METRICS
 from lotgauge.operators.reshape import small_table
 from lotgauge.plans.jobs.snapshots import check_job_name
-from lotgauge.plans.reports.combined import REPORT_KEYS, REPORTS, report_inputs, snapshot_rows
+from lotgauge.plans.reports.combined import REPORT_KEYS, REPORTS, snapshot_of
+from lotgauge.plans.warehouse.reports import published_reports
 from lotgauge.sources.dated import SUFFIX, DatedTable
 from lotgauge.sources.files import Folder
 from lotgauge.sources.scratch import TRIAL_RUN, output_folder
 from lotgauge.sources.store import StoredTable
-from lotgauge.sources.tables import read_facts
 
 _REPORT_COLUMNS = (
     "run_date date",
@@ -82,11 +82,19 @@ def hand_over(
     lot_fact: DataFrame, score_fact: DataFrame, run_date: date, output_dir: str, store: ReportStore
 ) -> dict[str, int]:
     """Run a date's reports in the working folder, and publish them once they are whole. Returns their row counts."""
-    spark = lot_fact.sparkSession
+    working = _working_table(lot_fact.sparkSession, output_dir, store)
+    return _publish_whole(snapshot_of(lot_fact, score_fact, run_date), run_date, working, store)
+
+
+def _working_table(spark: SparkSession, output_dir: str, store: ReportStore) -> StoredTable:
     working = StoredTable(spark, output_dir, f"handover/{store.job_name}")
     if f"{Folder(spark, store.uri).full_uri()}/".startswith(f"{Folder(spark, output_dir).full_uri().rstrip('/')}/"):
         raise ValueError(f"The report store must lie apart from the working folder {output_dir}.")
-    working.put(snapshot_rows(*report_inputs(lot_fact, score_fact, reach([run_date])), [run_date]), str(run_date))
+    return working
+
+
+def _publish_whole(reports: DataFrame, run_date: date, working: StoredTable, store: ReportStore) -> dict[str, int]:
+    working.put(reports, str(run_date))
     sizes = store.publish(working.read([str(run_date)]), run_date)
     _log.info("Published %s rows of %s to %s", sum(sizes.values()), run_date, store.uri)
     return sizes
@@ -108,5 +116,6 @@ def publish_to_store_job(
 ) -> DataFrame:
     """Publish a date's reports to the readers' store, replacing only that date, and list each report's rows."""
     store = ReportStore(spark, store_uri and output_folder(spark, store_uri), job_name)
-    hand_over(*read_facts(spark, data_dir), run_date, output_folder(spark, output_dir), store)
+    working = _working_table(spark, output_folder(spark, output_dir), store)
+    _publish_whole(published_reports(spark, data_dir, run_date), run_date, working, store)
     return store.row_counts.read().filter(F.col("run_date") == run_date)

@@ -7,6 +7,8 @@ so a task finds a lot's sales and scorings side by side. A few derived columns s
     The first day of the sale's month. The sales are partitioned by it, and a report opens only its own months.
 ``estimate``, ``low``, ``high``
     The answer's amounts, so that no report reads the answers' text.
+``load_batch``
+    A span of load days. The scorings are partitioned by it, and a refresh writes only the spans that have grown.
 ``busy_lot``
     A bucket is one task's work, and one lot may hold a third of a table. Lots with more than half a bucket's rows in
     either fact lie in a partition of their own in both, which is read without regard to buckets, by many tasks.
@@ -27,13 +29,15 @@ from pyspark.sql import functions as F
 from lotgauge.functions.answers import MEMBERS
 from lotgauge.functions.numbers import AMOUNT_TYPE
 from lotgauge.functions.periods import month_start
-from lotgauge.operators.scores import parse_scorings
+from lotgauge.plans.warehouse.load_batches import BATCH, LoadBatches
 from lotgauge.sources.files import Folder
-from lotgauge.sources.scratch import materialize
 from lotgauge.sources.tables import SCHEMAS, check_columns, checked_table
 
 MONTH, BUSY = "inv_month", "busy_lot"
 
+BUCKETED_BY = {"lot_fact": "lot_nbr", "score_fact": "lot"}
+PARTITIONED_BY = {"lot_fact": MONTH, "score_fact": BATCH}
+
 ROWS_PER_BUCKET = 2**24
 MIN_BUCKETS = 4
 
@@ -62,6 +66,40 @@ class FactTables(NamedTuple):
         )
 
 
+class Load(NamedTuple):
+    """What a load has settled for all rows of its two tables, now and later: its ``buckets`` and its busy lots."""
+
+    database: str
+    folder: str
+    buckets: int
+
+    @staticmethod
+    def exists(spark: SparkSession, database: str) -> bool:
+        """Whether both facts of a database are the tables of one load."""
+        tables = [quoted(database, fact) for fact in BUCKETED_BY]
+        return all(_is_loaded(spark, name) for name in tables) and FactTables.named(spark, *tables).busy_apart
+
+    @classmethod
+    def of(cls, spark: SparkSession, database: str) -> Load:
+        if not cls.exists(spark, database):
+            raise ValueError(f"The database {database} holds no load of the facts.")
+        about = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {quoted(database, 'lot_fact')}").collect())
+        return cls(database, about["Location"].rsplit("/", 2)[0], int(about["Num Buckets"]))
+
+    @property
+    def busy_lots(self) -> str:
+        return f"{self.folder}/busy_lots"
+
+    def write(self, fact: str, rows: DataFrame, token: str) -> tuple[str, str]:
+        """Write rows of a fact as a new external table in this layout. Returns the table's name and its folder."""
+        lot, table, path = BUCKETED_BY[fact], quoted(self.database, f"{fact}_{token}"), f"{self.folder}/{token}/{fact}"
+        dealt = _dealt_to_buckets(rows, lot, rows.sparkSession.read.parquet(self.busy_lots), self.buckets)
+        marked = dealt.withMetadata(BUSY, {"comment": f"As listed in {self.busy_lots}"})
+        writer = marked.write.format("parquet").partitionBy(BUSY, PARTITIONED_BY[fact])
+        writer.bucketBy(self.buckets, lot).sortBy(lot).saveAsTable(table, path=path)
+        return table, path
+
+
 def quoted(*parts: str) -> str:
     """A name of the catalog, safe to put in a statement."""
     return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
@@ -82,26 +120,23 @@ def store_facts(
         _check_replaceable(spark, quoted(database, name))
     sales, scorings = lot_fact.count(), score_fact.count()
     buckets = buckets or max(MIN_BUCKETS, math.ceil(max(sales, scorings) / ROWS_PER_BUCKET))
+    folder, token = Folder(spark, f"{output_dir}/fact_tables").full_uri(), uuid.uuid4().hex
+    load = Load(database, f"{folder}/load-{token}", buckets)
     # Fewer than four lots per bucket can have that many rows, which bounds what is broadcast.
     busy = _lots_with_more_than(lot_fact, "lot_nbr", sales / buckets / 2)
-    busy = materialize(busy.union(_lots_with_more_than(score_fact, "lot", scorings / buckets / 2)).distinct())
-
-    load = uuid.uuid4().hex
-    folder = Folder(spark, f"{output_dir}/fact_tables").full_uri()
-    lots = lot_fact.select(*SCHEMAS["lot_fact"], month_start("inv_dt").alias(MONTH))
-    scores = parse_scorings(score_fact.select(*SCHEMAS["score_fact"])).withColumnRenamed("lot_nbr", "lot")
-    tables = {"lot_fact": (lots, "lot_nbr", [BUSY, MONTH]), "score_fact": (scores, "lot", [BUSY])}
+    busy.union(_lots_with_more_than(score_fact, "lot", scorings / buckets / 2)).distinct().write.parquet(load.busy_lots)
 
+    tables = {
+        "lot_fact": lot_fact.select(*SCHEMAS["lot_fact"], month_start("inv_dt").alias(MONTH)),
+        "score_fact": LoadBatches().reaching(score_fact).stored_form(score_fact),
+    }
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {f'{folder}/database'!r}")
-    for name, (rows, lot, partitions) in tables.items():
-        dealt = _dealt_to_buckets(rows, lot, busy, buckets).withMetadata(BUSY, {"comment": f"As of load {load}"})
-        writer = dealt.write.format("parquet").partitionBy(*partitions).bucketBy(buckets, lot).sortBy(lot)
-        writer.saveAsTable(quoted(database, f"{name}_{load}"), path=f"{folder}/{load}/{name}")
+    staged = {name: load.write(name, rows, token)[0] for name, rows in tables.items()}
     # Both names are given up before either is taken, so a stop leaves a table missing but never a mismatched pair.
     for name in tables:
         spark.sql(f"DROP TABLE IF EXISTS {quoted(database, name)}")
     for name in tables:
-        spark.sql(f"ALTER TABLE {quoted(database, f'{name}_{load}')} RENAME TO {quoted(database, name)}")
+        spark.sql(f"ALTER TABLE {staged[name]} RENAME TO {quoted(database, name)}")
     return FactTables.named(spark, *(quoted(database, name) for name in tables))
 
 
@@ -126,7 +161,11 @@ def _full_name(spark: SparkSession, name: str) -> str:
     return quoted(*catalog, *(table.namespace or []), table.name)
 
 
+def _is_loaded(spark: SparkSession, name: str) -> bool:
+    is_external = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL"
+    return is_external and _load_of(spark.table(name)) is not None
+
+
 def _check_replaceable(spark: SparkSession, name: str) -> None:
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL" or not _load_of(spark.table(name)):
-            raise ValueError(f"{name} exists and was not made by a load. Choose another database.")
+    if spark.catalog.tableExists(name) and not _is_loaded(spark, name):
+        raise ValueError(f"{name} exists and was not made by a load. Choose another database.")

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.functions.periods import DEFAULT_RUN_DATE
-from lotgauge.operators.metrics import METRICS
-from lotgauge.plans.reports.combined import REPORT_KEYS, REPORTS, SUMMARY, Report
+from lotgauge.operators.metrics import METRICS, PUBLISHED_METRICS
+from lotgauge.plans.reports.combined import REPORT_KEYS, REPORTS, SUMMARY, Report, snapshot_of
 from lotgauge.plans.warehouse.fact_tables import FactTables, quoted, store_facts
-from lotgauge.plans.warehouse.statements import ReportStatement
+from lotgauge.plans.warehouse.statements import reports_sql
 from lotgauge.session import sibling_session
 from lotgauge.sources.scratch import TRIAL_RUN, output_folder, scratch_folder
-from lotgauge.sources.tables import read_facts
+from lotgauge.sources.tables import catalog_name, read_facts
 
 # The views that a database's report functions read. To change what SQL users report on, redefine these.
 VIEWS = {"lot_fact": "reported_lots", "score_fact": "reported_scores"}
@@ -34,8 +34,16 @@ def table_reports(
     Summary rows have the dimension 'Summary' and no bucket. An unknown name raises ``UnknownTableError``, and a
     missing or mistyped column ``SchemaError``.
     """
-    statement = ReportStatement(FactTables.named(spark, lot_table, score_table), REPORTS, f"DATE '{run_date}'")
-    return spark.sql(statement.sql()).select(F.lit(run_date).alias("run_date"), "*")
+    statement = reports_sql(FactTables.named(spark, lot_table, score_table), REPORTS, f"DATE '{run_date}'")
+    return spark.sql(statement).select(F.lit(run_date).alias("run_date"), "*")
+
+
+def published_reports(spark: SparkSession, source: str, run_date: date) -> DataFrame:
+    """What a job publishes for a date: from a data folder, or from ``catalog:<database>`` by its tables' layout."""
+    if lot_table := catalog_name(source, "lot_fact"):
+        reports = table_reports(spark, lot_table, catalog_name(source, "score_fact"), run_date)
+        return reports.select("run_date", *REPORT_KEYS, *PUBLISHED_METRICS)
+    return snapshot_of(*read_facts(spark, source), run_date)
 
 
 def create_report_functions(spark: SparkSession, lot_table: str, score_table: str, database: str | None = None) -> None:
@@ -52,7 +60,7 @@ def create_report_functions(spark: SparkSession, lot_table: str, score_table: st
         keys = "segment, period" if report == SUMMARY else "period, bucket"
         about = f"{' and '.join(report.segments)} accuracy per period: {report.dimension.name}"
         # The parameter is qualified, since a column of the same name would otherwise take its place.
-        rows = ReportStatement(facts, [report], f"{report.name}.run_date").sql()
+        rows = reports_sql(facts, [report], f"{report.name}.run_date")
         spark.sql(
             f"CREATE OR REPLACE {function}(run_date DATE COMMENT 'The day to report as of') RETURNS TABLE "
             f"COMMENT '{about}' RETURN SELECT {keys}, {', '.join(METRICS)} FROM ({rows})"
@@ -92,6 +100,11 @@ def load_warehouse(lot_fact: DataFrame, score_fact: DataFrame, database: str, ou
     return facts
 
 
+def database_of(output_dir: str) -> str:
+    """The database of the jobs that write to a folder, unless they are given another."""
+    return f"auctions_{hashlib.sha256(output_dir.encode()).hexdigest()[:12]}"
+
+
 def catalog_report_job(
     spark: SparkSession,
     data_dir: str,
@@ -106,7 +119,7 @@ def catalog_report_job(
     ``table_reports`` or the functions.
     """
     output_dir = output_folder(spark, output_dir)
-    database = database or f"auctions_{hashlib.sha256(output_dir.encode()).hexdigest()[:12]}"
+    database = database or database_of(output_dir)
     facts = load_warehouse(*read_facts(spark, data_dir), database, output_dir)
     reports = table_reports(spark, facts.lots, facts.scores, run_date)
     if sql_run_date in (None, run_date):

@@ -1,6 +1,6 @@
 """What the warehouse's jobs report, in plain DuckDB SQL straight over the facts."""
 
-from lotgauge.plans.reports.sql import REQUESTED_DATES, periods, reports
+from lotgauge.plans.reports.sql import REQUESTED_DATES, on, periods, reports, summaries
 from lotgauge.plans.sql import FACTS
 
 
@@ -13,6 +13,17 @@ SELECT *, 'Summary' AS dimension FROM summary"""
 
 CATALOG_REPORT_JOB = f"({all_reports('2026-07-20')}) UNION ALL ({all_reports('2025-02-28')})"
 
+ALERT_DRILL_JOB = f"""WITH {FACTS},
+figures AS (
+    SELECT run_date, segment, estimator, mean_err_pct
+    FROM ({summaries(f"{on('2025-07-21')} UNION ALL {on('2026-07-20')}")}),
+         LATERAL (VALUES ('quote', quote_mean_err_pct), ('ai', ai_mean_err_pct)) AS watched(estimator, mean_err_pct)
+    WHERE period = 'Past Month'
+)
+SELECT run_date, segment, estimator, mean_err_pct, lot_nbr, inv_dt, price, value
+FROM figures JOIN cleansed USING (segment, estimator)
+WHERE abs(mean_err_pct) > 0.03 AND sale_month = date_trunc('month', run_date) - INTERVAL 1 MONTH"""
+
 ANSWER_STORE_JOB = f"""WITH {FACTS},
 damage AS (
     SELECT s.lot, unnest(json_extract(answer, '$.damage[*]')) AS entry

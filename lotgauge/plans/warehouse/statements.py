@@ -26,38 +26,50 @@ from lotgauge.plans.reports.summary import blanked_counts_sql
 from lotgauge.plans.warehouse.fact_tables import BUSY, MONTH, FactTables
 
 
-class ReportStatement:
-    """One query for any choice of the thirteen reports. ``run_date`` is SQL: a literal, or a function's parameter.
+def reports_sql(facts: FactTables, reports: Sequence[Report], run_date: str) -> str:
+    """The ``REPORT_KEYS`` and the metric block of any of the thirteen reports, in no order.
+
+    ``run_date`` is SQL: a literal, or a function's parameter.
+    """
+    bounds = period_bounds_sql(run_date)
+    lines = ReportLines(facts, reports, *bounds[PERIOD_NAMES[-1]])
+    periods = (
+        f"struct('{name}' AS period, {first} AS start_dt, {last} AS end_dt)" for name, (first, last) in bounds.items()
+    )
+    in_periods = f"""SELECT * FROM ({lines.sql()}) LATERAL VIEW inline(array({", ".join(periods)})) periods
+        WHERE inv_dt BETWEEN start_dt AND end_dt"""
+    figures = {name: name for name in (*REPORT_KEYS, *METRICS)}
+    figures |= {name: lines.either(blanked, name) for name, blanked in blanked_counts_sql().items()}
+    return f"SELECT {_listed(figures)} FROM ({metrics_sql(in_periods, REPORT_KEYS)})"
+
+
+class ReportLines:
+    """One query for the sales that some reports show from one day to another, both given as SQL.
 
     However many reports are chosen, the scorings are read once. The sales are read once for the rows that are shown,
-    and once, in the gates' columns alone, for what each lot's other rows say about it.
+    and once, in the gates' columns alone, for what each lot's other rows say about it. ``days`` narrows them further,
+    to a view that has each wanted ``inv_dt`` once, with its month; the calendar bounds it, and it is broadcast.
     """
 
-    def __init__(self, facts: FactTables, reports: Sequence[Report], run_date: str):
+    def __init__(
+        self, facts: FactTables, reports: Sequence[Report], first_day: str, last_day: str, days: str | None = None
+    ):
         self._facts = facts
         self._reports = reports
-        self._periods = period_bounds_sql(run_date)
-        self._first_day, self._last_day = self._periods[PERIOD_NAMES[-1]]
+        self._first_day, self._last_day, self._days = first_day, last_day, days
         self._segments = [name for name in gates.SEGMENTS if any(name in report.segments for report in reports)]
         self._has_summary = SUMMARY in reports
         self._has_details = any(report != SUMMARY for report in reports)
 
     def sql(self) -> str:
-        """The ``REPORT_KEYS`` and the metric block, in no order."""
-        periods = (
-            f"struct('{name}' AS period, {first} AS start_dt, {last} AS end_dt)"
-            for name, (first, last) in self._periods.items()
-        )
-        lines = f"""SELECT {", ".join(REPORT_KEYS)}, lot_nbr, repeated, price, quote, {_listed(self._readings())}
-            FROM ({self._sales_with_their_lots()})
-            LATERAL VIEW inline(array({", ".join(periods)})) periods
-            LATERAL VIEW inline(tables) reports
-            WHERE inv_dt BETWEEN start_dt AND end_dt AND {self._either("true", f"inv_dt >= DATE '{DETAILS_SINCE}'")}"""
-        figures = {name: name for name in (*REPORT_KEYS, *METRICS)}
-        figures |= {name: self._either(blanked, name) for name, blanked in blanked_counts_sql().items()}
-        return f"SELECT {_listed(figures)} FROM ({metrics_sql(lines, REPORT_KEYS)})"
-
-    def _either(self, in_summary: str, in_details: str) -> str:
+        """A row per sale and report, with its ``bucket`` there and all that ``metrics_sql`` takes."""
+        return f"""SELECT segment, dimension, bucket, inv_dt, lot_nbr, repeated, price, quote,
+                {_listed(self._readings())}
+            FROM ({self._sales_with_their_lots()}) LATERAL VIEW inline(tables) reports
+            WHERE {self.either("true", f"inv_dt >= DATE '{DETAILS_SINCE}'")}"""
+
+    def either(self, in_summary: str, in_details: str) -> str:
+        """The one expression or the other, by the row's report."""
         if self._has_summary and self._has_details:
             return f"if(dimension = '{SUMMARY.dimension.name}', {in_summary}, {in_details})"
         return in_summary if self._has_summary else in_details
@@ -69,10 +81,10 @@ class ReportStatement:
         )
         ai_rows = f"if(scored, {passing}, 0)"
         return {
-            "quote_flag": self._either(f"{QUOTE}_gate", f"{quote_rows} > 0"),
-            "ai_flag": self._either(f"{AI}_gate AND scored IS TRUE", f"{ai_rows} > 0"),
-            "weight": self._either("1D", f"greatest({quote_rows}, 1D) * greatest({ai_rows}, 1D)"),
-            **{name: self._either(f"mean_{name}", f"latest_{name}") for name in EXACT_VALUES},
+            "quote_flag": self.either(f"{QUOTE}_gate", f"{quote_rows} > 0"),
+            "ai_flag": self.either(f"{AI}_gate AND scored IS TRUE", f"{ai_rows} > 0"),
+            "weight": self.either("1D", f"greatest({quote_rows}, 1D) * greatest({ai_rows}, 1D)"),
+            **{name: self.either(f"mean_{name}", f"latest_{name}") for name in EXACT_VALUES},
         }
 
     def _sales_with_their_lots(self) -> str:
@@ -104,12 +116,12 @@ class ReportStatement:
             **{f"{estimator}_gate": gates.gate_sql(estimator) for estimator in ESTIMATORS if self._has_summary},
         }
         return f"""SELECT lot_nbr, inv_dt, {gates.SEGMENT_SQL} AS segment, {_listed(columns)}
-            {self._sales(part, self._first_day, self._last_day)}"""
+            {self._sales(part, self._first_day, self._last_day, self._days)}"""
 
     def _lot_counts(self, part: str, key: str) -> str:
         """Per shown lot, whether it is ``repeated``, and for the details how many of its rows pass each gate."""
         counted = {"shown": f"inv_dt BETWEEN {self._first_day} AND {self._last_day}"}
-        sales = self._sales(part, self._first_day, self._last_day)
+        sales = self._sales(part, self._first_day, self._last_day, self._days)
         if self._has_details:
             since = f"DATE '{DETAILS_SINCE}'"
             sales = self._sales(part, f"least({self._first_day}, {since})" if self._has_summary else since)
@@ -135,14 +147,16 @@ class ReportStatement:
         return f"""SELECT lot_key, {_listed(values)}
             FROM (SELECT lot_key, {_listed(totals)} FROM ({scorings}) GROUP BY lot_key)"""
 
-    def _sales(self, part: str, first_day: str, last_day: str | None = None) -> str:
+    def _sales(self, part: str, first_day: str, last_day: str | None = None, days: str | None = None) -> str:
         """The clauses that read the segments' sales of some days, with the same bounds on the months' partitions."""
         conditions = [part, gates.in_segment_sql(self._segments), f"inv_dt >= {first_day}"]
         conditions += [f"inv_dt <= {last_day}"] if last_day else []
         if self._facts.by_month:
             conditions += [f"{MONTH} >= trunc({first_day}, 'month')"]
             conditions += [f"{MONTH} <= {last_day}"] if last_day else []
-        return f"FROM {self._facts.lots} WHERE {' AND '.join(conditions)}"
+        keys = f"{MONTH}, inv_dt" if self._facts.by_month else "inv_dt"
+        on_days = f"LEFT SEMI JOIN (SELECT /*+ BROADCAST({days}) */ * FROM {days}) USING ({keys})" if days else ""
+        return f"FROM {self._facts.lots} {on_days} WHERE {' AND '.join(conditions)}"
 
 
 def _by_segment(choices: Mapping[str, str], segment: str = "segment") -> str:

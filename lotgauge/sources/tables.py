@@ -64,11 +64,15 @@ class UnknownTableError(LookupError):
     """The catalog has no table or view of the name that was given for an input."""
 
 
+def catalog_name(data_dir: str, name: str) -> str | None:
+    """What the catalog calls a table, if ``data_dir`` names a database rather than a folder."""
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}" if data_dir.startswith(CATALOG_PREFIX) else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    if data_dir.startswith(CATALOG_PREFIX):
-        stored = checked_table(spark, f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}", name)
-        return _as_declared(stored, name)
+    if table := catalog_name(data_dir, name):
+        return _as_declared(checked_table(spark, table, name), name)
     path = f"{data_dir}/{name}.parquet"
     return spark.read.schema(_checked_schema(spark, path, name)).parquet(path).selectExpr(*SCHEMAS[name])
 
