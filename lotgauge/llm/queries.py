@@ -97,7 +97,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive the pages as WARC, in a new folder or in scratch space, and list what reading them back finds."""
     path = output_dir or scratch_folder(spark, "warc")
     write_warc(corpus_table(spark, data_dir, "pages"), path)
-    return capture_index(read_warc(spark, path)).select(
+    return capture_index(read_warc(spark, path, payloads=False)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
     )
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import gzip
-import io
 import itertools
 import string
 import uuid
@@ -15,11 +14,13 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotgauge.llm.warc_files import open_archive, write_part
 from lotgauge.llm.warc_records import (
     Damage,
     chunked_response,
@@ -38,10 +39,11 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 
 _DESCRIPTION = (
     "record_id string, record_type string, page_id long, url string, refers_to_record string, payload_digest string, "
-    "path string, problem string"
+    "path string, problem string, n_segments long, payload_bytes long"
 )
-_SEGMENTS = f"{_DESCRIPTION}, is_http boolean, segment long, total_length long, block binary"
-_RECORDS = f"{_DESCRIPTION}, n_segments long, payload binary"
+_RECORDS = f"{_DESCRIPTION}, payload binary"
+# A segment as it is stored, or a finished record, which has no segment number and its payload as its block.
+_PARTS = f"{_DESCRIPTION}, is_http boolean, segment long, total_length long, block binary"
 
 _BATCH_BYTES = 2**22
 
@@ -53,7 +55,7 @@ def write_warc(
     min_revisit_bytes: int = 0,
     segment_bytes: int = 8192,
     chunk_bytes: int = 4096,
-    file_records: int = 4096,
+    file_records: int = 2**17,
 ) -> None:
     """Archive ``page_id``, ``url`` and ``html`` in the new folder ``path``.
 
@@ -62,13 +64,16 @@ def write_warc(
     segments if its block is longer than ``segment_bytes``. A file takes ``file_records`` records, which bounds its size
     however large a page is; a page's segments may then run on into the next file.
 
-    Files are written through Spark's commit protocol, so a failed task leaves nothing behind, and then get the suffix
-    ``.warc.gz``. They hold one gzip member per record.
+    Each task writes and names its own ``.warc.gz`` files, with one gzip member per record, and replaces them if it is
+    run again. The file ``_SUCCESS`` marks the archive as whole.
 
     Null html is an empty payload and a null url is 'about:blank'. A page without an id is always a response. Repeated
     rows are each written, under the same record id. Rows of one page with different payloads are separate captures.
     An empty table gives an archive without records. Other columns are ignored.
     """
+    folder = Folder(pages.sparkSession, path)
+    if folder.exists(""):
+        raise FileExistsError(f"{path} exists already. An archive is written to a new folder.")
     pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
     # The second hash tells apart payloads that were made to collide under SHA-1.
     same_payload = {"second_hash": F.xxhash64("payload"), "sha1": F.unhex(F.sha1("payload"))}
@@ -83,46 +88,49 @@ def write_warc(
     in_doubt, sure = (prefilter(pages, "page_id", revisits.select("page_id"), how) for how in ("semi", "anti"))
     cleared = in_doubt.withColumns(same_payload).join(revisits, ["page_id", *same_payload], "left_anti")
     captures = sure.unionByName(cleared.drop(*same_payload)).unionByName(revisits, allowMissingColumns=True)
-    date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date, uri = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"), folder.full_uri()
 
-    def compress(rows: Iterator[dict]) -> Iterator[dict]:
-        for page in rows:
-            for record in _records_of(page, date, segment_bytes, chunk_bytes):
-                yield {"member": _member_less_last_byte(record)}
+    def write(rows: Iterator[dict]) -> Iterator[dict]:
+        records = (record for page in rows for record in _records_of(page, date, segment_bytes, chunk_bytes))
+        return ({"name": name} for name in write_part(uri, TaskContext.get().partitionId(), records, file_records))
+
+    _map_rows(captures, write, "name string").write.format("noop").mode("append").save()
+    folder.create_text("_SUCCESS", "")
 
-    members = _map_rows(captures, compress, "member binary").select(F.col("member").cast("string"))
-    members.write.option("maxRecordsPerFile", file_records).text(path, compression="none", lineSep="\0")
-    folder = Folder(pages.sparkSession, path)
-    for name in folder.names(""):
-        if name.endswith(".txt"):
-            folder.move(name, folder, f"{name.removesuffix('.txt')}.warc.gz")
 
+def read_warc(spark: SparkSession, path: str, payloads: bool = True, whole_file_bytes: int = 2**24) -> DataFrame:
+    """One row per logical record of the archives under ``path``, compressed or not. Each file is parsed once, now.
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per logical record of the archives under ``path``, compressed or not. A task holds a whole file.
+    Whole records are never shuffled. Segments are shuffled by the record that they belong to, put in order, checked
+    against the total length and joined; a segment that is stored twice counts once. ``payload`` is the body of an HTTP
+    response with its chunks decoded, null for a revisit, and otherwise the block. Without ``payloads``, each is still
+    verified and measured, and then left out.
 
-    Whole records never leave the task that reads them. Segments are shuffled by the record that they belong to, put in
-    order, checked against the total length and joined; a segment that is stored twice counts once. ``payload`` is the
-    body of an HTTP response with its chunks decoded, null for a revisit, and otherwise the block.
+    Spark hands a task the files of up to ``whole_file_bytes``. A larger one is streamed by the task itself, and has to
+    lie on a file system that Arrow reaches.
 
     Damage fails no job. It leaves the payload null and names a ``problem``: 'missing_segment', 'conflicting_segments',
     'wrong_length', 'bad_http', 'bad_chunks' or 'wrong_digest'. A file that cannot be read to its end gives its sound
     records and one row with 'bad_header', 'cut_short' or 'bad_compression'.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    small = listed.filter(F.col("length") <= whole_file_bytes).select("path", "content")
+    large = listed.filter(F.col("length") > whole_file_bytes).select("path")
 
-    def whole_records(rows: Iterator[dict]) -> Iterator[dict]:
-        return (_assemble([part]) for part in _stored_records(rows) if part["segment"] is None)
+    def finished(parts: Iterable[dict]) -> dict:
+        record = _assemble(parts)
+        return record | dict.fromkeys(["payload", "block"], record.get("payload") if payloads else None)
 
-    def segments(rows: Iterator[dict]) -> Iterator[dict]:
-        return (part for part in _stored_records(rows) if part["segment"] is not None)
+    def parse(files: Iterator[dict]) -> Iterator[dict]:
+        return (finished([part]) if part["segment"] is None else part for part in _stored_records(files))
 
     def reassemble(rows: Iterator[dict]) -> Iterator[dict]:
-        return (_assemble(parts) for _, parts in itertools.groupby(rows, itemgetter("record_id")))
+        return (finished(parts) for _, parts in itertools.groupby(rows, itemgetter("record_id")))
 
-    together = _map_rows(files, segments, _SEGMENTS).repartition("record_id")
+    parts = materialize(_map_rows(small.unionByName(large, allowMissingColumns=True), parse, _PARTS), large_rows=True)
+    together = parts.filter("segment IS NOT NULL").repartition("record_id")
     joined = _map_rows(together.sortWithinPartitions("record_id", "segment", "path"), reassemble, _RECORDS)
-    return _map_rows(files, whole_records, _RECORDS).union(joined)
+    return parts.filter("segment IS NULL").withColumnRenamed("block", "payload").select(joined.columns).union(joined)
 
 
 def capture_index(records: DataFrame) -> DataFrame:
@@ -131,12 +139,7 @@ def capture_index(records: DataFrame) -> DataFrame:
     A revisit takes ``payload_bytes`` from the response that it names, whose page it ``refers_to``. If that response is
     not there, its problem is 'missing_response'.
     """
-    captures = materialize(
-        records.filter("record_type IN ('response', 'revisit')")
-        .withColumn("payload_bytes", F.length("payload").cast("long"))
-        .drop("payload", "path")
-        .distinct()
-    )
+    captures = materialize(records.filter("record_type IN ('response', 'revisit')").drop("payload", "path").distinct())
     responses = captures.filter("record_type = 'response'")
     originals = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(
         F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes")
@@ -203,42 +206,34 @@ def _records_of(page: dict, date: str, segment_bytes: int, chunk_bytes: int) ->
         yield format_record(continuation, block[start : start + segment_bytes])
 
 
-def _member_less_last_byte(record: bytes) -> bytes:
-    """Gzip data without the zero byte at its end, which Spark's text writer puts back as the end of the line.
-
-    A member ends with the top byte of its original length. Where that is not zero, an empty member follows.
-    """
-    member = zlib.compress(record, 1, wbits=31)
-    return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
-
-
 def _stored_records(files: Iterator[dict]) -> Iterator[dict]:
-    """The records of some files as they are stored. A continuation goes by the id of the record that it continues."""
+    """The records of some files as they are stored, and one with the problem of each file that breaks off."""
     for file in files:
-        stream = io.BytesIO(file["content"])
-        if file["content"].startswith(b"\x1f\x8b"):
-            stream = gzip.GzipFile(fileobj=stream)
         try:
-            for fields, block in parse_records(stream):
-                yield {
-                    "record_id": fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
-                    "record_type": fields.get("warc-type"),
-                    "page_id": whole_number(fields.get("page-id")),
-                    "url": fields.get("warc-target-uri"),
-                    "refers_to_record": fields.get("warc-refers-to"),
-                    "payload_digest": _bare_digest(fields.get("warc-payload-digest", "")),
-                    "path": file["path"],
-                    "is_http": fields.get("content-type", "").startswith("application/http"),
-                    "segment": whole_number(fields.get("warc-segment-number")),
-                    "total_length": whole_number(fields.get("warc-segment-total-length")),
-                    "block": block,
-                }
+            with open_archive(file["path"], file["content"]) as stream:
+                for fields, block in parse_records(stream):
+                    yield _described(fields) | {"path": file["path"], "block": block}
         except Damage as damage:
             yield {"path": file["path"], "problem": str(damage), "segment": None}
         except (EOFError, gzip.BadGzipFile, zlib.error):
             yield {"path": file["path"], "problem": "bad_compression", "segment": None}
 
 
+def _described(fields: dict[str, str]) -> dict:
+    """What a record's header says. A continuation goes by the id of the record that it continues."""
+    return {
+        "record_id": fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
+        "record_type": fields.get("warc-type"),
+        "page_id": whole_number(fields.get("page-id")),
+        "url": fields.get("warc-target-uri"),
+        "refers_to_record": fields.get("warc-refers-to"),
+        "payload_digest": _bare_digest(fields.get("warc-payload-digest", "")),
+        "is_http": fields.get("content-type", "").startswith("application/http"),
+        "segment": whole_number(fields.get("warc-segment-number")),
+        "total_length": whole_number(fields.get("warc-segment-total-length")),
+    }
+
+
 def _bare_digest(labelled: str) -> str | None:
     algorithm, _, digest = labelled.upper().partition(":")
     return digest if algorithm == "SHA1" and len(digest) == 32 else None
@@ -263,7 +258,7 @@ def _assemble(parts: Iterable[dict]) -> dict:
     digest = payload_digest(payload)
     if record["payload_digest"] not in (None, digest):
         return record | {"problem": "wrong_digest"}
-    return record | {"payload_digest": digest, "payload": payload}
+    return record | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload}
 
 
 def _joined_block(segments: list[dict]) -> bytes:

@@ -1,13 +1,18 @@
+import base64
 import gzip
+import hashlib
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from lotgauge.llm.queries import archived_pages
 from lotgauge.llm.warc import capture_index, read_warc, write_warc
+from lotgauge.llm.warc_files import write_part
 from lotgauge.llm.warc_records import Damage, chunked_response, format_record, response_payload
 from lotgauge.operators.reshape import small_table
-from tests.llm.corpus import prose
+from tests.llm.corpus import ODD_TEXTS, data_folder, prose
 
 PAGES = "page_id long, url string, html string"
 CHUNKED = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\n\r\n"
@@ -40,7 +45,8 @@ def test_small_payloads_are_not_revisited(spark, output_dir):
     assert read_warc(spark, output_dir).filter("record_type = 'revisit'").select("page_id").collect() == [(3,)]
 
 
-def test_damage_is_named_and_spares_the_other_records(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [2**24, 0], ids=["handed_over", "streamed"])
+def test_damage_is_named_and_spares_the_other_records(spark, tmp_path, whole_file_bytes):
     # Archives that are deliberately corrupted for this test.
     block = chunked_response(b"payload", 3)
 
@@ -63,7 +69,7 @@ def test_damage_is_named_and_spares_the_other_records(spark, tmp_path):
     (tmp_path / "rests.warc.gz").write_bytes(b"".join(map(gzip.compress, rests)) + gzip.compress(starts[0])[:12])
     (tmp_path / "other.warc").write_bytes(b"not an archive")
 
-    records = read_warc(spark, str(tmp_path))
+    records = read_warc(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
     assert set(records.select("record_id", "problem", F.col("payload").cast("string")).collect()) == {
         ("sound", None, "payload"),
         ("lonely", None, None),
@@ -108,3 +114,44 @@ def test_other_tools_can_find_and_open_the_files(spark, output_dir):
     write_warc(small_table(spark, [(one, "u", prose(one, 9)) for one in range(5)], PAGES), output_dir, file_records=2)
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in Path(output_dir).glob("*.warc.gz"))
     assert stored.count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 5
+
+
+def test_the_index_of_an_archive_matches_brute_force(spark, tmp_path):
+    draw = random.Random(4)
+    htmls = [*ODD_TEXTS, *(prose(seed, draw.choice([3, 900, 6000]), "zu") for seed in range(25))]
+    rows = [(page_id, "u", draw.choice(htmls)) for page_id in range(-5, 90)]
+    payloads = {page_id: (html or "").encode() for page_id, _, html in rows}
+    expected = []
+    for page_id, payload in payloads.items():
+        response = max(other for other, own in payloads.items() if own == payload)
+        kind = ("response", None) if response == page_id else ("revisit", response)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind, None))
+    found = archived_pages(spark, data_folder(tmp_path, pages=small_table(spark, rows, PAGES)))
+    assert sorted(found.collect()) == expected
+
+
+def test_a_task_that_is_lost_or_repeated_leaves_each_record_once(spark, tmp_path):
+    records = [format_record({"WARC-Type": "resource", "WARC-Record-ID": one}, b"x") for one in "abcde"]
+    folder = f"{tmp_path}/a folder"
+
+    def lost_midway():
+        yield from records[:3]
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        write_part(f"file:{folder}", 7, lost_midway(), file_records=2)
+    assert not list(Path(folder).glob("*.warc.gz"))
+    for attempt in (records, records[::-1]):
+        assert write_part(f"file:{folder}", 7, attempt, file_records=2)[-1] == "part-00007-002.warc.gz"
+    assert sorted(row.record_id for row in read_warc(spark, folder, whole_file_bytes=0).collect()) == list("abcde")
+
+
+def test_an_archive_is_read_once_and_never_written_over(spark, output_dir):
+    pages = small_table(spark, [(1, "u", "short"), (2, "u", "long" * 5000)], PAGES)
+    write_warc(pages, output_dir)
+    with pytest.raises(FileExistsError):
+        write_warc(pages, output_dir)
+    records = read_warc(spark, output_dir, payloads=False)
+    assert not any(output_dir in path for path in records.inputFiles())
+    found = records.select("page_id", "n_segments", "payload_bytes", "payload").collect()
+    assert sorted(found) == [(1, 1, 5, None), (2, 3, 20_000, None)]
