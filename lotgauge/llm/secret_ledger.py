@@ -60,20 +60,22 @@ class BlobLedger:
         rules = list(dict.fromkeys(rules))
         addressed = materialize(versions.withColumn("blob", _address()).drop("text", "findings"))
         pending = materialize(self._pending(addressed, rules))
-        blobs, pairs = pending.agg(F.count("*"), F.coalesce(F.sum(F.size("rules")), F.lit(0))).first()
+        # A row for each set of rule versions that is due anywhere. The earlier scans, not the blobs, set their number.
+        due = sorted(pending.groupBy("rules").count().select("count", "rules").collect())
+        blobs, pairs = sum(count for count, own in due if own), sum(count * len(own) for count, own in due)
         if blobs:
-            _scanned(versions, pending, rules).write.parquet(self._folder.uri, "append")
+            _scanned(_due_texts(versions, pending, due[-1].rules), rules).write.parquet(self._folder.uri, "append")
 
         found = lookup(addressed, self._findings(rules), "blob", how="left")
         shown = {"blob": F.lower(F.hex("blob")), "findings": F.coalesce("findings", F.array())}
         return SecretScan(found.withColumns(shown).select(*addressed.columns, "findings"), blobs, pairs)
 
     def _pending(self, addressed: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-        """Each blob that some of the rule versions have not seen, with those as ``rules``."""
+        """Each blob with its ``copies``, and as ``rules`` the rule versions that have not seen it, if any."""
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        blobs = addressed.select("blob").distinct().join(seen, "blob", "left")
+        blobs = addressed.groupBy("blob").agg(F.count("*").alias("copies")).join(seen, "blob", "left")
         unseen = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
-        return blobs.select("blob", unseen.alias("rules")).filter(F.size("rules") > 0)
+        return blobs.select("blob", "copies", unseen.alias("rules"))
 
     def _findings(self, rules: Sequence[SecretRule]) -> DataFrame:
         """One row per blob in which these rule versions have found anything."""
@@ -97,12 +99,24 @@ def _versions(rules: Sequence[SecretRule]) -> Column:
     return F.lit([rule.version for rule in rules]).cast("array<string>")
 
 
-def _scanned(versions: DataFrame, pending: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """The ledger's new entries.
+def _due_texts(versions: DataFrame, pending: DataFrame, usual: list[str]) -> DataFrame:
+    """One ``text`` of each ``blob`` that has ``rules`` due.
 
-    Texts that are surely not pending stay where they are read, and a task sends on one copy of each of the others. So
-    only new content is shuffled, and a blob with any number of copies is one row by the time it is joined.
+    Most blobs are due for the same ``usual`` rules: all on a first scan, one after a rule has changed, and otherwise
+    none. Their texts stay where they are read. Only those that may be exceptions are shuffled, one copy from each task,
+    so a blob with any number of copies is one row by the time it is joined.
     """
+    usual_rules, is_due = F.lit(usual).cast("array<string>"), F.size("rules") > 0
+    exceptions = pending.filter((F.col("rules") != usual_rules) | (is_due & (F.col("copies") > 1)))
+    keys = exceptions.select(F.xxhash64("blob").alias("key"))
+    texts = versions.select(_address().alias("blob"), "text").withColumn("key", F.xxhash64("blob"))
+    in_doubt, ordinary = (prefilter(texts, "key", keys, how).drop("key") for how in ("left_semi", "left_anti"))
+    gathered = in_doubt.dropDuplicates(["blob"]).join(pending.filter(is_due).drop("copies"), "blob")
+    return gathered.unionByName(ordinary.withColumn("rules", usual_rules)) if usual else gathered
+
+
+def _scanned(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """The ledger's new entries, from the rows of ``_due_texts``."""
 
     def search(texts: pa.Array, asked: pa.Array) -> pa.Array:
         owners, found = pc.list_parent_indices(asked).to_numpy(), []
@@ -113,7 +127,4 @@ def _scanned(versions: DataFrame, pending: DataFrame, rules: Sequence[SecretRule
         spans = struct_of(rule=pa.array([rule.version for rule in rules]).take(numbers), start=starts, end=ends)
         return lists_of(spans, np.bincount(rows, minlength=len(texts)))
 
-    texts = versions.select(_address().alias("blob"), "text").withColumn("key", F.xxhash64("blob"))
-    likely = prefilter(texts, "key", pending.select(F.xxhash64("blob").alias("key")))
-    blobs = likely.drop("key").dropDuplicates(["blob"]).join(pending, "blob")
     return blobs.select("blob", "rules", text_function(search, _FINDINGS)("text", "rules").alias("findings"))

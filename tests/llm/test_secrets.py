@@ -116,3 +116,18 @@ def test_repeated_rows_nulls_and_clashing_columns_come_back(spark, ledger):
 def test_an_empty_table_scans_nothing(spark, ledger):
     result = ledger.scan(history(spark, []))
     assert (result.versions.collect(), result.scanned_blobs, ledger.entries().count()) == ([], 0, 0)
+
+
+def test_a_growing_history_under_changing_rules_scans_each_pair_once(spark, ledger):
+    draw, rows, seen = random.Random(5), [], set()
+    lines = ["password = madeup{}", "AKIA" + "X" * 16 + "{}", DIGITS + " {}", "nothing in {}"]
+    for commit, (added, rules) in enumerate([(120, [ASSIGN]), (15, [ASSIGN]), (15, BASE_RULES), (15, [HEX, ASSIGN])]):
+        rows += [(f"file{one}", commit, draw.choice(lines).format(draw.randrange(60))) for one in range(added)]
+        due = {(text, rule) for *_, text in rows for rule in rules} - seen
+        seen |= due
+        result = ledger.scan(history(spark, rows).repartition(3), rules)
+        assert (result.scanned_blobs, result.scanned_pairs) == (len({text for text, _ in due}), len(due))
+        kinds = {rule.kind for rule in rules}
+        expected = {(path, own): [span for span in base_spans(text) if span[0] in kinds] for path, own, text in rows}
+        assert {(row.path, row.commit): row.findings for row in result.versions.collect()} == expected
+    assert ledger.entries().select(F.explode("rules")).count() == len(seen)
