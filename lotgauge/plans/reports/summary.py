@@ -34,11 +34,12 @@ def reported_lot_scores(lot_fact: DataFrame, score_fact: DataFrame, run_date: da
 
 
 def summary_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rounded metric block of gated sales that carry ``repeated`` and their lots' mean estimates.
+    """The rounded metric block of gated sales that carry ``repeated`` and their lots' means as ``EXACT_VALUES``.
 
     An estimator without cleansed sales has a null count and coverage, not 0.
     """
-    flagged = rows.withColumns({"weight": F.lit(1), "ai_flag": F.expr("passes_ai_gate AND ai IS NOT NULL")})
+    ai_flag = F.expr("passes_ai_gate AND (ai_exact.count > 0) IS TRUE")
+    flagged = rows.withColumns({"weight": F.lit(1), "ai_flag": ai_flag})
     blanked = {column: F.expr(value) for column, value in blanked_counts_sql().items()}
     return accuracy_metrics(flagged, keys).withColumns(blanked)
 
