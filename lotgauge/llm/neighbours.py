@@ -271,8 +271,8 @@ class VectorIndex:
         projection, k = self._projection, self._k
         blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / self._block_queries).alias("blocks"))
         # A cell is little data and much work, so its partitions must not be merged for being small.
-        shards = sum(self._boxes["parts"].to_pylist())
-        partitions = max(shards, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        cells = sum(self._boxes["parts"].to_pylist()) + visits.count() // self._block_queries
+        partitions = max(cells, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
         def in_cells(rows: DataFrame, block: str, *more: str) -> GroupedData:
             cells = lookup(rows, blocks, "shard").selectExpr(

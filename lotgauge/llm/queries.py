@@ -88,9 +88,12 @@ def document_target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search all embeddings for the five nearest to each whose id is divisible by 50."""
+    """Search all embeddings for the five nearest to each whose id is divisible by 50.
+
+    These vectors hardly cluster, so it takes more projections than usual to tell near ones from far ones.
+    """
     vectors = corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), k=5, projections=24, confidence=0.97)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
