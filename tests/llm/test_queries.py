@@ -1,7 +1,27 @@
+"""Each operator as the production corpus runs it, over the whole sample tables."""
+
+import zlib
+from collections import Counter, defaultdict
+from itertools import accumulate, cycle
+
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from lotgauge.llm import queries, sql
+from tests.llm.corpus import by_id, token_ids, words_of
+
+
+def table(sample_dir, name):
+    """The rows by their first column, in its order."""
+    rows = pq.read_table(f"{sample_dir}/{name}.parquet")
+    return dict(sorted(zip(rows[0].to_pylist(), rows.to_pylist())))
+
+
+@pytest.fixture(scope="module")
+def encoded(sample_dir):
+    return {doc_id: token_ids(doc["text"]) for doc_id, doc in table(sample_dir, "documents").items()}
 
 
 @pytest.mark.parametrize(
@@ -21,3 +41,64 @@ def test_query_matches_its_sql(spark, sample_dir, query, statement):
         found = query(spark, sample_dir)
         assert found.columns == expected.columns
         assert sorted(found.collect()) == sorted(expected.fetchall())
+
+
+def test_quality_scores_cover_every_document_and_follow_the_labels(spark, sample_dir):
+    found, labels = by_id(queries.document_quality_scores(spark, sample_dir)), table(sample_dir, "labels")
+    assert found.keys() == table(sample_dir, "documents").keys()
+    assert sum(found[doc_id].kept == label["quality"] for doc_id, label in labels.items()) >= 0.99 * len(labels)
+
+
+def test_target_likeness_covers_every_document_and_tells_good_from_bad(spark, sample_dir):
+    found = by_id(queries.document_target_likeness(spark, sample_dir))
+    assert found.keys() == table(sample_dir, "documents").keys()
+    scores = defaultdict(list)
+    for doc_id, label in table(sample_dir, "labels").items():
+        scores[label["quality"], label["toxic"]].append(found[doc_id].score)
+    assert np.less.outer(scores[1, 0], scores[0, 0]).mean() > 0.8
+
+
+def test_neighbours_are_those_of_brute_force(spark, sample_dir):
+    embeddings = table(sample_dir, "embeddings")
+    ids, vectors = np.array(list(embeddings)), np.array([row["embedding"] for row in embeddings.values()])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    truth = {(one, near) for one, unit in zip(ids, units) for near in ids[np.argsort(-units @ unit)[1:6]]}
+    found = queries.embedding_neighbours(spark, sample_dir).collect()
+    places = [(query_id, rank) for query_id in ids[ids % 50 == 0] for rank in range(1, 6)]
+    assert sorted((row.query_id, row.rank) for row in found) == places
+    assert sum((row.query_id, row.vec_id) in truth for row in found) >= 0.94 * len(found)
+
+
+def test_stored_tokens_are_the_tokenizers(spark, sample_dir, encoded):
+    starts = accumulate(map(len, encoded.values()), initial=0)
+    expected = [
+        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        for (doc_id, ids), start in zip(encoded.items(), starts)
+    ]
+    found = queries.stored_tokens(spark, sample_dir).select("doc_id", "start", "n_tokens", "ids_crc32")
+    assert sorted(found.collect()) == expected
+
+
+def test_the_batches_hold_every_token_once(spark, sample_dir, encoded):
+    rebuilt = defaultdict(list)
+    for row in queries.document_batches(spark, sample_dir).toArrow().sort_by("start").to_pylist():
+        rebuilt[row["doc_id"]] += row["input_ids"][: row["length"]]
+    assert rebuilt == encoded
+
+
+def test_the_mix_gives_each_source_its_target(spark, sample_dir):
+    docs, sizes = table(sample_dir, "documents"), Counter()
+    for doc in docs.values():
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    weights, targets = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        left = 1.5 * sizes.total() - sum(targets.values())
+        share = weights[source] / sum(weight for other, weight in weights.items() if other not in targets)
+        targets[source] = min(2 * sizes[source], left * share)
+
+    found = by_id(queries.document_mix(spark, sample_dir))
+    assert found.keys() == docs.keys()
+    for source, target in targets.items():
+        own = [row for row in found.values() if row.source == source]
+        assert all(row.target == pytest.approx(target) and row.taken <= 2 * row.size for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= max(max(row.size for row in own), 0.05 * target)
