@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotgauge.functions import buckets
-from lotgauge.functions.buckets import SEGMENT_DIMENSIONS, Dimension
+from lotgauge.functions.buckets import SEGMENT_DIMENSIONS, Breakdown, Dimension
 from lotgauge.functions.gates import AI, ESTIMATORS, FLEET, INSURANCE, QUOTE, SEGMENTS, by_segment, gate, in_segment
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, Span, trailing_3_months
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.metrics import METRICS, accuracy_metrics
-from lotgauge.operators.reshape import one_row_each
 from lotgauge.operators.sales import in_each_period, label_sales
 from lotgauge.operators.scores import AI_VALUES, exact_latest_sql
 from lotgauge.plans.reports.summary import reported_lot_scores
@@ -79,15 +78,10 @@ def one_detail(
 
 def in_each_dimension(sales: DataFrame) -> DataFrame:
     """One row per sale and ``dimension`` of its segment, with that dimension's rank and the sale's ``bucket``."""
-    tables = one_row_each(
-        {
-            "dimension_rank": rank,
-            "dimension": by_segment({FLEET: F.lit(fleet.name), INSURANCE: F.lit(insurance.name)}),
-            "bucket": by_segment({FLEET: fleet.bucket(), INSURANCE: insurance.bucket()}),
-        }
-        for rank, (fleet, insurance) in enumerate(zip(SEGMENT_DIMENSIONS[FLEET], SEGMENT_DIMENSIONS[INSURANCE]), 1)
-    )
-    return sales.select("*", tables)
+    breakdown = Breakdown.of(SEGMENT_DIMENSIONS)
+    bucketed = sales.withColumns({name: F.expr(bucket) for name, bucket in breakdown.buckets.items()})
+    tables = bucketed.selectExpr("*", breakdown.tables)
+    return tables.selectExpr(*sales.columns, "dimension_rank", "dimension", f"{breakdown.bucket} AS bucket")
 
 
 def all_details(lot_fact: DataFrame, per_lot: DataFrame, run_date: date) -> DataFrame:

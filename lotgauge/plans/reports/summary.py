@@ -33,15 +33,18 @@ def reported_lot_scores(lot_fact: DataFrame, score_fact: DataFrame, run_date: da
     return lot_scores(parse_scorings(narrowed_to(score_fact, shown)))
 
 
+def flagged_by_row(rows: DataFrame) -> DataFrame:
+    """Add the summary's ``weight`` and ``ai_flag`` to gated sales that carry their lots' means as ``EXACT_VALUES``."""
+    return rows.withColumns({"weight": F.lit(1), "ai_flag": F.expr("passes_ai_gate AND (ai_exact.count > 0) IS TRUE")})
+
+
 def summary_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rounded metric block of gated sales that carry ``repeated`` and their lots' means as ``EXACT_VALUES``.
 
     An estimator without cleansed sales has a null count and coverage, not 0.
     """
-    ai_flag = F.expr("passes_ai_gate AND (ai_exact.count > 0) IS TRUE")
-    flagged = rows.withColumns({"weight": F.lit(1), "ai_flag": ai_flag})
     blanked = {column: F.expr(value) for column, value in blanked_counts_sql().items()}
-    return accuracy_metrics(flagged, keys).withColumns(blanked)
+    return accuracy_metrics(flagged_by_row(rows), keys).withColumns(blanked)
 
 
 def blanked_counts_sql() -> dict[str, str]:

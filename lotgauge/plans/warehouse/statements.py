@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from lotgauge.functions import answers, gates
+from lotgauge.functions.buckets import Breakdown
 from lotgauge.functions.gates import AI, ESTIMATORS, QUOTE
 from lotgauge.functions.periods import PERIOD_NAMES, period_bounds_sql
 from lotgauge.operators.metrics import METRICS, metrics_sql
@@ -24,6 +25,7 @@ from lotgauge.plans.reports.combined import REPORT_KEYS, SUMMARY, Report
 from lotgauge.plans.reports.details import DETAILS_SINCE
 from lotgauge.plans.reports.summary import blanked_counts_sql
 from lotgauge.plans.warehouse.fact_tables import BUSY, MONTH, FactTables
+from lotgauge.sources.tables import LOT_COLUMNS
 
 
 def reports_sql(facts: FactTables, reports: Sequence[Report], run_date: str) -> str:
@@ -63,9 +65,13 @@ class ReportLines:
 
     def sql(self) -> str:
         """A row per sale and report, with its ``bucket`` there and all that ``metrics_sql`` takes."""
-        return f"""SELECT segment, dimension, bucket, inv_dt, lot_nbr, repeated, price, quote,
+        breakdown = Breakdown.of(
+            {name: [report.dimension for report in self._reports if name in report.segments] for name in self._segments}
+        )
+        return f"""SELECT segment, dimension, {breakdown.bucket} AS bucket, inv_dt, lot_nbr, repeated, price, quote,
                 {_listed(self._readings())}
-            FROM ({self._sales_with_their_lots()}) LATERAL VIEW inline(tables) reports
+            FROM (SELECT *, {_listed(breakdown.buckets)} FROM ({self._sales_with_their_lots()}))
+            LATERAL VIEW {breakdown.tables} reports
             WHERE {self.either("true", f"inv_dt >= DATE '{DETAILS_SINCE}'")}"""
 
     def either(self, in_summary: str, in_details: str) -> str:
@@ -104,18 +110,12 @@ class ReportLines:
             JOIN ({self._shown_sales(part)}) ON {on}"""
 
     def _shown_sales(self, part: str) -> str:
-        def tables(segment: str) -> str:
-            dimensions = (report.dimension for report in self._reports if segment in report.segments)
-            rows = (f"named_struct('dimension', '{own.name}', 'bucket', {own.sql})" for own in dimensions)
-            return f"array({', '.join(rows)})"
-
         columns = {
             "price": "high_bid_amt",
             "quote": gates.EFFECTIVE_QUOTE_SQL,
-            "tables": _by_segment({segment: tables(segment) for segment in self._segments}, gates.SEGMENT_SQL),
             **{f"{estimator}_gate": gates.gate_sql(estimator) for estimator in ESTIMATORS if self._has_summary},
         }
-        return f"""SELECT lot_nbr, inv_dt, {gates.SEGMENT_SQL} AS segment, {_listed(columns)}
+        return f"""SELECT {", ".join(LOT_COLUMNS)}, {gates.SEGMENT_SQL} AS segment, {_listed(columns)}
             {self._sales(part, self._first_day, self._last_day, self._days)}"""
 
     def _lot_counts(self, part: str, key: str) -> str:
@@ -159,9 +159,9 @@ class ReportLines:
         return f"FROM {self._facts.lots} {on_days} WHERE {' AND '.join(conditions)}"
 
 
-def _by_segment(choices: Mapping[str, str], segment: str = "segment") -> str:
+def _by_segment(choices: Mapping[str, str]) -> str:
     branches = (f"WHEN '{name}' THEN {choice}" for name, choice in choices.items())
-    return f"CASE {segment} {' '.join(branches)} END"
+    return f"CASE segment {' '.join(branches)} END"
 
 
 def _listed(columns: Mapping[str, str]) -> str:

@@ -23,6 +23,9 @@ from lotgauge.sources.tables import SCHEMAS
 # Stands for a null text in pandas, which would otherwise leave it out of groups.
 NULL = "<null>"
 
+# The JVM never compiles a method of more bytes than this, and interprets it for every row.
+LONGEST_COMPILED_METHOD = 8000
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -187,6 +190,15 @@ def operators_under(node):
     return [node, *(below for place in range(children.size()) for below in operators_under(children.apply(place)))]
 
 
+def longest_methods(frame):
+    """Run the frame, and give the bytes in the longest generated method of each stage that feeds an exchange."""
+    exchanges = [node for node in executed_nodes(frame) if "Exchange" in node.nodeName()]
+    stages = {node.nodeName(): node for exchange in exchanges for node in operators_under(exchange)}
+    compiler = frame.sparkSession._jvm.org.apache.spark.sql.catalyst.expressions.codegen.CodeGenerator
+    sources = [stage.doCodeGen()._2() for name, stage in stages.items() if name.startswith("WholeStageCodegen")]
+    return [compiler.compile(source)._2().maxMethodCodeSize() for source in sources]
+
+
 def partitions_opened(frame, folder):
     """For each scan of a table in a folder of this name, how many partitions its metrics say it read."""
     scans = [node for node in executed_nodes(frame) if node.nodeName().startswith("Scan parquet")]

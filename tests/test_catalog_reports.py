@@ -20,9 +20,11 @@ from lotgauge.plans.warehouse.reports import create_report_functions, load_wareh
 from lotgauge.session import sibling_session
 from lotgauge.sources.tables import SchemaError, UnknownTableError, read_facts, read_table
 from tests.support import (
+    LONGEST_COMPILED_METHOD,
     assert_matches_sql,
     assert_same_rows,
     executed_nodes,
+    longest_methods,
     lot,
     operators_under,
     partitions_opened,
@@ -70,6 +72,10 @@ def test_ordinary_lots_meet_their_scorings_without_an_exchange(user):
     assert not any("output_details_json" in scan.requiredSchema().toString() for scan in every_scan)
 
 
+def test_the_code_that_runs_per_sale_is_short_enough_to_be_compiled(user):
+    assert max(longest_methods(table_reports(user, "lot_fact", "score_fact"))) <= LONGEST_COMPILED_METHOD
+
+
 def test_a_report_opens_only_the_months_that_it_needs(user):
     months = values(user.sql("SELECT DISTINCT inv_month FROM lot_fact WHERE NOT busy_lot"), "inv_month")
     assert months[0] == date(2024, 12, 1) and len(months) > 10

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lotgauge.catalog import named_queries
+from lotgauge.functions.periods import DEFAULT_RUN_DATE
 from lotgauge.plans.accuracy.breakdowns import worst_misses
-from lotgauge.plans.reports.summary import summary_report
+from lotgauge.plans.reports.combined import snapshot_of
+from lotgauge.plans.reports.summary import summary_of, summary_report
 from lotgauge.plans.statistics.sampling import review_sample
+from lotgauge.sources.tables import read_facts
 from lotgauge.streaming.sales import matches
-from tests.support import add_file, lot, scoring
+from tests.support import LONGEST_COMPILED_METHOD, add_file, longest_methods, lot, scoring
 
 # Queries that leave all their work to the DataFrame they return, so that its plan shows the whole of it.
 SINGLE_PLAN_QUERIES = """
@@ -73,6 +76,11 @@ def test_a_hot_lot_is_split_over_several_join_tasks(spark, set_conf, plan_of, ta
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("reports", [summary_of, snapshot_of])
+def test_the_code_that_runs_per_sale_is_short_enough_to_be_compiled(spark, awkward_dir, reports):
+    assert max(longest_methods(reports(*read_facts(spark, awkward_dir), DEFAULT_RUN_DATE))) <= LONGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("query", [worst_misses, review_sample])
 def test_top_rows_are_chosen_before_the_shuffle(spark, plan_of, awkward_dir, query):
     assert any("Partial" in limit for limit in nodes(plan_of(query(spark, awkward_dir)), "WindowGroupLimit"))
