@@ -1,14 +1,14 @@
 """The AI estimate's bias as a product of seller, make and loss-type factors, each net of the others.
 
 ln(estimate / price) is fitted by ridge regression as a common term plus one effect per feature. The sales are
-reduced once to *cells*, one per combination of the three features, and all further work is on those.
+reduced once to the sparse matrix of the normal equations, as a table, and all further work is on that.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import row_count
@@ -29,15 +29,10 @@ MAX_ITERATIONS = 500
 
 def ridge_factors(sales: DataFrame) -> DataFrame:
     """One row per feature level of ``scored_sales``, and one for the common term, with its ``factor``."""
-    cells = materialize(
-        sales.filter("estimate > 0")
-        .groupBy(F.array(F.lit(COMMON), *map(_term, FEATURES)).alias("terms"))
-        .agg(row_count(), F.expr("sum(ln(double(estimate) / double(price))) AS bias"))
-    )
-    terms = _totals_by_term(cells, "row_count", "bias").withColumn(
-        "penalty", F.when(F.col("term") == COMMON, 0).otherwise(PENALTY)
-    )
-    return _solve(cells, terms).selectExpr(
+    equations = materialize(_normal_equations(sales))
+    penalty = F.when(F.col("term") == COMMON, 0).otherwise(PENALTY).alias("penalty")
+    terms = equations.filter("term = other").select("term", F.col("shared").alias("row_count"), "bias", penalty)
+    return _solve(equations.drop("bias"), terms).selectExpr(
         "substring_index(term, '=', 1) AS feature",
         "get(split(term, '=', 2), 1) AS level",
         "row_count",
@@ -50,23 +45,34 @@ def _term(feature: str) -> Column:
     return F.concat_ws("=", F.lit(feature), feature)
 
 
-def _totals_by_term(cells: DataFrame, *columns: str) -> DataFrame:
-    members = cells.select(F.explode("terms").alias("term"), *columns)
-    return members.groupBy("term").agg(*(F.sum(name).alias(name) for name in columns))
+def _normal_equations(sales: DataFrame) -> DataFrame:
+    """Per ``term`` and ``other`` term, the number of sales that they have ``shared``, and those sales' ``bias``."""
+    cells = (
+        sales.filter("estimate > 0")
+        .groupBy(F.array(F.lit(COMMON), *map(_term, FEATURES)).alias("terms"))
+        .agg(row_count(), F.expr("sum(ln(double(estimate) / double(price))) AS bias"))
+    )
+    # A combination of the features has four terms, and so sixteen entries.
+    entries = cells.withColumn("term", F.explode("terms")).withColumn("other", F.explode("terms"))
+    return entries.groupBy("term", "other").agg(F.sum("row_count").alias("shared"), F.sum("bias").alias("bias"))
 
 
-def _solve(cells: DataFrame, terms: DataFrame) -> DataFrame:
+def _solve(matrix: DataFrame, terms: DataFrame) -> DataFrame:
     """Preconditioned conjugate gradients, with all vectors as columns of the table of terms.
 
-    In the arrangement of Chronopoulos and Gear, both inner products of an iteration come from the same table, so it
-    takes one write and one small aggregate.
+    In the arrangement of Chronopoulos and Gear, both inner products of an iteration come from the same table, so the
+    one write of an iteration observes them on its way.
     """
     scaled = F.expr("residual / (row_count + penalty)")
-    state = materialize(terms.selectExpr("*", "0D AS effect", "bias AS residual", "0D AS direction", "0D AS image"))
+    inner_products = F.expr("sum(residual * scaled) AS size"), F.expr("sum(product * scaled) AS curvature")
+    state = terms.withColumnRenamed("bias", "residual").selectExpr("*", "0D effect", "0D direction", "0D image")
+    if state.isEmpty():
+        return state
     sizes, step = [math.inf], 1.0
     for _ in range(MAX_ITERATIONS):
-        state = materialize(_with_product(cells, state.withColumn("scaled", scaled)))
-        size, curvature = state.selectExpr("sum(residual * scaled)", "sum(product * scaled)").first()
+        seen = Observation()
+        state = materialize(_with_product(matrix, state.withColumn("scaled", scaled)).observe(seen, *inner_products))
+        size, curvature = seen.get["size"], seen.get["curvature"]
         sizes.append(size)
         if not size or size <= TOLERANCE**2 * sizes[1]:
             return state
@@ -78,11 +84,11 @@ def _solve(cells: DataFrame, terms: DataFrame) -> DataFrame:
     raise NotConverged(f"The bias factors still move after {MAX_ITERATIONS} iterations")
 
 
-def _with_product(cells: DataFrame, state: DataFrame) -> DataFrame:
-    """Add ``product``: the matrix of the normal equations times ``scaled``, without forming the matrix."""
-    members = lookup(cells.withColumn("term", F.explode("terms")), state.select("term", "scaled"), "term")
-    totals = _totals_by_term(members.groupBy("terms").agg(F.expr("sum(scaled * row_count) AS fit")), "fit")
-    return state.join(totals, "term").withColumn("product", F.expr("fit + penalty * scaled")).drop("fit")
+def _with_product(matrix: DataFrame, state: DataFrame) -> DataFrame:
+    """Set ``product``: the penalised matrix times ``scaled``. A term's own columns come along on its diagonal entry."""
+    entries = lookup(matrix, state.withColumnRenamed("term", "other"), "other")
+    own = (F.expr(f"max(if(term = other, {name}, NULL)) AS {name}") for name in state.drop("term", "product").columns)
+    return entries.groupBy("term").agg(*own, F.expr("sum((shared + if(term = other, penalty, 0)) * scaled) AS product"))
 
 
 def bias_factors(spark: SparkSession, data_dir: str) -> DataFrame:
