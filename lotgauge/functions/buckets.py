@@ -92,9 +92,9 @@ SEGMENT_DIMENSIONS = {
 class Breakdown(NamedTuple):
     """SQL for the three steps from a sale with its ``segment`` to a row per dimension of that segment.
 
-    ``buckets`` are columns to add first. ``tables`` generates the rows, each with its ``dimension`` and
-    ``dimension_rank``, and ``bucket`` picks the row's own from those columns. So a bucket is worked out once per sale,
-    by code that both segments share, and the generator reads only constants.
+    ``buckets`` are columns to add first. ``tables`` generates the rows, each with its ``dimension``, and ``bucket``
+    picks the row's own from those columns. So a bucket is worked out once per sale, by code that both segments share,
+    and the generator reads only constants.
     """
 
     buckets: dict[str, str]
@@ -105,12 +105,9 @@ class Breakdown(NamedTuple):
     def of(cls, by_segment: Mapping[str, Sequence[Dimension]]) -> Breakdown:
         used = list(dict.fromkeys(own for dimensions in by_segment.values() for own in dimensions))
         buckets = {f"bucket_by_{own.key}": own.sql for own in used}
-
-        def table(rank: int, own: Dimension) -> str:
-            return f"struct({rank} AS dimension_rank, '{own.name}' AS dimension, {used.index(own) + 1} AS bucket_nbr)"
-
+        tables = {own: f"struct('{own.name}' AS dimension, {nbr} AS bucket_nbr)" for nbr, own in enumerate(used, 1)}
         branches = (
-            f"WHEN '{segment}' THEN array({', '.join(table(*ranked) for ranked in enumerate(dimensions, 1))})"
+            f"WHEN '{segment}' THEN array({', '.join(tables[own] for own in dimensions)})"
             for segment, dimensions in by_segment.items()
         )
         return cls(buckets, f"inline(CASE segment {' '.join(branches)} END)", f"elt(bucket_nbr, {', '.join(buckets)})")

@@ -12,7 +12,8 @@ from lotgauge.functions.labels import METRIC_LABELS
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, period_rank
 from lotgauge.plans.archive.dashboard import view_outline
 from lotgauge.plans.jobs.snapshots import ReportJob
-from lotgauge.plans.reports.combined import REPORT_KEYS, all_reports, stacked
+from lotgauge.plans.reports.combined import all_reports, stacked
+from lotgauge.plans.reports.definitions import REPORT_KEYS
 from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import StoredTable
 from lotgauge.sources.tables import read_facts

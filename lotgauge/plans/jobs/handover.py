@@ -18,7 +18,8 @@ from lotgauge.functions.periods import DEFAULT_RUN_DATE
 from lotgauge.operators.metrics import PUBLISHED_METRICS
 from lotgauge.operators.reshape import small_table
 from lotgauge.plans.jobs.snapshots import check_job_name
-from lotgauge.plans.reports.combined import REPORT_KEYS, REPORTS, snapshot_of
+from lotgauge.plans.reports.combined import snapshot_of
+from lotgauge.plans.reports.definitions import REPORT_KEYS, REPORTS
 from lotgauge.plans.warehouse.reports import published_reports
 from lotgauge.sources.dated import SUFFIX, DatedTable
 from lotgauge.sources.files import Folder

@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 from lotgauge.functions import buckets
 from lotgauge.functions.buckets import SEGMENT_DIMENSIONS, Breakdown, Dimension
 from lotgauge.functions.gates import AI, ESTIMATORS, FLEET, INSURANCE, QUOTE, SEGMENTS, by_segment, gate, in_segment
-from lotgauge.functions.periods import DEFAULT_RUN_DATE, Span, trailing_3_months
+from lotgauge.functions.periods import DEFAULT_RUN_DATE, Span, period_rank, trailing_3_months
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.metrics import METRICS, accuracy_metrics
 from lotgauge.operators.sales import in_each_period, label_sales
 from lotgauge.operators.scores import AI_VALUES, exact_latest_sql
+from lotgauge.plans.reports.definitions import DETAILS, DETAILS_SINCE, REPORT_KEYS, Report
 from lotgauge.plans.reports.summary import reported_lot_scores
-from lotgauge.sources.tables import read_facts
-
-# Sales before this day are neither shown in the detail reports nor counted towards a lot's flags.
-DETAILS_SINCE = date(2025, 1, 1)
+from lotgauge.plans.warehouse.statements import catalog_reports
+from lotgauge.sources.tables import is_catalog, read_facts
 
 
 def weighted_sales(
@@ -68,94 +67,121 @@ def weighted_sales(
 def one_detail(
     lot_fact: DataFrame, score_fact: DataFrame, segment: str, dimension: Dimension, run_date: date
 ) -> DataFrame:
-    """One report: a row per period and bucket that has sales, in the order of the sheet."""
+    """One report: a row per period and bucket that has sales, in no order."""
     per_lot = reported_lot_scores(lot_fact.filter(in_segment([segment])), score_fact, run_date)
     sales = weighted_sales(lot_fact, per_lot, [segment], trailing_3_months(run_date))
     rows = in_each_period(sales.withColumn("bucket", dimension.bucket()), run_date)
-    report = accuracy_metrics(rows, ["period_rank", "period", "bucket"])
-    return report.orderBy("period_rank", "bucket").drop("period_rank")
+    return accuracy_metrics(rows, ["period", "bucket"])
+
+
+def detail_from(spark: SparkSession, source: str, segment: str, dimension: Dimension, run_date: date) -> DataFrame:
+    """One report in the order of the sheet: from a data folder, or from ``catalog:<database>`` by its layout."""
+    if is_catalog(source):
+        report = catalog_reports(spark, source, [Report.detail(segment, dimension)], run_date)
+    else:
+        report = one_detail(*read_facts(spark, source), segment, dimension, run_date)
+    return report.select("period", "bucket", *METRICS).orderBy(period_rank(), "bucket")
 
 
 def in_each_dimension(sales: DataFrame) -> DataFrame:
-    """One row per sale and ``dimension`` of its segment, with that dimension's rank and the sale's ``bucket``."""
+    """One row per sale and ``dimension`` of its segment, with the sale's ``bucket`` there."""
     breakdown = Breakdown.of(SEGMENT_DIMENSIONS)
     bucketed = sales.withColumns({name: F.expr(bucket) for name, bucket in breakdown.buckets.items()})
     tables = bucketed.selectExpr("*", breakdown.tables)
-    return tables.selectExpr(*sales.columns, "dimension_rank", "dimension", f"{breakdown.bucket} AS bucket")
+    return tables.selectExpr(*sales.columns, "dimension", f"{breakdown.bucket} AS bucket")
 
 
 def all_details(lot_fact: DataFrame, per_lot: DataFrame, run_date: date) -> DataFrame:
     """All twelve reports from one pass over the facts, in no order. ``per_lot`` comes from ``lot_scores``."""
     sales = weighted_sales(lot_fact, per_lot, within=trailing_3_months(run_date))
-    section = ["segment", "dimension", "dimension_rank", "period", "period_rank"]
-    reports = accuracy_metrics(in_each_period(in_each_dimension(sales), run_date), [*section, "bucket"])
+    return _ranked(accuracy_metrics(in_each_period(in_each_dimension(sales), run_date), REPORT_KEYS))
+
+
+def details_from(spark: SparkSession, source: str, run_date: date) -> DataFrame:
+    """``all_details`` from a data folder, or from ``catalog:<database>`` by its tables' buckets and partitions."""
+    if is_catalog(source):
+        return _ranked(catalog_reports(spark, source, DETAILS, run_date))
+    lot_fact, score_fact = read_facts(spark, source)
+    return all_details(lot_fact, reported_lot_scores(lot_fact, score_fact, run_date), run_date)
+
+
+def _ranked(reports: DataFrame) -> DataFrame:
+    """Put its place on the sheet beside each row's dimension, period and bucket."""
+    names = by_segment({segment: F.lit([own.name for own in listed]) for segment, listed in SEGMENT_DIMENSIONS.items()})
     # The window sees one finished table at a time: a row per bucket, however many sales there are.
-    bucket_rank = F.row_number().over(Window.partitionBy(*section).orderBy("bucket"))
-    return reports.select(*section, "bucket", bucket_rank.alias("bucket_rank"), *METRICS)
+    table = Window.partitionBy("segment", "dimension", "period").orderBy("bucket")
+    return reports.select(
+        "segment",
+        "dimension",
+        F.array_position(names, F.col("dimension")).cast("int").alias("dimension_rank"),
+        "period",
+        period_rank().alias("period_rank"),
+        "bucket",
+        F.row_number().over(table).alias("bucket_rank"),
+        *METRICS,
+    )
 
 
 def all_detail_reports(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """All twelve bucket reports as one long table, in the order of the sheets."""
-    lot_fact, score_fact = read_facts(spark, data_dir)
-    reports = all_details(lot_fact, reported_lot_scores(lot_fact, score_fact, run_date), run_date)
-    return reports.orderBy("segment", "dimension_rank", "period_rank", "bucket_rank")
+    return details_from(spark, data_dir, run_date).orderBy("segment", "dimension_rank", "period_rank", "bucket_rank")
 
 
 def detail_fleet_acv(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Fleet accuracy per period and band of actual cash value."""
-    return one_detail(*read_facts(spark, data_dir), FLEET, buckets.ACV, run_date)
+    return detail_from(spark, data_dir, FLEET, buckets.ACV, run_date)
 
 
 def detail_fleet_price(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Fleet accuracy per period and band of sale price."""
-    return one_detail(*read_facts(spark, data_dir), FLEET, buckets.PRICE, run_date)
+    return detail_from(spark, data_dir, FLEET, buckets.PRICE, run_date)
 
 
 def detail_fleet_title(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Fleet accuracy per period and title type."""
-    return one_detail(*read_facts(spark, data_dir), FLEET, buckets.TITLE, run_date)
+    return detail_from(spark, data_dir, FLEET, buckets.TITLE, run_date)
 
 
 def detail_fleet_grade(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Fleet accuracy per period and condition grade."""
-    return one_detail(*read_facts(spark, data_dir), FLEET, buckets.GRADE, run_date)
+    return detail_from(spark, data_dir, FLEET, buckets.GRADE, run_date)
 
 
 def detail_fleet_loss(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Fleet accuracy per period and loss type."""
-    return one_detail(*read_facts(spark, data_dir), FLEET, buckets.LOSS, run_date)
+    return detail_from(spark, data_dir, FLEET, buckets.LOSS, run_date)
 
 
 def detail_fleet_lot_type(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Fleet accuracy per period and lot type."""
-    return one_detail(*read_facts(spark, data_dir), FLEET, buckets.LOT_TYPE, run_date)
+    return detail_from(spark, data_dir, FLEET, buckets.LOT_TYPE, run_date)
 
 
 def detail_insurance_acv(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Insurance accuracy per period and band of actual cash value."""
-    return one_detail(*read_facts(spark, data_dir), INSURANCE, buckets.ACV, run_date)
+    return detail_from(spark, data_dir, INSURANCE, buckets.ACV, run_date)
 
 
 def detail_insurance_price(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Insurance accuracy per period and band of sale price."""
-    return one_detail(*read_facts(spark, data_dir), INSURANCE, buckets.PRICE, run_date)
+    return detail_from(spark, data_dir, INSURANCE, buckets.PRICE, run_date)
 
 
 def detail_insurance_title(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Insurance accuracy per period and title type."""
-    return one_detail(*read_facts(spark, data_dir), INSURANCE, buckets.TITLE, run_date)
+    return detail_from(spark, data_dir, INSURANCE, buckets.TITLE, run_date)
 
 
 def detail_insurance_make(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Insurance accuracy per period and make group."""
-    return one_detail(*read_facts(spark, data_dir), INSURANCE, buckets.MAKE, run_date)
+    return detail_from(spark, data_dir, INSURANCE, buckets.MAKE, run_date)
 
 
 def detail_insurance_loss(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Insurance accuracy per period and loss type."""
-    return one_detail(*read_facts(spark, data_dir), INSURANCE, buckets.LOSS, run_date)
+    return detail_from(spark, data_dir, INSURANCE, buckets.LOSS, run_date)
 
 
 def detail_insurance_lot_type(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Insurance accuracy per period and lot type."""
-    return one_detail(*read_facts(spark, data_dir), INSURANCE, buckets.LOT_TYPE, run_date)
+    return detail_from(spark, data_dir, INSURANCE, buckets.LOT_TYPE, run_date)

@@ -14,11 +14,9 @@ from lotgauge.functions.gates import by_segment
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, period_rank
 from lotgauge.operators.metrics import PUBLISHED_METRICS
 from lotgauge.operators.reshape import small_table
-from lotgauge.plans.reports.details import all_details
-from lotgauge.plans.reports.summary import reported_lot_scores
+from lotgauge.plans.reports.details import details_from
 from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import StoredTable
-from lotgauge.sources.tables import read_facts
 
 
 def lay_out(details: DataFrame) -> DataFrame:
@@ -97,9 +95,7 @@ def report_sheet_layout(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Export the detail reports as two stacked sheets under ``<output>/sheet_rows``, and show where each row went."""
-    lot_fact, score_fact = read_facts(spark, data_dir)
-    details = all_details(lot_fact, reported_lot_scores(lot_fact, score_fact, run_date), run_date)
-    layout = materialize(lay_out(details))
+    layout = materialize(lay_out(details_from(spark, data_dir, run_date)))
     exports = StoredTable(spark, output_folder(spark, output_dir), "sheet_rows")
     exports.put(detail_sheet_rows(layout, dated_file_id(run_date)), str(run_date))
     return layout.select("sheet_name", "row_nbr", "kind", "dimension", "period", "bucket", "units_sold")

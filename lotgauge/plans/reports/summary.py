@@ -12,13 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotgauge.functions.gates import AI, ESTIMATORS, QUOTE, gate
+from lotgauge.functions.gates import AI, QUOTE, gate
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, period_rank, trailing_3_months
 from lotgauge.operators.joins import narrowed_to
 from lotgauge.operators.metrics import accuracy_metrics
 from lotgauge.operators.sales import in_each_period, segment_sales, with_lot_scores
 from lotgauge.operators.scores import lot_scores, parse_scorings
-from lotgauge.sources.tables import read_facts
+from lotgauge.plans.reports.definitions import SUMMARY, blanked_counts_sql
+from lotgauge.plans.warehouse.statements import catalog_reports
+from lotgauge.sources.tables import is_catalog, read_facts
 
 
 def gated_sales(lot_fact: DataFrame) -> DataFrame:
@@ -47,15 +49,6 @@ def summary_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return accuracy_metrics(flagged_by_row(rows), keys).withColumns(blanked)
 
 
-def blanked_counts_sql() -> dict[str, str]:
-    """The summary's counts and coverages, from those of the metric block."""
-    return {
-        column: f"CASE WHEN {estimator}_units > 0 THEN {column} END"
-        for estimator in ESTIMATORS
-        for column in (f"{estimator}_coverage", f"{estimator}_units")
-    }
-
-
 def summarise(lot_fact: DataFrame, per_lot: DataFrame, run_date: date) -> DataFrame:
     """One row per segment and period that has sales, in no order. ``per_lot`` comes from ``lot_scores``."""
     sales = gated_sales(lot_fact).filter(trailing_3_months(run_date).holds())
@@ -68,6 +61,14 @@ def summary_of(lot_fact: DataFrame, score_fact: DataFrame, run_date: date) -> Da
     return summarise(lot_fact, reported_lot_scores(lot_fact, score_fact, run_date), run_date)
 
 
+def summary_from(spark: SparkSession, source: str, run_date: date) -> DataFrame:
+    """``summarise`` from a data folder, or from ``catalog:<database>`` by its tables' buckets and partitions."""
+    if is_catalog(source):
+        return catalog_reports(spark, source, [SUMMARY], run_date).drop("dimension", "bucket")
+    return summary_of(*read_facts(spark, source), run_date)
+
+
 def summary_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Volume, coverage, average price and error of the quote and the AI estimates, per segment and period."""
-    return summary_of(*read_facts(spark, data_dir), run_date).orderBy("segment", period_rank("period"))
+    # One task can finish six rows. A global sort would compute them twice, to sample its ranges first.
+    return summary_from(spark, data_dir, run_date).coalesce(1).sortWithinPartitions("segment", period_rank("period"))

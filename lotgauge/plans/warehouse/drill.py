@@ -15,7 +15,7 @@ from lotgauge.functions.gates import ESTIMATORS, QUOTE
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, PAST_MONTH, month_start, period_rows
 from lotgauge.operators.reshape import one_row_each
 from lotgauge.operators.scores import AI_VALUES
-from lotgauge.plans.reports.combined import REPORT_KEYS, REPORTS, SUMMARY
+from lotgauge.plans.reports.definitions import REPORT_KEYS, REPORTS, SUMMARY
 from lotgauge.plans.warehouse.fact_tables import MONTH, FactTables, store_facts
 from lotgauge.plans.warehouse.reports import database_of
 from lotgauge.plans.warehouse.statements import ReportLines, reports_sql

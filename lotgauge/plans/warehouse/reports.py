@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions.periods import DEFAULT_RUN_DATE
 from lotgauge.operators.metrics import METRICS, PUBLISHED_METRICS
-from lotgauge.plans.reports.combined import REPORT_KEYS, REPORTS, SUMMARY, Report, snapshot_of
+from lotgauge.plans.reports.combined import snapshot_of
+from lotgauge.plans.reports.definitions import REPORT_KEYS, REPORTS, SUMMARY, Report
 from lotgauge.plans.warehouse.fact_tables import FactTables, quoted, store_facts
 from lotgauge.plans.warehouse.statements import reports_sql
 from lotgauge.session import sibling_session

@@ -7,6 +7,9 @@ plan: it relies on the tables' layout, where the DataFrame reports have to shuff
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lotgauge.functions import answers, gates
 from lotgauge.functions.buckets import Breakdown
@@ -21,11 +24,15 @@ from lotgauge.operators.scores import (
     exact_means_sql,
     newest_sql,
 )
-from lotgauge.plans.reports.combined import REPORT_KEYS, SUMMARY, Report
-from lotgauge.plans.reports.details import DETAILS_SINCE
-from lotgauge.plans.reports.summary import blanked_counts_sql
+from lotgauge.plans.reports.definitions import DETAILS_SINCE, REPORT_KEYS, SUMMARY, Report, blanked_counts_sql
 from lotgauge.plans.warehouse.fact_tables import BUSY, MONTH, FactTables
-from lotgauge.sources.tables import LOT_COLUMNS
+from lotgauge.sources.tables import LOT_COLUMNS, catalog_name
+
+
+def catalog_reports(spark: SparkSession, source: str, reports: Sequence[Report], run_date: date) -> DataFrame:
+    """The rows of ``reports_sql`` for the facts of a ``source`` of the form ``catalog:<database>``."""
+    facts = FactTables.named(spark, catalog_name(source, "lot_fact"), catalog_name(source, "score_fact"))
+    return spark.sql(reports_sql(facts, reports, f"DATE '{run_date}'"))
 
 
 def reports_sql(facts: FactTables, reports: Sequence[Report], run_date: str) -> str:

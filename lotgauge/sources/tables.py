@@ -64,9 +64,14 @@ class UnknownTableError(LookupError):
     """The catalog has no table or view of the name that was given for an input."""
 
 
+def is_catalog(data_dir: str) -> bool:
+    """Whether ``data_dir`` names a database of the catalog rather than a folder."""
+    return data_dir.startswith(CATALOG_PREFIX)
+
+
 def catalog_name(data_dir: str, name: str) -> str | None:
     """What the catalog calls a table, if ``data_dir`` names a database rather than a folder."""
-    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}" if data_dir.startswith(CATALOG_PREFIX) else None
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}" if is_catalog(data_dir) else None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,7 +111,7 @@ def read_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read a table as a stream of its files, present and future, with its declared schema."""
-    if data_dir.startswith(CATALOG_PREFIX):
+    if is_catalog(data_dir):
         raise ValueError("A stream follows the files of a data folder, and cannot read a database of the catalog.")
     schema = _checked_schema(spark, f"{data_dir}/{name}.parquet", name)
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotgauge import cli
+from lotgauge.catalog import named_queries
 from lotgauge.functions.periods import period_bounds_sql, period_rows
 from lotgauge.plans.reports import sql as reports_sql
-from lotgauge.plans.reports.combined import REPORTS
+from lotgauge.plans.reports.definitions import REPORTS
 from lotgauge.plans.reports.details import detail_insurance_make
 from lotgauge.plans.reports.summary import summary_report
 from lotgauge.plans.warehouse import sql
@@ -30,6 +31,7 @@ from tests.support import (
     partitions_opened,
     records,
     scoring,
+    statement_for,
     values,
 )
 
@@ -38,6 +40,11 @@ def new_name():
     return f"test_{uuid.uuid4().hex}"
 
 
+def joins_in_place(nodes):
+    joins = [node for node in nodes if node.nodeName() == "SortMergeJoin"]
+    return [join for join in joins if not any("Exchange" in node.nodeName() for node in operators_under(join))]
+
+
 @pytest.fixture(scope="module")
 def user(spark, awkward_dir, tmp_path_factory):
     """Another session, in a database loaded from the awkward tables, with the joins of a large input."""
@@ -60,9 +67,7 @@ def test_every_row_is_stored_as_it_came_and_the_hot_lot_lies_apart(user, awkward
 
 def test_ordinary_lots_meet_their_scorings_without_an_exchange(user):
     nodes = executed_nodes(table_reports(user, "reported_lots", "reported_scores"))
-    joins = [node for node in nodes if node.nodeName() == "SortMergeJoin"]
-    in_place = [join for join in joins if not any("Exchange" in node.nodeName() for node in operators_under(join))]
-    scans = [node for node in operators_under(in_place[0]) if node.nodeName().startswith("Scan")]
+    scans = [node for node in operators_under(joins_in_place(nodes)[0]) if node.nodeName().startswith("Scan")]
     assert sorted(scan.nodeName().rpartition(".")[2] for scan in scans) == ["lot_fact", "lot_fact", "score_fact"]
     assert all(scan.bucketedScan() and "NOT busy_lot" in scan.partitionFilters().toString() for scan in scans)
 
@@ -92,6 +97,27 @@ def test_a_function_equals_its_dataframe_report_and_needs_no_python(user, awkwar
     assert not any(re.search("Python|Arrow|Pandas", node.nodeName()) for node in executed_nodes(called))
 
 
+@pytest.mark.parametrize("name", ["summary_report", "detail_fleet_grade", "detail_insurance_acv", "all_detail_reports"])
+def test_a_named_report_on_a_database_joins_in_place_and_reads_no_answer(user, awkward_dir, name):
+    query = named_queries()[name]
+    stored, plain = query(user, f"catalog:{user.catalog.currentDatabase()}"), query(user, awkward_dir)
+    assert stored.dtypes == plain.dtypes and stored.collect() == plain.collect() != []
+    nodes = executed_nodes(stored)
+    scans = [node for node in nodes if node.nodeName().startswith("Scan")]
+    assert joins_in_place(nodes) and not any("json" in scan.requiredSchema().toString() for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["threshold_alert_job", "report_sheet_layout"])
+def test_the_alert_and_the_sheets_come_from_a_database_too(user, awkward_dir, name):
+    query = named_queries()[name]
+    assert_matches_sql(query(user, f"catalog:{user.catalog.currentDatabase()}"), awkward_dir, statement_for(query))
+
+
+def test_the_named_summary_opens_only_its_months_of_a_database(user):
+    report = summary_report(user, f"catalog:{user.catalog.currentDatabase()}", date(2026, 6, 15))
+    assert max(partitions_opened(report, "lot_fact")) == 4
+
+
 def test_all_thirteen_reports_are_offered_by_name(user):
     offered = {name.rpartition(".")[2] for name in values(user.sql("SHOW USER FUNCTIONS"), "function")}
     assert offered == {report.name for report in REPORTS} and len(offered) == 13
