@@ -21,7 +21,7 @@ from lotgauge.llm.secret_rules import BASE_RULES
 from lotgauge.llm.text import word_count
 from lotgauge.llm.token_store import encoding_step, read_token_store, token_index, write_token_store
 from lotgauge.llm.training_batches import pack_tokens
-from lotgauge.llm.vectors import fixed_point, is_finite
+from lotgauge.llm.vectors import fixed_point, is_finite, scaled_deviation
 from lotgauge.llm.warc import capture_index, read_warc, write_warc
 from lotgauge.llm.whitening import fit_whitening, identity_error
 from lotgauge.operators.joins import among
@@ -133,29 +133,25 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite embedding, in fixed point, on each of the eight leading principal components, whitened.
 
     ``n`` is the number of vectors, and ``deviation`` a vector's exact squared distance from their mean, times n
-    squared; it is null where that exceeds a long, as it does from some millions of vectors on. ``identity_error`` is
-    measured on the coordinates that are returned. A component without variance has no rows.
+    squared. It is null where that exceeds a long, as it does from some millions of vectors on; ``wide_deviation`` is
+    the same in 38 digits. ``identity_error`` is measured on the coordinates that are returned. A component without
+    variance has no rows.
     """
     vectors = materialize(_fixed_point_embeddings(spark, data_dir, offset=100_000))
     whitening = fit_whitening(vectors, "vector")
     fitted = vectors.filter(F.size("vector") == len(whitening.mean))
     sums = fitted.select(F.posexplode("vector")).groupBy("pos").sum("col").collect()
-
-    def squared_gap(entry: Column, total: Column) -> Column:
-        gap = F.try_subtract(F.try_multiply(entry, F.lit(whitening.count)), total)
-        return F.try_multiply(gap, gap)
-
-    squares = F.zip_with("vector", F.lit([total for _, total in sorted(sums)]).cast("array<long>"), squared_gap)
-    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation")
+    deviation = scaled_deviation("vector", whitening.count, [total for _, total in sorted(sums)]).alias("deviation")
     whitened = materialize(fitted.select("vec_id", deviation, whitening.transform("vector", 8).alias("coordinates")))
     return whitened.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(whitening.count).cast("long").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("long").alias("deviation"),
         "whitened",
         F.get(F.lit(whitening.explained[:8].tolist()).cast("array<double>"), "place").alias("explained"),
         F.lit(identity_error(whitened, "coordinates")).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )
 
 

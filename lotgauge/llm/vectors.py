@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +22,31 @@ def fixed_point(vector: Column | str, scale: int, offset: int = 0) -> Column:
     return F.transform(vector, lambda entry: F.floor(entry.cast("double") * scale) + offset)
 
 
+def scaled_deviation(vector: Column | str, count: int, sums: Sequence[int]) -> Column:
+    """The exact sum of ``(count * entry - sum) ** 2`` over an integer vector, given the column ``sums`` of a table.
+
+    That is its squared distance from the mean of ``count`` vectors, times ``count`` squared. It is null for a vector of
+    another length or with a null, and beyond 38 digits. Entries are measured from the mean's floor, so the sums over a
+    vector fit a long and only the last step needs more digits.
+    """
+    floors, rests = [total // count for total in sums], [total % count for total in sums]
+    constant = sum(rest**2 for rest in rests)
+
+    def deviation(vectors: pa.Array) -> pa.Array:
+        rows, usable = matrix_of(vectors, len(floors), np.int64)
+        exact = np.full(len(vectors), None)
+        if rows.size:
+            spread = max(int(rows.max()), *floors) - min(int(rows.min()), *floors)
+            kind = np.int64 if len(floors) * spread * max(spread, count) < 2**63 else object
+            gaps = rows.astype(kind) - np.array(floors, kind)
+            squares, crossed = (gaps**2).sum(axis=1).astype(object), (gaps @ np.array(rests, kind)).astype(object)
+            totals = count * (count * squares - 2 * crossed) + constant
+            exact[usable] = np.where(totals < 10**38, totals, None)
+        return pa.array(exact.tolist(), pa.decimal128(38, 0))
+
+    return F.arrow_udf(deviation, "decimal(38,0)")(vector)
+
+
 def matrix_of(vectors: pa.ListArray, dimensions: int, kind: type = np.float64) -> tuple[np.ndarray, np.ndarray]:
     """The vectors that have exactly so many finite entries, as rows; and for each vector whether it is among them."""
     usable = pc.list_value_length(vectors).fill_null(-1).to_numpy() == dimensions

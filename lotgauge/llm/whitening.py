@@ -60,6 +60,22 @@ class Whitening:
 
         return F.arrow_udf(whiten, "array<double>")(vector)
 
+    def merged(self, other: Whitening) -> Whitening:
+        """The fit of both sets of vectors together, without reading either again, as when a day's embeddings arrive.
+
+        The two R factors and one row for the gap between the means have the Gram matrix of all the centred rows, so
+        nothing is squared here either. A fit of no vectors changes nothing. Two dimensions raise ``ValueError``.
+        """
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"Fits of {len(self.mean)} and {len(other.mean)} dimensions cannot be merged.")
+        count, gap = self.count + other.count, other.mean - self.mean
+        within = (np.sqrt(fit.count * fit.variances)[:, None] * fit.components for fit in (self, other))
+        factor = np.vstack([*within, np.sqrt(self.count * other.count / count) * gap])
+        mean = self.mean + gap * (other.count / count)
+        return _from_factor(factor, count, mean, max(self.gram_passes, other.gram_passes))
+
 
 def fit_whitening(rows: DataFrame, column: str = "embedding") -> Whitening:
     """Fit on every vector of a column of numeric arrays. Other columns are ignored, and repeated vectors each count.
@@ -73,13 +89,17 @@ def fit_whitening(rows: DataFrame, column: str = "embedding") -> Whitening:
     factors = _triangular_factors(vectors, count, mean) if count else []
     if not factors:
         return Whitening(count, mean, np.zeros((0, len(mean))), np.zeros(0), 0)
+    return _from_factor(reduce(lambda product, factor: factor @ product, factors), count, mean, len(factors))
+
 
-    _, singular, axes = np.linalg.svd(reduce(lambda product, factor: factor @ product, factors))
+def _from_factor(factor: np.ndarray, count: int, mean: np.ndarray, gram_passes: int) -> Whitening:
+    """The fit of vectors whose centred rows have the same Gram matrix as the rows of ``factor``."""
+    _, singular, axes = np.linalg.svd(factor, full_matrices=False)
     # Centring leaves rounding errors in proportion to the mean, and the factors in proportion to the largest spread.
     noise = len(mean) * _EPSILON * max(singular[0], np.sqrt(count) * np.abs(mean).max())
     singular, axes = singular[singular > noise], axes[singular > noise]
     signs = np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
-    return Whitening(count, mean, axes * signs, singular**2 / count, len(factors))
+    return Whitening(count, mean, axes * signs, singular**2 / count, gram_passes)
 
 
 def identity_error(rows: DataFrame, column: str) -> float:

@@ -1,4 +1,6 @@
 import math
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -6,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotgauge.llm.queries import whitened_embeddings
-from lotgauge.llm.whitening import fit_whitening, identity_error
+from lotgauge.llm.vectors import scaled_deviation
+from lotgauge.llm.whitening import Whitening, fit_whitening, identity_error
 from tests.llm.corpus import data_folder, embeddings
 
 
@@ -65,9 +68,38 @@ def test_components_of_equal_variance_are_still_orthogonal(spark):
 @pytest.mark.parametrize("vectors", [[], [None, [math.nan]], [[0.25, 0.5]] * 3], ids=["empty", "unusable", "equal"])
 def test_without_variance_there_are_no_rows(spark, tmp_path, vectors):
     found = whitened_embeddings(spark, data_folder(tmp_path, embeddings=embeddings(spark, vectors, "float")))
-    assert found.collect() == [] and len(found.columns) == 7
+    assert found.collect() == [] and len(found.columns) == 8
 
 
-def test_a_deviation_beyond_a_long_is_null(spark, tmp_path):
+def test_a_deviation_beyond_a_long_is_null_and_stands_in_the_wide_column(spark, tmp_path):
     found = whitened_embeddings(spark, data_folder(tmp_path, embeddings=embeddings(spark, [[-1e7], [0], [1e7]])))
-    assert [row.deviation for row in sorted(found.collect())] == [None, 0, None]
+    far = (None, (3 * 1024 * 10**7) ** 2)
+    assert [(row.deviation, row.wide_deviation) for row in sorted(found.collect())] == [far, (0, 0), far]
+
+
+def test_deviations_among_a_trillion_vectors_keep_every_digit(spark):
+    count = 10**12 + 39
+    sums = [100_003 * count + 7, -5 * count - 1, 0]
+    exact, odd = [[100_900, -800, 17], [100_003, -5, 0]], [None, [1, 2], [1, None, 3]]
+
+    def deviations(vectors):
+        found = embeddings(spark, vectors, "long").select("vec_id", scaled_deviation("embedding", count, sums))
+        return [deviation for _, deviation in sorted(found.collect())]
+
+    expected = [sum((count * entry - total) ** 2 for entry, total in zip(vector, sums)) for vector in exact]
+    assert deviations(exact + odd) == expected + [None] * 3
+    assert deviations([[2**62, -(2**62), 0], *exact * 3]) == [None, *expected * 3]
+
+
+def test_merged_fits_equal_the_fit_of_all_vectors(spark):
+    draw = np.random.default_rng(2)
+    days = [draw.normal(size=(rows, 4)) * [5, 2, 1, 1e-6] + [shift, 0, 1e3, 0] for rows, shift in [(50, 0), (3, 9)]]
+    days += [np.array([[1, 2, 1e3, 0]]), np.zeros((0, 4))]
+    first, *later = (fit_whitening(embeddings(spark, day.tolist())) for day in days)
+    merged, rows = reduce(Whitening.merged, later, first), np.vstack(days)
+    _, singular, axes = np.linalg.svd(rows - rows.mean(axis=0))
+    assert merged.count == 54 and np.allclose(merged.mean, rows.mean(axis=0), rtol=1e-12)
+    assert np.allclose(merged.variances, singular**2 / 54, rtol=1e-7, atol=0)
+    assert np.allclose(np.abs(merged.components @ axes.T), np.eye(4), atol=1e-9)
+    with pytest.raises(ValueError, match="4 and 2 dimensions"):
+        first.merged(replace(first, mean=np.zeros(2)))
