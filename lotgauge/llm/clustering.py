@@ -15,6 +15,7 @@ Work is keyed by block and by shard, never by cluster, so a cluster may hold any
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -104,7 +105,12 @@ class _Shards:
 
     def updated(self, slices: list[np.ndarray]) -> list[np.ndarray]:
         """The slices after one round."""
-        shards, sent = self._shards, self._sent(slices)
+        with self._sent(slices) as sent:
+            return [own for _, own in sorted(self._means(sent).collect())]
+
+    def _means(self, sent: list[Broadcast]) -> RDD:
+        """Per shard, its slice of the means of the rows that are nearest to each centroid."""
+        shards = self._shards
 
         def to_each_tile(item: tuple[int, tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, np.ndarray]]:
             block, (clusters, _) = item
@@ -120,21 +126,30 @@ class _Shards:
 
         partitions = self._tiles.getNumPartitions()
         clusters = self._nearest(sent).flatMap(to_each_tile).partitionBy(partitions)
-        by_shard = self._tiles.join(clusters, partitions).map(totals).reduceByKey(np.add, shards).map(means)
-        return [own for _, own in sorted(by_shard.collect())]
+        return self._tiles.join(clusters, partitions).map(totals).reduceByKey(np.add, shards).map(means)
 
     def stored_assignments(self, slices: list[np.ndarray]) -> DataFrame:
         """Per ``block``, the arrays ``cluster`` and ``distance``."""
-        rows = self._nearest(self._sent(slices)).map(lambda item: (item[0], *(own.tolist() for own in item[1])))
         schema = "block long, cluster array<int>, distance array<long>"
-        return materialize(self._spark.createDataFrame(rows, schema, verifySchema=False), large_rows=True)
+        with self._sent(slices) as sent:
+            rows = self._nearest(sent).map(lambda item: (item[0], *(own.tolist() for own in item[1])))
+            return materialize(self._spark.createDataFrame(rows, schema, verifySchema=False), large_rows=True)
 
     def release(self) -> None:
         self._tiles.unpersist()
 
-    def _sent(self, slices: list[np.ndarray]) -> list[Broadcast]:
-        """One broadcast per slice, so a task fetches only its own: the clusters times the columns of a shard."""
-        return [self._spark.sparkContext.broadcast(own) for own in slices]
+    @contextmanager
+    def _sent(self, slices: list[np.ndarray]) -> Iterator[list[Broadcast]]:
+        """One broadcast per slice, so a task fetches only its own: the clusters times the columns of a shard.
+
+        Executors let go of them after the block, and so hold one round's slices however many rounds there are.
+        """
+        sent = [self._spark.sparkContext.broadcast(own) for own in slices]
+        try:
+            yield sent
+        finally:
+            for own in sent:
+                own.unpersist()
 
     def _nearest(self, sent: list[Broadcast]) -> RDD:
         """Per block, each row's nearest centroid and its squared distance."""
