@@ -91,6 +91,28 @@ class BlobLedger:
         return current.groupBy("blob").agg(F.transform(in_order, named).alias("findings"))
 
 
+def exposed_paths(versions: DataFrame, path: str = "path", order: str = "commit") -> DataFrame:
+    """One row per path that has ever held a secret, from the ``versions`` of a scan.
+
+    Deleting a secret leaves it in the history, so it has to be revoked either way. ``first_exposed`` and
+    ``last_exposed`` are the least and greatest ``order`` of the ``exposed_versions``, ``kinds`` what was found in them,
+    and ``still_exposed`` whether the newest version is among them. If several are the newest, any of them counts; a
+    null order is the oldest. Repeated rows each count, null is a path, and other columns are ignored. Without findings,
+    as in an empty table, there are no rows. Each task sends on one short row per path, however many versions it has.
+    """
+    exposed = F.size("findings") > 0
+    kinds = F.array_sort(F.array_distinct("findings.kind"))
+    paths = versions.groupBy(path).agg(
+        F.count("*").alias("versions"),
+        F.count_if(exposed).alias("exposed_versions"),
+        F.min(F.when(exposed, F.col(order))).alias("first_exposed"),
+        F.max(F.when(exposed, F.col(order))).alias("last_exposed"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(kinds)))).alias("kinds"),
+        F.max(F.struct(F.col(order).alias("order"), exposed.alias("exposed")))["exposed"].alias("still_exposed"),
+    )
+    return paths.filter("exposed_versions > 0")
+
+
 def _address() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 

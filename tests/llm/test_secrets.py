@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotgauge.llm.queries import document_secrets
-from lotgauge.llm.secret_ledger import BlobLedger
+from lotgauge.llm.secret_ledger import BlobLedger, exposed_paths
 from lotgauge.llm.secret_rules import BASE_RULES
 from lotgauge.operators.reshape import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, data_folder, documents, prose
@@ -97,6 +97,19 @@ def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, ledg
     assert pairs.count() == pairs.distinct().count() == 9
 
 
+def test_a_path_stays_listed_after_its_secret_was_deleted(spark, ledger):
+    leaked = "password = madeup1"
+    rows = [("mended", 1, "empty"), ("mended", 2, leaked), ("mended", 3, f"{leaked} {DIGITS}"), ("mended", 4, None)]
+    rows += [("open", None, "empty"), ("open", 5, DIGITS), ("open", 5, DIGITS), ("open", 5, "tied"), ("clean", 1, "")]
+    versions = ledger.scan(history(spark, [*rows, (None, None, leaked)]).withColumn("kinds", F.lit("clash"))).versions
+    assert exposed_paths(versions).orderBy("path").collect() == [
+        (None, 1, 1, None, None, ["assign"], True),
+        ("mended", 4, 2, 2, 3, ["assign", "hex"], False),
+        ("open", 4, 2, 5, 5, ["hex"], True),
+    ]
+    assert exposed_paths(versions.limit(0)).collect() == []
+
+
 def test_entries_written_twice_double_no_finding(spark, ledger, tmp_path):
     versions = history(spark, [("a", 1, DIGITS)])
     ledger.scan(versions)
