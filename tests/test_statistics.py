@@ -203,6 +203,12 @@ def test_bias_factors(spark, data_dir):
     assert_same_rows(records(bias_factors(spark, data_dir)), ridge_by_hand(data_dir))
 
 
+def test_bias_factors_of_no_sale_and_of_a_single_one(spark, empty_dir, tables):
+    assert bias_factors(spark, empty_dir).collect() == []
+    factors = dict(values(bias_factors(spark, tables(**priced([(100, 150)]))), "feature", "factor"))
+    assert factors == pytest.approx({"common": 1.5, **dict.fromkeys(FEATURES, 1)})
+
+
 def test_price_bands(spark, data_dir):
     expected = []
     for segment, rows in local_rows(data_dir, "FROM sales WHERE segment NOTNULL AND price > 0").groupby("segment"):
