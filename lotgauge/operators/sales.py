@@ -61,12 +61,16 @@ def scored_sales(
     lot_fact: DataFrame, score_fact: DataFrame, *, any_unit: bool = False, within: Span | None = None
 ) -> DataFrame:
     """The priced sales whose lot has an estimate, with the latest as ``estimate``."""
-    return _with_estimate(priced_sales(lot_fact, any_unit=any_unit), score_fact, within, "inner")
+    return with_latest_estimate(priced_sales(lot_fact, any_unit=any_unit), score_fact, within, "inner")
 
 
 def estimator_values(lot_fact: DataFrame, score_fact: DataFrame, *, within: Span | None = None) -> DataFrame:
     """One row per priced sale and ``estimator`` that has a ``value`` for it: its quote, or the latest estimate."""
-    sales = _with_estimate(priced_sales(lot_fact), score_fact, within, "left")
+    return value_per_estimator(with_latest_estimate(priced_sales(lot_fact), score_fact, within, "left"))
+
+
+def value_per_estimator(sales: DataFrame) -> DataFrame:
+    """One row per sale and ``estimator`` with a ``value``, from sales that carry a ``quote`` and an ``estimate``."""
     values = one_row_each(
         [
             {"estimator": gates.QUOTE, "value": F.col("quote").cast(AMOUNT_TYPE)},
@@ -101,7 +105,8 @@ def with_lot_scores(sales: DataFrame, per_lot: DataFrame, how: str) -> DataFrame
     return lookup(sales, lots.join(per_lot, "lot_nbr", how), "lot_nbr")
 
 
-def _with_estimate(sales: DataFrame, score_fact: DataFrame, within: Span | None, how: str) -> DataFrame:
+def with_latest_estimate(sales: DataFrame, score_fact: DataFrame, within: Span | None, how: str) -> DataFrame:
+    """The sales, or those ``within`` some days, joined with their lot's latest ``estimate``."""
     if within:
         sales = sales.filter(within.holds())
         score_fact = narrowed_to(score_fact, sales)

@@ -15,10 +15,10 @@ from lotgauge.operators import ordered
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.metrics import accuracy_metrics
 from lotgauge.operators.reshape import feature_levels, one_row_each
-from lotgauge.operators.sales import estimator_values, label_sales, priced_sales, with_lot_scores
+from lotgauge.operators.sales import label_sales, priced_sales, with_lot_scores
 from lotgauge.operators.scores import EXACT_VALUES, latest_estimates, parse_scorings
+from lotgauge.plans.warehouse.scans import scan_estimator_values, scan_facts
 from lotgauge.sources.scratch import materialize
-from lotgauge.sources.tables import read_facts
 
 CUBE_COLUMNS = ("segment", "loss_type_cd", "lot_type_cd", "sales_title_grp_long_desc")
 CONTRIBUTING_FEATURES = ("seller_parent_company", "lot_make_cd", "loss_type_cd")
@@ -119,19 +119,19 @@ def largest_misses(lot_fact: DataFrame, score_fact: DataFrame, shown: int = MISS
 
 def seller_accuracy(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The seller report: every seller's volume, coverage and error for both estimators over thirteen months."""
-    return by_seller(*read_facts(spark, data_dir), run_date)
+    return by_seller(*scan_facts(spark, data_dir), run_date)
 
 
 def accuracy_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """AI error for every combination of segment, loss type, lot type and title, with all subtotals."""
-    return cube(*read_facts(spark, data_dir))
+    return cube(*scan_facts(spark, data_dir))
 
 
 def breach_drivers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Last month's mean error attributed to sellers, makes and loss types, to explain an alert."""
-    return contributions(estimator_values(*read_facts(spark, data_dir), within=past_month(run_date)))
+    return contributions(scan_estimator_values(spark, data_dir, within=past_month(run_date)))
 
 
 def worst_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 lots with the largest AI error in each segment and month, for an appraiser to look at."""
-    return largest_misses(*read_facts(spark, data_dir))
+    return largest_misses(*scan_facts(spark, data_dir))

@@ -9,9 +9,9 @@ from lotgauge.functions.errors import error, mae, mape, mean_err_pct, row_count
 from lotgauge.functions.numbers import exact_gap
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.reshape import one_row_each
-from lotgauge.operators.sales import priced_sales, scored_sales
+from lotgauge.operators.sales import priced_sales
 from lotgauge.operators.scores import latest_estimates, parse_scorings, score_timeline
-from lotgauge.sources.tables import read_facts
+from lotgauge.plans.warehouse.scans import scan_facts, scan_scored_sales
 
 
 def _exact_misses(*values: str) -> dict[str, Column]:
@@ -99,19 +99,19 @@ def by_choice_of_scoring(lot_fact: DataFrame, score_fact: DataFrame) -> DataFram
 
 def model_version_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's error, evaluated by its own last estimate for every lot that it scored."""
-    return by_version(*read_facts(spark, data_dir))
+    return by_version(*scan_facts(spark, data_dir))
 
 
 def model_version_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two model versions on the lots that both scored, which takes the mix of lots out of the comparison."""
-    return version_matchups(*read_facts(spark, data_dir))
+    return version_matchups(*scan_facts(spark, data_dir))
 
 
 def estimator_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote against the AI estimate on the very same sales, with a standard error for the gain."""
-    return head_to_head(scored_sales(*read_facts(spark, data_dir)))
+    return head_to_head(scan_scored_sales(spark, data_dir))
 
 
 def pre_sale_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether scorings made after the sale flatter the reports: the estimate known beforehand against theirs."""
-    return by_choice_of_scoring(*read_facts(spark, data_dir))
+    return by_choice_of_scoring(*scan_facts(spark, data_dir))

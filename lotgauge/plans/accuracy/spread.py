@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lotgauge.functions.errors import as_double, relative_error
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.quantiles import exact_percentiles, ranked_values
-from lotgauge.operators.sales import estimator_values, priced_sales, scored_sales
+from lotgauge.operators.sales import priced_sales
 from lotgauge.operators.scores import latest_scorings, parse_scorings
-from lotgauge.sources.tables import read_facts
+from lotgauge.plans.warehouse.scans import scan_estimator_values, scan_facts, scan_scored_sales
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -61,14 +61,14 @@ def percentiles(values: DataFrame) -> DataFrame:
 
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the price falls inside the model's low-to-high band, per segment and model version."""
-    return band_hits(*read_facts(spark, data_dir))
+    return band_hits(*scan_facts(spark, data_dir))
 
 
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's calibration curve: whether the model is biased for cheap lots, dear ones or all."""
-    return deciles(scored_sales(*read_facts(spark, data_dir)))
+    return deciles(scan_scored_sales(spark, data_dir))
 
 
 def error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of each estimator's signed relative error per segment."""
-    return percentiles(estimator_values(*read_facts(spark, data_dir)))
+    return percentiles(scan_estimator_values(spark, data_dir))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from lotgauge.functions.errors import ALERT_THRESHOLD, as_double, error, mae, mape, mean_err_pct, row_count
 from lotgauge.functions.numbers import round_ratio
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, past_month, week_start
-from lotgauge.operators.sales import estimator_values, scored_sales
-from lotgauge.sources.tables import read_facts
+from lotgauge.plans.warehouse.scans import scan_estimator_values, scan_scored_sales
 
 ROLLING_DAYS = 28
 
@@ -118,19 +117,19 @@ def mix_shift(sales: DataFrame) -> DataFrame:
 
 def weekly_accuracy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both estimators' error per segment, week by week over all history."""
-    return weekly_trend(estimator_values(*read_facts(spark, data_dir)))
+    return weekly_trend(scan_estimator_values(spark, data_dir))
 
 
 def rolling_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's trailing 28-day volume and AI error per segment."""
-    return rolling(scored_sales(*read_facts(spark, data_dir)))
+    return rolling(scan_scored_sales(spark, data_dir))
 
 
 def monthly_breach_streaks(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Runs of months in which an estimator stayed beyond the 3% threshold in the same direction."""
-    return breach_streaks(estimator_values(*read_facts(spark, data_dir)), run_date)
+    return breach_streaks(scan_estimator_values(spark, data_dir), run_date)
 
 
 def error_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month's change in AI error came from selling different losses or from estimating them worse."""
-    return mix_shift(scored_sales(*read_facts(spark, data_dir)))
+    return mix_shift(scan_scored_sales(spark, data_dir))

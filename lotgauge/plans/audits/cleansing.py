@@ -12,7 +12,8 @@ from lotgauge.functions.errors import mae, mean_err_pct
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, horizon
 from lotgauge.operators.reshape import one_row_each
 from lotgauge.operators.sales import priced_sales, segment_sales, with_scored_flag
-from lotgauge.sources.tables import read_facts, read_table
+from lotgauge.plans.warehouse.scans import scan_facts
+from lotgauge.sources.tables import read_table
 
 HAS_ESTIMATE = gates.Rule(11, "scored")
 
@@ -73,7 +74,7 @@ def scenarios(lot_fact: DataFrame, run_date: date) -> DataFrame:
 
 def cleansing_funnel(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How many sales each cleansing rule removes, per segment and estimator, to explain coverage."""
-    return funnel(*read_facts(spark, data_dir), run_date)
+    return funnel(*scan_facts(spark, data_dir), run_date)
 
 
 def gate_what_if(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -15,8 +15,9 @@ from lotgauge.operators.updates import apply_updates, deciding_updates
 from lotgauge.plans.reports.combined import all_reports
 from lotgauge.plans.reports.details import weighted_sales
 from lotgauge.plans.reports.summary import reported_lot_scores, summarise
+from lotgauge.plans.warehouse.scans import scan_facts
 from lotgauge.sources.scratch import materialize
-from lotgauge.sources.tables import read_facts, read_table
+from lotgauge.sources.tables import read_table
 
 
 def reconcile(summary: DataFrame, details: DataFrame) -> DataFrame:
@@ -78,14 +79,14 @@ def weighting_effect(lot_fact: DataFrame, score_fact: DataFrame, run_date: date)
 
 def restatement_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The published summary figures that the pending corrections would change, to decide whether to rerun a date."""
-    return restatement(*read_facts(spark, data_dir), read_table(spark, data_dir, "lot_updates"), run_date)
+    return restatement(*scan_facts(spark, data_dir), read_table(spark, data_dir, "lot_updates"), run_date)
 
 
 def repeat_weight_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How far the extra weight that the detail reports give to lots with several rows moves their figures."""
-    return weighting_effect(*read_facts(spark, data_dir), run_date)
+    return weighting_effect(*scan_facts(spark, data_dir), run_date)
 
 
 def summary_detail_reconciliation(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The detail reports' unit counts against the summary's, showing where repeated lots make them disagree."""
-    return reconcile(*all_reports(*read_facts(spark, data_dir), run_date))
+    return reconcile(*all_reports(*scan_facts(spark, data_dir), run_date))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lotgauge.functions.answers import is_json_object
 from lotgauge.functions.periods import slot_start, week_start
 from lotgauge.operators.scores import parse_scorings, score_timeline
-from lotgauge.sources.tables import read_facts, read_table
+from lotgauge.plans.warehouse.scans import scan_facts
+from lotgauge.sources.tables import read_table
 
 
 def answer_quality(score_fact: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def payload_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots sold without a usable or timely AI estimate, and scored lots that were never sold."""
-    return coverage_gaps(*read_facts(spark, data_dir))
+    return coverage_gaps(*scan_facts(spark, data_dir))
 
 
 def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +126,4 @@ def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale week, the lots whose AI estimate arrived or changed after Monday's report was due."""
-    return lateness(*read_facts(spark, data_dir))
+    return lateness(*scan_facts(spark, data_dir))

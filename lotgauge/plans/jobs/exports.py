@@ -14,9 +14,9 @@ from lotgauge.plans.archive.dashboard import view_outline
 from lotgauge.plans.jobs.snapshots import ReportJob
 from lotgauge.plans.reports.combined import all_reports, stacked
 from lotgauge.plans.reports.definitions import REPORT_KEYS
+from lotgauge.plans.warehouse.scans import scan_facts
 from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
 from lotgauge.sources.store import StoredTable
-from lotgauge.sources.tables import read_facts
 
 # Quoting as spreadsheets expect it. Padding is kept, since it tells buckets apart.
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -34,7 +34,7 @@ def report_csv_export(
 ) -> DataFrame:
     """Write all thirteen reports as CSV under ``<output>/csv``, to open in a spreadsheet, and return their rows."""
     exports = StoredTable(spark, output_folder(spark, output_dir), "csv", file_format="csv", **_CSV)
-    reports = materialize(stacked(*all_reports(*read_facts(spark, data_dir), run_date)))
+    reports = materialize(stacked(*all_reports(*scan_facts(spark, data_dir), run_date)))
     exports.put(labelled_table(reports), str(run_date))
     return reports.select(*REPORT_KEYS, *METRIC_LABELS)
 
@@ -44,6 +44,6 @@ def live_dashboard_job(
 ) -> DataFrame:
     """Go from the facts to the dashboard in one run: publish the reports and store the six views of that snapshot."""
     job = ReportJob(spark, output_folder(spark, output_dir), "live")
-    job.run(*read_facts(spark, data_dir), run_date)
+    job.run(*scan_facts(spark, data_dir), run_date)
     job.show_on_dashboard(run_date)
     return view_outline(job.dashboard.read())

@@ -12,9 +12,8 @@ from lotgauge.functions.errors import as_double, error, row_count
 from lotgauge.functions.gates import SEGMENTS
 from lotgauge.functions.numbers import AMOUNT_TYPE
 from lotgauge.functions.periods import DEFAULT_CUTOFF
-from lotgauge.operators.sales import scored_sales
+from lotgauge.plans.warehouse.scans import scan_scored_sales
 from lotgauge.sources.scratch import materialize
-from lotgauge.sources.tables import read_facts
 
 
 def blend(sales: DataFrame, cutoff: date) -> DataFrame:
@@ -71,9 +70,9 @@ def monotone_curve(sales: DataFrame) -> DataFrame:
 
 def learned_estimator_blend(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn per segment how to weigh the AI estimate against the quote, and test the blend on later sales."""
-    return blend(scored_sales(*read_facts(spark, data_dir)), cutoff)
+    return blend(scan_scored_sales(spark, data_dir), cutoff)
 
 
 def learned_monotone_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a never-decreasing mapping from AI estimate to expected sale price for each segment."""
-    return monotone_curve(scored_sales(*read_facts(spark, data_dir)))
+    return monotone_curve(scan_scored_sales(spark, data_dir))

@@ -14,8 +14,8 @@ from lotgauge.operators import ordered
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.sales import priced_sales
 from lotgauge.operators.scores import latest_estimates, parse_scorings
+from lotgauge.plans.warehouse.scans import scan_facts
 from lotgauge.sources.scratch import materialize
-from lotgauge.sources.tables import read_facts
 
 COMPARABLES = 10
 MONTHS_BACK = 3
@@ -84,6 +84,6 @@ def _values_in_order(sales: DataFrame) -> DataFrame:
 
 def comparable_sales_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every vehicle sale from its ten most similar earlier sales: the baseline that the AI has to beat."""
-    lot_fact, score_fact = read_facts(spark, data_dir)
+    lot_fact, score_fact = scan_facts(spark, data_dir)
     appraised = with_comparables(vehicle_sales(lot_fact))
     return lookup(appraised, latest_estimates(parse_scorings(score_fact)), "lot_nbr", how="left")

@@ -18,8 +18,8 @@ from lotgauge.functions.periods import DEFAULT_CUTOFF
 from lotgauge.operators.quantiles import exact_percentiles
 from lotgauge.plans.learning.features import SALE_COLUMNS, examples
 from lotgauge.plans.learning.linear import Formula, Model, ModelStore, TrainingSet
+from lotgauge.plans.warehouse.scans import scan_facts
 from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
-from lotgauge.sources.tables import read_facts
 
 BAND_QUANTILES = {"band_low": 0.1, "band_high": 0.9}
 
@@ -128,7 +128,7 @@ def learned_sale_price(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Learn a corrected price from the AI estimate, the quote and the lot, and predict it for the later sales."""
-    later, model = hold_out(examples(*read_facts(spark, data_dir)), fit_price, "sale_price", cutoff, output_dir)
+    later, model = hold_out(examples(*scan_facts(spark, data_dir)), fit_price, "sale_price", cutoff, output_dir)
     return predict_price(later, model).select(*SALE_COLUMNS, "predicted")
 
 
@@ -136,7 +136,7 @@ def learned_price_band(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Learn an 80% price band to replace the model's low and high, and predict it for the later sales."""
-    later, model = hold_out(examples(*read_facts(spark, data_dir)), fit_band, "price_band", cutoff, output_dir)
+    later, model = hold_out(examples(*scan_facts(spark, data_dir)), fit_band, "price_band", cutoff, output_dir)
     return predict_band(later, model).select(*SALE_COLUMNS, *BAND_QUANTILES)
 
 
@@ -144,5 +144,5 @@ def learned_large_miss_risk(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, output_dir: str = TRIAL_RUN
 ) -> DataFrame:
     """Learn which estimates will miss by more than a quarter, so that they can be sent to an appraiser."""
-    later, model = hold_out(examples(*read_facts(spark, data_dir)), fit_risk, "large_miss_risk", cutoff, output_dir)
+    later, model = hold_out(examples(*scan_facts(spark, data_dir)), fit_risk, "large_miss_risk", cutoff, output_dir)
     return predict_risk(later, model).select(*SALE_COLUMNS, missed().alias("missed"), "risk")

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from lotgauge.functions import buckets
 from lotgauge.functions.errors import relative_error
 from lotgauge.functions.periods import DEFAULT_CUTOFF
-from lotgauge.operators.sales import scored_sales
+from lotgauge.plans.warehouse.scans import scan_scored_sales
 from lotgauge.sources.scratch import materialize
-from lotgauge.sources.tables import read_facts
 
 MAX_CONDITIONS = 3
 MIN_SALES = 30
@@ -120,4 +119,4 @@ def weak_slices(sales: DataFrame, cutoff: date) -> DataFrame:
 
 def learned_error_slices(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Readable combinations of lot attributes where the AI estimate is much worse than usual."""
-    return weak_slices(scored_sales(*read_facts(spark, data_dir), any_unit=True), cutoff)
+    return weak_slices(scan_scored_sales(spark, data_dir, any_unit=True), cutoff)

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotgauge.operators.scores import AI_VALUES, SCORING_COLUMNS, latest_scorings, lot_scores, parse_scorings
-from lotgauge.sources.tables import read_table
+from lotgauge.operators.scores import AI_VALUES, SCORING_COLUMNS, latest_scorings, lot_scores
+from lotgauge.plans.warehouse.scans import scan_scorings
 
 
 def score_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring with its typed point, low and high estimates. An unreadable answer gives nulls, not an error."""
-    return parse_scorings(read_table(spark, data_dir, "score_fact")).selectExpr(*SCORING_COLUMNS)
+    return scan_scorings(spark, data_dir).selectExpr(*SCORING_COLUMNS)
 
 
 def score_mean_per_lot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's mean estimates over all its scorings, which the summary evaluates."""
-    per_lot = lot_scores(parse_scorings(read_table(spark, data_dir, "score_fact")))
+    per_lot = scan_scorings(spark, data_dir, lot_scores)
     return per_lot.selectExpr("lot_nbr AS lot", "scorings", "estimates", *AI_VALUES)
 
 
 def score_latest_per_lot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's most recent scoring that has an estimate, which the detail reports evaluate."""
-    return latest_scorings(parse_scorings(read_table(spark, data_dir, "score_fact"))).selectExpr(*SCORING_COLUMNS)
+    return scan_scorings(spark, data_dir, latest_scorings).selectExpr(*SCORING_COLUMNS)

@@ -16,7 +16,8 @@ from lotgauge.operators.reshape import repeat_rows
 from lotgauge.operators.sales import cleansed_values, label_sales, segment_sales, with_scored_flag
 from lotgauge.operators.scores import AI_VALUES, lot_scores, parse_scorings
 from lotgauge.plans.reports.details import weighted_sales
-from lotgauge.sources.tables import read_facts, read_table
+from lotgauge.plans.warehouse.scans import scan_facts
+from lotgauge.sources.tables import read_table
 
 
 def gate_outcomes(lot_fact: DataFrame, score_fact: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def unrolled_sales(lot_fact: DataFrame, score_fact: DataFrame) -> DataFrame:
 
 def lot_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's segment and effective quote, and whether it passes the quote and AI cleansing gates."""
-    return gate_outcomes(*read_facts(spark, data_dir))
+    return gate_outcomes(*scan_facts(spark, data_dir))
 
 
 def lot_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,9 @@ def lot_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleansed_lots(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The rows behind the summary: thirteen months of cleansed sales, each with its error."""
-    return cleansed_errors(*read_facts(spark, data_dir), run_date)
+    return cleansed_errors(*scan_facts(spark, data_dir), run_date)
 
 
 def detail_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the detail reports, with latest estimates and lot flags, repeated as the reports weigh them."""
-    return unrolled_sales(*read_facts(spark, data_dir))
+    return unrolled_sales(*scan_facts(spark, data_dir))

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from lotgauge.functions.errors import row_count
 from lotgauge.operators.iteration import NotConverged
 from lotgauge.operators.joins import lookup
-from lotgauge.operators.sales import scored_sales
+from lotgauge.plans.warehouse.scans import scan_scored_sales
 from lotgauge.sources.scratch import materialize
-from lotgauge.sources.tables import read_facts
 
 FEATURES = ("seller_parent_company", "lot_make_cd", "loss_type_cd")
 COMMON = "common"
@@ -93,4 +92,4 @@ def _with_product(matrix: DataFrame, state: DataFrame) -> DataFrame:
 
 def bias_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the AI estimate's bias belongs to each seller, make and loss type, which no single report shows."""
-    return ridge_factors(scored_sales(*read_facts(spark, data_dir), any_unit=True))
+    return ridge_factors(scan_scored_sales(spark, data_dir, any_unit=True))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import as_double, row_count
-from lotgauge.operators.sales import scored_sales
-from lotgauge.sources.tables import read_facts
+from lotgauge.plans.warehouse.scans import scan_scored_sales
 
 MIX_FEATURES = ("loss_type_cd", "sales_title_grp_long_desc")
 SWEEPS = 10
@@ -48,4 +47,4 @@ def raked_errors(sales: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
 
 def mix_adjusted_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly AI mean error at the segment's overall mix of loss types and titles, so that months compare."""
-    return raked_errors(scored_sales(*read_facts(spark, data_dir)))
+    return raked_errors(scan_scored_sales(spark, data_dir))

@@ -16,9 +16,8 @@ from lotgauge.functions.errors import row_count
 from lotgauge.functions.gates import SEGMENTS
 from lotgauge.operators.iteration import NotConverged, segment_parameters
 from lotgauge.operators.reshape import small_table
-from lotgauge.operators.sales import scored_sales
+from lotgauge.plans.warehouse.scans import scan_scored_sales
 from lotgauge.sources.scratch import materialize
-from lotgauge.sources.tables import read_facts
 
 CLIP_SIGMAS = 3
 MAX_CLIPS = 20
@@ -126,9 +125,9 @@ def _steps_from(line: Row) -> list[np.ndarray]:
 
 def clipped_error_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AI estimate's typical bias and spread once outliers are gone: an alternative to fixed gates."""
-    return sigma_clipped(scored_sales(*read_facts(spark, data_dir)))
+    return sigma_clipped(scan_scored_sales(spark, data_dir))
 
 
 def robust_calibration_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line from AI estimate to sale price per segment, on log scales, that wild estimates cannot drag."""
-    return huber_lines(scored_sales(*read_facts(spark, data_dir)))
+    return huber_lines(scan_scored_sales(spark, data_dir))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import as_double
 from lotgauge.functions.periods import DEFAULT_RUN_DATE, past_month
-from lotgauge.operators.sales import scored_sales, segment_sales
-from lotgauge.sources.tables import read_facts, read_table
+from lotgauge.operators.sales import segment_sales
+from lotgauge.plans.warehouse.scans import scan_scored_sales
+from lotgauge.sources.tables import read_table
 
 SAMPLE_SIZE = 50
 RESAMPLES = 256
@@ -85,4 +86,4 @@ def review_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFram
 
 def bootstrap_mean_error(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A 95% interval around last month's AI mean error, to tell a real breach from noise."""
-    return bootstrap(scored_sales(*read_facts(spark, data_dir), within=past_month(run_date)))
+    return bootstrap(scan_scored_sales(spark, data_dir, within=past_month(run_date)))

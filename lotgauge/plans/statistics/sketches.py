@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lotgauge.functions.errors import relative_error, row_count
 from lotgauge.functions.periods import month_start, week_start
 from lotgauge.operators.reshape import one_row_each
-from lotgauge.operators.sales import estimator_values, segment_sales
+from lotgauge.operators.sales import segment_sales
+from lotgauge.plans.warehouse.scans import scan_estimator_values
 from lotgauge.sources.scratch import TRIAL_RUN, output_folder
 from lotgauge.sources.store import StoredTable
-from lotgauge.sources.tables import read_facts, read_table
+from lotgauge.sources.tables import read_table
 
 # 2^14 HyperLogLog registers: about 8 kB a sketch and a standard error of 0.8%.
 HLL_BITS = 14
@@ -86,7 +87,7 @@ def approx_units_sold(spark: SparkSession, data_dir: str, output_dir: str = TRIA
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tail of each estimator's absolute percentage error, per segment and month."""
-    return monthly_quantiles(estimator_values(*read_facts(spark, data_dir)))
+    return monthly_quantiles(scan_estimator_values(spark, data_dir))
 
 
 def approx_rescored_lots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ from lotgauge.functions.periods import horizon, month_start, period_rows
 from lotgauge.operators.joins import lookup, narrowed_to
 from lotgauge.operators.sales import segment_sales, with_scored_flag
 from lotgauge.plans.reports.calendar import requested_dates
+from lotgauge.plans.warehouse.scans import scan_facts
 from lotgauge.sources.dated import DatedTable
 from lotgauge.sources.files import Folder
 from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
-from lotgauge.sources.tables import read_facts, read_table
+from lotgauge.sources.tables import read_table
 
 # Each bitmap, by the name of the count that it gives, and the rows whose lots it holds.
 _SETS = {"units_sold": "true", "quote_units": "quote_ok", "ai_units": "ai_ok"}
@@ -140,5 +141,5 @@ def units_ledger_job(
     """Record each day's sold and cleansed lots, and count from that ledger the units of every requested period."""
     ledger = UnitsLedger(spark, output_dir)
     ranges = requested_ranges(read_table(spark, data_dir, "run_requests"))
-    ledger.record(*read_facts(spark, data_dir), months)
+    ledger.record(*scan_facts(spark, data_dir), months)
     return ledger.units(ranges).drop("start_dt", "end_dt")

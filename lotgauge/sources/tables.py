@@ -6,8 +6,12 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lotgauge.session import sibling_session
+
 CATALOG_PREFIX = "catalog:"
 
 LOT_COLUMNS = {
@@ -77,7 +81,8 @@ def catalog_name(data_dir: str, name: str) -> str | None:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     if table := catalog_name(data_dir, name):
-        return _as_declared(checked_table(spark, table, name), name)
+        checked_table(spark, table, name)
+        return as_declared(table_in_splits(spark, table), name)
     path = f"{data_dir}/{name}.parquet"
     return spark.read.schema(_checked_schema(spark, path, name)).parquet(path).selectExpr(*SCHEMAS[name])
 
@@ -119,14 +124,27 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def as_declared(stored: DataFrame, name: str, also: Iterable[str] = ()) -> DataFrame:
+    """The declared columns and those in ``also``. An instant becomes its time in UTC, whatever the session's zone."""
+    instants = {column.lower() for column, kind in stored.dtypes if kind == "timestamp"}
+    in_utc = "timestampadd(MICROSECOND, unix_micros({}), timestamp_ntz '1970-01-01 00:00:00')".format
+    return stored.selectExpr(*(f"{in_utc(own) if own in instants else own} AS {own}" for own in SCHEMAS[name]), *also)
+
+
+def table_in_splits(spark: SparkSession, table: str) -> DataFrame:
+    """A table or view of a database, read in file splits even if it is bucketed. Its partitions are still pruned.
+
+    Spark reads a whole bucket in one task whenever the plan might profit from that, and one lot may hold a third of a
+    table. A scan follows the setting of the session that looked its table up, so the caller's other scans keep their
+    buckets. The empty union, which the optimiser removes, hands the rows back to the caller's session.
+    """
+    unbucketed = sibling_session(spark)
+    unbucketed.conf.set("spark.sql.sources.bucketing.enabled", "false")
+    unbucketed.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    return spark.table(table).limit(0).union(unbucketed.table(table))
+
+
 def _checked_schema(spark: SparkSession, path: str, name: str) -> str:
     """The declared schema, once the stored one is known to match. Spark would read a missing column as nulls."""
     check_columns(spark.read.parquet(path), name, path)
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
-
-
-def _as_declared(stored: DataFrame, name: str) -> DataFrame:
-    """Just the declared columns. An instant becomes its time in UTC, whatever the session's zone."""
-    instants = {column.lower() for column, kind in stored.dtypes if kind == "timestamp"}
-    in_utc = "timestampadd(MICROSECOND, unix_micros({}), timestamp_ntz '1970-01-01 00:00:00')".format
-    return stored.selectExpr(*(f"{in_utc(own) if own in instants else own} AS {own}" for own in SCHEMAS[name]))
