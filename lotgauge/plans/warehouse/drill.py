@@ -20,7 +20,7 @@ from lotgauge.plans.warehouse.fact_tables import MONTH, FactTables, store_facts
 from lotgauge.plans.warehouse.reports import database_of
 from lotgauge.plans.warehouse.statements import ReportLines, reports_sql
 from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
-from lotgauge.sources.tables import catalog_name, read_facts
+from lotgauge.sources.tables import catalog_name, read_facts, table_in_splits
 
 CELL_KEYS = ("run_date", *REPORT_KEYS)
 
@@ -43,14 +43,16 @@ def sales_behind(cells: DataFrame, lot_table: str, score_table: str) -> DataFram
     first, last, *wanted = spans.select("*", "cell.*").agg(F.min("start_dt"), F.max("end_dt"), *owners).first()
     reports = [report for report, is_wanted in zip(REPORTS, wanted) if is_wanted] or [SUMMARY]
 
-    view = f"asked_days_{uuid.uuid4().hex}"
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in ("days", "split_lots")}
     days = spans.select(F.explode(F.sequence("start_dt", "end_dt")).alias("inv_dt")).distinct()
-    days.withColumn(MONTH, month_start("inv_dt")).createTempView(view)
+    days.withColumn(MONTH, month_start("inv_dt")).createTempView(views["days"])
+    table_in_splits(spark, facts.lots).createTempView(views["split_lots"])
     try:
         bounds = (f"DATE '{day or DEFAULT_RUN_DATE}'" for day in (first, last))
-        lines = spark.sql(ReportLines(facts, reports, *bounds, days=view).sql())
+        lines = spark.sql(ReportLines(facts, reports, *bounds, **views).sql())
     finally:
-        spark.catalog.dropTempView(view)
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
     same_cell = [F.expr(f"{key} <=> cell.{key}") for key in ("segment", "dimension", "bucket")]
     in_cells = lines.join(spans, [*same_cell, F.expr("inv_dt BETWEEN start_dt AND end_dt")])

@@ -28,6 +28,8 @@ from lotgauge.plans.reports.definitions import DETAILS_SINCE, REPORT_KEYS, SUMMA
 from lotgauge.plans.warehouse.fact_tables import BUSY, MONTH, FactTables
 from lotgauge.sources.tables import LOT_COLUMNS, catalog_name
 
+_ORDINARY = f"NOT {BUSY}"
+
 
 def catalog_reports(spark: SparkSession, source: str, reports: Sequence[Report], run_date: date) -> DataFrame:
     """The rows of ``reports_sql`` for the facts of a ``source`` of the form ``catalog:<database>``."""
@@ -57,13 +59,20 @@ class ReportLines:
 
     However many reports are chosen, the scorings are read once. The sales are read once for the rows that are shown,
     and once, in the gates' columns alone, for what each lot's other rows say about it. ``days`` narrows them further,
-    to a view that has each wanted ``inv_dt`` once, with its month; the calendar bounds it, and it is broadcast.
+    to a view that has each wanted ``inv_dt`` once, with its month; the calendar bounds it, and it is broadcast. Below
+    such a join Spark keeps to the buckets, so ``split_lots`` then names a view of the sales that is read in splits.
     """
 
     def __init__(
-        self, facts: FactTables, reports: Sequence[Report], first_day: str, last_day: str, days: str | None = None
+        self,
+        facts: FactTables,
+        reports: Sequence[Report],
+        first_day: str,
+        last_day: str,
+        days: str | None = None,
+        split_lots: str | None = None,
     ):
-        self._facts = facts
+        self._facts, self._split_lots = facts, split_lots or facts.lots
         self._reports = reports
         self._first_day, self._last_day, self._days = first_day, last_day, days
         self._segments = [name for name in gates.SEGMENTS if any(name in report.segments for report in reports)]
@@ -103,7 +112,7 @@ class ReportLines:
     def _sales_with_their_lots(self) -> str:
         if not self._facts.busy_apart:
             return self._joined("true", in_buckets=False)
-        return f"{self._joined(f'NOT {BUSY}', in_buckets=True)} UNION ALL {self._joined(BUSY, in_buckets=False)}"
+        return f"{self._joined(_ORDINARY, in_buckets=True)} UNION ALL {self._joined(BUSY, in_buckets=False)}"
 
     def _joined(self, part: str, in_buckets: bool) -> str:
         """The shown sales of a part of the tables, each with its lot's counts and scores.
@@ -163,7 +172,8 @@ class ReportLines:
             conditions += [f"{MONTH} <= {last_day}"] if last_day else []
         keys = f"{MONTH}, inv_dt" if self._facts.by_month else "inv_dt"
         on_days = f"LEFT SEMI JOIN (SELECT /*+ BROADCAST({days}) */ * FROM {days}) USING ({keys})" if days else ""
-        return f"FROM {self._facts.lots} {on_days} WHERE {' AND '.join(conditions)}"
+        lots = self._facts.lots if part == _ORDINARY else self._split_lots
+        return f"FROM {lots} {on_days} WHERE {' AND '.join(conditions)}"
 
 
 def _by_segment(choices: Mapping[str, str]) -> str:

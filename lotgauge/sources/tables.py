@@ -6,7 +6,7 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -131,17 +131,21 @@ def as_declared(stored: DataFrame, name: str, also: Iterable[str] = ()) -> DataF
     return stored.selectExpr(*(f"{in_utc(own) if own in instants else own} AS {own}" for own in SCHEMAS[name]), *also)
 
 
-def table_in_splits(spark: SparkSession, table: str) -> DataFrame:
-    """A table or view of a database, read in file splits even if it is bucketed. Its partitions are still pruned.
+def table_in_splits(spark: SparkSession, table: str, also: Sequence[str] = ()) -> DataFrame:
+    """A table or view, read in file splits even if it is bucketed. Its partitions are still pruned.
 
     Spark reads a whole bucket in one task whenever the plan might profit from that, and one lot may hold a third of a
     table. A scan follows the setting of the session that looked its table up, so the caller's other scans keep their
-    buckets. The empty union, which the optimiser removes, hands the rows back to the caller's session.
+    buckets, and so does a temporary view. The empty union, which the optimiser removes, hands the rows back to the
+    caller's session. ``also`` names hidden columns to add, such as ``_metadata``.
     """
+    own = spark.table(table).select("*", *also)
+    if spark.catalog.getTable(table).isTemporary:
+        return own
     unbucketed = sibling_session(spark)
     unbucketed.conf.set("spark.sql.sources.bucketing.enabled", "false")
     unbucketed.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
-    return spark.table(table).limit(0).union(unbucketed.table(table))
+    return own.limit(0).union(unbucketed.table(table).select("*", *also))
 
 
 def _checked_schema(spark: SparkSession, path: str, name: str) -> str:

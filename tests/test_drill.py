@@ -17,6 +17,7 @@ from lotgauge.sources.tables import read_facts
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    executed_nodes,
     lot,
     partitions_opened,
     records,
@@ -71,6 +72,14 @@ def test_the_months_between_two_periods_are_pruned_at_run_time(analyst):
     assert analyst.table(TABLES[0]).select("inv_month").distinct().count() > 10
 
 
+def test_a_busy_lot_is_drilled_by_many_tasks(analyst):
+    cells = small_table(analyst, [(date(2026, 7, 20), "Insurance", "Summary", "Past Month", None)], CELLS)
+    nodes = executed_nodes(sales_behind(cells, *TABLES))
+    scans = [node for node in nodes if node.nodeName().startswith("Scan") and node.nodeName().endswith("_fact")]
+    read = {("NOT busy_lot" in scan.partitionFilters().toString(), scan.bucketedScan()) for scan in scans}
+    assert read == {(True, True), (False, False)}
+
+
 def test_cells_that_no_report_has_give_no_sales(analyst):
     rows = [(None, "Fleet", "Summary", "Past Month", None), (date(2026, 7, 20), "Fleet", "Summary", "Someday", None)]
     assert sales_behind(small_table(analyst, rows, CELLS).withColumn("inv_dt", F.lit("clash")), *TABLES).collect() == []
