@@ -31,6 +31,7 @@ def _options() -> dict[str, dict[str, Any]]:
         "cutoffs": {**day, "nargs": "+", "required": True, "help": "days on which a new load batch begins"},
         "store_uri": {"required": True, "help": "folder or URI of the store that readers take the reports from"},
         "database": {"required": True, "help": "database of the catalog to keep the tables, views and functions in"},
+        "rows_per_bucket": {"type": int, "help": "rows of a fact that one task of a report should get"},
         "lot_table": {"required": True, "help": "table or view that holds the sales"},
         "score_table": {"required": True, "help": "table or view that holds the scorings"},
         "sql_run_date": {**day, "default": None, "help": "a further day to report, through the SQL functions"},

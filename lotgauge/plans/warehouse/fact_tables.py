@@ -90,6 +90,11 @@ class Load(NamedTuple):
     def busy_lots(self) -> str:
         return f"{self.folder}/busy_lots"
 
+    def partitions(self, spark: SparkSession, table: str) -> set[tuple[str, str]]:
+        """The two values of each partition of a table in this database, as the catalog spells them."""
+        listed = spark.sql(f"SHOW PARTITIONS {quoted(self.database, table)}").collect()
+        return {tuple(level.partition("=")[2] for level in path.split("/")) for (path,) in listed}
+
     def write(self, fact: str, rows: DataFrame, token: str) -> tuple[str, str]:
         """Write rows of a fact as a new external table in this layout. Returns the table's name and its folder."""
         lot, table, path = BUCKETED_BY[fact], quoted(self.database, f"{fact}_{token}"), f"{self.folder}/{token}/{fact}"
@@ -106,20 +111,25 @@ def quoted(*parts: str) -> str:
 
 
 def store_facts(
-    lot_fact: DataFrame, score_fact: DataFrame, database: str, output_dir: str, buckets: int | None = None
+    lot_fact: DataFrame,
+    score_fact: DataFrame,
+    database: str,
+    output_dir: str,
+    buckets: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> FactTables:
     """Store the facts as the tables ``lot_fact`` and ``score_fact`` of a database, in place of any earlier load.
 
     Each load writes a new folder under ``output_dir``, and takes over the names only when both tables are whole. The
     tables are external, so the files of an earlier load stay for queries that still read them. A table of the same
-    name that no load made is never replaced. ``buckets`` follows from the size of the facts unless it is given.
+    name that no load made is never replaced. ``buckets`` follows from ``rows_per_bucket`` unless it is given.
     """
     spark = lot_fact.sparkSession
     for name, rows in (("lot_fact", lot_fact), ("score_fact", score_fact)):
         check_columns(rows, name, "The DataFrame")
         _check_replaceable(spark, quoted(database, name))
     sales, scorings = lot_fact.count(), score_fact.count()
-    buckets = buckets or max(MIN_BUCKETS, math.ceil(max(sales, scorings) / ROWS_PER_BUCKET))
+    buckets = buckets or max(MIN_BUCKETS, math.ceil(max(sales, scorings) / rows_per_bucket))
     folder, token = Folder(spark, f"{output_dir}/fact_tables").full_uri(), uuid.uuid4().hex
     load = Load(database, f"{folder}/load-{token}", buckets)
     # Fewer than four lots per bucket can have that many rows, which bounds what is broadcast.

@@ -7,6 +7,7 @@ come, doubles nothing when it is repeated, and makes good a refresh that was sto
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -17,12 +18,16 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions.errors import row_count
 from lotgauge.functions.periods import month_start
+from lotgauge.operators.differences import differing_parts
 from lotgauge.operators.updates import apply_updates, deciding_updates
-from lotgauge.plans.warehouse.fact_tables import BUCKETED_BY, BUSY, MONTH, PARTITIONED_BY, Load, quoted
+from lotgauge.plans.warehouse.fact_tables import BUCKETED_BY, BUSY, MONTH, PARTITIONED_BY, ROWS_PER_BUCKET, Load, quoted
+from lotgauge.plans.warehouse.layout import reasons_to_load_again
 from lotgauge.plans.warehouse.load_batches import BATCH, LoadBatches
 from lotgauge.plans.warehouse.reports import database_of, load_warehouse
 from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
-from lotgauge.sources.tables import LOT_COLUMNS, check_columns, read_facts, read_table
+from lotgauge.sources.tables import LOT_COLUMNS, check_columns, read_facts, read_table, table_in_splits
+
+_log = logging.getLogger(__name__)
 
 
 def refresh_facts(lot_fact: DataFrame, score_fact: DataFrame, database: str) -> dict[str, list[str]]:
@@ -39,39 +44,24 @@ def refresh_facts(lot_fact: DataFrame, score_fact: DataFrame, database: str) ->
     lots, scores = (quoted(database, fact) for fact in PARTITIONED_BY)
 
     sales = lot_fact.select(*LOT_COLUMNS, month_start("inv_dt").alias(MONTH))
-    months = _differing(sales, spark.table(lots), MONTH, LOT_COLUMNS)
+    months = differing_parts(sales, spark.table(lots), MONTH, LOT_COLUMNS)
     if months:
         _replace(load, "lot_fact", sales.filter(F.col(MONTH).cast("string").isin(months)), months)
 
-    batches = LoadBatches.named(name for _, name in _partitions(spark, scores)).reaching(score_fact)
-    changed = _differing(score_fact.withColumn(BATCH, batches.of_row()), spark.table(scores), BATCH)
+    batches = LoadBatches.named(name for _, name in load.partitions(spark, "score_fact")).reaching(score_fact)
+    changed = differing_parts(score_fact.withColumn(BATCH, batches.of_row()), spark.table(scores), BATCH)
     if changed:
         scorings = score_fact.filter(reduce(or_, map(batches.holds, changed)))
         _replace(load, "score_fact", batches.stored_form(scorings), changed)
     return {"lot_fact": months, "score_fact": changed}
 
 
-def _differing(wanted: DataFrame, stored: DataFrame, part: str, compared: Sequence[str] = ()) -> list[str]:
-    """The values of ``part`` under which two tables differ in their number of rows or in the ``compared`` columns.
-
-    Each task adds up its rows' hashes, so no row is shuffled. The calendar bounds the result.
-    """
-    # A hash passes over nulls, and would not notice a value that has moved to the next column.
-    digest = F.xxhash64(F.lit(0), *compared, *map(F.isnull, compared)).cast("decimal(28,0)")
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(F.col(part).cast("string"), F.lit(sign).alias("rows"), (digest * sign).alias("digest"))
-
-    gaps = signed(wanted, 1).union(signed(stored, -1)).groupBy(part).sum("rows", "digest")
-    return sorted(name for name, rows, digests in gaps.collect() if rows or digests)
-
-
 def _replace(load: Load, fact: str, rows: DataFrame, names: Sequence[str]) -> None:
     """Let the partitions of these names hold exactly the rows, which are whole on disk before any of them shows."""
     spark, token = rows.sparkSession, uuid.uuid4().hex
     table, column = quoted(load.database, fact), PARTITIONED_BY[fact]
     staged, folder = load.write(fact, rows, token)
-    shown, written = _partitions(spark, table), _partitions(spark, staged)
+    shown, written = load.partitions(spark, fact), load.partitions(spark, f"{fact}_{token}")
     spark.sql(f"DROP TABLE {staged}")
     for busy, name in sorted(written | {partition for partition in shown if partition[1] in names}):
         partition = f"PARTITION ({BUSY} = '{busy}', {column} = '{name}')"
@@ -84,35 +74,36 @@ def _replace(load: Load, fact: str, rows: DataFrame, names: Sequence[str]) -> No
             spark.sql(f"ALTER TABLE {table} ADD {partition} {location}")
 
 
-def _partitions(spark: SparkSession, table: str) -> set[tuple[str, str]]:
-    """Each partition's two values, as the catalog spells them."""
-    listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    return {tuple(level.partition("=")[2] for level in path.split("/")) for (path,) in listed}
-
-
 def catalog_refresh_job(
-    spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str = TRIAL_RUN,
+    database: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Bring the catalog's tables up to date with the facts and their corrections, writing only what has changed.
 
-    A database that has not been loaded is loaded. The result lists what the tables hold per ``fact`` and ``part``, a
-    month of sales or a batch of scorings, and whether this run has ``refreshed`` it.
+    A database that has not been loaded is loaded, and so is one whose layout the facts have outgrown. The result lists
+    what the tables hold per ``fact`` and ``part``, a month of sales or a batch of scorings, and whether this run has
+    ``refreshed`` it in place.
     """
     output_dir = output_folder(spark, output_dir)
     database = database or database_of(output_dir)
     lot_fact, score_fact = read_facts(spark, data_dir)
     corrected = apply_updates(lot_fact, materialize(deciding_updates(read_table(spark, data_dir, "lot_updates"))))
-    refreshed = {}
+    reasons, refreshed = ["it holds no load"], {}
     if Load.exists(spark, database):
-        refreshed = refresh_facts(corrected, score_fact, database)
+        reasons = reasons_to_load_again(Load.of(spark, database), corrected, score_fact, rows_per_bucket)
+    if reasons:
+        _log.info("Loading %s in full: %s", database, "; ".join(reasons))
+        load_warehouse(corrected, score_fact, database, output_dir, rows_per_bucket)
     else:
-        load_warehouse(corrected, score_fact, database, output_dir)
+        refreshed = refresh_facts(corrected, score_fact, database)
 
     def contents(fact: str) -> DataFrame:
         part = F.col(PARTITIONED_BY[fact]).cast("string").alias("part")
-        parts = spark.table(quoted(database, fact)).groupBy(F.lit(fact).alias("fact"), part)
-        # Counted by its complement, a lot is not tied to its bucket, and a busy one is read by many tasks.
-        totals = parts.agg(row_count(), F.count_distinct(F.bitwise_not(BUCKETED_BY[fact])).alias("lots"))
+        parts = table_in_splits(spark, quoted(database, fact)).groupBy(F.lit(fact).alias("fact"), part)
+        totals = parts.agg(row_count(), F.count_distinct(BUCKETED_BY[fact]).alias("lots"))
         return totals.withColumn("refreshed", F.col("part").isin(refreshed.get(fact, [])))
 
     return contents("lot_fact").union(contents("score_fact"))

@@ -14,7 +14,7 @@ from lotgauge.functions.periods import DEFAULT_RUN_DATE
 from lotgauge.operators.metrics import METRICS, PUBLISHED_METRICS
 from lotgauge.plans.reports.combined import snapshot_of
 from lotgauge.plans.reports.definitions import REPORT_KEYS, REPORTS, SUMMARY, Report
-from lotgauge.plans.warehouse.fact_tables import FactTables, quoted, store_facts
+from lotgauge.plans.warehouse.fact_tables import ROWS_PER_BUCKET, FactTables, quoted, store_facts
 from lotgauge.plans.warehouse.statements import reports_sql
 from lotgauge.session import sibling_session
 from lotgauge.sources.scratch import TRIAL_RUN, output_folder, scratch_folder
@@ -88,13 +88,15 @@ def call_report_functions(spark: SparkSession, database: str, run_date: date) ->
         return reduce(DataFrame.union, pool.map(call, REPORTS))
 
 
-def load_warehouse(lot_fact: DataFrame, score_fact: DataFrame, database: str, output_dir: str) -> FactTables:
+def load_warehouse(
+    lot_fact: DataFrame, score_fact: DataFrame, database: str, output_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> FactTables:
     """Store both facts in a database, with the thirteen report functions over its ``VIEWS``.
 
     Loading again replaces the tables and the functions. Views that exist are left as their owner has defined them.
     """
     spark = lot_fact.sparkSession
-    facts = store_facts(lot_fact, score_fact, database, output_dir)
+    facts = store_facts(lot_fact, score_fact, database, output_dir, rows_per_bucket=rows_per_bucket)
     for table, view in VIEWS.items():
         spark.sql(f"CREATE VIEW IF NOT EXISTS {quoted(database, view)} AS SELECT * FROM {quoted(database, table)}")
     create_report_functions(spark, *(quoted(database, view) for view in VIEWS.values()), database)
