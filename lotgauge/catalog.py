@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 
 from lotgauge import plans, streaming
 from lotgauge.plans.jobs.handover import newest_snapshot
+from lotgauge.plans.warehouse.bucket_ledger import ledger_bucket_units
 from lotgauge.plans.warehouse.drill import alerted_sales
 from lotgauge.plans.warehouse.ledger import ledger_units
 from lotgauge.plans.warehouse.reports import table_reports
 
 # Commands that need no data folder, since they read what a job has stored.
-STORE_READERS = {reader.__name__: reader for reader in (table_reports, alerted_sales, newest_snapshot, ledger_units)}
+STORE_READERS = {
+    reader.__name__: reader
+    for reader in (table_reports, alerted_sales, newest_snapshot, ledger_units, ledger_bucket_units)
+}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

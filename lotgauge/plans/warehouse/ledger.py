@@ -7,7 +7,7 @@ a bitmap. So each lot is given a ``slot``, in the order of first sale, and a day
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,10 +49,8 @@ class UnitsLedger:
 
         A weekly run needs only the months that have new sales, or sales whose lots were scored late.
         """
-        sales = segment_sales(lot_fact)
+        sales = sales_of_months(lot_fact, months)
         if months is not None:
-            months = {day.replace(day=1) for day in months}
-            sales = sales.filter(F.col("sale_month").isin(months) & (F.col("inv_dt") >= min(months, default=date.max)))
             score_fact = narrowed_to(score_fact, sales)
         flags = [gate(QUOTE).alias("quote_ok"), (gate(AI) & F.col("scored")).alias("ai_ok")]
         sales = materialize(with_scored_flag(sales, score_fact).select("lot_nbr", "inv_dt", "segment", *flags))
@@ -64,10 +62,8 @@ class UnitsLedger:
             F.bitmap_construct_agg(F.when(F.expr(rows), F.bitmap_bit_position("slot"))).alias(name)
             for name, rows in _SETS.items()
         )
-        days = materialize(slotted.groupBy(month_start("inv_dt").alias("sale_month"), *day_and_block).agg(*bitmaps))
-        if months is None:
-            months = {*self.days.dates(), *(month for (month,) in days.select("sale_month").distinct().collect())}
-        self.days.replace(days.hint("rebalance", "sale_month"), months)
+        days = slotted.groupBy(month_start("inv_dt").alias("sale_month"), *day_and_block).agg(*bitmaps)
+        replace_months(self.days, days, months)
 
     def units(self, ranges: DataFrame) -> DataFrame:
         """Each row of ``ranges`` with each ``segment`` that sold a lot from its ``start_dt`` to its ``end_dt``.
@@ -75,18 +71,8 @@ class UnitsLedger:
         ``units_sold`` counts those lots, ``quote_units`` and ``ai_units`` the ones that passed each gate on any of
         their rows in the range, and ``both_units`` the ones counted in both. Only the ranges' months are opened.
         """
-        spans = _stretches(ranges.select("start_dt", "end_dt").distinct())
-        # A day is a stretch of its own or part of its month's, so the calendar bounds what is broadcast.
-        calendar = F.broadcast(spans.select("sale_month", "inv_dt", "stretch").distinct())
-        # The bitmaps cross the network once. From there on, all that concerns a block happens in its task.
-        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        days = self.days.read().join(calendar, ["sale_month", "inv_dt"]).repartition(partitions, "segment", "block")
-        stretches = days.groupBy("segment", "block", "stretch").agg(*_united())
-
         keys = ["segment", "block", "start_dt", "end_dt"]
-        in_ranges = stretches.join(spans.select("start_dt", "end_dt", "stretch").distinct(), "stretch")
-        blocks = in_ranges.groupBy(*keys).agg(*_united())
-        counted = blocks.select(
+        counted = united_per_range(self.days.read(), ranges, _SETS).select(
             *keys,
             *(F.bitmap_count(name).alias(name) for name in _SETS),
             F.explode(F.array("quote_units", "ai_units")).alias("passed"),
@@ -107,8 +93,42 @@ class UnitsLedger:
         new.orderBy("first_sale", "lot_nbr").select("lot_nbr", slot).write.parquet(self._folder.path("slots"), "append")
 
 
-def _united() -> list[Column]:
-    return [F.bitmap_or_agg(name).alias(name) for name in _SETS]
+def sales_of_months(lot_fact: DataFrame, months: Collection[date] | None) -> DataFrame:
+    """The segments' sales of some months, each named by any of its days; or of all months."""
+    sales = segment_sales(lot_fact)
+    if months is None:
+        return sales
+    months = {day.replace(day=1) for day in months}
+    return sales.filter(F.col("sale_month").isin(months) & (F.col("inv_dt") >= min(months, default=date.max)))
+
+
+def replace_months(table: DatedTable, days: DataFrame, months: Collection[date] | None) -> None:
+    """Let some months of a table of daily bitmaps, or the whole of it, hold exactly these days."""
+    days = materialize(days)
+    if months is None:
+        months = {*table.dates(), *(month for (month,) in days.select("sale_month").distinct().collect())}
+    table.replace(days.hint("rebalance", "sale_month"), {day.replace(day=1) for day in months})
+
+
+def by_block(rows: DataFrame) -> DataFrame:
+    """The rows dealt to tasks by ``segment`` and ``block``. From there on, all that concerns a block stays in its task.
+
+    The number of tasks is stated, since bitmaps compress so well that adaptive execution would merge them into a few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "segment", "block")
+
+
+def united_per_range(
+    days: DataFrame, ranges: DataFrame, bitmaps: Collection[str], also_by: Sequence[str] = ()
+) -> DataFrame:
+    """The daily ``bitmaps`` united per segment, block and range of days. They cross the network once."""
+    spans = _stretches(ranges.select("start_dt", "end_dt").distinct())
+    # A day is a stretch of its own or part of its month's, so the calendar bounds what is broadcast.
+    calendar = F.broadcast(spans.select("sale_month", "inv_dt", "stretch").distinct())
+    keys, united = ["segment", "block", *also_by], [F.bitmap_or_agg(name).alias(name) for name in bitmaps]
+    stretches = by_block(days.join(calendar, ["sale_month", "inv_dt"])).groupBy(*keys, "stretch").agg(*united)
+    in_ranges = stretches.join(spans.select("start_dt", "end_dt", "stretch").distinct(), "stretch")
+    return in_ranges.groupBy(*keys, "start_dt", "end_dt").agg(*united)
 
 
 def _stretches(ranges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the warehouse's jobs report, in plain DuckDB SQL straight over the facts."""
 
-from lotgauge.plans.reports.sql import REQUESTED_DATES, on, periods, reports, summaries
-from lotgauge.plans.sql import FACTS
+from lotgauge.plans.reports.sql import REQUESTED_DATES, SHEET_TABLES, on, periods, reports, summaries
+from lotgauge.plans.sql import ACV_BUCKET, FACTS, GRADE_BUCKET, PRICE_BUCKET, make_group
 
 
 def all_reports(run_date: str) -> str:
@@ -53,6 +53,26 @@ SELECT run_date, period, segment, count(*) AS units_sold, count(*) FILTER (quote
        count(*) FILTER (ai_ok) AS ai_units, count(*) FILTER (quote_ok AND ai_ok) AS both_units
 FROM lots GROUP BY ALL"""
 
+BUCKET_LEDGER_JOB = f"""WITH {FACTS}, {SHEET_TABLES},
+ranges AS (
+    SELECT run_date, period, start_dt, end_dt FROM ({periods(on('2026-07-20'))})
+    UNION ALL
+    SELECT DATE '2026-07-20', 'Horizon', DATE '2025-06-20', DATE '2026-07-20'
+),
+flagged AS (
+    SELECT sales.*, bool_or(quote_gate) OVER own AS quote_flag, bool_or(ai_gate AND lot IS NOT NULL) OVER own AS ai_flag
+    FROM sales LEFT JOIN latest ON lot = lot_nbr WHERE inv_dt >= DATE '2025-01-01'
+    WINDOW own AS (PARTITION BY lot_nbr, segment)
+)
+SELECT run_date, period, segment, dimension,
+       CASE ending WHEN 'acv' THEN {ACV_BUCKET} WHEN 'price' THEN {PRICE_BUCKET}
+                   WHEN 'title' THEN sales_title_grp_long_desc WHEN 'grade' THEN {GRADE_BUCKET}
+                   WHEN 'make' THEN {make_group('lot_make_cd')} WHEN 'loss' THEN loss_type_desc
+                   ELSE lot_type_cd END AS bucket,
+       count(DISTINCT lot_nbr) AS units_sold, count(DISTINCT lot_nbr) FILTER (quote_flag) AS quote_units,
+       count(DISTINCT lot_nbr) FILTER (ai_flag) AS ai_units
+FROM flagged JOIN sheet_tables USING (segment) JOIN ranges ON inv_dt BETWEEN start_dt AND end_dt GROUP BY ALL"""
+
 FACT_ARCHIVE_JOB = """WITH
 facts AS (
     SELECT 'lot_fact' AS fact, lot_nbr, inv_dt AS day, high_bid_amt AS price, NULL AS answer FROM lot_fact
