@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from lotgauge.functions.answers import MEMBERS, variant_amount
 from lotgauge.functions.errors import as_double, error
+from lotgauge.operators.differences import differing_parts
 from lotgauge.operators.joins import lookup
 from lotgauge.operators.sales import priced_sales
 from lotgauge.operators.scores import RECENCY_ORDER, newest
+from lotgauge.plans.warehouse.load_batches import BATCH, EARLIEST, LoadBatches
 from lotgauge.session import with_settings
 from lotgauge.sources.scratch import TRIAL_RUN, materialize, output_folder
-from lotgauge.sources.store import StoredTable
-from lotgauge.sources.tables import read_facts
+from lotgauge.sources.store import Staged, StoredTable
+from lotgauge.sources.tables import read_facts, read_table
+
+_KEPT = ("lot", "crt_dt", "lids_version", "load_ts")
+
+# What the name of a part begins with if it holds a span of load days.
+_SPAN = "loaded_"
 
 _WRITING = {
     # An answer that names a member twice is valid JSON. Its last value is kept.
@@ -46,10 +53,40 @@ class AnswerStore:
         self._spark = spark
         self._table = StoredTable(spark, output_dir, "answers")
 
-    def load(self, score_fact: DataFrame, batch: str = "all") -> None:
-        """Add a batch of scorings, or replace the batch of that name. It shows whole or not at all."""
+    def load(self, score_fact: DataFrame, batch: str | None = None) -> None:
+        """Replace all scorings, or add or replace the ``batch`` of that name. It shows whole or not at all."""
+        with with_settings(self._spark, _WRITING):
+            if batch:
+                self._table.put(_parsed(score_fact), batch)
+            else:
+                self._table.replace(_parsed(score_fact))
+
+    def refresh(self, score_fact: DataFrame) -> list[str]:
+        """Hold exactly these scorings, parsing only the ``LoadBatches`` that differ. Returns the names of those.
+
+        Batches are compared by all columns but the answer, so no other answer is read. Scorings that come late, undated
+        or twice are taken in, and withdrawn ones go; an answer that was edited in place needs a ``load``. All changes
+        show at once, and a run that is stopped shows none. What ``load`` has stored is replaced.
+        """
+        held = self.batches()
+        spans = LoadBatches.named(held)
+        wanted = spans.reaching(score_fact)
+        now = score_fact.withColumn(BATCH, wanted.of_row())
+        stored = self._table.read(held.values()).withColumn(BATCH, spans.of_row()) if held else now.limit(0)
+        changed = differing_parts(now, stored, BATCH, _KEPT)
+        # Without any scoring there is still a table to read.
+        names = changed or ([] if held else [EARLIEST])
         with with_settings(self._spark, _WRITING):
-            self._table.put(_parsed(score_fact), batch)
+            staged = [self._table.stage(_parsed(score_fact.filter(wanted.holds(name))), _SPAN + name) for name in names]
+        foreign = set(self._table.names()) - set(held.values())
+        if staged or foreign:
+            parts = {name: folder for own in staged for name, folder in own.parts.items()}
+            self._table.commit(Staged(parts, staged[0].schema if staged else None), drop=foreign)
+        return changed
+
+    def batches(self) -> dict[str, str]:
+        """The batches that ``refresh`` has stored, each with the name of its part."""
+        return {part.removeprefix(_SPAN): part for part in self._table.names() if part.startswith(_SPAN)}
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -64,10 +101,7 @@ def _parsed(score_fact: DataFrame) -> DataFrame:
     answers = enclosed.withColumn("answer", F.when(is_whole, F.variant_get("enclosed", "$[0]", "variant")))
     amounts = {name: member(f"$.quote_results.result.{name}") for name in MEMBERS.values()}
     return answers.withColumns(amounts).selectExpr(
-        "lot",
-        "crt_dt",
-        "lids_version",
-        "load_ts",
+        *_KEPT,
         *(f"{variant_amount(name, name, text)} AS {amount}" for amount, name in MEMBERS.items()),
         "answer",
         "answer IS NULL AS unparsed",
@@ -123,3 +157,18 @@ def answer_store_job(spark: SparkSession, data_dir: str, output_dir: str = TRIAL
     lot_fact, score_fact = read_facts(spark, data_dir)
     store.load(score_fact)
     return accuracy_by_panel(lot_fact, store.read())
+
+
+def answer_refresh_job(spark: SparkSession, data_dir: str, output_dir: str = TRIAL_RUN) -> DataFrame:
+    """Bring the stored answers up to date, parsing only the batches of scorings that have changed.
+
+    The result lists what the store holds per ``load_batch`` and model version: its ``scorings``, how many of them are
+    ``unparsed`` and how many have ``estimates``, and whether this run has ``refreshed`` the batch.
+    """
+    store = AnswerStore(spark, output_folder(spark, output_dir))
+    refreshed = store.refresh(read_table(spark, data_dir, "score_fact"))
+    held = store.read().groupBy(LoadBatches.named(store.batches()).of_row().alias(BATCH), "lids_version")
+    counts = held.agg(
+        F.count("*").alias("scorings"), F.count_if("unparsed").alias("unparsed"), F.count("estimate").alias("estimates")
+    )
+    return counts.withColumn("refreshed", F.col(BATCH).isin(refreshed))

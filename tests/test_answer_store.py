@@ -12,9 +12,9 @@ from lotgauge.functions.answers import MEMBERS
 from lotgauge.functions.periods import DEFAULT_RUN_DATE
 from lotgauge.plans.reports import sql
 from lotgauge.plans.reports.summary import summary_of
-from lotgauge.plans.warehouse.answers import AnswerStore, answer_store_job, member
+from lotgauge.plans.warehouse.answers import AnswerStore, answer_refresh_job, answer_store_job, member
 from lotgauge.sources.tables import read_facts
-from tests.support import answer, assert_matches_sql, executed_nodes, lot, scoring, values
+from tests.support import Stopped, answer, assert_matches_sql, executed_nodes, lot, scoring, stop_at_commit, values
 from tests.test_answers import ORDINARY, damaged_answers, expected_amount, odd_answers, score_table, strict_json
 
 
@@ -68,6 +68,41 @@ def test_a_batch_loaded_again_counts_once_and_stands_in_for_the_scorings(spark,
     assert_matches_sql(summary_of(lot_fact, store.read(), DEFAULT_RUN_DATE), awkward_dir, sql.SUMMARY_REPORT)
 
 
+def test_a_refresh_parses_only_the_batches_that_differ(spark, tables, store, output_dir):
+    def refresh(scorings):
+        return store.refresh(read_facts(spark, tables(score_fact=scorings))[1])
+
+    may, june, undated = scoring(1, 100, "2026-05-01"), scoring(2, 200, "2026-06-01"), scoring(3, 300, load_ts=None)
+    assert refresh([]) == [] and store.read().count() == 0
+    assert refresh([may, june, undated]) == ["2026-06-01", "earliest", "undated"]
+    files = set(Path(output_dir).rglob("*"))
+    assert refresh([undated, june, may]) == [] and set(Path(output_dir).rglob("*")) == files
+
+    july = scoring(4, 400, "2026-07-01")
+    assert refresh([may, june, june, undated, july]) == ["2026-06-01", "2026-07-01"]
+    # As many scorings as before are in the earliest batch, but one has been withdrawn and another has come late.
+    assert refresh([scoring(5, 500, "2025-01-01"), june, june, july]) == ["earliest", "undated"]
+    assert values(store.read(), "lot", "estimate") == [(2, 200), (2, 200), (4, 400), (5, 500)]
+
+
+def test_a_stopped_refresh_shows_nothing_and_loads_and_refreshes_never_add_up(spark, tables, store, output_dir):
+    first = [scoring(1, 100, "2026-05-01")]
+    now = tables(score_fact=[*first, scoring(2, None, output_details_json="{"), scoring(3, None, lids_version=None)])
+    store.load(read_facts(spark, tables(score_fact=first))[1])
+    with stop_at_commit(0), pytest.raises(Stopped):
+        answer_refresh_job(spark, now, output_dir)
+    assert values(store.read(), "lot") == [1]
+
+    held = answer_refresh_job(spark, now, output_dir)
+    assert values(held, *held.columns) == [
+        ("2026-06-01", None, 1, 0, 0, True),
+        ("2026-06-01", "v1", 1, 1, 0, True),
+        ("earliest", "v1", 1, 0, 1, True),
+    ]
+    store.load(read_facts(spark, now)[1])
+    assert values(store.read(), "lot") == [1, 2, 3]
+
+
 def test_panels_are_the_strings_of_all_scorings_tied_as_latest(spark, tables):
     odd_entries = '[{"panel": 7}, {"Panel": "door"}, "door", [{"panel": "door"}], {"panel": null}, {"panel": ["door"]}]'
     scorings = [
