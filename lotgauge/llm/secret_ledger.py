@@ -58,7 +58,7 @@ class BlobLedger:
         the empty one. An empty table scans nothing and gives no rows.
         """
         rules = list(dict.fromkeys(rules))
-        addressed = materialize(versions.withColumn("blob", _address()).drop("text", "findings"))
+        addressed = materialize(versions.withColumn("blob", blob_address()).drop("text", "findings"))
         pending = materialize(self._pending(addressed, rules))
         # A row for each set of rule versions that is due anywhere. The earlier scans, not the blobs, set their number.
         due = sorted(pending.groupBy("rules").count().select("count", "rules").collect())
@@ -66,19 +66,12 @@ class BlobLedger:
         if blobs:
             _scanned(_due_texts(versions, pending, due[-1].rules), rules).write.parquet(self._folder.uri, "append")
 
-        found = lookup(addressed, self._findings(rules), "blob", how="left")
+        found = lookup(addressed, self.findings(rules), "blob", how="left")
         shown = {"blob": F.lower(F.hex("blob")), "findings": F.coalesce("findings", F.array())}
         return SecretScan(found.withColumns(shown).select(*addressed.columns, "findings"), blobs, pairs)
 
-    def _pending(self, addressed: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-        """Each blob with its ``copies``, and as ``rules`` the rule versions that have not seen it, if any."""
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        blobs = addressed.groupBy("blob").agg(F.count("*").alias("copies")).join(seen, "blob", "left")
-        unseen = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
-        return blobs.select("blob", "copies", unseen.alias("rules"))
-
-    def _findings(self, rules: Sequence[SecretRule]) -> DataFrame:
-        """One row per blob in which these rule versions have found anything."""
+    def findings(self, rules: Sequence[SecretRule]) -> DataFrame:
+        """One row per ``blob`` in which these rule versions have found anything, with its ``findings``."""
         kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
         rank = F.array_position(_versions(rules), F.col("rule")).cast("int")
         current = self.entries().select("blob", F.inline("findings")).withColumn("rank", rank).filter("rank > 0")
@@ -90,6 +83,29 @@ class BlobLedger:
 
         return current.groupBy("blob").agg(F.transform(in_order, named).alias("findings"))
 
+    def compacted(self, path: str, rules: Sequence[SecretRule] = DEFAULT_RULES) -> BlobLedger:
+        """A new ledger with one entry per blob, and only what these rule versions have seen and found.
+
+        Every change of a rule adds an entry for every blob, and each scan reads them all. With these rules, the new
+        ledger has the same pairs left to scan and gives the same findings. This one stays as it is, and a ``path`` that
+        exists is refused.
+        """
+        asked = _versions(rules)
+        blobs = self.entries().groupBy("blob").agg(
+            F.array_intersect(asked, F.flatten(F.collect_set("rules"))).alias("rules"),
+            F.flatten(F.collect_set("findings")).alias("findings"),
+        )
+        current = F.filter("findings", lambda finding: F.array_contains(asked, finding["rule"]))
+        blobs.filter(F.size("rules") > 0).withColumn("findings", current).write.parquet(path)
+        return BlobLedger(self._spark, path)
+
+    def _pending(self, addressed: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+        """Each blob with its ``copies``, and as ``rules`` the rule versions that have not seen it, if any."""
+        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+        blobs = addressed.groupBy("blob").agg(F.count("*").alias("copies")).join(seen, "blob", "left")
+        unseen = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
+        return blobs.select("blob", "copies", unseen.alias("rules"))
+
 
 def exposed_paths(versions: DataFrame, path: str = "path", order: str = "commit") -> DataFrame:
     """One row per path that has ever held a secret, from the ``versions`` of a scan.
@@ -113,7 +129,8 @@ def exposed_paths(versions: DataFrame, path: str = "path", order: str = "commit"
     return paths.filter("exposed_versions > 0")
 
 
-def _address() -> Column:
+def blob_address() -> Column:
+    """The SHA-256 of a row's ``text``, as bytes."""
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
@@ -131,7 +148,7 @@ def _due_texts(versions: DataFrame, pending: DataFrame, usual: list[str]) -> Dat
     usual_rules, is_due = F.lit(usual).cast("array<string>"), F.size("rules") > 0
     exceptions = pending.filter((F.col("rules") != usual_rules) | (is_due & (F.col("copies") > 1)))
     keys = exceptions.select(F.xxhash64("blob").alias("key"))
-    texts = versions.select(_address().alias("blob"), "text").withColumn("key", F.xxhash64("blob"))
+    texts = versions.select(blob_address().alias("blob"), "text").withColumn("key", F.xxhash64("blob"))
     in_doubt, ordinary = (prefilter(texts, "key", keys, how).drop("key") for how in ("left_semi", "left_anti"))
     gathered = in_doubt.dropDuplicates(["blob"]).join(pending.filter(is_due).drop("copies"), "blob")
     return gathered.unionByName(ordinary.withColumn("rules", usual_rules)) if usual else gathered

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotgauge.llm.queries import document_secrets
 from lotgauge.llm.secret_ledger import BlobLedger, exposed_paths
+from lotgauge.llm.secret_redaction import redact_secrets
 from lotgauge.llm.secret_rules import BASE_RULES
 from lotgauge.operators.reshape import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, data_folder, documents, prose
@@ -144,3 +145,54 @@ def test_a_growing_history_under_changing_rules_scans_each_pair_once(spark, ledg
         expected = {(path, own): [span for span in base_spans(text) if span[0] in kinds] for path, own, text in rows}
         assert {(row.path, row.commit): row.findings for row in result.versions.collect()} == expected
     assert ledger.entries().select(F.explode("rules")).count() == len(seen)
+
+
+def test_redaction_masks_the_findings_and_changes_nothing_else(spark, ledger):
+    long = "word " * 200_000
+    cases = [
+        (None, None),
+        ("", ""),
+        ("token: short", "token: short"),
+        (f"😀 é secret='{DIGITS}-x' and {DIGITS}", "😀 é secret='<assign>' and <hex>"),
+        (f"AKIA{'Z' * 16}{'7' * 24}abc.", "<access>."),
+        (f"{DIGITS}AKIA{'Z' * 16}", "<hex><access>"),
+        (f"{long}password=madeup1", f"{long}password=<assign>"),
+    ]
+    schema = "doc_id long, row string, text string, blob string, key int, findings string"
+
+    def rows(side):
+        return [(nbr, "a", case[side], None, 7, "b") for nbr, case in enumerate(cases) for _ in range(2)]
+
+    docs = small_table(spark, rows(0), schema)
+    redacted = redact_secrets(docs, ledger)
+    assert redacted.dtypes == docs.dtypes and redacted.orderBy("doc_id").collect() == rows(1)
+    assert ledger.scan(docs).scanned_pairs == 0
+    assert ledger.scan(redacted).versions.filter("size(findings) > 0").count() == 0
+    assert redact_secrets(docs.limit(0), ledger).collect() == []
+
+
+def test_redaction_removes_exactly_the_characters_that_brute_force_finds(spark, ledger):
+    draw = random.Random(5)
+    pieces = ["token=", "API_KEY: '", "AKIA", "Z" * 9, "1" * 13, "abcdef", " ", "é", "😀", "\n"]
+    texts = ["".join(draw.choices(pieces, k=30)) for _ in range(300)]
+
+    def outside_secrets(text):
+        secret = {place for _, start, end in base_spans(text) for place in range(start, end)}
+        return "".join(character for place, character in enumerate(text) if place not in secret)
+
+    versions = history(spark, [("file", commit, text) for commit, text in enumerate(texts)])
+    redacted = redact_secrets(versions, ledger, BASE_RULES, mask="").orderBy("commit")
+    assert [row.text for row in redacted.collect()] == list(map(outside_secrets, texts)) != texts
+
+
+def test_a_compacted_ledger_has_one_entry_per_blob_and_forgets_only_retired_rules(spark, ledger, tmp_path):
+    versions = history(spark, [("a", 1, f"token={DIGITS}"), ("a", 2, "clean"), ("b", 3, DIGITS)])
+    retired = replace(HEX, min_length=30)
+    ledger.scan(versions, [ASSIGN, retired])
+    ledger.scan(versions.filter("commit < 3"), [ASSIGN, HEX])
+    compact = ledger.compacted(f"{tmp_path}/compact", [ASSIGN, HEX])
+    assert (ledger.entries().count(), compact.entries().count(), compact.findings([retired]).count()) == (5, 3, 0)
+
+    old, new = (own.scan(versions, [ASSIGN, HEX]) for own in (ledger, compact))
+    assert old.scanned_pairs == new.scanned_pairs == 1
+    assert sorted(new.versions.collect()) == sorted(old.versions.collect())
