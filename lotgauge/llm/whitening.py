@@ -17,16 +17,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotgauge.llm.vectors import matrix_of, vectors_of
+from lotgauge.operators.reshape import small_table
 
 _EPSILON = np.finfo(np.float64).eps
 
 # Each takes about five digits off the condition number, and the last, unshifted pass resolves six more.
 _MOST_SHIFTED_PASSES = 2
 
+_SAVED = "count long, mean array<double>, components array<array<double>>, variances array<double>, gram_passes int"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -60,6 +63,31 @@ class Whitening:
 
         return F.arrow_udf(whiten, "array<double>")(vector)
 
+    def restore(self, coordinates: Column | str, components: int | None = None) -> Column:
+        """The inverse of ``transform``. From the leading components alone, it is the nearest vector that they span.
+
+        It is null for coordinates that are null, not finite or not as many as the components.
+        """
+        mean, axes = self.mean, (self.components * np.sqrt(self.variances)[:, None])[:components]
+
+        def colour(whitened: pa.Array) -> pa.Array:
+            rows, usable = matrix_of(whitened, len(axes))
+            return vectors_of(rows @ axes + mean, usable)
+
+        return F.arrow_udf(colour, "array<double>")(coordinates)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new Parquet folder, bit for bit, for another job to apply or to merge with its own."""
+        arrays = (own.tolist() for own in (self.mean, self.components, self.variances))
+        small_table(spark, [(self.count, *arrays, self.gram_passes)], _SAVED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The fit that ``save`` has written."""
+        (saved,) = spark.read.schema(_SAVED).parquet(path).collect()
+        components = np.array(saved.components).reshape(len(saved.variances), len(saved.mean))
+        return cls(saved["count"], np.array(saved.mean), components, np.array(saved.variances), saved.gram_passes)
+
     def merged(self, other: Whitening) -> Whitening:
         """The fit of both sets of vectors together, without reading either again, as when a day's embeddings arrive.
 

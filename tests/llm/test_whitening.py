@@ -103,3 +103,23 @@ def test_merged_fits_equal_the_fit_of_all_vectors(spark):
     assert np.allclose(np.abs(merged.components @ axes.T), np.eye(4), atol=1e-9)
     with pytest.raises(ValueError, match="4 and 2 dimensions"):
         first.merged(replace(first, mean=np.zeros(2)))
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_saved_fit_comes_back_bit_for_bit(spark, tmp_path, count):
+    fit = fit_whitening(embeddings(spark, np.random.default_rng(8).normal(size=(count, 5)).tolist(), "double"))
+    fit.save(spark, f"{tmp_path}/fit")
+    loaded = Whitening.load(spark, f"{tmp_path}/fit")
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(fit).items())
+
+
+def test_restoring_loses_just_the_variance_of_the_components_left_out(spark):
+    vectors = np.random.default_rng(9).normal(size=(60, 4)) * [9, 4, 2, 1] + 100
+    rows = embeddings(spark, [*vectors.tolist(), None, [1.0], [math.nan] * 4], "double")
+    fit = fit_whitening(rows)
+    for kept in (4, 2):
+        restored = rows.select("vec_id", fit.restore(fit.transform("embedding", kept), kept))
+        found = [vector for _, vector in sorted(restored.collect())]
+        assert found[60:] == [None] * 3
+        lost = ((found[:60] - vectors) ** 2).sum() / 60
+        assert lost == pytest.approx(fit.variances[kept:].sum(), abs=1e-18, rel=1e-9)
