@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lotgauge.llm.text import lists_of
 from lotgauge.llm.vectors import matrix_of
+from lotgauge.operators.reshape import small_table
 from lotgauge.sources.scratch import materialize
 
 # The most entries in a block or in its distances to the centroids, and in all the tiles or distances of one task.
@@ -39,6 +40,29 @@ class Clustering(NamedTuple):
     rounds: int
     assignments: DataFrame
 
+    def clusters(self) -> DataFrame:
+        """One row per ``cluster``, with its ``centroid``, number of ``vectors`` and summed distance as ``inertia``.
+
+        ``prototype`` is the id of the vector nearest to the centroid and ``outlier`` that of the farthest, a tie going
+        to the smaller id; both are null for an empty cluster. Saved, the table can start another run, by way of
+        ``centroids_of``. Each task sends on one row per cluster, however large that is.
+        """
+        vector_id, distance = F.col(self.assignments.columns[0]).alias("id"), F.col("distance")
+        totals = self.assignments.groupBy("cluster").agg(
+            F.count("*").alias("vectors"),
+            F.sum(distance.cast("decimal(28,0)")).alias("inertia"),
+            F.min(F.struct(distance, vector_id))["id"].alias("prototype"),
+            F.min(F.struct(-distance, vector_id))["id"].alias("outlier"),
+        )
+        numbered = enumerate(self.centroids.tolist())
+        centroids = small_table(self.assignments.sparkSession, numbered, "cluster int, centroid array<long>")
+        return centroids.join(totals, "cluster", "left").fillna(0, ["vectors", "inertia"])
+
+
+def centroids_of(clusters: DataFrame) -> list[list[int]]:
+    """The ``initial`` centroids that go on from a table of ``Clustering.clusters``, or with no rounds only assign."""
+    return [centroid for _, centroid in sorted(clusters.select("cluster", "centroid").collect())]
+
 
 def cluster_vectors(
     rows: DataFrame,

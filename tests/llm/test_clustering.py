@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lotgauge.llm.clustering import cluster_vectors
+from lotgauge.llm.clustering import centroids_of, cluster_vectors
 from lotgauge.llm.queries import embedding_clusters
 from tests.llm.corpus import data_folder, embeddings
 
@@ -76,3 +76,22 @@ def test_fewer_vectors_than_clusters_are_their_own(spark, tmp_path, count):
     vectors = embeddings(spark, [[float(nbr)] * 64 for nbr in range(count)])
     found = embedding_clusters(spark, data_folder(tmp_path, embeddings=vectors)).collect()
     assert sorted((row.cluster, row.inertia) for row in found) == [(cluster, 0) for cluster in range(count)]
+
+
+def test_the_clusters_table_describes_each_cluster_and_lets_a_run_go_on(spark, tmp_path):
+    vectors = np.random.default_rng(6).integers(-9, 10, (40, 3)).tolist() * 2
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<long>")
+    initial = [*vectors[:3], [500, 500, 500]]
+    cluster_vectors(rows, initial, rounds=1).clusters().write.parquet(f"{tmp_path}/clusters")
+    saved = spark.read.parquet(f"{tmp_path}/clusters")
+
+    centroids, assigned = lloyd(vectors, initial, 1)
+    *filled, empty = sorted(saved.collect())
+    assert empty == (3, initial[3], 0, 0, None, None)
+    for cluster, found in enumerate(filled):
+        members = {vec_id: distance for vec_id, (distance, own) in enumerate(assigned) if own == cluster}
+        ends = min(members, key=members.get), max(members, key=members.get)
+        assert found == (cluster, centroids[cluster], len(members), sum(members.values()), *ends)
+    resumed = cluster_vectors(rows, centroids_of(saved), rounds=1)
+    assert resumed.centroids.tolist() == lloyd(vectors, initial, 2)[0] != centroids
+    assert cluster_vectors(rows.limit(0), []).clusters().collect() == []
