@@ -29,10 +29,10 @@ def history(spark, rows):
     return small_table(spark, rows, "path string, commit int, text string")
 
 
-def base_spans(text):
+def base_spans(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = {
-        "assign": [match.span(2) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6],
+        "assign": [match.span(group) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6],
         "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
         "hex": [match.span() for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24],
     }
@@ -40,7 +40,7 @@ def base_spans(text):
 
 
 def assert_base_columns(row, text):
-    spans = base_spans(text or "")
+    spans = base_spans(text or "", group=0)
     listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
     counts = [sum(kind == own for kind, *_ in spans) for own in ("assign", "access", "hex")]
     assert [row.n_assign, row.n_access, row.n_hex] == counts, text
@@ -58,7 +58,14 @@ def test_spans_match_brute_force_on_odd_texts(spark, tmp_path):
     found = by_id(document_secrets(spark, data_folder(tmp_path, documents=documents(spark, enumerate(texts)))))
     for doc_id, text in enumerate(texts):
         assert_base_columns(found[doc_id], text)
-    assert found[len(texts) - 7].spans == "assign:9:41,hex:9:41"
+    assert found[len(texts) - 7].spans == "assign:2:41,hex:9:41"
+
+
+def test_a_listed_assignment_starts_at_its_name_and_only_its_value_has_to_be_long(spark, tmp_path):
+    texts = ["é Password = 'madeup1'", "password = short", f"{DIGITS}apikey:AKIA{'X' * 16}"]
+    found = by_id(document_secrets(spark, data_folder(tmp_path, documents=documents(spark, enumerate(texts)))))
+    for doc_id, spans in enumerate(["assign:2:21", "", "hex:0:33,assign:32:59,access:39:59"]):
+        assert (found[doc_id].spans, found[doc_id].base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
 
 
 def test_the_sample_documents_match_brute_force(spark, sample_dir):
