@@ -1,7 +1,9 @@
 """What one task gets of the catalog's facts stays the same as they grow. All rows are made up, and generated."""
 
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,3 +30,11 @@ def test_buckets_multiply_with_the_rows_and_with_their_text(spark, output_dir, s
     with mock.patch.object(Load, "write", autospec=True, side_effect=Stopped) as write, pytest.raises(Stopped):
         store_facts(lot_fact, score_fact, database_of(output_dir), output_dir)
     assert write.call_args.args[0].buckets == buckets
+
+
+def test_a_busy_lot_that_fills_one_split_is_written_by_many_tasks(spark, output_dir):
+    score_fact = generated(spark, "score_fact", 2000, lot="1", lids_version="id")
+    store_facts(generated(spark, "lot_fact", 0), score_fact, database_of(output_dir), output_dir, buckets=32)
+    files = Path(output_dir).rglob("score_fact/busy_lot=true/*/*.parquet")
+    written = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(written) == 2000 and max(written) < 1000
