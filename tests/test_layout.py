@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotgauge.plans.reports.summary import summary_report
+from lotgauge.plans.warehouse import fact_tables
 from lotgauge.plans.warehouse.fact_tables import Load, store_facts
 from lotgauge.plans.warehouse.layout import catalog_layout_audit, reasons_to_load_again
 from lotgauge.plans.warehouse.refresh import catalog_refresh_job
@@ -63,6 +64,15 @@ def test_the_audit_tells_what_the_files_hold(spark, awkward_dir, output_dir):
     assert not any(node.bucketedScan() for node in executed_nodes(audit) if node.nodeName().startswith("Scan"))
 
 
+def test_the_audited_buckets_get_no_fuller_as_the_facts_grow(spark, tables, monkeypatch):
+    monkeypatch.setattr(fact_tables, "TEXT_BYTES_PER_BUCKET", 100_000, raising=False)
+    for buckets in (5, 15):
+        # Made-up answers that give each scoring a thousand bytes of text.
+        scorings = [scoring(nbr, 900, output_details_json="x" * 998) for nbr in range(100 * buckets)]
+        rows = values(catalog_layout_audit(spark, tables(score_fact=scorings)), "row_count")
+        assert (len(rows), sum(rows)) == (buckets, len(scorings)) and max(rows) < 130
+
+
 def test_rows_that_another_writer_has_misplaced_are_counted(spark, load, output_dir):
     (ordinary,) = Path(output_dir).rglob("lot_fact/busy_lot=false/*/*_00000.*.parquet")
     (busy,) = Path(output_dir).rglob("lot_fact/busy_lot=true/*/*.parquet")
