@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotgauge.plans.warehouse.fact_tables import Load, store_facts
+from lotgauge.plans.warehouse.layout import reasons_to_load_again
 from lotgauge.plans.warehouse.reports import database_of
 from lotgauge.sources.tables import SCHEMAS
 from tests.support import Stopped
@@ -38,3 +39,11 @@ def test_a_busy_lot_that_fills_one_split_is_written_by_many_tasks(spark, output_
     files = Path(output_dir).rglob("score_fact/busy_lot=true/*/*.parquet")
     written = [pq.read_metadata(file).num_rows for file in files]
     assert sum(written) == 2000 and max(written) < 1000
+
+
+def test_no_refresh_fills_a_bucket_with_three_million_rows(spark, output_dir):
+    lot_fact, database = generated(spark, "lot_fact", 0), database_of(output_dir)
+    store_facts(lot_fact, generated(spark, "score_fact", 10, lot="id"), database, output_dir)
+    grown = generated(spark, "score_fact", 12_000_000, lot="id")
+    (reason,) = reasons_to_load_again(Load.of(spark, database), lot_fact, grown)
+    assert reason.startswith("a bucket of score_fact would hold")
