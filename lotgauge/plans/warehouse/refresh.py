@@ -52,15 +52,15 @@ def refresh_facts(lot_fact: DataFrame, score_fact: DataFrame, database: str) ->
     changed = differing_parts(score_fact.withColumn(BATCH, batches.of_row()), spark.table(scores), BATCH)
     if changed:
         scorings = score_fact.filter(reduce(or_, map(batches.holds, changed)))
-        _replace(load, "score_fact", batches.stored_form(scorings), changed)
+        _replace(load, "score_fact", batches.stored_form(scorings), changed, scorings)
     return {"lot_fact": months, "score_fact": changed}
 
 
-def _replace(load: Load, fact: str, rows: DataFrame, names: Sequence[str]) -> None:
+def _replace(load: Load, fact: str, rows: DataFrame, names: Sequence[str], unparsed: DataFrame | None = None) -> None:
     """Let the partitions of these names hold exactly the rows, which are whole on disk before any of them shows."""
     spark, token = rows.sparkSession, uuid.uuid4().hex
     table, column = quoted(load.database, fact), PARTITIONED_BY[fact]
-    staged, folder = load.write(fact, rows, token)
+    staged, folder = load.write(fact, rows, token, unparsed)
     shown, written = load.partitions(spark, fact), load.partitions(spark, f"{fact}_{token}")
     spark.sql(f"DROP TABLE {staged}")
     for busy, name in sorted(written | {partition for partition in shown if partition[1] in names}):

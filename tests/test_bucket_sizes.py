@@ -1,5 +1,6 @@
 """What one task gets of the catalog's facts stays the same as they grow. All rows are made up, and generated."""
 
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
@@ -7,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lotgauge.plans.warehouse import fact_tables
 from lotgauge.plans.warehouse.fact_tables import Load, store_facts
-from lotgauge.plans.warehouse.layout import reasons_to_load_again
+from lotgauge.plans.warehouse.layout import catalog_layout_audit, reasons_to_load_again
 from lotgauge.plans.warehouse.reports import database_of
 from lotgauge.sources.tables import SCHEMAS
-from tests.support import Stopped
+from tests.support import Stopped, values
 
 
 def generated(spark, fact, rows, **columns):
@@ -20,6 +22,12 @@ def generated(spark, fact, rows, **columns):
     return spark.range(rows, numPartitions=1).select(*typed)
 
 
+def assert_stored_in_place(spark, database, score_fact):
+    stored = spark.table(f"{database}.score_fact").select(*score_fact.columns)
+    assert Counter(stored.collect()) == Counter(score_fact.collect())
+    assert set(values(catalog_layout_audit(spark, f"catalog:{database}"), "misplaced_rows")) == {0}
+
+
 @pytest.mark.parametrize(
     ("sales", "scorings", "answer_bytes", "buckets"),
     [(0, 0, 0, 4), (10, 6_000_000, 2, 6), (7_000_000, 10, 2, 7), (10, 30_000, 70_000, 8)],
@@ -41,6 +49,18 @@ def test_a_busy_lot_that_fills_one_split_is_written_by_many_tasks(spark, output_
     assert sum(written) == 2000 and max(written) < 1000
 
 
+@pytest.mark.parametrize("long_answers", [300, 900])
+def test_a_lot_with_long_answers_is_written_by_many_tasks(spark, output_dir, monkeypatch, long_answers):
+    monkeypatch.setattr(fact_tables, "TEXT_BYTES_PER_BUCKET", 100_000)
+    lot, answer = f"if(id < {long_answers}, 0, id)", f"if(id < {long_answers}, lpad(id, 1000, 'x'), NULL)"
+    score_fact = generated(spark, "score_fact", 20_000, lot=lot, output_details_json=answer)
+    store_facts(generated(spark, "lot_fact", 0), score_fact, database_of(output_dir), output_dir)
+    files = Path(output_dir).rglob("score_fact/busy_lot=false/*/*.parquet")
+    written = [len(pq.ParquetFile(file).read()["output_details_json"].drop_null()) for file in files]
+    assert sum(written) == long_answers and max(written) < 130
+    assert_stored_in_place(spark, database_of(output_dir), score_fact)
+
+
 def test_no_refresh_fills_a_bucket_with_three_million_rows(spark, output_dir):
     lot_fact, database = generated(spark, "lot_fact", 0), database_of(output_dir)
     store_facts(lot_fact, generated(spark, "score_fact", 10, lot="id"), database, output_dir)
