@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotgauge.plans.warehouse import fact_tables
 from lotgauge.plans.warehouse.fact_tables import Load, store_facts
 from lotgauge.plans.warehouse.layout import catalog_layout_audit, reasons_to_load_again
+from lotgauge.plans.warehouse.refresh import refresh_facts
 from lotgauge.plans.warehouse.reports import database_of
 from lotgauge.sources.tables import SCHEMAS
 from tests.support import Stopped, values
@@ -61,6 +62,18 @@ def test_a_lot_with_long_answers_is_written_by_many_tasks(spark, output_dir, mon
     assert_stored_in_place(spark, database_of(output_dir), score_fact)
 
 
+@pytest.mark.parametrize("scorings", [1000, 3000])
+def test_a_refresh_takes_more_tasks_as_a_busy_lot_grows(spark, output_dir, monkeypatch, scorings):
+    monkeypatch.setattr(fact_tables, "ROWS_PER_BUCKET", 100)
+    lot_fact, database = generated(spark, "lot_fact", 0), database_of(output_dir)
+    store_facts(lot_fact, generated(spark, "score_fact", 10, lot="1", lids_version="id"), database, output_dir)
+    grown = generated(spark, "score_fact", scorings, lot="1", lids_version="id")
+    assert refresh_facts(lot_fact, grown, database) == {"lot_fact": [], "score_fact": ["undated"]}
+    files = Path(output_dir).rglob("score_fact/busy_lot=true/*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 500
+    assert_stored_in_place(spark, database, grown)
+
+
 def test_no_refresh_fills_a_bucket_with_three_million_rows(spark, output_dir):
     lot_fact, database = generated(spark, "lot_fact", 0), database_of(output_dir)
     store_facts(lot_fact, generated(spark, "score_fact", 10, lot="id"), database, output_dir)
