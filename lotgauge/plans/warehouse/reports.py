Share one join of the facts among a segment's report functions

Symptom: catalog_report_job scanned, aggregated and joined both facts again for each of the twelve detail functions that it calls.
Evidence: On sf0.01 each detail call read 32,463 rows, and the job had read 565,687 rows in 105 stages when the 1,500 MB limit on Spark's driver stopped it in its last statement.
Fix: Keep a segment's joined sales on the executors' disks while its six functions are called in turn; busy lots are still read in splits, and a function called alone still joins in the buckets.
Effect: at 1 GB of input CPU 2609 -> 1486 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 13.08 -> 5.08 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 614 -> 614 MB; at 6 GB of input CPU 10770 -> 6151 s, shuffle 18.52 -> 18.52 GB, spill 0.00 -> 0.00 GB, read 79.34 -> 30.74 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 558 -> 558 MB; with hot keys, at 1 GB of input CPU 2569 -> 1705 s, shuffle 3.11 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 13.03 -> 5.05 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 614 -> 614 MB.

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotgauge.functions.gates import SEGMENTS
 from lotgauge.functions.periods import DEFAULT_RUN_DATE
 from lotgauge.operators.metrics import METRICS, PUBLISHED_METRICS
 from lotgauge.plans.reports.combined import snapshot_of
-from lotgauge.plans.reports.definitions import REPORT_KEYS, REPORTS, SUMMARY, Report
+from lotgauge.plans.reports.definitions import DETAILS, REPORT_KEYS, REPORTS, SUMMARY, Report
 from lotgauge.plans.warehouse.fact_tables import ROWS_PER_BUCKET, FactTables, quoted, store_facts
-from lotgauge.plans.warehouse.statements import reports_sql
+from lotgauge.plans.warehouse.statements import joined_sales_sql, reports_sql
 from lotgauge.session import sibling_session
 from lotgauge.sources.scratch import TRIAL_RUN, output_folder, scratch_folder
 from lotgauge.sources.tables import catalog_name, read_facts
@@ -72,9 +76,13 @@ def create_report_functions(spark: SparkSession, lot_table: str, score_table: st
 
 
 def call_report_functions(spark: SparkSession, database: str, run_date: date) -> DataFrame:
-    """What a database's thirteen functions give a SQL user in another session, in the shape of ``table_reports``."""
+    """What a database's thirteen functions give a SQL user in another session, in the shape of ``table_reports``.
+
+    The facts are joined three times: for the summary, and for each segment's six detail reports together.
+    """
     user, folder = sibling_session(spark), scratch_folder(spark, "reports")
     user.sql(f"USE {quoted(database)}")
+    facts = FactTables.named(user, *VIEWS.values())
 
     def call(report: Report) -> DataFrame:
         rows = user.sql(f"SELECT * FROM {report.name}(DATE '{run_date}')")
@@ -84,8 +92,31 @@ def call_report_functions(spark: SparkSession, database: str, run_date: date) ->
         keys = (key if key in rows.columns else F.lit(implied[key]).cast("string").alias(key) for key in REPORT_KEYS)
         return own.select(F.lit(run_date).alias("run_date"), *keys, *METRICS)
 
-    with ThreadPoolExecutor(_STATEMENTS_AT_ONCE) as pool:
-        return reduce(DataFrame.union, pool.map(call, REPORTS))
+    called = [call(SUMMARY)]
+    for segment in SEGMENTS:
+        details = [report for report in DETAILS if segment in report.segments]
+        with _sharing_sales(spark, facts, details, run_date):
+            # In turn, so that the first call computes the rows that the others read.
+            called += map(call, details)
+    return reduce(DataFrame.union, called)
+
+
+@contextmanager
+def _sharing_sales(spark: SparkSession, facts: FactTables, details: Sequence[Report], run_date: date) -> Iterator[None]:
+    """Keep the joined sales of one segment's reports on the executors' disks while their functions are called.
+
+    Spark finds the same subqueries in each function, and reads the kept rows in their place. It passes a function its
+    argument in a cast, so the date has one here too.
+    """
+    with ExitStack() as kept:
+        for in_buckets, query in joined_sales_sql(facts, details, f"CAST(DATE '{run_date}' AS DATE)").items():
+            # A cached plan would otherwise read and join a busy lot in one task.
+            session = sibling_session(spark)
+            session.conf.set("spark.sql.sources.bucketing.enabled", in_buckets)
+            session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+            sales = session.sql(query).persist(StorageLevel.DISK_ONLY)
+            kept.callback(sales.unpersist)
+        yield
 
 
 def load_warehouse(

@@ -24,11 +24,12 @@ from lotgauge.operators.scores import (
     exact_means_sql,
     newest_sql,
 )
-from lotgauge.plans.reports.definitions import DETAILS_SINCE, REPORT_KEYS, SUMMARY, Report, blanked_counts_sql
+from lotgauge.plans.reports.definitions import DETAILS, DETAILS_SINCE, REPORT_KEYS, SUMMARY, Report, blanked_counts_sql
 from lotgauge.plans.warehouse.fact_tables import BUSY, MONTH, FactTables
 from lotgauge.sources.tables import LOT_COLUMNS, catalog_name
 
 _ORDINARY = f"NOT {BUSY}"
+_DIMENSION_COLUMNS = [column for column in LOT_COLUMNS if any(column in report.dimension.sql for report in DETAILS)]
 
 
 def catalog_reports(spark: SparkSession, source: str, reports: Sequence[Report], run_date: date) -> DataFrame:
@@ -54,6 +55,14 @@ def reports_sql(facts: FactTables, reports: Sequence[Report], run_date: str) ->
     return f"SELECT {_listed(figures)} FROM ({metrics_sql(in_periods, REPORT_KEYS)})"
 
 
+def joined_sales_sql(facts: FactTables, reports: Sequence[Report], run_date: str) -> dict[bool, str]:
+    """The subqueries of ``reports_sql`` that read the facts, by whether they do so in buckets.
+
+    They are the same for all detail reports of one segment.
+    """
+    return ReportLines(facts, reports, *period_bounds_sql(run_date)[PERIOD_NAMES[-1]]).joined_sales()
+
+
 class ReportLines:
     """One query for the sales that some reports show from one day to another, both given as SQL.
 
@@ -96,6 +105,11 @@ class ReportLines:
             return f"if(dimension = '{SUMMARY.dimension.name}', {in_summary}, {in_details})"
         return in_summary if self._has_summary else in_details
 
+    def joined_sales(self) -> dict[bool, str]:
+        """Queries for the shown sales with their lots' counts and scores, by whether they are joined in buckets."""
+        parts = {True: _ORDINARY, False: BUSY} if self._facts.busy_apart else {False: "true"}
+        return {in_buckets: self._joined(part, in_buckets) for in_buckets, part in parts.items()}
+
     def _readings(self) -> dict[str, str]:
         """The summary gates each row and evaluates the means. The details flag and weigh lots, and take the latest."""
         quote_rows, passing = (
@@ -110,9 +124,7 @@ class ReportLines:
         }
 
     def _sales_with_their_lots(self) -> str:
-        if not self._facts.busy_apart:
-            return self._joined("true", in_buckets=False)
-        return f"{self._joined(_ORDINARY, in_buckets=True)} UNION ALL {self._joined(BUSY, in_buckets=False)}"
+        return " UNION ALL ".join(self.joined_sales().values())
 
     def _joined(self, part: str, in_buckets: bool) -> str:
         """The shown sales of a part of the tables, each with its lot's counts and scores.
@@ -131,7 +143,8 @@ class ReportLines:
             "quote": gates.EFFECTIVE_QUOTE_SQL,
             **{f"{estimator}_gate": gates.gate_sql(estimator) for estimator in ESTIMATORS if self._has_summary},
         }
-        return f"""SELECT {", ".join(LOT_COLUMNS)}, {gates.SEGMENT_SQL} AS segment, {_listed(columns)}
+        return f"""SELECT lot_nbr, inv_dt, {", ".join(_DIMENSION_COLUMNS)}, {gates.SEGMENT_SQL} AS segment,
+                {_listed(columns)}
             {self._sales(part, self._first_day, self._last_day, self._days)}"""
 
     def _lot_counts(self, part: str, key: str) -> str:

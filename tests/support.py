@@ -15,6 +15,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from lotgauge.plans.sql import FACTS
 from lotgauge.sources.store import Store
@@ -180,6 +181,19 @@ def executed_nodes(frame):
     return operators_under(frame._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def written_plans():
+    """List the physical operators that are planned for each Parquet table that the block writes."""
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def plan_and_write(writer, *arguments, **options):
+        plans.append(operators_under(writer._df._jdf.queryExecution().executedPlan()))
+        parquet(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", plan_and_write):
+        yield plans
+
+
 def operators_under(node):
     """A physical operator and all that feed it, looking through adaptive execution's wrappers."""
     if node.nodeName() == "AdaptiveSparkPlan":

@@ -17,7 +17,12 @@ from lotgauge.plans.reports.details import detail_insurance_make
 from lotgauge.plans.reports.summary import summary_report
 from lotgauge.plans.warehouse import sql
 from lotgauge.plans.warehouse.fact_tables import FactTables, store_facts
-from lotgauge.plans.warehouse.reports import create_report_functions, load_warehouse, table_reports
+from lotgauge.plans.warehouse.reports import (
+    call_report_functions,
+    create_report_functions,
+    load_warehouse,
+    table_reports,
+)
 from lotgauge.session import sibling_session
 from lotgauge.sources.tables import SchemaError, UnknownTableError, read_facts, read_table
 from tests.support import (
@@ -33,6 +38,7 @@ from tests.support import (
     scoring,
     statement_for,
     values,
+    written_plans,
 )
 
 
@@ -123,6 +129,22 @@ def test_all_thirteen_reports_are_offered_by_name(user):
     assert offered == {report.name for report in REPORTS} and len(offered) == 13
 
 
+def test_calling_all_functions_joins_the_facts_once_for_each_segments_details(user, awkward_dir):
+    cached_before = set(user.sparkContext._jsc.getPersistentRDDs())
+    with written_plans() as plans:
+        reports = call_report_functions(user, user.catalog.currentDatabase(), date(2026, 7, 20))
+    assert_matches_sql(reports, awkward_dir, sql.all_reports("2026-07-20"))
+    assert set(user.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+    scanning = [any(node.nodeName().startswith("Scan parquet") for node in plan) for plan in plans]
+    assert scanning == [True] + [False] * 12
+    kept = [node.relation().cachedPlan() for plan in plans for node in plan if "InMemory" in node.getClass().getName()]
+    assert len({plan.id() for plan in kept}) == 4
+    scans = [node for plan in kept[:2] for node in operators_under(plan) if node.nodeName().startswith("Scan")]
+    read = {("NOT busy_lot" in scan.partitionFilters().toString(), scan.bucketedScan()) for scan in scans}
+    assert read == {(True, True), (False, False)}
+
+
 def test_any_view_with_the_facts_columns_serves(spark, awkward_dir):
     session = sibling_session(spark)
     lot_fact, score_fact = read_facts(session, awkward_dir)
