Find comparable sales within pages instead of shuffling lists of offers

Symptom: comparable_sales_baseline shuffled ten times as much as it read.
Evidence: On 0.08 GB it wrote and read 799 MB of shuffle: each sale was copied to three later months before three shuffles, and the last statement, which groups and joins lists of offers, moved 496 MB.
Fix: Cut each market into pages of bounded size that borrow their nearest outside sales, and copy sales per month only after the last shuffle; the estimate is joined while rows are narrow.
Effect: at 1 GB of input CPU 1859 -> 1354 s, shuffle 7.93 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.62 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 740 -> 168 MB; at 6 GB of input CPU 7282 -> 6163 s, shuffle 43.44 -> 11.07 GB, spill 9.52 -> 0.00 GB, read 11.83 -> 9.78 GB, longest task 78 -> 33 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 1757 -> 1528 s, shuffle 7.89 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.59 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 740 -> 168 MB.

@@ -1,13 +1,15 @@
 """Pricing a sale as an appraiser would: from the sales of the months before that are most like it.
 
 Comparable sales have the same make and loss type and the nearest actual cash value. A common make has millions of
-sales a month, so no sale is paired with all its candidates. They are numbered in order of value, and a sale looks only
-at a page of a few dozen around its own place in that order.
+sales a month, so no sale is paired with all its candidates. A market's sales are cut into pages of equal size, in order
+of value. Each page borrows the few nearest sales of each month from beyond its ends, and is then priced on its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotgauge.operators import ordered
@@ -21,8 +23,9 @@ COMPARABLES = 10
 MONTHS_BACK = 3
 
 _SALE = ("lot_nbr", "inv_dt", "lot_make_cd", "loss_type_cd", "acv", "price")
-_MARKET = ("lot_make_cd", "loss_type_cd", "sale_month")
-_PAGE = 16
+_MARKET = ("lot_make_cd", "loss_type_cd")
+# Sales to a page. A page borrows some twenty more for each month of history.
+_PAGE = 2**14
 
 
 def vehicle_sales(lot_fact: DataFrame) -> DataFrame:
@@ -34,56 +37,85 @@ def vehicle_sales(lot_fact: DataFrame) -> DataFrame:
 def with_comparables(sales: DataFrame) -> DataFrame:
     """Add to ``vehicle_sales`` their ``comparable_lots``, and the ``baseline``: value times median price to value.
 
-    Ties in distance go to the later sale, then to the smaller lot number, value and price.
+    Ties in distance go to the later sale, then to the smaller lot number, value and price. Further columns of the sales
+    follow these two.
     """
+    further = [column for column in sales.columns if column not in (*_SALE, "sale_month")]
+    in_market = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in (*_MARKET, "sale_month")))
     sales = materialize(sales)
-    placed = materialize(_values_in_order(sales.dropna(subset=list(_MARKET))))
-    first, last = F.col("place") - COMPARABLES, F.col("place") + F.size("offers") + COMPARABLES
-    pages = (
-        placed.filter("size(offers) > 0")
-        .withColumn("page", F.explode(F.sequence(F.floor(first / _PAGE), F.floor(last / _PAGE))))
-        .groupBy("page", *_MARKET)
-        .agg(F.flatten(F.collect_list("offers")).alias("near"))
-    )
-    asked = placed.filter("asked").selectExpr(f"floor(place / {_PAGE}) AS page", *_MARKET, "acv")
-    by_distance = "sort_array(transform(near, offer -> struct(abs(offer.acv - acv) AS distance, offer AS offer)))"
-    nearest = lookup(asked, pages, "page", *_MARKET).selectExpr(
-        "acv", *_MARKET, f"slice({by_distance}, 1, {COMPARABLES}).offer AS best"
-    )
-    appraised = nearest.withColumn(
+    paged = materialize(_in_pages(sales.filter(in_market)))
+    pages = paged.withColumn("own", F.lit(True)).unionByName(_borrowed(paged), allowMissingColumns=True)
+    appraised = _with_best_offers(pages, further).unionByName(sales.filter(~in_market), allowMissingColumns=True)
+    return appraised.withColumn(
         "ratios", F.expr("sort_array(transform(best, offer -> double(offer.price) / double(offer.acv)))")
     ).selectExpr(
-        "acv",
-        *_MARKET,
-        "best.lot_nbr AS lots",
-        "acv * (ratios[int((size(ratios) - 1) / 2)] + ratios[int(size(ratios) / 2)]) / 2 AS baseline",
-    )
-    return lookup(sales, appraised, "acv", *_MARKET, how="left").select(
-        *_SALE, F.coalesce("lots", F.array()).alias("comparable_lots"), "baseline"
+        *_SALE,
+        "coalesce(best.lot_nbr, array()) AS comparable_lots",
+        "acv * (get(ratios, int((size(ratios) - 1) / 2)) + get(ratios, int(size(ratios) / 2))) / 2 AS baseline",
+        *further,
     )
 
 
-def _values_in_order(sales: DataFrame) -> DataFrame:
-    """Per market and value: whether a sale ``asked`` for it, its best ``offers``, and how many offers lie below it."""
-    later_month = F.add_months("sale_month", F.col("months"))
-    offer = F.struct((-F.unix_date("inv_dt")).alias("age"), "lot_nbr", "acv", "price")
-    offers = sales.withColumn("months", F.explode(F.sequence(F.lit(1), F.lit(MONTHS_BACK)))).select(
-        *_MARKET[:-1], later_month.alias("sale_month"), "acv", offer.alias("offer")
-    )
-    # Of the sales with one value, no more than the best ten can ever be chosen.
-    preference = F.row_number().over(Window.partitionBy(*_MARKET, "acv").orderBy("offer"))
-    best = offers.withColumn("preference", preference).filter(F.col("preference") <= COMPARABLES)
-    values = (
-        best.unionByName(sales.select(*_MARKET, "acv"), allowMissingColumns=True)
-        .groupBy(*_MARKET, "acv")
-        .agg(F.collect_list("offer").alias("offers"), F.bool_or(F.isnull("offer")).alias("asked"))
+def _preference() -> list[Column]:
+    """The order among sales that are equally near, which is also all that is needed of a comparable sale."""
+    return [(-F.unix_date("inv_dt")).alias("age"), F.col("lot_nbr"), F.col("acv"), F.col("price")]
+
+
+def _in_pages(sales: DataFrame) -> DataFrame:
+    """Add each sale's ``page`` and its market's ``last_page``. A very common value fills several pages."""
+    counts = {"place": ordered.sum_before(F.lit(1)), "sales": ordered.group_sum(F.lit(1))}
+    placed = ordered.scan_in_ranges(sales, _MARKET, [F.col("acv"), *_preference()], **counts)
+    return placed.selectExpr(*sales.columns, f"place div {_PAGE} AS page", f"(sales - 1) div {_PAGE} AS last_page")
+
+
+def _borrowed(paged: DataFrame) -> DataFrame:
+    """A copy of a sale for each other ``page`` for which it may be among its month's ten nearest from that side."""
+    month = [*_MARKET, "sale_month"]
+
+    def at_end(by_value: Column) -> DataFrame:
+        """Each month's ten sales at one end of each page, with the pages of the ten that come just ``ahead``."""
+        order = [by_value, *_preference()]
+        on_page = F.row_number().over(Window.partitionBy(*month, "page").orderBy(*order))
+        ends = paged.filter("last_page > 0").withColumn("nbr", on_page).filter(F.col("nbr") <= COMPARABLES)
+        ahead = F.collect_list("page").over(Window.partitionBy(*month).orderBy(*order).rowsBetween(-COMPARABLES, -1))
+        return ends.withColumn("ahead", F.when(F.size(ahead) == COMPARABLES, ahead))
+
+    def copied(ends: DataFrame, first: str, last: str) -> DataFrame:
+        wanted = ends.filter(f"{first} <= {last}")
+        return wanted.selectExpr(*_SALE, "sale_month", f"explode(sequence({first}, {last})) AS page")
+
+    # A page that lies beyond ten better sales of the same month has no use for this one.
+    upwards = copied(at_end(F.desc("acv")), "page + 1", "coalesce(array_max(ahead), last_page)")
+    return upwards.union(copied(at_end(F.asc("acv")), "coalesce(array_min(ahead), 0)", "page - 1"))
+
+
+def _with_best_offers(pages: DataFrame, further: Sequence[str]) -> DataFrame:
+    """The pages' ``own`` sales, each with the ``best`` offers that its page has for its month, nearest first."""
+    # Each sale becomes four rows after this shuffle, so its partitions must not be merged for being small.
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pages.repartition(partitions, *_MARKET, "page")
+    # A sale asks in its own month, and is on offer in each of the next.
+    rows = dealt.withColumn("months", F.expr(f"explode(sequence(if(own, 0, 1), {MONTHS_BACK}))")).withColumns(
+        {"month": F.add_months("sale_month", F.col("months")), "age": _preference()[0]}
     )
-    block = F.floor(F.col("acv") / 1000)
-    return ordered.scan_in_blocks(values, _MARKET, [F.col("acv")], block, place=ordered.sum_before(F.size("offers")))
+    group, ties = [*_MARKET, "page", "month"], ["months", "age", "lot_nbr", "price"]
+    # Of the offers with one value, no more than the best ten can ever be chosen.
+    of_value = Window.partitionBy(*group, "acv").orderBy(*ties).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("nbr", F.count_if(F.col("months") > 0).over(of_value)).filter(F.col("nbr") <= COMPARABLES)
+    rows = rows.withColumn("offer", F.when(F.col("months") > 0, F.struct(*_preference())))
+
+    # Looking back meets a value's worst offers first, so it has to reach up to nine further.
+    steps = [*(("lag", n) for n in range(1, 2 * COMPARABLES)), *(("lead", n) for n in range(1, COMPARABLES + 1))]
+    by_value = Window.partitionBy(*group).orderBy("acv", *ties)
+    near = F.array(*(F.expr(f"{step}(offer, {n}) IGNORE NULLS").over(by_value) for step, n in steps))
+    with_distance = "transform(array_compact(near), other -> struct(abs(other.acv - acv) AS distance, other AS offer))"
+    asking = rows.withColumn("near", near).filter("months = 0")
+    return asking.selectExpr(*_SALE, *further, f"slice(sort_array({with_distance}), 1, {COMPARABLES}).offer AS best")
 
 
 def comparable_sales_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every vehicle sale from its ten most similar earlier sales: the baseline that the AI has to beat."""
     lot_fact, score_fact = scan_facts(spark, data_dir)
-    appraised = with_comparables(vehicle_sales(lot_fact))
-    return lookup(appraised, latest_estimates(parse_scorings(score_fact)), "lot_nbr", how="left")
+    # The estimates are joined while the rows are still narrow.
+    estimates = latest_estimates(parse_scorings(score_fact))
+    return with_comparables(lookup(vehicle_sales(lot_fact), estimates, "lot_nbr", how="left"))
