@@ -37,21 +37,40 @@ class IncrementalReports:
         self._scores = BatchTable(spark, output_dir, "incremental/score_totals", add_up_totals)
         self._undated = StoredTable(spark, output_dir, "incremental/undated_totals")
 
-    def run(self, lot_fact: DataFrame, score_fact: DataFrame, lot_updates: DataFrame, run_date: date) -> None:
-        """Take in what is new and store the date's snapshot, unless it is there already."""
-        if str(run_date) in self.snapshots.names():
+    def run(self, lot_fact: DataFrame, score_fact: DataFrame, lot_updates: DataFrame, *run_dates: date) -> None:
+        """For each date in turn, take in what is new and store its snapshot, unless that is there already."""
+        stored = self.snapshots.names()
+        cutoffs = sorted({run_date.toordinal() for run_date in run_dates if str(run_date) not in stored})
+        if not cutoffs:
             return
-        cutoff, scores_until = run_date.toordinal(), self._scores.last_batch()
-        if cutoff < (scores_until or cutoff):
-            raise ValueError(f"The state is at {date.fromordinal(scores_until)} and cannot go back to {run_date}.")
+        first, *later = cutoffs
+        scores_until = self._scores.last_batch() or first
+        if first < scores_until:
+            reached, asked = date.fromordinal(scores_until), date.fromordinal(first)
+            raise ValueError(f"The state is at {reached} and cannot go back to {asked}.")
+
+        undated, undated_are_new = F.isnull("load_ts"), not self._undated.exists()
+        rest = score_fact
+        if len(later) > 1:
+            # The later dates share one scan. The first date's scorings may be the whole history, and are not copied.
+            wanted = _loaded_between(first, later[-1]) | (undated & F.lit(undated_are_new))
+            rest = materialize(parse_scorings(score_fact.filter(wanted)).drop("output_details_json"))
+        self._total_undated((rest if undated_are_new else score_fact).filter(undated))
+        log_end = lot_updates.agg(F.max("update_id")).first()[0]
+
+        for cutoff in cutoffs:
+            self._total_loaded(score_fact if cutoff == first else rest, cutoff)
+            if self._lots.notes().get("cutoff") != cutoff:
+                self._correct(lot_fact, lot_updates, cutoff, log_end)
+            lots, run_date = self._lots.read(), date.fromordinal(cutoff)
+            self.snapshots.put(snapshot_rows(lots, self._scores_of(lots, run_date), [run_date]), str(run_date))
+
+    def _total_loaded(self, scorings: DataFrame, cutoff: int) -> None:
+        """Store the totals of the scorings that were loaded since the last batch and before the cutoff."""
+        scores_until = self._scores.last_batch()
         if scores_until != cutoff:
-            new = _before("load_ts", cutoff) & ~_before("load_ts", scores_until)
-            self._scores.write(lot_totals(parse_scorings(score_fact.filter(new))), cutoff)
-        self._total_undated(score_fact.filter(F.isnull("load_ts")))
-        if self._lots.notes().get("cutoff") != cutoff:
-            self._correct(lot_fact, lot_updates, cutoff)
-        lots = self._lots.read()
-        self.snapshots.put(snapshot_rows(lots, self._scores_of(lots, run_date), [run_date]), str(run_date))
+            new = scorings.filter(_loaded_between(scores_until, cutoff))
+            self._scores.write(lot_totals(parse_scorings(new)), cutoff)
 
     def _total_undated(self, undated: DataFrame) -> None:
         """Nothing tells which scorings without a load time are new, so all are totalled again when there are more."""
@@ -59,9 +78,9 @@ class IncrementalReports:
         if rows > self._undated.notes().get("rows", -1):
             self._undated.commit(self._undated.stage(lot_totals(parse_scorings(undated)), "all"), notes={"rows": rows})
 
-    def _correct(self, lot_fact: DataFrame, lot_updates: DataFrame, cutoff: int) -> None:
+    def _correct(self, lot_fact: DataFrame, lot_updates: DataFrame, cutoff: int, log_end: int | None) -> None:
         """Apply the updates that are newly logged or newly due, rewriting only the months that they touch."""
-        notes, log_end = self._lots.notes(), lot_updates.agg(F.max("update_id")).first()[0]
+        notes = self._lots.notes()
         taken_in = F.coalesce(F.col("update_id") <= notes.get("log_end"), F.lit(False))
         new = _before("changed_at", cutoff) & ~(taken_in & _before("changed_at", notes.get("cutoff")))
         deciding = deciding_updates(lot_updates.filter(new)).withColumn("decision", F.struct("changed_at", "update_id"))
@@ -92,6 +111,10 @@ def _before(moment: str, cutoff: int | None) -> Column:
     return F.expr(f"{moment} < timestamp_ntz '{date.fromordinal(cutoff)} 00:00:00'") if cutoff else F.lit(False)
 
 
+def _loaded_between(since: int | None, cutoff: int) -> Column:
+    return _before("load_ts", cutoff) & ~_before("load_ts", since)
+
+
 def _last_decisions(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy("lot_nbr").agg(F.max("decision").alias("decision"))
 
@@ -102,6 +125,5 @@ def incremental_report_job(
     """Store each run date's reports, parsing only the scorings and applying only the corrections that are new."""
     reports = IncrementalReports(spark, output_folder(spark, output_dir))
     inputs = (*read_facts(spark, data_dir), read_table(spark, data_dir, "lot_updates"))
-    for run_date in sorted(run_dates):
-        reports.run(*inputs, run_date)
+    reports.run(*inputs, *run_dates)
     return reports.snapshots.read(map(str, set(run_dates)))

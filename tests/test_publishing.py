@@ -3,10 +3,12 @@
 import inspect
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from lotgauge.plans.incremental import reports
 from lotgauge.plans.incremental.reports import incremental_report_job
 from lotgauge.plans.jobs import sql
 from lotgauge.plans.jobs.publishing import report_publishing_job
@@ -105,5 +107,33 @@ def test_rows_that_are_logged_late_give_the_reports_of_a_first_run(spark, tables
     assert_same_rows(records(weekly), records(incremental_report_job(spark, data_dir, [second])))
 
 
+def test_dates_run_together_share_their_scans_and_give_the_reports_of_separate_runs(spark, tables, output_dir):
+    days = [date(2026, 7, 6), date(2026, 7, 13), date(2026, 7, 20)]
+    loads = [None, "2026-07-05", "2026-07-06", "2026-07-12", "2026-07-13", "2026-07-20"]
+    scorings = [scoring(nbr, 100 * 2**n, load_ts=at) for n, at in enumerate(loads) for nbr in (1, None)]
+    unanswered = [{**scoring(2, 1, load_ts=at), "output_details_json": None} for at in loads]
+    data_dir = tables(
+        lot_fact=[lot(1), lot(1), lot(2), lot(3), lot(None)],
+        score_fact=scorings + scorings[:6] + unanswered,
+        lot_updates=[update(1, 3, "delete", "2026-07-14"), update(2, 2, at="2026-07-07", high_bid_amt=700)] * 2,
+    )
+    frame = type(spark.range(0))
+    with (
+        mock.patch.object(reports, "parse_scorings", wraps=reports.parse_scorings) as parsed,
+        mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as counted,
+    ):
+        together = incremental_report_job(spark, data_dir, days[::-1] + days)
+    read = [call.args[0].inputFiles() for call in parsed.call_args_list + counted.call_args_list]
+    assert sum(any("score_fact.parquet" in file for file in files) for files in read) == 2
+
+    apart = [row for day in days for row in records(incremental_report_job(spark, data_dir, [day], output_dir))]
+    assert {row["run_date"] for row in apart} == set(days)
+    assert_same_rows(records(together), apart)
+
+
+def test_several_dates_without_any_input_give_empty_snapshots(spark, empty_dir):
+    assert incremental_report_job(spark, empty_dir).isEmpty()
+
+
 def test_thirty_snapshots_are_kept_unless_the_caller_chooses():
     assert inspect.signature(report_publishing_job).parameters["keep"].default == 30
